@@ -1,0 +1,59 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move(self, source: str, destination: str) -> None:
+        if not self._fs.rename(self._path(source), self._path(destination)):
+            raise OSError(f"could not move {source} to {destination}")
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Only for paths that the caller has just made itself."""
+        self._fs.delete(self._path(path), True)
+
+    def claim(self, folder: str, name: str, text: str) -> bool:
+        """Make ``folder`` appear with one complete file in it, unless another writer got there first.
+
+        A rename never replaces a folder that has content, whereas it may silently replace a file.
+        """
+        draft_name = f"_draft-{uuid.uuid4().hex}"
+        draft = f"{folder.rpartition('/')[0]}/{draft_name}"
+        stream = self._fs.create(self._path(f"{draft}/{name}"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        try:
+            self._fs.rename(self._path(draft), self._path(folder))
+        except Py4JJavaError:
+            if not self.exists(folder):
+                raise
+        if self.read_text(f"{folder}/{name}") == text:
+            return True
+        # A losing draft stays where it was or lands inside the winner, depending on the file system.
+        self.remove(draft)
+        self.remove(f"{folder}/{draft_name}")
+        return False

@@ -1,0 +1,95 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Writing a result out cuts its lineage, survives the loss of any executor, and gives the optimizer
+its true size when it chooses a join strategy.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from panelworks.sources.files import FileSystem
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local master may do without one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="panelworks-"))
+    return context.getCheckpointDir()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path under ``parent``, by default in the shared folder."""
+    return f"{parent or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@dataclass(frozen=True)
+class Saved:
+    """Rows that this run wrote to a folder of their own. As a context manager it discards them."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    rows: int
+    metrics: Mapping[str, Any]
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder)
+
+    def discard(self) -> None:
+        FileSystem(self.spark, self.folder).remove(self.folder)
+
+    def __enter__(self) -> "Saved":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
+
+def save(
+    rows: DataFrame, parent: str | None = None, partition_by: str | None = None, **metrics: Column
+) -> Saved:
+    """Write ``rows`` to a new folder, computing their count and the ``metrics`` in the same pass."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows", parent)
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    observed = rows.observe(observation, F.count("*").alias("rows"), *named)
+    try:
+        observed.write.parquet(folder, partitionBy=partition_by)
+    except Exception:
+        FileSystem(spark, folder).remove(folder)
+        raise
+    measured = observation.get
+    return Saved(spark, folder, rows.schema, measured.pop("rows"), measured)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and read back from the shared folder."""
+    return save(rows).frame
+
+
+def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
+    """A few bookkeeping rows as a one-partition DataFrame that needs no Python worker."""
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
