@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -10,10 +10,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from panelworks.schemas import DOUBLE, STRING, struct
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.workspace import small_frame
+from panelworks.sources.workspace import save, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -41,17 +42,24 @@ class ModelStore:
         self.metrics.append(small_frame(self.spark, rows, METRICS))
 
 
+def feature_columns(features: Mapping[str, Column]) -> list[Column]:
+    """Features as numbers, 0 where unknown. One decimal is kept, so that many examples coincide."""
+    return [F.zeroifnull(F.round(feature.cast("double"), 1)).alias(name) for name, feature in features.items()]
+
+
 def fit_classifier(
     examples: DataFrame, features: Sequence[str], path: str, encoders: Sequence[Transformer] = ()
 ) -> PipelineModel:
-    """Fit a logistic regression to ``label`` and ``weight``, save it at ``path``, and load it back.
+    """Fit a logistic regression to the 0 or 1 ``label``, save it at ``path``, and load it back.
 
-    Half an example of each class with blank features acts as a prior. It keeps the fit defined when
-    the history is empty or has only one outcome.
+    Equal examples are merged into one with a weight, so the solver's passes read the distinct cases
+    rather than the history. Half an example of each class with blank features acts as a prior, which
+    keeps the fit defined when the history is empty or has only one outcome.
     """
+    cases = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
     blank = [
-        (F.array() if column.dataType.typeName() == "array" else F.lit(0)).cast(column.dataType).alias(column.name)
-        for column in examples.drop("label", "weight").schema
+        (F.array() if isinstance(column.dataType, ArrayType) else F.lit(0)).cast(column.dataType).alias(column.name)
+        for column in examples.drop("label").schema
     ]
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight"), *blank
@@ -61,7 +69,8 @@ def fit_classifier(
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(examples.unionByName(prior)).save(path)
+    with save(cases.unionByName(prior)) as training:
+        Pipeline(stages=stages).fit(training.frame).save(path)
     return PipelineModel.load(path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.text import is_filled, parse_instant, tag_list
 from panelworks.functions.times import day_of
-from panelworks.models.common import ModelStore, fit_classifier, positive_probability
+from panelworks.models.common import ModelStore, feature_columns, fit_classifier, positive_probability
 from panelworks.operators.history import sightings
 from panelworks.sources.workspace import save
 
@@ -17,28 +17,23 @@ _PARTIAL_LOAD_FACTOR = 4
 _PARTIAL_LOAD_SHARE = 0.2
 
 
-def _features() -> dict[str, Column]:
-    so_far = Window.partitionBy("id").orderBy("position")
+def dropout_examples(history: DataFrame) -> DataFrame:
+    """Per participant and load but the newest: whether the next ``dropped`` them, and features as of then."""
+    by_load = Window.partitionBy("id").orderBy("position")
     tenure_days = F.datediff("import_date", day_of(parse_instant("created_at")))
     features = {
         "no_login_url": ~is_filled("profile_url"),
-        "log_tenure": F.log1p(F.greatest(tenure_days, F.lit(0))),
+        "tenure_doublings": F.floor(F.log2(F.greatest(tenure_days, F.lit(1)))),
         "unknown_tenure": tenure_days.isNull(),
-        "came_back": F.lag("position").over(so_far) < F.col("position") - 1,
+        "came_back": F.lag("position").over(by_load) < F.col("position") - 1,
     }
-    return {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
-
-
-def dropout_examples(history: DataFrame) -> DataFrame:
-    """Per participant and load but the newest: features as of that load, and whether the next ``dropped`` them."""
-    seen_next = F.lead("import_date").over(Window.partitionBy("id").orderBy("position"))
     examples = sightings(history).select(
         "id",
         "position",
         "next_date",
-        (~seen_next.eqNullSafe(F.col("next_date"))).alias("dropped"),
-        tag_list("tags").alias("tag_list"),
-        *(feature.alias(name) for name, feature in _features().items()),
+        (~F.lead("import_date").over(by_load).eqNullSafe(F.col("next_date"))).alias("dropped"),
+        F.sort_array(tag_list("tags")).alias("tag_list"),
+        *feature_columns(features),
     )
     return examples.where("next_date IS NOT NULL").drop("next_date")
 
@@ -55,10 +50,11 @@ def backtest(history: DataFrame, store: ModelStore) -> DataFrame:
     The newest load supplies only the truth, against which the area under the ROC curve is recorded.
     """
     scoring_position = history.select("import_date").distinct().count() - 2
-    names, path = list(_features()), store.new_path()
+    path = store.new_path()
     with save(dropout_examples(history)) as examples:
+        names = examples.frame.drop("id", "position", "dropped", "tag_list").columns
         earlier = _without_partial_loads(examples.frame.where(F.col("position") < scoring_position))
-        training = earlier.selectExpr(*names, "tag_list", "int(dropped) AS label", "1.0D AS weight")
+        training = earlier.selectExpr(*names, "tag_list", "int(dropped) AS label")
         tags = HashingTF(inputCol="tag_list", outputCol="tag_vector", numFeatures=_TAG_BUCKETS, binary=True)
         model = fit_classifier(training, [*names, "tag_vector"], path, encoders=[tags])
         # With fewer than three loads there was nothing to learn from, and nobody is scored.

@@ -3,69 +3,74 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelworks.functions.times import day_of, seconds_between
-from panelworks.models.common import ModelStore, fit_classifier, positive_probability
+from panelworks.functions.times import day_of
+from panelworks.models.common import ModelStore, feature_columns, fit_classifier, positive_probability
 from panelworks.operators.gate_timing import upstream_at_start
 from panelworks.operators.joins import lookup
+from panelworks.operators.ledger import last_ledger_day
 from panelworks.operators.ordered import highest, running, total
 from panelworks.operators.workdays import holiday_flag, is_weekend
 from panelworks.sources.workspace import save
 from panelworks.statuses import FAILED, LEDGER_STATUSES
 
 TEST_DAYS = 14
+RUN_COLUMNS = ("log_id", "task_id", "day", "failed")
 
 # A task's failure rate starts out as if it had failed one run in five.
 _PRIOR_FAILURES = 1
 _PRIOR_RUNS = 5
 
 
-def _features() -> dict[str, Column]:
-    retry = day_of("previous.started_at") == F.col("day")
+def _task_histories(runs: DataFrame) -> DataFrame:
+    """Per task and instant, a summary of its strictly earlier runs; runs of one instant share it."""
+    moments = runs.groupBy("task_id", "started_at").agg(
+        F.count("*").alias("runs"), F.count_if("failed").alias("failures")
+    )
+    summary = {
+        "earlier_runs": total("runs"),
+        "earlier_failures": total("failures"),
+        "previous_at": highest("started_at"),
+        "last_good_at": highest(F.expr("if(failures = 0, started_at, NULL)")),
+    }
+    return running(moments, ["task_id"], ["started_at"], before=summary)
+
+
+def _upstream_trouble(run_log: DataFrame, rules: DataFrame) -> DataFrame:
+    """The runs that started while an upstream task stood at failure or their gate was not met."""
+    failed, unmet = F.col("upstream_status") == FAILED, ~F.col("passed")
+    return (
+        upstream_at_start(run_log, rules)
+        .where(failed | unmet)
+        .groupBy("log_id")
+        .agg(F.bool_or(failed).alias("upstream_failed"), F.bool_or(unmet).alias("gate_unmet"))
+    )
+
+
+def failure_examples(run_log: DataFrame, rules: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per run with a legal status: the ``RUN_COLUMNS``, then features that were known before it started."""
+    runs = run_log.where(F.col("status").isin(*LEDGER_STATUSES)).selectExpr(
+        "log_id", "task_id", "started_at", "date(started_at) AS day", f"status = {FAILED} AS failed"
+    )
+    known = lookup(runs, _task_histories(runs), ["task_id", "started_at"], "inner").join(
+        _upstream_trouble(run_log, rules), "log_id", "left"
+    )
     rate = (F.col("earlier_failures") + _PRIOR_FAILURES) / (F.col("earlier_runs") + _PRIOR_RUNS)
+    ran_today = day_of("previous_at") == F.col("day")
+    failing = F.expr("previous_at IS DISTINCT FROM last_good_at")
     features = {
         "task_failure_odds": F.log(rate / (1 - rate)),
-        "first_run": F.isnull("previous"),
-        "previous_failed": F.col("previous.failed"),
-        "ran_today": retry,
-        "failed_today": retry & F.col("previous.failed"),
-        "hours_failing": F.when(F.col("previous.failed"), F.log1p(seconds_between("last_good_at", "started_at") / 3600)),
+        "first_run": F.isnull("previous_at"),
+        "previous_failed": failing,
+        "ran_today": ran_today,
+        "failed_today": ran_today & failing,
+        "days_failing": F.when(failing, F.log1p(F.datediff("day", day_of("last_good_at")))),
         "upstream_failed": F.col("upstream_failed"),
         "gate_unmet": F.col("gate_unmet"),
         "holiday": F.col("is_holiday"),
         "weekend": is_weekend("day"),
         "monday": F.weekday("day") == 0,
     }
-    return {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
-
-
-def failure_examples(run_log: DataFrame, rules: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per run with a legal status: whether it ``failed``, and features known before it started."""
-    runs = run_log.where(F.col("status").isin(*LEDGER_STATUSES)).select(
-        "log_id", "task_id", "started_at", day_of("started_at").alias("day"), (F.col("status") == FAILED).alias("failed")
-    )
-    # Runs of one instant are scanned as one row, so that none of them sees another's outcome.
-    moments = runs.groupBy("task_id", "started_at").agg(F.count("*").alias("runs"), F.count_if("failed").alias("failures"))
-    histories = running(
-        moments,
-        ["task_id"],
-        ["started_at"],
-        before={
-            "earlier_runs": total("runs"),
-            "earlier_failures": total("failures"),
-            "previous": highest(F.expr("struct(started_at, failures > 0 AS failed)")),
-            "last_good_at": highest(F.expr("if(failures < runs, started_at, NULL)")),
-        },
-    )
-    upstream = (
-        upstream_at_start(run_log, rules)
-        .where(~F.col("passed") | (F.col("upstream_status") == FAILED))
-        .groupBy("log_id")
-        .agg(F.bool_or(F.col("upstream_status") == FAILED).alias("upstream_failed"), F.bool_or(~F.col("passed")).alias("gate_unmet"))
-    )
-    known = lookup(runs, histories, ["task_id", "started_at"], "inner").join(upstream, "log_id", "left")
-    return holiday_flag(known, "day", holidays, include_weekend=0).select(
-        "log_id", "task_id", "day", "failed", *(feature.alias(name) for name, feature in _features().items())
-    )
+    return holiday_flag(known, "day", holidays, include_weekend=0).select(*RUN_COLUMNS, *feature_columns(features))
 
 
 def backtest(run_log: DataFrame, rules: DataFrame, holidays: DataFrame, store: ModelStore) -> DataFrame:
@@ -73,18 +78,17 @@ def backtest(run_log: DataFrame, rules: DataFrame, holidays: DataFrame, store: M
 
     The mean squared error is recorded beside that of always predicting the training failure rate.
     """
-    last_day = run_log.agg(day_of(F.max("started_at"))).scalar()
-    labelled = failure_examples(run_log, rules, holidays).withColumns(
-        {"held_out": F.datediff(last_day, "day") < TEST_DAYS, "label": F.col("failed").cast("int")}
-    )
-    names, path = list(_features()), store.new_path()
-    with save(labelled, training_rate=F.avg(F.when(~F.col("held_out"), F.col("label")))) as examples:
-        training = examples.frame.where("NOT held_out").select(*names, "label", F.lit(1.0).alias("weight"))
-        tested = fit_classifier(training, names, path).transform(examples.frame.where("held_out"))
+    runs = failure_examples(run_log, rules, holidays)
+    names, path = runs.drop(*RUN_COLUMNS).columns, store.new_path()
+    label = F.col("failed").cast("int")
+    split = runs.withColumn("held_out", F.datediff(last_ledger_day(run_log), "day") < TEST_DAYS)
 
-        def squared_error(prediction: Column) -> Column:
-            return F.avg((prediction - F.col("failed").cast("int")) ** 2)
+    def squared_error(prediction: Column) -> Column:
+        return F.avg((prediction - label) ** 2)
 
+    with save(split, training_rate=F.avg(F.when(~F.col("held_out"), label))) as examples:
+        training = examples.frame.where("NOT held_out").select(*names, label.alias("label"))
+        tested = fit_classifier(training, names, path).transform(examples.frame.where("held_out"))
         scores = save(
             tested.select("log_id", "task_id", "failed", positive_probability().alias("p_fail")),
             model_error=squared_error(F.col("p_fail")),

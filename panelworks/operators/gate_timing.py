@@ -65,75 +65,83 @@ def gate_open_times(requests: DataFrame, rules: DataFrame, run_log: DataFrame) -
     provided that the others still are.
     """
     gate_days = requested_days(requests, rules)
-    runs = run_log.select("task_id", day_of("started_at").alias("ref_date"), "started_at", "log_id", "status")
-    moments = materialize(
-        greatest_per_key(runs, [*_TASK_DAY, "started_at"], ["log_id"]).select(
-            *_TASK_DAY, F.col("started_at").alias("instant"), gate_status("status").alias("status")
-        )
-    )
-    conditions = materialize(_with_pivot(lookup(gate_days, gate_conditions(rules), "gate_id", "inner"), moments))
-    others = conditions.where("task_id != pivot.task_id")
-    midnight = F.col("ref_date").cast("timestamp_ntz")
-
-    from_midnight = conditions.where("task_id = pivot.task_id").select(*GATE_DAY, "pivot", midnight.alias("instant"))
-    from_runs = lookup(others, moments, _TASK_DAY, "inner").select(*GATE_DAY, "pivot", "instant")
-    questions = from_midnight.unionByName(from_runs).select(*GATE_DAY, "pivot.*", "instant")
-    timeline = materialize(_task_timelines(moments, questions))
-
-    def unmet(status: Column | str) -> Column:
-        return (~allows(status)).cast("int")
+    conditions = materialize(lookup(gate_days, gate_conditions(rules), "gate_id", "inner"))
+    moments = materialize(_moments(run_log, conditions))
+    sized = lookup(conditions, moments.groupBy(*_TASK_DAY).count(), _TASK_DAY)
+    pivots = materialize(greatest_per_key(sized, GATE_DAY, ["count"]).drop("count"))
+    others = conditions.join(pivots, [*GATE_DAY, "task_id"], "left_anti")
 
-    flips = timeline.where("gate_id IS NULL AND status != previous_status").select(
-        *_TASK_DAY, "instant", "status", "previous_status"
+    other_runs = lookup(others, moments, _TASK_DAY, "inner").select(*GATE_DAY, "instant").distinct()
+    questions = pivots.withColumn("instant", _midnight()).unionByName(
+        lookup(other_runs.where(F.col("instant") > _midnight()), pivots, GATE_DAY, "inner")
     )
-    at_midnight = others.select(*GATE_DAY, midnight.alias("instant"), unmet(F.lit(NO_RUN)).alias("change"))
-    at_flips = lookup(others, flips, _TASK_DAY, "inner").select(
-        *GATE_DAY, "instant", (unmet("status") - unmet("previous_status")).alias("change")
-    )
-    changes = at_midnight.unionByName(at_flips).where("change != 0").withColumn("candidate", F.lit(False))
-    candidates = timeline.where("acceptable_at IS NOT NULL").selectExpr(
-        *GATE_DAY, "acceptable_at AS instant", "0 AS change", "true AS candidate"
-    )
-    swept = running(
-        changes.unionByName(candidates), GATE_DAY, ["instant", "candidate"], before={"unmet": total("change")}
-    )
-    openings = swept.where("candidate AND unmet = 0").groupBy(*GATE_DAY).agg(F.min("instant").alias("opened_at"))
+    timelines = materialize(_task_timelines(moments, questions))
+    openings = _first_openings(others, timelines.where("gate_id IS NULL"), timelines.where("gate_id IS NOT NULL"))
 
-    ruled = rules.selectExpr("gate_id", "true AS has_rules").distinct()
+    opened_at = F.when(F.isnull("task_id"), _midnight()).otherwise(F.col("opened_at"))
     return (
-        gate_days.join(ruled, "gate_id", "left")
+        gate_days.join(pivots, list(GATE_DAY), "left")
         .join(openings, list(GATE_DAY), "left")
-        .select(*GATE_DAY, F.when(F.col("has_rules"), F.col("opened_at")).otherwise(midnight).alias("opened_at"))
+        .select(*GATE_DAY, opened_at.alias("opened_at"))
     )
 
 
-def _with_pivot(conditions: DataFrame, moments: DataFrame) -> DataFrame:
-    """Add to each condition of a gate and day the ``pivot``: its condition on the busiest task."""
-    sized = lookup(conditions, moments.groupBy(*_TASK_DAY).count(), _TASK_DAY)
-    pivots = greatest_per_key(sized, GATE_DAY, ["count"]).selectExpr(
-        *GATE_DAY, "struct(task_id, allowed_status) AS pivot"
+def _midnight() -> Column:
+    return F.col("ref_date").cast("timestamp_ntz")
+
+
+def _moments(run_log: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Per ``instant`` at which a task that some gate asks about started a run, its status from then on."""
+    runs = run_log.select(
+        "task_id",
+        day_of("started_at").alias("ref_date"),
+        F.col("started_at").alias("instant"),
+        "log_id",
+        gate_status("status").alias("status"),
     )
-    return lookup(conditions, pivots, GATE_DAY, "inner")
+    asked_about = lookup(runs, conditions.select(*_TASK_DAY).distinct(), _TASK_DAY, "left_semi")
+    return greatest_per_key(asked_about, [*_TASK_DAY, "instant"], ["log_id"]).drop("log_id")
 
 
 def _task_timelines(moments: DataFrame, questions: DataFrame) -> DataFrame:
-    """Give each moment its ``previous_status``, and each question the time it is next ``acceptable_at``."""
+    """The moments that change a ``previous_status``, and the questions with a time they are ``acceptable_at``."""
+    upcoming = {f"next_{position}": code for position, code in enumerate(RULE_STATUSES)}
     # Moments have no gate and nulls sort first, so a question sees the moment of its own instant.
     scanned = running(
         moments.unionByName(questions, allowMissingColumns=True),
         _TASK_DAY,
         order=["instant", "gate_id"],
         before={"previous": highest(F.when(F.isnull("gate_id"), F.struct("instant", "status")))},
-        after={
-            f"next_{position}": lowest(F.when(F.col("status") == code, F.col("instant")))
-            for position, code in enumerate(RULE_STATUSES)
-        },
+        after={name: lowest(F.when(F.col("status") == code, F.col("instant"))) for name, code in upcoming.items()},
     )
-    later = [F.when(allows(F.lit(code)), F.col(f"next_{position}")) for position, code in enumerate(RULE_STATUSES)]
-    acceptable_at = F.when(allows("previous.status"), F.col("instant")).otherwise(F.least(*later))
+    later = F.least(*(F.when(allows(F.lit(code)), F.col(name)) for name, code in upcoming.items()))
     return scanned.select(
         *moments.columns,
         "gate_id",
         gate_status("previous.status").alias("previous_status"),
-        acceptable_at.alias("acceptable_at"),
+        F.when(allows("previous.status"), F.col("instant")).otherwise(later).alias("acceptable_at"),
+    ).where("status != previous_status OR acceptable_at IS NOT NULL")
+
+
+def _first_openings(others: DataFrame, flips: DataFrame, answered: DataFrame) -> DataFrame:
+    """Per gate and day, the first of the pivot's acceptable times at which no other condition is unmet."""
+
+    def unmet(status: Column | str) -> Column:
+        return (~allows(status)).cast("int")
+
+    at_midnight = others.select(*GATE_DAY, _midnight().alias("instant"), unmet(F.lit(NO_RUN)).alias("change"))
+    at_flips = lookup(others, flips.drop("gate_id"), _TASK_DAY, "inner").select(
+        *GATE_DAY, "instant", (unmet("status") - unmet("previous_status")).alias("change")
+    )
+    candidates = answered.selectExpr(*GATE_DAY, "acceptable_at AS instant", "0 AS change", "true AS candidate")
+    instants = (
+        candidates.unionByName(at_midnight.union(at_flips).where("change != 0"), allowMissingColumns=True)
+        .groupBy(*GATE_DAY, "instant")
+        .agg(F.sum("change").alias("change"), F.bool_or("candidate").alias("candidate"))
+    )
+    return (
+        running(instants, GATE_DAY, ["instant"], before={"unmet_before": total("change")})
+        .where("candidate AND unmet_before + change = 0")
+        .groupBy(*GATE_DAY)
+        .agg(F.min("instant").alias("opened_at"))
     )

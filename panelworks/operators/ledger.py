@@ -11,6 +11,11 @@ from panelworks.operators.latest import greatest_per_key
 RUN_ORDER = ("started_at", "log_id")
 
 
+def last_ledger_day(run_log: DataFrame) -> Column:
+    """The day of the newest run. It stands for today, so results don't depend on when a job runs."""
+    return run_log.agg(day_of(F.max("started_at"))).scalar()
+
+
 def last_run_per_day(run_log: DataFrame, **aggregates: Column) -> DataFrame:
     """Per task and ``ref_date`` on which it ran, its last run and any ``aggregates`` over that day's.
 

@@ -1,8 +1,8 @@
 """Running aggregates over groups of any size.
 
 A window puts each group in one task, which fails when one task id owns a third of the ledger.
-``running`` cuts the rows into ranges of equal size, so a large group spans many slices. Each slice
-is scanned on its own, and a summary of the slices around it completes the answer exactly.
+``running`` cuts every oversized group into slices along its order. Each slice is scanned on its own,
+and a summary of the slices around it completes the answer exactly.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,8 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelworks.sources.workspace import save
+from panelworks.sources.workspace import Saved, save
 
+# Groups up to this many rows are never cut.
+MIN_SLICE_ROWS_SETTING = "spark.panelworks.minSliceRows"
+
+_DEFAULT_MIN_SLICE_ROWS = "20000"
+_PROBES_PER_SLICE = 16
 _SLICE = "_slice"
 
 
@@ -53,38 +58,62 @@ def running(
     folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
     folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
 
-    # Range boundaries come from a random draw, so the slices are written once and read twice.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = save(ranged, last_slice=F.max(_SLICE))
-    scanned = sliced.frame.withColumns(
-        {
-            name: fold.aggregate(fold.value).over(_earlier([*keys, _SLICE], order, direction))
-            for name, fold, direction in folds
-        }
-    )
-    if not sliced.metrics["last_slice"]:
-        return scanned.select(*rows.columns, *(fold.combine(F.col(name), F.lit(None)).alias(name) for name, fold, _ in folds))
-
-    summaries = sliced.frame.groupBy(*keys, _SLICE).agg(
-        *(fold.aggregate(fold.value).alias(name) for name, fold, _ in folds)
+    def scan(slices: DataFrame, group: Sequence[str], carried: Callable[[str], Column]) -> DataFrame:
+        return slices.select(
+            *rows.columns,
+            *(
+                fold.combine(fold.aggregate(fold.value).over(_earlier(group, order, way)), carried(name)).alias(name)
+                for name, fold, way in folds
+            ),
+        )
+
+    saved = save(rows)
+    sliced = _slice_large_groups(saved, keys, order)
+    if sliced is None:
+        return scan(saved.frame, keys, lambda name: F.lit(None))
+
+    slice_key = [*keys, _SLICE]
+    summaries = (
+        sliced.where("_cuts IS NOT NULL")
+        .groupBy(*slice_key)
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold, _ in folds))
     )
-    carried = summaries.select(
-        *keys,
-        _SLICE,
-        F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
-        *(
-            fold.aggregate(name).over(_earlier(keys, [_SLICE], direction)).alias(f"_carried_{name}")
-            for name, fold, direction in folds
-        ),
+    surroundings = summaries.select(
+        *slice_key, *(fold.aggregate(name).over(_earlier(keys, [_SLICE], way)).alias(name) for name, fold, way in folds)
     )
-    # Only a slice's first and last group can continue in another: at most two rows per slice.
-    straddling = F.broadcast(carried.where("_slices > 1"))
-    return scanned.join(straddling, [*keys, _SLICE], "left").select(
-        *rows.columns,
-        *(fold.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, fold, _ in folds),
+    return scan(sliced.join(F.broadcast(surroundings), slice_key, "left"), slice_key, F.col)
+
+
+def _earlier(keys: Sequence[str], order: Sequence[str], way: Callable[[str], Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*map(way, order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _slice_large_groups(saved: Saved, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """All rows, with a slice number for those of oversized groups; None if no group is oversized.
+
+    As in Spark's range partitioning, a bounded number of probe rows decides where to cut. They affect
+    only the balance of the slices, never the result. There are at most four cuts per shuffle
+    partition, which also bounds the two tables that are broadcast.
+    """
+    settings = saved.spark.conf
+    slices = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(saved.rows // slices, int(settings.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
+    if saved.rows <= slice_rows:
+        return None
+
+    position = F.struct(*order)
+    stride = min(_PROBES_PER_SLICE, slice_rows)
+    probes = saved.frame.sample(stride / slice_rows, seed=0).limit(2 * slices * stride)
+    every_stride = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i > 0) & (i % stride == 0))
+    cuts = save(
+        probes.groupBy(*keys).agg(every_stride.alias("_cuts")).where(F.size("_cuts") > 0), most=F.max(F.size("_cuts"))
     )
+    if not cuts.rows:
+        return None
 
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_cuts", passed + step - 1) <= position, passed + step).otherwise(passed)
 
-def _earlier(keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    halving_steps = [1 << bit for bit in reversed(range(cuts.metrics["most"].bit_length()))]
+    cuts_passed = F.when(F.isnotnull("_cuts"), F.aggregate(F.lit(halving_steps), F.lit(0), advance))
+    return saved.frame.join(F.broadcast(cuts.frame), list(keys), "left").withColumn(_SLICE, cuts_passed)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelworks.functions.times import day_of, floor_div
 from panelworks.operators.dates import sorted_dates
 from panelworks.operators.joins import lookup
+from panelworks.operators.ledger import last_ledger_day
 from panelworks.statuses import SUCCESS
 
 SWITCH_VALUES = (0, 1)
@@ -119,10 +120,6 @@ def runs_on_days_off(run_log: DataFrame, tasks: DataFrame, holidays: DataFrame)
     )
 
 
-def _last_ledger_day(run_log: DataFrame) -> Column:
-    return run_log.agg(day_of(F.max("started_at"))).scalar()
-
-
 def missed_days(run_log: DataFrame, tasks: DataFrame, holidays: DataFrame) -> DataFrame:
     """The working days, from a daily task's first run to the ledger's last day, on which it didn't run."""
     daily = tasks.where("cadence = 'daily'").select("task_id", "include_weekend")
@@ -131,7 +128,7 @@ def missed_days(run_log: DataFrame, tasks: DataFrame, holidays: DataFrame) -> Da
     gaps = (
         run_days.join(daily, "task_id")
         .withColumn("next_run_date", next_run)
-        .withColumn("gap_end", F.coalesce(F.date_sub("next_run_date", 1), _last_ledger_day(run_log)))
+        .withColumn("gap_end", F.coalesce(F.date_sub("next_run_date", 1), last_ledger_day(run_log)))
         .where("gap_end > last_run_date")
     )
     idle = gaps.withColumn("missed_date", F.explode(F.sequence(F.lit(1), F.datediff("gap_end", "last_run_date"))))
@@ -159,7 +156,7 @@ def task_freshness(run_log: DataFrame, tasks: DataFrame, holidays: DataFrame) ->
         .withColumns(
             {
                 "first_day": F.date_add(day_of("last_success_at"), 1),
-                "today": _last_ledger_day(run_log),
+                "today": last_ledger_day(run_log),
                 "holidays": sorted_dates(holidays, "holiday_date"),
             }
         )

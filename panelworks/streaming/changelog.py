@@ -1,5 +1,6 @@
 """The tables that streams write: each batch adds only what it changed."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,36 +9,54 @@ from pyspark.sql import functions as F
 from panelworks.sources.parquet import ParquetTable
 
 _BATCH = "_batch"
-_MAX_FOLDERS = 16
 
 
-class ChangelogTable:
-    """A keyed table kept as a log of changes: a key's rows are those of the last batch to write it.
+class ChangelogTable(ABC):
+    """A keyed table kept as a log of changes, so that a write costs as much as its batch.
 
-    An upsert costs as much as its batch, not as much as the table. Once ``max_folders`` batches have
-    piled up they are compacted, which bounds both the work of a read and the rows of any one key.
+    Once more than ``max_batches`` have piled up they are compacted, which bounds both the work of a
+    read and the number of changes to any one key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = _MAX_FOLDERS):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_batches: int = 16):
         self.log = ParquetTable(spark, path)
         self.keys = list(keys)
-        self.max_folders = max_folders
+        self.max_batches = max_batches
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+    @abstractmethod
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        """Reduce logged changes to the fewest that say the same."""
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes exactly once, even if the batch is delivered again."""
-        self.log.append(changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
-        if len(self.log.current().folders) > self.max_folders:
-            self.log.rewrite(self._newest)
+        self.log.append(changes, batch_id)
+        if len(self.log.current().folders) > self.max_batches:
+            self.log.rewrite(self.resolve)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` picks keys before their changes are resolved, which is cheaper."""
+        changes = self.log.read()
+        return self.resolve(narrow(changes) if narrow else changes).drop(_BATCH)
+
+
+class UpsertTable(ChangelogTable):
+    """A key's rows are those of the last batch that wrote it."""
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        super().write(changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        newest = F.max(_BATCH).over(Window.partitionBy(*self.keys))
+        return changes.withColumn("_newest", newest).where(F.col(_BATCH) == F.col("_newest")).drop("_newest")
 
     def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that the newest batch, ``batch_id``, stored."""
+        """The rows that the newest batch, ``batch_id``, wrote."""
         return self.log.read().where(F.col(_BATCH) == batch_id).drop(_BATCH)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks keys before their versions are resolved, which is cheaper."""
-        changes = self.log.read()
-        return self._newest(narrow(changes) if narrow else changes).drop(_BATCH)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+class TallyTable(ChangelogTable):
+    """A key's counters are the sums of what all batches added to them."""
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        counters = [name for name in changes.columns if name not in self.keys]
+        return changes.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))

@@ -12,7 +12,7 @@ from panelworks.schemas import BIGINT, RUN_LOG, STRING, TIMESTAMP, struct
 from panelworks.sources.parquet import ParquetTable
 from panelworks.statuses import FAILED, SUCCESS
 from panelworks.streaming.base import StreamJob
-from panelworks.streaming.changelog import ChangelogTable
+from panelworks.streaming.changelog import TallyTable, UpsertTable
 
 _EVENT_KEY = ["log_id", "seq"]
 _ALERT = struct(log_id=STRING, task_id=BIGINT, opened_at=TIMESTAMP, closed_at=TIMESTAMP)
@@ -23,43 +23,43 @@ class LedgerState(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.runs = ChangelogTable(spark, f"{folder}/runs", ["log_id"])
+        self.runs = UpsertTable(spark, f"{folder}/runs", ["log_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         events = stream.select(*RUN_LOG.names, "seq").dropDuplicates(_EVENT_KEY)
         return current_runs(events, event_count=F.count("*"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.runs.upsert(batch, batch_id)
+        self.runs.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.runs.read()
 
 
 class HourlyOutcomes(StreamJob):
-    """Counts the runs that each team opened and closed per hour, each event once."""
+    """Counts the runs that each team opened and closed per hour, each event once.
+
+    A stream's joins can't split hot keys, so a batch is counted per task before it meets the task list.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, tasks: DataFrame):
         super().__init__(spark, folder)
         self.tasks = tasks
-        self.counts = ChangelogTable(spark, f"{folder}/counts", ["team", "hour_start"])
+        self.counts = TallyTable(spark, f"{folder}/counts", ["team", "hour_start"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        events = stream.where(F.col("seq").isin(OPENING, CLOSING)).drop("message").dropDuplicates(_EVENT_KEY)
-        closed, status = F.col("seq") == CLOSING, F.col("status")
-        return (
-            with_team(events, self.tasks)
-            .groupBy("team", hour_of("logged_at").alias("hour_start"))
-            .agg(
-                F.count_if(~closed).alias("opened"),
-                F.count_if(closed & (status == SUCCESS)).alias("succeeded"),
-                F.count_if(closed & (status == FAILED)).alias("failed"),
-                F.count_if(closed & ~status.isin(SUCCESS, FAILED).eqNullSafe(True)).alias("other_closed"),
-            )
-        )
+        events = stream.where(F.col("seq").isin(OPENING, CLOSING))
+        return events.select(*_EVENT_KEY, "task_id", "logged_at", "status").dropDuplicates(_EVENT_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch, batch_id)
+        closed, status = F.col("seq") == CLOSING, F.col("status")
+        per_task = batch.groupBy("task_id", hour_of("logged_at").alias("hour_start")).agg(
+            F.count_if(~closed).alias("opened"),
+            F.count_if(closed & (status == SUCCESS)).alias("succeeded"),
+            F.count_if(closed & (status == FAILED)).alias("failed"),
+            F.count_if(closed & ~status.isin(SUCCESS, FAILED).eqNullSafe(True)).alias("other_closed"),
+        )
+        self.counts.write(self.counts.resolve(with_team(per_task, self.tasks).drop("task_id")), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -76,36 +76,41 @@ class OverdueRuns(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, allowance: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.allowance = allowance
-        self.alerts = ChangelogTable(spark, f"{folder}/alerts", ["log_id"])
+        self.verdicts = UpsertTable(spark, f"{folder}/verdicts", ["log_id"])
         self.watched = ParquetTable(spark, f"{folder}/watched", struct(_ALERT, clock=TIMESTAMP))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        opening = F.col("seq") == OPENING
-        return stream.groupBy("log_id").agg(
-            F.max(F.when(opening, F.col("task_id"))).alias("task_id"),
-            F.max(F.when(opening, F.col("logged_at"))).alias("opened_at"),
-            F.min(F.when(F.col("seq") > OPENING, F.col("logged_at"))).alias("closed_at"),
-            F.max("logged_at").alias("clock"),
+        return _per_run(
+            stream.selectExpr(
+                "log_id",
+                f"if(seq = {OPENING}, task_id, NULL) AS task_id",
+                f"if(seq = {OPENING}, logged_at, NULL) AS opened_at",
+                f"if(seq > {OPENING}, logged_at, NULL) AS closed_at",
+                "logged_at AS clock",
+            )
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The run that set the clock stays on the list, so the clock never goes back.
-        carried = self._judged().where("undecided OR sets_clock").select(batch.columns)
-        merged = (
-            batch.unionByName(carried)
-            .groupBy("log_id")
-            .agg(*(F.max(name).alias(name) for name in ("task_id", "opened_at", "clock")), F.min("closed_at").alias("closed_at"))
-        )
-        self.watched.replace(merged, batch_id)
-        self.alerts.upsert(self._judged().where("overdue OR closed_at IS NOT NULL").select(*_ALERT.names, "overdue"), batch_id)
+        carried = self._judged().where("closed_at IS NULL AND NOT overdue OR clock = now").select(batch.columns)
+        self.watched.replace(_per_run(batch.unionByName(carried)), batch_id)
+        decided = self._judged().where("overdue OR closed_at IS NOT NULL")
+        self.verdicts.write(decided.select(*_ALERT.names, "overdue"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.verdicts.read().where("overdue").drop("overdue")
 
     def _judged(self) -> DataFrame:
         watched = self.watched.read()
         runs = watched.withColumn("now", watched.agg(F.max("clock")).scalar())
-        overdue = F.coalesce("closed_at", "now") - F.col("opened_at") > F.lit(self.allowance)
-        return runs.withColumns(
-            {"overdue": overdue, "undecided": F.isnull("closed_at") & ~overdue, "sets_clock": F.expr("clock = now")}
-        )
+        return runs.withColumn("overdue", F.coalesce("closed_at", "now") - F.col("opened_at") > F.lit(self.allowance))
 
-    def result(self) -> DataFrame:
-        return self.alerts.read().where("overdue").drop("overdue")
+
+def _per_run(evidence: DataFrame) -> DataFrame:
+    """Merge what is known of each run. Seeing the same evidence again changes nothing."""
+    return evidence.groupBy("log_id").agg(
+        F.max("task_id").alias("task_id"),
+        F.max("opened_at").alias("opened_at"),
+        F.min("closed_at").alias("closed_at"),
+        F.max("clock").alias("clock"),
+    )

@@ -8,7 +8,7 @@ from panelworks.operators.snapshots import newest_records
 from panelworks.schemas import PARTICIPANT_VALUES
 from panelworks.sources.parquet import ParquetTable
 from panelworks.streaming.base import StreamJob
-from panelworks.streaming.changelog import ChangelogTable
+from panelworks.streaming.changelog import UpsertTable
 
 
 class ResponseIngest(StreamJob):
@@ -48,13 +48,13 @@ class ParticipantState(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.participants = ChangelogTable(spark, f"{folder}/participants", ["id"])
+        self.participants = UpsertTable(spark, f"{folder}/participants", ["id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return newest_records(stream, *PARTICIPANT_VALUES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.participants.upsert(batch, batch_id)
+        self.participants.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.participants.read()

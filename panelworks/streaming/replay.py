@@ -9,31 +9,43 @@ from panelworks.streaming.base import StreamJob
 
 
 def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Stream all of ``rows`` through ``job`` in several batches and return the job's result.
+    """Stream all of ``rows`` through a new ``job`` in their stored order, and return the job's result.
 
-    Rows are dealt out like cards, so most arrive out of order. The stream is stopped midway, and a
-    new one resumes from the saved progress.
+    The rows land in several deliveries. The stream is stopped midway, and a new one resumes from the
+    saved progress.
     """
     spark = rows.sparkSession
     landing = f"{job.folder}/landing"
     files = FileSystem(spark, landing)
+    if files.exists(landing):
+        raise FileExistsError(f"{job.folder} has been fed before; a second replay would count its rows twice")
     files.make_folder(landing)
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landing)
-    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
+    writer = job.writer(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landing))
     midway = (deliveries + 1) // 2
 
-    with save(dealt, job.folder, partition_by="delivery") as waiting:
-        label = waiting.folder.rpartition("/")[2]
+    with save(_with_delivery(rows, deliveries), job.folder, partition_by="delivery") as waiting:
+
+        def deliver(number: int) -> None:
+            source, destination = f"{waiting.folder}/delivery={number}", f"{landing}/{number}"
+            if files.exists(source):
+                files.move(source, destination)
+            else:
+                rows.where("false").write.parquet(destination)
+
         for stint in (range(midway), range(midway, deliveries)):
-            query = job.writer(stream).start()
+            query = writer.start()
             try:
-                for delivery in stint:
-                    source, destination = f"{waiting.folder}/delivery={delivery}", f"{landing}/{label}-{delivery}"
-                    if files.exists(source):
-                        files.move(source, destination)
-                    else:
-                        rows.limit(0).write.parquet(destination)
+                for number in stint:
+                    deliver(number)
                     query.processAllAvailable()
             finally:
                 query.stop()
     return job.result()
+
+
+def _with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    shares = [number / deliveries for number in range(1, deliveries)]
+    bounded = placed.withColumn("_bounds", placed.agg(F.percentile_approx("_place", shares)).scalar())
+    delivery = F.size(F.filter("_bounds", lambda bound: bound < F.col("_place")))
+    return bounded.select(*rows.columns, delivery.alias("delivery"))

@@ -16,7 +16,7 @@ from panelworks.operators.ledger import last_run_per_day
 from panelworks.sources.workspace import materialize
 from panelworks.statuses import FAILED
 from panelworks.streaming.base import StreamJob
-from panelworks.streaming.changelog import ChangelogTable
+from panelworks.streaming.changelog import UpsertTable
 
 
 class GateVerdicts(StreamJob):
@@ -25,21 +25,21 @@ class GateVerdicts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame):
         super().__init__(spark, folder)
         self.rules = materialize(of_valid_gates(rules, rules).drop("rule_name"))
-        self.statuses = ChangelogTable(spark, f"{folder}/statuses", ["task_id", "ref_date"])
-        self.verdicts = ChangelogTable(spark, f"{folder}/verdicts", GATE_DAY)
+        self.statuses = UpsertTable(spark, f"{folder}/statuses", ["task_id", "ref_date"])
+        self.verdicts = UpsertTable(spark, f"{folder}/verdicts", GATE_DAY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return last_run_per_day(stream).drop("log_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.statuses.upsert(batch, batch_id)
+        self.statuses.write(batch, batch_id)
         changed = self.statuses.changed_by(batch_id)
         touched = lookup(changed, self.rules, "task_id", "inner").select(*GATE_DAY).distinct()
         touched_days = F.broadcast(changed.select("ref_date").distinct())
         statuses = self.statuses.read(lambda rows: rows.join(touched_days, "ref_date", "left_semi"))
         checks = lookup(lookup(touched, self.rules, "gate_id", "inner"), statuses, ["task_id", "ref_date"])
         verdicts = checks.groupBy(*GATE_DAY).agg(F.count_if(~allows("status")).alias("failed_rules"))
-        self.verdicts.upsert(verdicts.withColumn("passed", F.col("failed_rules") == 0), batch_id)
+        self.verdicts.write(verdicts.withColumn("passed", F.col("failed_rules") == 0), batch_id)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
@@ -55,30 +55,34 @@ class FailureBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap = gap
-        self.slots = ChangelogTable(spark, f"{folder}/slots", ["task_id", "slot"])
+        self.slots = UpsertTable(spark, f"{folder}/slots", ["task_id", "slot"])
         # A late failure may join two bursts, so a task's bursts are always replaced together.
-        self.bursts = ChangelogTable(spark, f"{folder}/bursts", ["task_id"])
+        self.bursts = UpsertTable(spark, f"{folder}/bursts", ["task_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        slot = floor_div(epoch_micros("started_at"), self.gap // timedelta(microseconds=1))
-        return (
-            stream.where(F.col("status") == FAILED)
-            .groupBy("task_id", slot.alias("slot"))
-            .agg(F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at"), F.count("*").alias("failures"))
+        failures = stream.where(F.col("status") == FAILED).select(
+            "task_id",
+            floor_div(epoch_micros("started_at"), self.gap // timedelta(microseconds=1)).alias("slot"),
+            F.col("started_at").alias("first_at"),
+            F.col("started_at").alias("last_at"),
+            F.lit(1).alias("failures"),
         )
+        return _extents(failures, "slot")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.upsert(batch, batch_id)
+        self.slots.write(batch, batch_id)
         touched = self.slots.changed_by(batch_id).select("task_id").distinct()
         slots = self.slots.read(lambda rows: rows.join(touched, "task_id", "left_semi"))
         by_time = Window.partitionBy("task_id").orderBy("slot")
         after_pause = F.col("first_at") - F.lag("last_at").over(by_time) > F.lit(self.gap)
-        bursts = (
-            slots.withColumn("burst", F.count_if(after_pause).over(by_time))
-            .groupBy("task_id", "burst")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("failures").alias("failures"))
-        )
-        self.bursts.upsert(bursts.where("failures > 1").drop("burst"), batch_id)
+        bursts = _extents(slots.withColumn("burst", F.count_if(after_pause).over(by_time)), "burst")
+        self.bursts.write(bursts.where("failures > 1").drop("burst"), batch_id)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
+
+
+def _extents(failures: DataFrame, group: str) -> DataFrame:
+    return failures.groupBy("task_id", group).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("failures").alias("failures")
+    )
