@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.operators.gates import Mode, prerequisite_check, validate_rules
@@ -43,7 +43,7 @@ def prerequisites_passed(
         raise ValueError(f"{invalid.error}{codes} in {invalid.rule_name}")
 
     # Plain comparisons reach the scan, so one question reads only its own tasks and days.
-    def midnight(days_later: int):
+    def midnight(days_later: int) -> Column:
         return F.lit(day + timedelta(days_later)).cast("timestamp_ntz")
 
     runs = run_log.where(F.col("task_id").isin([record["task_id"] for record in records]))

@@ -19,6 +19,8 @@ from panelworks.statuses import ERROR_PREFIX, FAILED, SUCCESS
 JOURNAL = struct(RUN_EVENTS, task_name=STRING, rows_loaded=BIGINT)
 OUTBOX = struct(log_id=STRING, outcome=STRING, subject=STRING, body=STRING)
 
+_MAX_FOLDERS = 30
+
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -59,6 +61,8 @@ class RunLedger:
         closing = self._events(runs, CLOSING)
         self.journal.append(closing)
         self.outbox.append(compose_reports(closing, F.col("task_name"), F.expr("'Rows loaded: ' || rows_loaded")))
+        for table in (self.journal, self.outbox):
+            table.compact(_MAX_FOLDERS)
 
     @contextmanager
     def recording(self, run: Run) -> Iterator[Run]:

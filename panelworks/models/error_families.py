@@ -6,7 +6,7 @@ that its words elected, if that is similar enough, and chains of such links form
 grows with the words written, not with pairs of messages.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.text import NO_ERROR_TEXT, error_text, text_shape
@@ -27,7 +27,7 @@ _WORD = r"\p{IsHan}|[\p{L}&&\P{IsHan}]+"
 def _unit_vectors(shapes: DataFrame, shape_count: int) -> DataFrame:
     """Per shape and word: its TF-IDF ``weight`` at unit length, and the ``leader`` that the word elects."""
 
-    def words(text):
+    def words(text: Column | str) -> Column:
         return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
 
     headline = words(F.substring_index("shape", "\n", 1))
@@ -37,9 +37,12 @@ def _unit_vectors(shapes: DataFrame, shape_count: int) -> DataFrame:
     )
     uses = shapes.select("shape_id", "runs", F.inline(parts)).withColumn("word", F.explode("words"))
     vocabulary = uses.groupBy("word").agg(
-        F.log1p(shape_count / F.count("*")).alias("rarity"), F.max(F.struct("runs", "shape_id"))["shape_id"].alias("leader")
+        F.log1p(shape_count / F.count("*")).alias("rarity"),
+        F.max_by("shape_id", F.struct("runs", "shape_id")).alias("leader"),
+    )
+    weighted = lookup(uses, vocabulary, "word", "inner").selectExpr(
+        "shape_id", "word", "leader", "emphasis * rarity AS weight"
     )
-    weighted = lookup(uses, vocabulary, "word", "inner").selectExpr("shape_id", "word", "leader", "emphasis * rarity AS weight")
     return weighted.withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) OVER (PARTITION BY shape_id))"))
 
 
@@ -81,4 +84,5 @@ def error_families(run_log: DataFrame, min_similarity: float = MIN_SIMILARITY) -
         "component", "shape_id AS family_id", "headline AS family", "family_runs"
     )
     assigned = lookup(members.select("shape_id", "component"), families, "component", "inner")
-    return lookup(messages, assigned, "shape_id", "inner").select("message", "runs", "family_id", "family", "family_runs")
+    labelled = lookup(messages, assigned, "shape_id", "inner")
+    return labelled.select("message", "runs", "family_id", "family", "family_runs")

@@ -15,7 +15,7 @@ from panelworks.models.common import ModelStore
 from panelworks.operators.durations import successful_runs
 from panelworks.operators.joins import lookup
 from panelworks.schemas import BIGINT, DOUBLE, INT, struct
-from panelworks.sources.workspace import save
+from panelworks.sources.workspace import materialize, save
 
 TEST_DAYS = 3
 
@@ -47,14 +47,15 @@ class DurationModel:
         logs = runs.select("task_id", F.weekday("started_at").alias("weekday"), F.log("actual_seconds").alias("y"))
         overall = logs.agg(F.coalesce(_median("y"), F.log(F.lit(_DEFAULT_SECONDS)))).scalar()
         # Only a task that ran on several weekdays says anything about how weekdays differ.
-        usual = logs.groupBy("task_id").agg(_median("y").alias("usual"), F.expr("min(weekday) < max(weekday) AS varied"))
+        usual = logs.groupBy("task_id").agg(_median("y").alias("usual")).where(F.min("weekday") < F.max("weekday"))
         shifts = (
-            lookup(logs, usual.where("varied"), "task_id", "inner")
+            lookup(logs, usual, "task_id", "inner")
             .groupBy("weekday")
             .agg(_shrunk_median(F.col("y") - F.col("usual"), _WEEKDAY_SHRINKAGE).alias("shift"))
         )
         week = runs.sparkSession.range(7, numPartitions=1).selectExpr("int(id) AS weekday")
-        weekdays = save(week.join(shifts, "weekday", "left").select("weekday", (overall + F.zeroifnull("shift")).alias("level"))).frame
+        level = overall + F.zeroifnull("shift")
+        weekdays = materialize(week.join(shifts, "weekday", "left").select("weekday", level.alias("level")))
         tasks = (
             logs.join(F.broadcast(weekdays), "weekday")
             .groupBy("task_id")

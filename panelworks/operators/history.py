@@ -4,7 +4,7 @@ Rows are first reduced to one per participant and load. From there a participant
 by the number of loads, so windows and arrays per participant are safe.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.text import is_filled
@@ -55,7 +55,7 @@ def panel_churn(history: DataFrame) -> DataFrame:
     )
     moves = _attendance(history).select(F.inline(steps)).groupBy("import_date", "last_seen").count()
 
-    def ids(condition: str):
+    def ids(condition: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.expr(condition), F.col("count"))))
 
     loads = (

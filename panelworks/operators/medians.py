@@ -16,8 +16,7 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     counts = rows.dropna(subset=[value]).groupBy(*keys, value).count()
     placed = running(counts, keys, [value], before={"below": total("count")}, after={"above": total("count")})
-    return (
-        placed.where("abs(below - above) <= count")
-        .groupBy(*keys)
-        .agg(F.expr("max(below + count + above)").alias("size"), F.min(value).alias("lower"), F.max(value).alias("upper"))
+    middle = placed.where("abs(below - above) <= count").groupBy(*keys)
+    return middle.agg(
+        F.expr("max(below + count + above)").alias("size"), F.min(value).alias("lower"), F.max(value).alias("upper")
     )

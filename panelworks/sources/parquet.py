@@ -8,6 +8,7 @@ folders that make up the table. Readers follow the highest number; nothing publi
 import json
 from bisect import bisect_left
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,15 @@ class ParquetTable:
             raise ConcurrentWriteError(f"{self.path} changed after version {base.number}; run again")
         return staged.frame
 
+    def compact(self, max_folders: int, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the table as one folder once appends have left more than ``max_folders``.
+
+        If another writer gets in between, its write stands and compaction waits for the next call.
+        """
+        if len(self.current().folders) > max_folders:
+            with suppress(ConcurrentWriteError):
+                self.rewrite(change)
+
     def _commit(self, base: Version, staged: Saved, append: bool, batch_id: int | None = None) -> bool:
         kept = base if append else Version()
         version = Version(

@@ -30,8 +30,7 @@ class ChangelogTable(ABC):
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes exactly once, even if the batch is delivered again."""
         self.log.append(changes, batch_id)
-        if len(self.log.current().folders) > self.max_batches:
-            self.log.rewrite(self.resolve)
+        self.log.compact(self.max_batches, self.resolve)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks keys before their changes are resolved, which is cheaper."""

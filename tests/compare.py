@@ -1,14 +1,25 @@
-"""Comparing Spark results with DuckDB's."""
+"""Building small frames and comparing results."""
 
 import importlib
 import importlib.util
 from collections import Counter
 
 import duckdb
-import pyarrow as pa
 
 from panelworks.plans.index import JOBS
 from panelworks.schemas import TABLES
+from panelworks.sources.workspace import small_frame
+
+
+def frame(spark, schema, *records):
+    """A DataFrame of tuples in the order of ``schema``; missing trailing values are null."""
+    return small_frame(spark, [dict(zip(schema.names, record)) for record in records], schema)
+
+
+def rows(result, *columns):
+    """A DataFrame's rows as sorted tuples, nulls first."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    return sorted(_tuples(table), key=lambda row: [(value is not None, value) for value in row])
 
 
 def stated_sql(name):
@@ -17,33 +28,28 @@ def stated_sql(name):
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-def run_sql(sql, data_dir) -> pa.Table:
+def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
-def _bag(table):
-    def settled(value):
-        return float(f"{value:.12g}") if isinstance(value, float) else value
-
-    return Counter(zip(*([settled(value) for value in column.to_pylist()] for column in table.columns)))
-
-
-def assert_matches_sql(frame, sql, data_dir):
-    """The same columns, types and rows, repeats included, in any row order."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same columns, types and rows, repeats included, in any row order."""
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     got, wanted = _bag(actual), _bag(expected)
     extra, missing = list(got - wanted), list(wanted - got)
-    assert not extra and not missing, f"{len(extra)} extra, as {extra[:3]}; {len(missing)} missing, as {missing[:3]}"
+    differences = len(extra) + len(missing)
+    assert not differences, f"extra: {str(extra[:3])[:600]}; missing: {str(missing[:3])[:600]}"
+
 
+def _tuples(table):
+    return zip(*(column.to_pylist() for column in table.columns))
 
-def rows(frame, *columns):
-    """The frame's rows as tuples in a fixed order."""
-    return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_nulls_first)
 
+def _bag(table):
+    def settled(value):
+        return float(f"{value:.12g}") if isinstance(value, float) else value
 
-def _nulls_first(row):
-    return [(value is not None, value) for value in row]
+    return Counter(tuple(map(settled, row)) for row in _tuples(table))
