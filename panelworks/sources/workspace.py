@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelworks.session import is_local
 from panelworks.sources.files import FileSystem
 
 
@@ -32,11 +33,6 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """An unused path under ``parent``, by default in the shared folder."""
     return f"{parent or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
