@@ -23,7 +23,7 @@ from panelworks.sources.jdbc import Database, JdbcTable, sql_scan
 from panelworks.sources.landing import read_body_files, read_landed_responses
 from panelworks.sources.parquet import ParquetTable
 from panelworks.sources.rest import Credentials, Endpoint
-from panelworks.sources.workspace import small_frame
+from panelworks.sources.workspace import discard_intermediates, small_frame
 from panelworks.streaming.ledger import HourlyOutcomes, LedgerState, OverdueRuns
 from panelworks.streaming.participants import ParticipantState, ResponseIngest
 from panelworks.streaming.runs import FailureBursts, GateVerdicts
@@ -193,4 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelworks").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    return args.handler(args)
+    try:
+        return args.handler(args)
+    finally:
+        discard_intermediates()

@@ -1,7 +1,7 @@
 """The ledger in which a job records its own runs, and the outbox that announces them."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -44,6 +44,9 @@ class Run:
     def fail(self, error: Exception) -> None:
         self.status, self.message = FAILED, f"{ERROR_PREFIX}{error}"
 
+    def event(self, seq: int) -> dict:
+        return {**asdict(self), "seq": seq, "logged_at": _now()}
+
 
 class RunLedger:
     """An append-only journal and an outbox under ``path``, which many jobs may write at once."""
@@ -54,13 +57,15 @@ class RunLedger:
         self.outbox = ParquetTable(spark, f"{path}/outbox", OUTBOX)
 
     def open(self, *runs: Run) -> None:
-        self.journal.append(self._events(runs, OPENING))
+        self.journal.append_records(run.event(OPENING) for run in runs)
 
     def close(self, *runs: Run) -> None:
         """Record how the runs ended, then report them, so that a lost report can't fail a good run."""
-        closing = self._events(runs, CLOSING)
-        self.journal.append(closing)
-        self.outbox.append(compose_reports(closing, F.col("task_name"), F.expr("'Rows loaded: ' || rows_loaded")))
+        events = [run.event(CLOSING) for run in runs]
+        self.journal.append_records(events)
+        note = F.expr("'Rows loaded: ' || rows_loaded")
+        reports = compose_reports(small_frame(self.spark, events, JOURNAL), F.col("task_name"), note)
+        self.outbox.append_records(report.asDict() for report in reports.collect())
         for table in (self.journal, self.outbox):
             table.compact(_MAX_FOLDERS)
 
@@ -83,7 +88,3 @@ class RunLedger:
     def runs(self) -> DataFrame:
         """The current state of every run, in the shape that the gates and ledger queries take."""
         return current_runs(self.journal.read()).select(*RUN_LOG.names, "rows_loaded")
-
-    def _events(self, runs: Sequence[Run], seq: int) -> DataFrame:
-        logged_at = _now()
-        return small_frame(self.spark, ({**asdict(run), "seq": seq, "logged_at": logged_at} for run in runs), JOURNAL)

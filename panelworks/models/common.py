@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from panelworks.schemas import DOUBLE, STRING, struct
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.workspace import save, small_frame
+from panelworks.sources.workspace import save
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ class ModelStore:
     def record(self, model_path: str, **metrics: float | None) -> None:
         log.info("%s: %s", model_path, metrics)
         rows = [{"model_path": model_path, "metric": name, "value": value} for name, value in metrics.items()]
-        self.metrics.append(small_frame(self.spark, rows, METRICS))
+        self.metrics.append_records(rows)
 
 
 def feature_columns(features: Mapping[str, Column]) -> list[Column]:

@@ -33,7 +33,7 @@ def pull_completeness(responses: DataFrame) -> DataFrame:
     """Per pull: pages that are missing, records without an id, and ids served on several pages."""
     decoded = decode_responses(responses, "STRUCT<id: VARIANT>")
     ids = F.transform("records", lambda record: as_integer(record["id"]))
-    pages = counted_pages(decoded.select("pull_date", "page", "response_id", ids.alias("ids")))
+    pages = materialize(counted_pages(decoded.select("pull_date", "page", "response_id", ids.alias("ids"))))
 
     usable = F.col("ids").isNotNull()
     expected_pages = F.greatest(F.max("page"), F.lit(0))

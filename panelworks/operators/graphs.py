@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.operators.joins import lookup
-from panelworks.sources.workspace import Saved, materialize, save
+from panelworks.sources.workspace import Saved, materialize, read_together, save
 
 # How many times the edge count a frontier may hold before doubling would waste more than it saves.
 _DOUBLING_FRONTIER = 4
@@ -48,23 +48,16 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 def distances_to(edges: DataFrame, targets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per ``node`` and ``target`` that it leads to, the fewest ``hops``; 0 from a target to itself.
 
-    ``targets`` has the column ``node``. Each value of the ``within`` columns is a graph of its own,
-    and all of them are searched together, breadth first.
+    ``targets`` has the column ``node``; its other columns are carried along. Each value of the
+    ``within`` columns is a graph of its own, and all of them are searched together, breadth first.
     """
-    pair = [*within, "node", "target"]
     backward = edges.selectExpr(*within, "dst AS node", "src")
-    frontier = save(targets.selectExpr(*within, "node", "node AS target", "0 AS hops"))
-    levels = []
-    while True:
-        levels.append(frontier.folder)
-        reached = edges.sparkSession.read.schema(frontier.schema).parquet(*levels)
-        further = lookup(frontier.frame, backward, [*within, "node"], "inner").selectExpr(
-            *within, "src AS node", "target", "hops + 1 AS hops"
-        )
-        frontier = save(further.distinct().join(reached, pair, "left_anti"))
-        if not frontier.rows:
-            frontier.discard()
-            return reached
+    levels = [save(targets.selectExpr("*", "node AS target", "0 AS hops"))]
+    while levels[-1].rows:
+        stepped = lookup(levels[-1].frame, backward, [*within, "node"], "inner")
+        further = stepped.withColumns({"node": F.col("src"), "hops": F.col("hops") + 1}).drop("src").distinct()
+        levels.append(save(further.join(read_together(levels), [*within, "node", "target"], "left_anti")))
+    return read_together(levels)
 
 
 def longest_paths(edges: DataFrame, weights: DataFrame) -> DataFrame:

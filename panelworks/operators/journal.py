@@ -15,6 +15,8 @@ CLOSING = 1
 
 ABANDONED = "abandoned"
 
+_BAD_STATUS = f"(status IN {LEDGER_STATUSES}) IS NOT TRUE"
+
 
 def current_runs(events: DataFrame, **aggregates: Column) -> DataFrame:
     """Per run, its event of greatest ``seq``, whatever order the events were logged or arrived in."""
@@ -67,7 +69,8 @@ def abandonment_events(events: DataFrame, patience: timedelta) -> DataFrame:
 def integrity_problems(events: DataFrame, run_log: DataFrame, tasks: DataFrame) -> DataFrame:
     """A row per run and ``problem`` in its events; sound runs give none."""
     listed = tasks.selectExpr("task_id", "true AS listed")
-    distinct = events.select("log_id", "seq", "task_id", "started_at", "logged_at", "status").distinct()
+    doubtful = lookup(events, _doubtful_runs(events, listed), "log_id", "left_semi")
+    distinct = doubtful.select("log_id", "seq", "task_id", "started_at", "logged_at", "status").distinct()
     single = lookup(distinct, listed, "task_id").selectExpr(
         "log_id",
         "1L AS event_count",
@@ -79,7 +82,7 @@ def integrity_problems(events: DataFrame, run_log: DataFrame, tasks: DataFrame)
         f"seq = {OPENING} AS opened",
         "false AS identity_changed",
         "false AS time_reversed",
-        f"(status IN {LEDGER_STATUSES}) IS NOT TRUE AS bad_status",
+        f"{_BAD_STATUS} AS bad_status",
         "listed IS NULL AS unknown_task",
     )
     # A seq has 32 bits. Summarising by its upper half first keeps both steps to 65,536 rows a group.
@@ -98,6 +101,15 @@ def integrity_problems(events: DataFrame, run_log: DataFrame, tasks: DataFrame)
     return runs.select("log_id", F.explode(found).alias("problem"), "event_count")
 
 
+def _doubtful_runs(events: DataFrame, listed: DataFrame) -> DataFrame:
+    """All runs but the many that plain minima and maxima prove sound: opened, perhaps closed, and no more."""
+    plain = f"""
+        min(seq) = {OPENING} AND max(seq) <= {CLOSING} AND min_by(logged_at, seq) <= max_by(logged_at, seq)
+        AND min(task_id) = max(task_id) AND min(started_at) = max(started_at) AND NOT bool_or({_BAD_STATUS})"""
+    runs = events.groupBy("log_id").agg(F.expr(plain).alias("plain"), F.min("task_id").alias("task_id"))
+    return lookup(runs, listed, "task_id").where("NOT plain OR listed IS NULL").select("log_id")
+
+
 def _summarise(stretches: DataFrame, *by: Column) -> DataFrame:
     """Merge summaries of disjoint seq ranges of a run into summaries of wider ones."""
     merged = stretches.groupBy("log_id", *by).agg(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelworks.sources.workspace import Saved, save
+from panelworks.sources.workspace import save
 
 # Groups up to this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.panelworks.minSliceRows"
@@ -50,10 +50,12 @@ def running(
     order: Sequence[str],
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """Add columns that fold the rows strictly ``before`` and strictly ``after`` each row of its group.
 
-    ``keys`` must not be null, and ``order`` must tell the rows of a group apart.
+    ``keys`` must not be null, and ``order`` must tell the rows of a group apart. The rows are read
+    several times, so they are saved first; pass ``reread`` if they are a plain scan of a table.
     """
     folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
     folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
@@ -67,53 +69,64 @@ def running(
             ),
         )
 
-    saved = save(rows)
-    sliced = _slice_large_groups(saved, keys, order)
+    saved = None if reread else save(rows)
+    source, row_count = (saved.frame, saved.rows) if saved else (rows, rows.count())
+    sliced = _slice_large_groups(source, row_count, keys, order)
     if sliced is None:
-        return scan(saved.frame, keys, lambda name: F.lit(None))
+        return scan(source, keys, lambda name: F.lit(None))
 
     slice_key = [*keys, _SLICE]
-    summaries = (
-        sliced.where("_cuts IS NOT NULL")
-        .groupBy(*slice_key)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold, _ in folds))
+    summaries = sliced.large_groups.groupBy(*slice_key).agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold, _ in folds)
     )
     surroundings = summaries.select(
         *slice_key, *(fold.aggregate(name).over(_earlier(keys, [_SLICE], way)).alias(name) for name, fold, way in folds)
     )
-    return scan(sliced.join(F.broadcast(surroundings), slice_key, "left"), slice_key, F.col)
+    # At most two rows per cut, and so at most eight per shuffle partition.
+    return scan(sliced.rows.join(F.broadcast(surroundings), slice_key, "left"), slice_key, F.col)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str], way: Callable[[str], Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(way, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_large_groups(saved: Saved, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """All rows, with a slice number for those of oversized groups; None if no group is oversized.
+@dataclass(frozen=True)
+class _Sliced:
+    """All ``rows`` with their slice numbers, and the part of them that lies in groups that were cut."""
+
+    rows: DataFrame
+    large_groups: DataFrame
+
+
+def _slice_large_groups(rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]) -> _Sliced | None:
+    """Cut the groups that exceed half a shuffle partition's share of the rows; None if there are none.
 
     As in Spark's range partitioning, a bounded number of probe rows decides where to cut. They affect
-    only the balance of the slices, never the result. There are at most four cuts per shuffle
-    partition, which also bounds the two tables that are broadcast.
+    only the balance of the slices, never the result.
     """
-    settings = saved.spark.conf
+    settings = rows.sparkSession.conf
     slices = 2 * int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(saved.rows // slices, int(settings.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
-    if saved.rows <= slice_rows:
+    slice_rows = max(row_count // slices, int(settings.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
+    if row_count <= slice_rows:
         return None
 
-    position = F.struct(*order)
+    position = F.struct(*keys, *order)
     stride = min(_PROBES_PER_SLICE, slice_rows)
-    probes = saved.frame.sample(stride / slice_rows, seed=0).limit(2 * slices * stride)
+    probes = rows.sample(stride / slice_rows, seed=0).limit(2 * slices * stride)
     every_stride = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i > 0) & (i % stride == 0))
-    cuts = save(
-        probes.groupBy(*keys).agg(every_stride.alias("_cuts")).where(F.size("_cuts") > 0), most=F.max(F.size("_cuts"))
-    )
+    cuts = save(probes.groupBy(*keys).agg(every_stride.alias("cuts")).select(F.inline("cuts")))
     if not cuts.rows:
         return None
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    halving_steps = [1 << bit for bit in reversed(range(cuts.metrics["most"].bit_length()))]
-    cuts_passed = F.when(F.isnotnull("_cuts"), F.aggregate(F.lit(halving_steps), F.lit(0), advance))
-    return saved.frame.join(F.broadcast(cuts.frame), list(keys), "left").withColumn(_SLICE, cuts_passed)
+    sorted_cuts = cuts.frame.agg(F.sort_array(F.collect_list(position))).scalar()
+
+    def numbered(part: DataFrame) -> DataFrame:
+        """A binary search for the number of cuts that each row has passed, unrolled for code generation."""
+        passed = F.lit(0)
+        for bit in reversed(range(cuts.rows.bit_length())):
+            further = passed + (1 << bit)
+            reached = F.get(sorted_cuts, further - 1) <= position
+            part = part.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+            passed = F.col(_SLICE)
+        return part
+
+    return _Sliced(numbered(rows), numbered(rows.join(F.broadcast(cuts.frame), list(keys), "left_semi")))

@@ -40,19 +40,18 @@ def panel_composition(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _known_zone_or_utc(spark: SparkSession, zone: Column) -> Column:
-    """``zone`` if it is a regional IANA name in the JVM's zone database, which does the conversion."""
+def _known_zone_or_utc(spark: SparkSession) -> Column:
+    """``time_zone`` if it is a regional IANA name in the JVM's zone database, which does the conversion."""
     jvm = spark._jvm
     names = jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds()).split(",")
-    regional = sorted(name for name in names if "/" in name and not name.startswith("SystemV/"))
-    known = F.split(F.lit(",".join(regional)), ",")
-    return F.when(F.array_contains(known, zone), zone).otherwise("UTC")
+    regional = tuple(sorted(name for name in names if "/" in name and not name.startswith("SystemV/")))
+    return F.expr(f"if(time_zone IN {regional}, time_zone, 'UTC')")
 
 
 def signups_by_local_day(records: DataFrame) -> DataFrame:
     """Sign-ups per zone and local calendar day, with running totals. Unreadable times are left out."""
     signups = newest_records(records, "time_zone", "created_at").select(
-        _known_zone_or_utc(records.sparkSession, F.col("time_zone")).alias("zone_name"),
+        _known_zone_or_utc(records.sparkSession).alias("zone_name"),
         parse_instant("created_at").alias("signed_up_at"),
     )
     local_date = F.convert_timezone(F.lit("UTC"), F.col("zone_name"), "signed_up_at").cast("date")

@@ -25,9 +25,8 @@ def outage_episodes(run_log: DataFrame) -> DataFrame:
     """A row per unbroken series of a task's failures, which are those that wait for the same success."""
     decided = run_log.where(F.col("status").isin(SUCCESS, FAILED)).select("task_id", *RUN_ORDER, "status")
     run = F.struct(*RUN_ORDER)
-    timeline = running(
-        decided, ["task_id"], RUN_ORDER, after={"recovery": lowest(F.when(F.col("status") == SUCCESS, run))}
-    )
+    next_success = lowest(F.when(F.col("status") == SUCCESS, run))
+    timeline = running(decided, ["task_id"], RUN_ORDER, after={"recovery": next_success}, reread=True)
     outages = (
         timeline.where(F.col("status") == FAILED)
         .groupBy("task_id", "recovery")

@@ -7,6 +7,7 @@ from panelworks.functions.text import or_empty
 from panelworks.functions.times import SECOND, day_of
 from panelworks.operators.durations import timed_runs
 from panelworks.operators.reports import with_team
+from panelworks.sources.workspace import save
 from panelworks.statuses import FAILED
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent; small sets are counted almost exactly.
@@ -16,6 +17,8 @@ _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 # A frequent-items sketch with m counters misses a count by at most 3.5 / m of all rows.
 _COUNTERS_PER_ITEM = 10
+# The sketches of all scan tasks are merged in this many groups rather than by one task.
+_SKETCH_MERGERS = 256
 
 
 def panel_reach(history: DataFrame, days: int = 28) -> DataFrame:
@@ -49,20 +52,22 @@ def duration_quantiles(events: DataFrame, tasks: DataFrame) -> DataFrame:
 def frequent_errors(run_log: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The messages on at least ``one_in`` that many failed runs with a message.
 
-    A sketch of message hashes picks a bounded set of candidates that includes every such message.
-    Only those are then counted, so the long tail of rare texts is never shuffled.
+    A sketch of message hashes picks the candidates: fewer than ten times ``one_in``, with every such
+    message among them. Only those are then counted, so the long tail of rare texts is never shuffled.
     """
     failures = run_log.where(F.col("status") == FAILED).select("message").dropna()
     hashed = failures.withColumn("item", F.xxhash64("message"))
     counters = one_in * _COUNTERS_PER_ITEM
-    sketch = hashed.agg(
-        F.expr(f"approx_top_k(item, {counters}, {counters})").alias("items"), F.count("*").alias("total")
+    sketches = hashed.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("merger")).agg(
+        F.expr(f"approx_top_k(item, {counters}, {counters})").alias("items"), F.count("*").alias("failures")
     )
-    candidates = sketch.select(F.inline("items"), "total").where(F.col("count") * (2 * one_in) >= F.col("total"))
+    merged = save(sketches, failures=F.zeroifnull(F.sum("failures")))
+    failure_count = merged.metrics["failures"]
+    estimates = merged.frame.select(F.inline("items")).groupBy("item").agg(F.sum("count").alias("estimate"))
+    candidates = estimates.where(F.col("estimate") * (2 * one_in) >= failure_count)
     return (
-        hashed.join(F.broadcast(candidates), "item")
-        .groupBy("message", "total")
+        hashed.join(F.broadcast(candidates), "item", "left_semi")
+        .groupBy("message")
         .agg(F.count("*").alias("estimated_runs"))
-        .where(F.col("estimated_runs") * one_in >= F.col("total"))
-        .drop("total")
+        .where(F.col("estimated_runs") * one_in >= failure_count)
     )

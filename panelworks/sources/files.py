@@ -19,6 +19,14 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new file; an existing one is an error."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -41,11 +49,7 @@ class FileSystem:
         """
         draft_name = f"_draft-{uuid.uuid4().hex}"
         draft = f"{folder.rpartition('/')[0]}/{draft_name}"
-        stream = self._fs.create(self._path(f"{draft}/{name}"), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.create(f"{draft}/{name}", text.encode())
         try:
             self._fs.rename(self._path(draft), self._path(folder))
         except Py4JJavaError:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelworks.operators.responses import decode_responses
 from panelworks.sources.rest import Endpoint, fetch_pages
-from panelworks.sources.workspace import save
+from panelworks.sources.workspace import read_together, save
 
 
 def fetch_all_pages(spark: SparkSession, endpoint: Endpoint) -> DataFrame:
@@ -26,7 +26,6 @@ def fetch_all_pages(spark: SparkSession, endpoint: Endpoint) -> DataFrame:
         saved = save(answers, last_page=F.min(ends_at), ids=F.max("ids"))
         waves.append(saved)
         if saved.metrics["last_page"] is not None:
-            fetched = spark.read.schema(saved.schema).parquet(*(wave.folder for wave in waves))
-            return fetched.where(page <= saved.metrics["last_page"]).select("page", "http_status", "body")
+            return read_together(waves).where(page <= saved.metrics["last_page"]).drop("size", "ids")
         first_ids = waves[0].metrics["ids"]
         wave = range(wave.stop, wave.stop + max(2 * len(wave), endpoint.connections))

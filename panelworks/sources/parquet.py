@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelworks.sources.files import FileSystem
-from panelworks.sources.workspace import Saved, save, small_frame
+from panelworks.sources.workspace import Records, Saved, save, save_records, small_frame
 
 _MANIFEST = "manifest.json"
 
@@ -101,6 +101,10 @@ class ParquetTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self.publish(self.stage(rows), append=True, batch_id=batch_id)
 
+    def append_records(self, records: Records) -> None:
+        """Append a few bookkeeping rows, such as a run's events, to a table with a known schema."""
+        self.publish(save_records(self.spark, records, self.schema, f"{self.path}/data"), append=True)
+
     def rewrite(self, change: Callable[[DataFrame], DataFrame], append: bool = False) -> DataFrame:
         """Publish ``change(current rows)``, provided that nobody else wrote in the meantime.
 

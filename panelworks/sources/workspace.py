@@ -4,14 +4,16 @@ Writing a result out cuts its lineage, survives the loss of any executor, and gi
 its true size when it chooses a join strategy.
 """
 
+import io
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +22,11 @@ from pyspark.sql.types import StructType
 from panelworks.session import is_local
 from panelworks.sources.files import FileSystem
 
+Records = Iterable[Mapping[str, Any]]
+
+# Per shared root, the one folder that this process made there for its intermediate results.
+_intermediate_folders: dict[str, tuple[SparkSession, str]] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local master may do without one."""
@@ -67,7 +74,7 @@ def save(
 ) -> Saved:
     """Write ``rows`` to a new folder, computing their count and the ``metrics`` in the same pass."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows", parent)
+    folder = new_folder(spark, "rows", parent or _intermediates_folder(spark))
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     observed = rows.observe(observation, F.count("*").alias("rows"), *named)
@@ -80,12 +87,41 @@ def save(
     return Saved(spark, folder, rows.schema, measured.pop("rows"), measured)
 
 
+def save_records(spark: SparkSession, records: Records, schema: StructType, parent: str) -> Saved:
+    """Write a few bookkeeping rows to a new folder directly, without the cost of a Spark job."""
+    folder = new_folder(spark, "rows", parent)
+    table, content = _to_arrow(records, schema), io.BytesIO()
+    pq.write_table(table, content)
+    FileSystem(spark, folder).create(f"{folder}/part-0.parquet", content.getvalue())
+    return Saved(spark, folder, schema, table.num_rows, {})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` computed once and read back from the shared folder."""
     return save(rows).frame
 
 
-def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
-    """A few bookkeeping rows as a one-partition DataFrame that needs no Python worker."""
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)
+def read_together(parts: Sequence[Saved]) -> DataFrame:
+    """Saved results with the same columns as one scan, where a union would lengthen the plan."""
+    return parts[0].spark.read.schema(parts[0].schema).parquet(*(part.folder for part in parts))
+
+
+def discard_intermediates() -> None:
+    """Remove all that this process saved in passing. Call it only once every result has been consumed."""
+    while _intermediate_folders:
+        spark, folder = _intermediate_folders.popitem()[1]
+        FileSystem(spark, folder).remove(folder)
+
+
+def _intermediates_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    return _intermediate_folders.setdefault(root, (spark, new_folder(spark, "intermediates", root)))[1]
+
+
+def _to_arrow(records: Records, schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+
+
+def small_frame(spark: SparkSession, records: Records, schema: StructType) -> DataFrame:
+    """A few bookkeeping rows as a DataFrame that needs no Python worker."""
+    return spark.createDataFrame(_to_arrow(records, schema), schema)

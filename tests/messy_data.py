@@ -124,14 +124,15 @@ def _misshapen_element(random):
 
 def _responses(random):
     def page(make=_element):
-        elements = [make(random) for _ in range(8)]
-        return json.dumps({"participants": elements}, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
+        document = {"participants": [make(random) for _ in range(8)]}
+        return json.dumps(document, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
 
     def without_zone(random):
         return {key: value for key, value in _element(random).items() if key != "time_zone"}
 
     bad_json = ["", "<html>", "null", page()[:-9], f"[{page()}]", f"{page()} x", page() * 2, "{'participants': []}"]
     no_list = ["{}", '{"Participants": []}', '{"participants": null}', '{"participants": {}}', '{"participants": ""}']
+    misshapen = page(_misshapen_element)
     pulls = [
         [(1, 200, page()), (2, 200, ""), (3, 503, page())],
         [(1, 200, page()), (4, 200, page(_misshapen_element))],
@@ -140,13 +141,14 @@ def _responses(random):
         [(1, 200, page()), (1, 200, '{"participants": []}')],
         [(1, 200, page(without_zone))],
         [(1, 200, page(without_zone)), (2, 200, '{"participants": [{"time_zone": null}]}')],
-        [(1, 429, ""), (1, 200, f" {page()}\n"), (2, 200, page()), (2, 200, page()), (3, 200, page(_misshapen_element))],
+        [(1, 429, ""), (1, 200, f" {page()}\n"), (2, 200, page()), (2, 200, page()), (3, 200, misshapen)],
     ]
     rows = []
     for offset, pull in enumerate(pulls):
         for number, status, body in pull:
             epoch = random.choice([None, -1, 1709993399, 1709993399])
-            nonce = random.choice([None, "", "é" * 15, "家" * 15, "a" * 15 + "\n", "".join(random.choices(ascii_letters, k=15))])
+            proper = "".join(random.choices(ascii_letters, k=15))
+            nonce = random.choice([None, "", "é" * 15, "家" * 15, "a" * 15 + "\n", proper])
             signature = DEMO_CREDENTIALS.signature(epoch, (nonce or "").replace("家", "?"))
             signature = random.choice([signature, signature, signature, signature.upper(), None])
             rows.append((len(rows), _day(offset), number, _moment(random), epoch, nonce, signature, status, body))

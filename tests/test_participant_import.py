@@ -58,7 +58,7 @@ def test_a_good_pull_is_loaded_recorded_and_reported(spark, target, ledger):
         ([(200, "{}"), (200, page(1)[:-3])], "bad_json: page 2"),
         ([(200, page(1)), (200, "{}")], "no_list: page 2"),
         ([(200, page())], "empty: no page holds a record"),
-        ([], "empty: the pull has no responses"),
+        ([], "empty: no page holds a record"),
         ([(200, page(1).replace("time_zone", "zone"))], "missing_field: no record has time_zone"),
     ],
 )

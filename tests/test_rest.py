@@ -85,7 +85,9 @@ def test_http_answers_and_refusals_both_come_back_as_status_and_text(monkeypatch
     assert [rest.http_get(f"{URL}/{path}") for path in ("fine", "refused")] == [(200, "é"), (503, "later")]
 
 
-@pytest.mark.parametrize("credentials", [Credentials("demo-client", "demo-secret"), Credentials("other", "démo-secret")])
+@pytest.mark.parametrize(
+    "credentials", [Credentials("demo-client", "demo-secret"), Credentials("other-client", "démo-secret")]
+)
 def test_the_sandbox_refuses_other_credentials(spark, credentials):
     scans = rest_scan(frame(spark, SAVED, (DAY, 1, 200, "{}")), sandbox_endpoint(2, credentials), ["pull_date"])
     assert rows(scans.outcomes, "failed_status") == [(401,)]

@@ -20,13 +20,15 @@ def exact(sql, data_dir):
 
 def test_reach_is_within_five_percent(spark, data_dir):
     estimates = rows(panel.approx_panel_reach(spark, data_dir))
-    for estimate, (day, zone, reach, loads) in zip(estimates, exact(panel_sql.EXACT_PANEL_REACH, data_dir), strict=True):
+    truths = exact(panel_sql.EXACT_PANEL_REACH, data_dir)
+    for estimate, (day, zone, reach, loads) in zip(estimates, truths, strict=True):
         assert estimate == (day, zone, pytest.approx(reach, rel=0.05, abs=2), loads)
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     estimates = rows(reliability.approx_duration_quantiles(spark, data_dir))
-    for estimate, (team, day, seconds) in zip(estimates, exact(reliability_sql.SORTED_DURATIONS, data_dir), strict=True):
+    truths = exact(reliability_sql.SORTED_DURATIONS, data_dir)
+    for estimate, (team, day, seconds) in zip(estimates, truths, strict=True):
         count = len(seconds)
         assert estimate[:3] == (team, day, count)
         for share, value in zip((0.5, 0.95, 0.99), estimate[3:], strict=True):
