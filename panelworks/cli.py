@@ -17,16 +17,17 @@ from panelworks.operators.gates import run_decisions
 from panelworks.plans.index import JOBS
 from panelworks.schemas import API_RESPONSES, GATE_REQUESTS, TABLES
 from panelworks.session import build_session
+from panelworks.signing import Credentials
 from panelworks.sources.catalog import DATABASES, query_database
 from panelworks.sources.datasets import read_tables
 from panelworks.sources.jdbc import Database, JdbcTable, sql_scan
 from panelworks.sources.landing import read_body_files, read_landed_responses
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.rest import Credentials, Endpoint
-from panelworks.sources.workspace import discard_intermediates, small_frame
+from panelworks.sources.rest import Endpoint
 from panelworks.streaming.ledger import HourlyOutcomes, LedgerState, OverdueRuns
 from panelworks.streaming.participants import ParticipantState, ResponseIngest
 from panelworks.streaming.runs import FailureBursts, GateVerdicts
+from panelworks.workspace import discard_intermediates, small_frame
 
 # Per stream: the job, the table whose layout its input has, and the static tables it needs.
 STREAMS = {
@@ -81,7 +82,7 @@ def import_participants(args: argparse.Namespace) -> int:
             credentials = Credentials(os.environ["PANELWORKS_API_KEY"], os.environ["PANELWORKS_API_SECRET"])
             rows = import_from_api(Endpoint(args.url, credentials), target, ledger, args.date)
         else:
-            rows = import_pull(_saved_responses(spark, args), target, ledger, args.date)
+            rows = import_pull(lambda: _saved_responses(spark, args), target, ledger, args.date)
     except PullRejectedError as rejection:
         print(f"pull rejected: {rejection}", file=sys.stderr)
         return 1
@@ -110,8 +111,7 @@ def run_stream(args: argparse.Namespace) -> int:
         raise SystemExit(f"{args.stream} needs --data for {', '.join(static_tables)}")
     job = job_type(spark, args.output, *read_tables(spark, args.data, *static_tables))
     reader = spark.readStream.schema(TABLES[layout]).option("maxBytesPerTrigger", args.batch_bytes)
-    writer = job.writer(reader.parquet(args.source))
-    (writer.trigger(availableNow=True) if args.once else writer).start().awaitTermination()
+    job.start(reader.parquet(args.source), args.once).awaitTermination()
     return 0
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelworks.operators.gates import Mode, prerequisite_check, validate_rules
 from panelworks.operators.workdays import holiday_flag
 from panelworks.schemas import BIGINT, DATE, GATE_RULES, struct
-from panelworks.sources.workspace import small_frame
+from panelworks.workspace import small_frame
 
 _QUESTION = struct(gate_id=BIGINT, ref_date=DATE)
 

@@ -10,7 +10,7 @@ from panelworks.operators.journal import abandonment_events, merge_events
 from panelworks.operators.reports import daily_digest
 from panelworks.schemas import LEDGER_CALLS
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.workspace import Saved, save
+from panelworks.workspace import Saved, save
 
 CRASH_PATIENCE = timedelta(hours=6)
 

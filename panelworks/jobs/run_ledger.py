@@ -13,8 +13,8 @@ from panelworks.operators.journal import CLOSING, OPENING, current_runs
 from panelworks.operators.reports import compose_reports
 from panelworks.schemas import BIGINT, RUN_EVENTS, RUN_LOG, STRING, struct
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.workspace import small_frame
 from panelworks.statuses import ERROR_PREFIX, FAILED, SUCCESS
+from panelworks.workspace import small_frame
 
 JOURNAL = struct(RUN_EVENTS, task_name=STRING, rows_loaded=BIGINT)
 OUTBOX = struct(log_id=STRING, outcome=STRING, subject=STRING, body=STRING)

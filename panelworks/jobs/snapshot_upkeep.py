@@ -10,7 +10,7 @@ from panelworks.operators.merges import agreed_updates, keyed_update, upsert
 from panelworks.operators.snapshots import newest_records
 from panelworks.schemas import PARTICIPANT_VALUES, SNAPSHOT
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.workspace import save
+from panelworks.workspace import save
 
 
 def update_by_key(target: ParquetTable, updates: DataFrame, keys: Sequence[str], rejects: ParquetTable) -> DataFrame:

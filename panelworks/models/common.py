@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from panelworks.schemas import DOUBLE, STRING, struct
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.workspace import save
+from panelworks.workspace import save
 
 log = logging.getLogger(__name__)
 

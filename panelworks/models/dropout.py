@@ -9,7 +9,7 @@ from panelworks.functions.text import is_filled, parse_instant, tag_list
 from panelworks.functions.times import day_of
 from panelworks.models.common import ModelStore, feature_columns, fit_classifier, positive_probability
 from panelworks.operators.history import sightings
-from panelworks.sources.workspace import save
+from panelworks.workspace import save
 
 _TAG_BUCKETS = 1 << 12
 # A load that loses this many times the usual share of participants stopped midway; they didn't leave.

@@ -1,9 +1,9 @@
 """Families of failure messages that report one fault in different words.
 
 This is leader clustering over TF-IDF vectors, so the number of families comes from the data. Every
-word elects the most common message shape that uses it. A shape joins the most similar of the shapes
-that its words elected, if that is similar enough, and chains of such links form a family. The work
-grows with the words written, not with pairs of messages.
+word, and every two words in a row, elect two of the message shapes that use them: the most common
+and the shortest. A shape is linked to those of its terms' leaders that are similar enough to
+it, and chains of such links form a family. No step pairs all messages that share a word.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,51 +13,55 @@ from panelworks.functions.text import NO_ERROR_TEXT, error_text, text_shape
 from panelworks.operators.graphs import connected_components
 from panelworks.operators.joins import lookup
 from panelworks.operators.latest import greatest_per_key
-from panelworks.sources.workspace import materialize, save
 from panelworks.statuses import FAILED
+from panelworks.workspace import materialize, save
 
-MIN_SIMILARITY = 0.4
+MIN_SIMILARITY = 0.5
 
 # Lines below the headline, such as stack frames, are shared by unrelated faults and count for less.
 _DETAIL_WEIGHT = 0.25
-# A word is a run of letters; in scripts without spaces, each character.
-_WORD = r"\p{IsHan}|[\p{L}&&\P{IsHan}]+"
+# A word is two or more letters; in a script without spaces, each character.
+_WORD = r"\p{IsHan}|[\p{L}&&\P{IsHan}]{2,}"
+
+
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _unit_vectors(shapes: DataFrame, shape_count: int) -> DataFrame:
-    """Per shape and word: its TF-IDF ``weight`` at unit length, and the ``leader`` that the word elects."""
+    """Per shape and word, its TF-IDF ``weight`` at unit length."""
+    headline = F.array_distinct(_words(F.substring_index("shape", "\n", 1)))
+    details = F.array_except(_words("shape"), headline)
+    parts = F.stack(F.lit(2), headline, F.lit(1.0), details, F.lit(_DETAIL_WEIGHT)).alias("words", "emphasis")
+    uses = shapes.select("shape_id", parts).withColumn("word", F.explode("words"))
+    rarities = uses.groupBy("word").agg(F.log1p(shape_count / F.count("*")).alias("rarity"))
+    weighted = lookup(uses, rarities, "word", "inner").selectExpr("shape_id", "word", "emphasis * rarity AS weight")
+    return weighted.withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) OVER (PARTITION BY shape_id))"))
 
-    def words(text: Column | str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
 
-    headline = words(F.substring_index("shape", "\n", 1))
-    parts = F.array(
-        F.struct(headline.alias("words"), F.lit(1.0).alias("emphasis")),
-        F.struct(F.array_except(words("shape"), headline).alias("words"), F.lit(_DETAIL_WEIGHT).alias("emphasis")),
+def _candidates(shapes: DataFrame) -> DataFrame:
+    """Per shape, each other shape that one of its terms elected as a ``leader``."""
+    word_pairs = F.transform("words", lambda word, i: F.concat_ws(" ", word, F.get("words", i + 1)))
+    uses = shapes.withColumn("words", _words("shape")).select(
+        "shape_id", "runs", F.size("words").alias("length"), F.explode(F.array_union("words", word_pairs)).alias("term")
     )
-    uses = shapes.select("shape_id", "runs", F.inline(parts)).withColumn("word", F.explode("words"))
-    vocabulary = uses.groupBy("word").agg(
-        F.log1p(shape_count / F.count("*")).alias("rarity"),
-        F.max_by("shape_id", F.struct("runs", "shape_id")).alias("leader"),
-    )
-    weighted = lookup(uses, vocabulary, "word", "inner").selectExpr(
-        "shape_id", "word", "leader", "emphasis * rarity AS weight"
-    )
-    return weighted.withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) OVER (PARTITION BY shape_id))"))
+    most_common = F.max_by("shape_id", F.struct("runs", "shape_id"))
+    shortest = F.min_by("shape_id", F.struct("length", "shape_id"))
+    elected = uses.groupBy("term").agg(F.array(most_common, shortest).alias("leaders"))
+    pairs = lookup(uses, elected, "term", "inner").select("shape_id", F.explode("leaders").alias("leader"))
+    return pairs.where("leader != shape_id").distinct()
 
 
-def _links(vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """Per shape that has one, its link to the most similar leader."""
-    candidates = vectors.where("leader != shape_id").select("shape_id", "leader").distinct()
-    own_words = lookup(candidates, vectors.drop("leader"), "shape_id", "inner")
-    leader_words = vectors.selectExpr("shape_id AS leader", "word", "weight AS leader_weight")
-    similar = (
+def _links(candidates: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """The candidates whose cosine similarity is high enough, as edges."""
+    own_words = lookup(candidates, vectors, "shape_id", "inner")
+    leader_words = vectors.toDF("leader", "word", "leader_weight")
+    return (
         lookup(own_words, leader_words, ["leader", "word"], "inner")
-        .groupBy("shape_id", "leader")
-        .agg(F.round(F.sum(F.col("weight") * F.col("leader_weight")), 9).alias("similarity"))
+        .groupBy(F.col("shape_id").alias("src"), F.col("leader").alias("dst"))
+        .agg(F.sum(F.col("weight") * F.col("leader_weight")).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    return greatest_per_key(similar, ["shape_id"], ["similarity"]).selectExpr("shape_id AS src", "leader AS dst")
 
 
 def error_families(run_log: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -73,7 +77,7 @@ def error_families(run_log: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     )
     shapes = save(messages.groupBy("shape_id", "shape").agg(F.sum("runs").alias("runs")))
     with save(_unit_vectors(shapes.frame, shapes.rows)) as vectors:
-        components = connected_components(_links(vectors.frame, min_similarity))
+        components = connected_components(_links(_candidates(shapes.frame), vectors.frame, min_similarity))
     members = shapes.frame.join(components.toDF("shape_id", "component"), "shape_id", "left").select(
         "shape_id",
         "runs",

@@ -15,7 +15,7 @@ from panelworks.models.common import ModelStore
 from panelworks.operators.durations import successful_runs
 from panelworks.operators.joins import lookup
 from panelworks.schemas import BIGINT, DOUBLE, INT, struct
-from panelworks.sources.workspace import materialize, save
+from panelworks.workspace import materialize, save
 
 TEST_DAYS = 3
 

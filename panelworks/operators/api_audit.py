@@ -8,8 +8,8 @@ from panelworks.functions.json import as_integer, json_type
 from panelworks.functions.times import SECOND, epoch_micros, floor_div
 from panelworks.operators.joins import lookup
 from panelworks.operators.responses import OK, counted_pages, decode_responses, json_records
-from panelworks.sources.rest import NONCE_LETTERS, Credentials
-from panelworks.sources.workspace import materialize
+from panelworks.signing import NONCE_LETTERS, Credentials
+from panelworks.workspace import materialize
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def signature_audit(responses: DataFrame, credentials: Credentials) -> DataFrame
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per pull, record key and JSON type: how many records have it, and whether it is new."""
-    objects = json_records(responses, "MAP<STRING, VARIANT>").where("record IS NOT NULL")
+    objects = json_records(responses, "MAP<STRING, VARIANT>", strict=False).where("record IS NOT NULL")
     fields = objects.select("pull_date", F.posexplode_outer("record").alias("position", "field", "value"))
     # Every object has exactly one first row, even an empty one, so one pass also counts the objects.
     counts = materialize(

@@ -9,8 +9,8 @@ from panelworks.operators.durations import successful_runs
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_run_per_day
 from panelworks.operators.medians import middle_values
-from panelworks.sources.workspace import materialize
 from panelworks.statuses import FAILED
+from panelworks.workspace import materialize
 
 
 def waits(rules: DataFrame) -> DataFrame:

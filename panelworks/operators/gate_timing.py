@@ -19,31 +19,34 @@ from panelworks.operators.gates import (
 from panelworks.operators.joins import lookup
 from panelworks.operators.latest import greatest_per_key
 from panelworks.operators.ordered import highest, lowest, running, total
-from panelworks.sources.workspace import materialize
 from panelworks.statuses import NO_RUN, RULE_STATUSES
+from panelworks.workspace import materialize
 
 _TASK_DAY = ("task_id", "ref_date")
 
 
-def upstream_at_start(run_log: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per run and rule of its valid gate: the upstream run of that day that had last started before it."""
-    runs = run_log.select("log_id", "task_id", "started_at", "status", day_of("started_at").alias("day"))
-    valid_rules = materialize(of_valid_gates(rules, rules)).selectExpr(
-        "gate_id AS task_id", "rule_name", "task_id AS upstream_task_id", "allowed_status"
+def upstream_at_start(starts: DataFrame, run_log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per start and rule of its task's valid gate: the upstream run of that day that last began before it.
+
+    ``starts`` has ``task_id`` and ``started_at``, and a ``log_id`` if those two repeat.
+    """
+    valid_rules = of_valid_gates(rules, rules).selectExpr(
+        "gate_id AS task_id", "rule_name", "task_id AS upstream_task_id", "allowed_status", "false AS answers"
     )
-    questions = lookup(runs.drop("status"), valid_rules, "task_id", "inner").withColumn("answers", F.lit(False))
-    answers = runs.withColumnRenamed("task_id", "upstream_task_id").withColumn("answers", F.lit(True))
+    questions = lookup(starts, valid_rules, "task_id", "inner")
+    answers = run_log.selectExpr("log_id", "task_id AS upstream_task_id", "started_at", "status", "true AS answers")
     # Questions sort before the answers of the same instant, so they see only strictly earlier runs.
     timeline = running(
-        questions.unionByName(answers, allowMissingColumns=True),
+        questions.unionByName(answers, allowMissingColumns=True).withColumn("day", day_of("started_at")),
         keys=["upstream_task_id", "day"],
-        order=["started_at", "answers", "log_id", "rule_name"],
+        order=["started_at", "answers", "task_id", "log_id", "rule_name"],
         before={"upstream": highest(F.when(F.col("answers"), F.struct("started_at", "log_id", "status")))},
     )
     return timeline.where("NOT answers").select(
         "log_id",
         "rule_name",
         "task_id",
+        "started_at",
         "upstream_task_id",
         F.col("upstream.log_id").alias("upstream_log_id"),
         gate_status("upstream.status").alias("upstream_status"),
@@ -53,7 +56,8 @@ def upstream_at_start(run_log: DataFrame, rules: DataFrame) -> DataFrame:
 
 def gate_violations(run_log: DataFrame, rules: DataFrame) -> DataFrame:
     """The rules that were not met at the moment when a run of their gate's task started."""
-    return upstream_at_start(run_log, rules).where("NOT passed").drop("passed")
+    starts = run_log.select("log_id", "task_id", "started_at")
+    return upstream_at_start(starts, run_log, rules).where("NOT passed").drop("started_at", "passed")
 
 
 def gate_open_times(requests: DataFrame, rules: DataFrame, run_log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.operators.joins import lookup
-from panelworks.sources.workspace import Saved, materialize, read_together, save
+from panelworks.workspace import Saved, materialize, read_together, save
 
 # How many times the edge count a frontier may hold before doubling would waste more than it saves.
 _DOUBLING_FRONTIER = 4

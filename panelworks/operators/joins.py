@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+_OWN_SHUFFLE = "_own_shuffle"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -14,9 +14,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts ``table`` if its measured size allows. Otherwise it cuts an oversized partition
     into many tasks, but only when both sides come straight from a shuffle and nothing downstream
     relies on their partitioning. A ``table`` just aggregated by ``on``, or an aggregation by ``on``
-    afterwards, silently turns that off. Joining on a hash of the key as well keeps it on.
+    afterwards, silently turns that off. One more join key gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-    return joined.drop(_KEY_HASH)
+    # Always 0, so it changes no match; the optimizer would remove a literal.
+    zero = F.expr(f"hash(`{keys[0]}`) & 0")
+    joined = rows.withColumn(_OWN_SHUFFLE, zero).join(table.withColumn(_OWN_SHUFFLE, zero), [*keys, _OWN_SHUFFLE], how)
+    return joined.drop(_OWN_SHUFFLE)

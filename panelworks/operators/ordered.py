@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelworks.sources.workspace import save
+from panelworks.workspace import save
 
 # Groups up to this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.panelworks.minSliceRows"

@@ -7,8 +7,8 @@ from panelworks.functions.text import or_empty
 from panelworks.functions.times import SECOND, day_of
 from panelworks.operators.durations import timed_runs
 from panelworks.operators.reports import with_team
-from panelworks.sources.workspace import save
 from panelworks.statuses import FAILED
+from panelworks.workspace import save
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent; small sets are counted almost exactly.
 _REACH_PRECISION = 14

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from panelworks.operators import api_audit, responses
 from panelworks.plans.outputs import Outputs
+from panelworks.signing import Credentials
 from panelworks.sources import rest
 from panelworks.sources.datasets import read_table
 from panelworks.sources.landing import land_responses, read_landed_responses
 from panelworks.sources.sandbox import DEMO_CREDENTIALS, sandbox_endpoint
-from panelworks.sources.workspace import materialize, new_folder
+from panelworks.workspace import materialize, new_folder
 
 _QUARANTINED = ("response_id", "pull_date", "page", "http_status", "verdict", "body")
 
@@ -71,7 +72,7 @@ def pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_signature_audit(
-    spark: SparkSession, data_dir: str, credentials: rest.Credentials = DEMO_CREDENTIALS
+    spark: SparkSession, data_dir: str, credentials: Credentials = DEMO_CREDENTIALS
 ) -> DataFrame:
     """Explain refused calls: check each saved request's nonce, signature and clock."""
     return api_audit.signature_audit(read_table(spark, data_dir, "api_responses"), credentials)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelworks.jobs.run_ledger import RunLedger
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.workspace import new_folder
+from panelworks.workspace import new_folder
 
 
 class Outputs:

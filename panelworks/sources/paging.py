@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelworks.operators.responses import decode_responses
 from panelworks.sources.rest import Endpoint, fetch_pages
-from panelworks.sources.workspace import read_together, save
+from panelworks.workspace import read_together, save
 
 
 def fetch_all_pages(spark: SparkSession, endpoint: Endpoint) -> DataFrame:

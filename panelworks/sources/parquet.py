@@ -14,8 +14,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelworks.sources.files import FileSystem
-from panelworks.sources.workspace import Records, Saved, save, save_records, small_frame
+from panelworks.files import FileSystem
+from panelworks.workspace import Records, Saved, save, save_records, small_frame
 
 _MANIFEST = "manifest.json"
 

@@ -1,15 +1,11 @@
 """The signed participant API, read in parallel from the executors."""
 
-import hashlib
-import hmac
-import secrets
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
-from string import ascii_letters
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -19,16 +15,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelworks import signing
 from panelworks.operators.joins import lookup
 from panelworks.schemas import INT, STRING, struct
-from panelworks.sources.workspace import materialize
+from panelworks.workspace import materialize
 
-# Executors receive this module's code with each task, so they need no copy of the package.
+# Executors receive the client's code with each task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(signing)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What the service expects of a signed request.
-NONCE_LETTERS = 15
-SIGNING_ENCODING = "latin-1"
+# Asks for everyone who has joined since the panel began, with their devices.
 PARTICIPANT_PARAMETERS = {"date_from": "2023-03-31", "per_page": "1000", "include": "devices"}
 
 _TIMEOUT_SECONDS = 60
@@ -38,30 +34,6 @@ _PAGES_PER_BATCH = 64
 Transport = Callable[[str], tuple[int, str]]
 
 
-@dataclass(frozen=True)
-class Credentials:
-    api_key: str
-    secret: str = field(repr=False)
-
-    @property
-    def key(self) -> bytes:
-        return self.secret.encode(SIGNING_ENCODING)
-
-    def signature(self, timestamp: int, nonce: str) -> str:
-        return hmac.new(self.key, f"{timestamp}{nonce}".encode(SIGNING_ENCODING), hashlib.sha256).hexdigest()
-
-    def sign(self) -> dict[str, str]:
-        """The parameters that authenticate one request, made now and never reused."""
-        timestamp = int(time.time())
-        nonce = "".join(secrets.choice(ascii_letters) for _ in range(NONCE_LETTERS))
-        return {
-            "api_key": self.api_key,
-            "nonce": nonce,
-            "timestamp": str(timestamp),
-            "signature": self.signature(timestamp, nonce),
-        }
-
-
 def http_get(url: str) -> tuple[int, str]:
     try:
         with urlopen(url, timeout=_TIMEOUT_SECONDS) as answer:
@@ -80,7 +52,7 @@ class Endpoint:
     """Where and how to ask. ``connect`` opens the transport for one task's batch of requests."""
 
     url: str
-    credentials: Credentials
+    credentials: signing.Credentials
     parameters: Mapping[str, str] = field(default_factory=PARTICIPANT_PARAMETERS.copy)
     connect: Callable[[pa.RecordBatch], Transport] = over_http
     connections: int = 8

@@ -11,7 +11,8 @@ from urllib.parse import parse_qsl, urlsplit
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from panelworks.sources.rest import NONCE_LETTERS, Credentials, Endpoint, Transport
+from panelworks.signing import NONCE_LETTERS, Credentials
+from panelworks.sources.rest import Endpoint, Transport
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

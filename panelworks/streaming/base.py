@@ -3,7 +3,17 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
+
+from panelworks.session import temporary_settings
+
+# Without a watermark, state grows with the keys and would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -29,7 +39,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job over ``stream``, ready for a trigger and ``start()``."""
+    def start(self, stream: DataFrame, once: bool = False, state_partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the job over ``stream``. With ``once`` it stops when it has caught up.
+
+        ``state_partitions``, by default the session's shuffle partitions, is fixed by the first start.
+        """
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
-        return writer.option("checkpointLocation", f"{self.folder}/progress")
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        overrides = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        # A stream copies the session's settings as it starts.
+        with temporary_settings(self.spark, defaults=_STATE_ON_DISK, overrides=overrides):
+            return (writer.trigger(availableNow=True) if once else writer).start()

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.sources.files import FileSystem
-from panelworks.sources.workspace import save
+from panelworks.files import FileSystem
 from panelworks.streaming.base import StreamJob
+from panelworks.workspace import save
+
+_ROWS_PER_STATE_PARTITION = 5_000_000
 
 
 def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
@@ -20,10 +22,12 @@ def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     if files.exists(landing):
         raise FileExistsError(f"{job.folder} has been fed before; a second replay would count its rows twice")
     files.make_folder(landing)
-    writer = job.writer(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landing))
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landing)
     midway = (deliveries + 1) // 2
 
     with save(_with_delivery(rows, deliveries), job.folder, partition_by="delivery") as waiting:
+        # Every state partition costs files in every batch, so their number follows the data.
+        state_partitions = max(spark.sparkContext.defaultParallelism, waiting.rows // _ROWS_PER_STATE_PARTITION)
 
         def deliver(number: int) -> None:
             source, destination = f"{waiting.folder}/delivery={number}", f"{landing}/{number}"
@@ -33,7 +37,7 @@ def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
                 rows.where("false").write.parquet(destination)
 
         for stint in (range(midway), range(midway, deliveries)):
-            query = writer.start()
+            query = job.start(stream, state_partitions=state_partitions)
             try:
                 for number in stint:
                     deliver(number)

@@ -13,10 +13,10 @@ from panelworks.functions.times import epoch_micros, floor_div
 from panelworks.operators.gates import GATE_DAY, allows, of_valid_gates
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_run_per_day
-from panelworks.sources.workspace import materialize
 from panelworks.statuses import FAILED
 from panelworks.streaming.base import StreamJob
 from panelworks.streaming.changelog import UpsertTable
+from panelworks.workspace import materialize
 
 
 class GateVerdicts(StreamJob):

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelworks.files import FileSystem
 from panelworks.session import is_local
-from panelworks.sources.files import FileSystem
 
 Records = Iterable[Mapping[str, Any]]
 

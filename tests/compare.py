@@ -8,7 +8,7 @@ import duckdb
 
 from panelworks.plans.index import JOBS
 from panelworks.schemas import TABLES
-from panelworks.sources.workspace import small_frame
+from panelworks.workspace import small_frame
 
 
 def frame(spark, schema, *records):

@@ -160,7 +160,8 @@ def _record(random, record_id):
     devices = [{"id": random.choice([None, *range(250)]), "platform": random.choice([None, "phone"])} for _ in range(2)]
     devices = random.choice([None, [], devices, [None, *devices, {**devices[0], "platform": "tablet"}]])
     values = map(random.choice, (TAGS, ZONES, SIGNUPS))
-    return (record_id, _moment(random), random.choice([None, *range(20, 100)]), *values, _parameters(random), devices)
+    participant = random.randrange(20, 100) if record_id >= 10 else None
+    return (record_id, _moment(random), participant, *values, _parameters(random), devices)
 
 
 def _load(random, import_date):

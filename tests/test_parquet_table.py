@@ -3,8 +3,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from panelworks.files import FileSystem
 from panelworks.schemas import BIGINT, STRING, struct
-from panelworks.sources.files import FileSystem
 from panelworks.sources.parquet import ConcurrentWriteError, ParquetTable
 from panelworks.sources.sinks import ColumnMismatchError, EmptyLoadError, batched_append, full_refresh
 from tests.compare import frame, rows

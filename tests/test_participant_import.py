@@ -4,14 +4,16 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from panelworks.jobs.participant_import import PullRejectedError, backfill, import_from_api, import_pull
 from panelworks.jobs.run_ledger import Run, RunLedger
 from panelworks.plans import imports
 from panelworks.schemas import SNAPSHOT
+from panelworks.signing import Credentials
 from panelworks.sources.landing import LANDED_RESPONSE
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.rest import Credentials, Endpoint
+from panelworks.sources.rest import Endpoint
 from tests.compare import frame, rows
 
 DAY = date(2024, 3, 20)
@@ -41,7 +43,7 @@ def ledger(spark, tmp_path):
 
 def test_a_good_pull_is_loaded_recorded_and_reported(spark, target, ledger):
     responses = pulls(spark, (DAY, 1, 500, ""), (DAY, 1, 200, page(1, 1)), (NEXT_DAY, 1, 200, page(5)))
-    assert import_pull(responses, target, ledger, DAY) == 2
+    assert import_pull(lambda: responses, target, ledger, DAY) == 2
 
     assert rows(target.read()) == [(DAY, 1, "t", None, "c", None)] * 2
     journal = rows(ledger.journal.read(), "seq", "task_id", "status", "rows_loaded")
@@ -65,7 +67,7 @@ def test_a_good_pull_is_loaded_recorded_and_reported(spark, target, ledger):
 def test_a_bad_pull_leaves_the_target_and_closes_the_run_with_its_error(spark, target, ledger, pages, error):
     responses = pulls(spark, *((DAY, number, *answer) for number, answer in enumerate(pages, 1)))
     with pytest.raises(PullRejectedError, match=error):
-        import_pull(responses, target, ledger)
+        import_pull(lambda: responses, target, ledger)
 
     assert target.current().number == 1
     (run,), (report,) = ledger.runs().collect(), ledger.outbox.read().collect()
@@ -73,6 +75,13 @@ def test_a_bad_pull_leaves_the_target_and_closes_the_run_with_its_error(spark, t
     assert report.outcome == "ERROR" and run.message in report.body
 
 
+def test_a_source_that_cannot_be_opened_is_a_failed_run(spark, target, ledger, tmp_path):
+    with pytest.raises(AnalysisException):
+        import_pull(lambda: spark.read.parquet(f"{tmp_path}/nowhere"), target, ledger)
+    (run,) = ledger.runs().collect()
+    assert run.status == 2 and "nowhere" in run.message
+
+
 def test_the_live_api_is_read_to_its_last_page(target, ledger):
     bodies = {"page=1&": page(1, 2), "page=2&": page(3), "": page()}
 

@@ -88,6 +88,12 @@ def test_records_may_have_any_root_and_declared_type(spark):
     assert rows(records, "item_no", "record.os") == [(1, "a"), (2, "b")]
 
 
+def test_strict_decoding_accepts_an_empty_page_but_not_a_broken_one(spark):
+    assert rows(json_records(responses(spark, '{"participants": []}')), "item_no") == []
+    with pytest.raises(Exception, match="page 0 is unusable: no_list"):
+        rows(json_records(responses(spark, "{}")), "item_no")
+
+
 def test_drift_counts_the_last_value_of_a_repeated_key(spark):
     drift = schema_drift(responses(spark, '{"participants": [{"a": 1, "a": {"b": 1, "b": 2}}, {}, 5]}'))
     assert rows(drift, "field", "json_type", "records", "share") == [("a", "object", 1, 0.5)]

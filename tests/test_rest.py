@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from panelworks.functions.hmac import hmac_sha256
 from panelworks.plans import api
 from panelworks.schemas import DATE, INT, STRING, struct
+from panelworks.signing import Credentials
 from panelworks.sources import rest
 from panelworks.sources.paging import fetch_all_pages
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.rest import Credentials, Endpoint, fetch_pages, rest_scan
+from panelworks.sources.rest import Endpoint, fetch_pages, rest_scan
 from panelworks.sources.sandbox import DEMO_CREDENTIALS, sandbox_endpoint
 from tests.compare import frame, rows
 

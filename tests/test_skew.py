@@ -2,6 +2,7 @@
 
 from statistics import median_high, median_low
 
+import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from panelworks.operators.joins import lookup
 from panelworks.operators.medians import middle_values
 from panelworks.operators.ordered import MIN_SLICE_ROWS_SETTING, highest, lowest, running, total
-from panelworks.schemas import BIGINT, struct
+from panelworks.schemas import BIGINT, INT, struct
 from tests.compare import frame, rows
 
 ROWS = 90_000
@@ -45,6 +46,13 @@ def test_lookup_spreads_a_hot_key_even_against_a_fresh_aggregate(spark, settings
     assert largest_task_share(lookup(skewed(spark), sizes, "key")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_matches_what_a_join_matches_even_across_key_types(spark, how):
+    left = frame(spark, struct(key=INT, a=INT), (1, 10), (1, 11), (2, 12), (None, 13))
+    right = frame(spark, struct(key=BIGINT, b=INT), (1, 20), (3, 21), (None, 22))
+    assert rows(lookup(left, right, "key", how)) == rows(left.join(right, "key", how))
+
+
 def test_running_spreads_a_hot_key_and_agrees_with_a_window(spark, settings):
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     scanned = running(skewed(spark), ["key"], ["noise"], before={"earlier": total(F.lit(1))})

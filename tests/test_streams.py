@@ -25,7 +25,7 @@ def feed(job, batch):
     landing = f"{job.folder}/incoming"
     batch.write.parquet(landing, mode="append")
     stream = job.spark.readStream.schema(batch.schema).parquet(landing)
-    job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+    job.start(stream, once=True).awaitTermination()
     return job.result()
 
 

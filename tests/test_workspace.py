@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelworks.sources.jdbc import embedded_database
-from panelworks.sources.workspace import save, shared_root
+from panelworks.workspace import discard_intermediates, save, shared_root
 
 
 def cluster_without_shared_folder(master):
@@ -15,11 +15,17 @@ def cluster_without_shared_folder(master):
 
 def test_saved_rows_lie_in_the_checkpoint_folder_until_discarded(spark):
     with save(spark.range(5), highest=F.max("id")) as saved:
-        assert Path(saved.folder).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+        assert Path(saved.folder).parents[1] == Path(spark.conf.get("spark.checkpoint.dir"))
         assert (saved.rows, saved.metrics, saved.frame.count()) == (5, {"highest": 4}, 5)
     assert not Path(saved.folder).exists()
 
 
+def test_discarding_intermediates_spares_everything_else_in_the_shared_folder(spark):
+    intermediate, other = save(spark.range(1)), save(spark.range(1), shared_root(spark))
+    discard_intermediates()
+    assert not Path(intermediate.folder).exists() and Path(other.folder).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_one_machine(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
