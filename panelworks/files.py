@@ -13,6 +13,11 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualify(self, path: str) -> str:
+        """``path`` as an absolute URI on whichever file system holds it."""
+        location = self._path(path)
+        return location.getFileSystem(self._fs.getConf()).makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelworks.jobs.snapshot_upkeep import merge_records, update_by_key
 from panelworks.operators import snapshots
 from panelworks.plans.outputs import Outputs
-from panelworks.schemas import PARTICIPANT
+from panelworks.schemas import SNAPSHOT
 from panelworks.sources import sinks
 from panelworks.sources.datasets import read_table, read_tables
 from panelworks.sources.jdbc import BATCH_ROWS
@@ -44,15 +44,15 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         {"fetched_at": F.col("fetched_at").cast("date"), "links": snapshots.login_url(F.col("links"))}
     )
     renames = {"fetched_at": "import_date", "links": "profile_url"}
-    return snapshots.conform_columns(records, ["import_date", *PARTICIPANT.names, "profile_url"], renames)
+    return snapshots.conform_columns(records, SNAPSHOT.names, renames)
 
 
 def full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, import_date: date = FETCH_DATE
 ) -> DataFrame:
     """Replace the snapshot table with the decoded records and return it. Without records it stays."""
-    records, snapshot = read_tables(spark, data_dir, "participant_records", "participant_snapshot")
-    target = Outputs(spark, output_dir).starting_as("participants", snapshot)
+    records = read_table(spark, data_dir, "participant_records")
+    target = Outputs(spark, output_dir).participants(data_dir)
     with suppress(sinks.EmptyLoadError):
         sinks.full_refresh(snapshots.record_snapshot(records, import_date), target)
     return target.read()
@@ -60,26 +60,25 @@ def full_refresh(
 
 def batched_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append all past loads to the snapshot table, repeats included, and return it."""
-    snapshot, history = read_tables(spark, data_dir, "participant_snapshot", "snapshot_history")
-    target = Outputs(spark, output_dir).starting_as("participants", snapshot)
-    sinks.batched_append(history, target)
+    target = Outputs(spark, output_dir).copy_of("participants", data_dir, "participant_snapshot")
+    sinks.batched_append(read_table(spark, data_dir, "snapshot_history"), target)
     return target.read()
 
 
 def keyed_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update tags and time zones in the snapshot table by id, except for ids whose records disagree."""
-    records, snapshot = read_tables(spark, data_dir, "participant_records", "participant_snapshot")
+    records = read_table(spark, data_dir, "participant_records")
     outputs = Outputs(spark, output_dir)
-    target = outputs.starting_as("participants", snapshot)
+    target = outputs.participants(data_dir)
     updates = records.select("id", "tags", "time_zone")
     return update_by_key(target, updates, ["id"], outputs.table("conflicting_updates"))
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each participant's newest record into the snapshot table and keep everyone else."""
-    records, snapshot = read_tables(spark, data_dir, "participant_records", "participant_snapshot")
+    records = read_table(spark, data_dir, "participant_records")
     outputs = Outputs(spark, output_dir)
-    return merge_records(outputs.starting_as("participants", snapshot), records, outputs.table("records_without_id"))
+    return merge_records(outputs.participants(data_dir), records, outputs.table("records_without_id"))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

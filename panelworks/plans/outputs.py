@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelworks.jobs.run_ledger import RunLedger
+from panelworks.schemas import TABLES
+from panelworks.sources.datasets import read_table, table_location
 from panelworks.sources.parquet import ParquetTable
 from panelworks.workspace import new_folder
 
 
 class Outputs:
+    """The tables under ``folder``, by default a new one in the cluster's shared folder."""
+
     def __init__(self, spark: SparkSession, folder: str | None):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, "job")
@@ -15,13 +19,24 @@ class Outputs:
     def table(self, name: str) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.folder}/{name}")
 
-    def starting_as(self, name: str, rows: DataFrame) -> ParquetTable:
-        """The table ``name``, created from ``rows`` unless an earlier run left it here."""
+    def starting_as(self, name: str, data_dir: str, source: str) -> ParquetTable:
+        """The table ``name`` for a job that replaces it. If new, it shows the input table ``source``, uncopied."""
+        table = ParquetTable(self.spark, f"{self.folder}/{name}", TABLES[source])
+        if not table.current().number:
+            table.adopt(table_location(data_dir, source))
+        return table
+
+    def copy_of(self, name: str, data_dir: str, source: str) -> ParquetTable:
+        """The table ``name`` for a job that appends to it. If new, it gets its own copy of ``source``."""
         table = self.table(name)
         if not table.current().number:
-            table.replace(rows)
+            table.replace(read_table(self.spark, data_dir, source))
         return table
 
+    def participants(self, data_dir: str) -> ParquetTable:
+        """The import's target, which starts as the stored snapshot."""
+        return self.starting_as("participants", data_dir, "participant_snapshot")
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of the table ``name``, and read them back."""
         table = self.table(name)

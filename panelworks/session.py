@@ -14,8 +14,12 @@ DEFAULTS = {
 }
 _AT_START = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression slows the building of plans.
+    # Graph passes and stream batches plan similar queries over and over. These make that cheaper: no
+    # call site per column expression, short plan texts, and generated code that is kept and shared.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _changing_settings = Lock()
 
@@ -30,6 +34,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = dict(DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Local files are cheap to open, so even a small one is worth splitting between the cores.
+        defaults["spark.sql.files.openCostInBytes"] = "512k"
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -30,7 +30,6 @@ class Version:
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    total_rows: int = 0
     rows_written: int = 0
     batch_id: int = -1
     schema: dict | None = None
@@ -76,7 +75,14 @@ class ParquetTable:
             raise FileNotFoundError(f"no table at {self.path}")
         if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in folders))
+        return self.spark.read.schema(schema).parquet(*map(self._location, folders))
+
+    def adopt(self, location: str) -> None:
+        """Let existing Parquet files be the first version of a new table with a declared schema.
+
+        Nothing is copied and the files are never changed, so they must stay until they are replaced.
+        """
+        self._claim(Version(1, [self._files.qualify(location)], schema=self._declared.jsonValue()))
 
     def stage(self, rows: DataFrame) -> Saved:
         """Write ``rows`` where no reader looks."""
@@ -128,19 +134,24 @@ class ParquetTable:
                 self.rewrite(change)
 
     def _commit(self, base: Version, staged: Saved, append: bool, batch_id: int | None = None) -> bool:
-        kept = base if append else Version()
         version = Version(
             number=base.number + 1,
-            folders=[*kept.folders, staged.folder.rpartition("/")[2]],
-            total_rows=kept.total_rows + staged.rows,
+            folders=[*(base.folders if append else []), staged.folder.rpartition("/")[2]],
             rows_written=staged.rows,
             batch_id=base.batch_id if batch_id is None else batch_id,
             schema=base.schema or (self._declared or staged.schema).jsonValue(),
         )
+        return self._claim(version)
+
+    def _claim(self, version: Version) -> bool:
         won = self._files.claim(self._version_folder(version.number), _MANIFEST, json.dumps(asdict(version)))
         if won:
             self._newest = version
         return won
 
+    def _location(self, folder: str) -> str:
+        """The table's own folders are listed by name, so it can be moved; adopted ones by their URI."""
+        return folder if "/" in folder else f"{self.path}/data/{folder}"
+
     def _version_folder(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}"

@@ -13,7 +13,7 @@ from panelworks.workspace import small_frame
 
 def frame(spark, schema, *records):
     """A DataFrame of tuples in the order of ``schema``; missing trailing values are null."""
-    return small_frame(spark, [dict(zip(schema.names, record)) for record in records], schema)
+    return small_frame(spark, [dict(zip(schema.names, record)) for record in records], schema).coalesce(2)
 
 
 def rows(result, *columns):

@@ -30,7 +30,7 @@ def test_refresh_replaces_all_rows_and_records_their_number(spark, table):
 def test_append_keeps_repeats_and_accepts_columns_in_any_order(spark, table):
     assert batched_append(frame(spark, SCHEMA, (1, "old")).select("note", "id"), table) == 1
     assert rows(table.read()) == [*OLD, (1, "old")]
-    assert (table.current().rows_written, table.current().total_rows) == (1, 3)
+    assert table.current().rows_written == 1
 
 
 def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, table):
@@ -39,6 +39,16 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, table):
     assert rows(earlier) == rows(table.read(table.version(1))) == OLD
 
 
+def test_adopted_files_are_read_in_place_and_outlive_their_replacement(spark, tmp_path):
+    export = str(tmp_path / "old export")
+    frame(spark, SCHEMA, *OLD).write.parquet(export)
+    ParquetTable(spark, tmp_path / "table", SCHEMA).adopt(export)
+    table = ParquetTable(spark, tmp_path / "table")
+    assert rows(table.read()) == OLD
+    full_refresh(frame(spark, SCHEMA, (2, "new")), table)
+    assert (rows(table.read()), rows(spark.read.parquet(export))) == ([(2, "new")], OLD)
+
+
 def test_staged_rows_are_invisible(spark, table):
     table.stage(frame(spark, SCHEMA, (2, "new")))
     assert rows(ParquetTable(spark, table.path).read()) == OLD

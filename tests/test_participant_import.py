@@ -114,7 +114,7 @@ def test_a_killed_import_leaves_unpublished_rows_and_an_open_run(spark, messy_di
     target = ParquetTable(spark, tmp_path / "participants")
     published = {folder for number in (1, 2, 3) for folder in target.version(number).folders}
     (abandoned,) = [path for path in (tmp_path / "participants" / "data").iterdir() if path.name not in published]
-    assert spark.read.parquet(str(abandoned)).count() == target.current().total_rows
+    assert spark.read.parquet(str(abandoned)).count() == target.read().count()
     journal = RunLedger(spark, tmp_path / "ledger").journal.read()
     events = [row[1:] for row in rows(journal, "started_at", "seq", "status")]
     assert events == [(0, 2), (0, 2), (1, 1), (0, 2), (1, 1)]
