@@ -14,7 +14,8 @@ def greatest_per_key(
     Remaining ties go by the other columns, so the choice is the same on every run. Each task sends
     one row per key to the shuffle, and the operator works on streams too.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    columns = [name for name in rows.columns if name not in aggregates]
+    rest = [name for name in columns if name not in (*keys, *order)]
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_winner"), *named)
-    return winners.select(*keys, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
+    return winners.select(*keys, "_winner.*", *aggregates).select(*columns, *aggregates)

@@ -11,7 +11,9 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, a file or a folder, under the table's declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name))
+    schema = TABLES[name]
+    # Spark lists the columns that a folder is partitioned by last; the select restores their place.
+    return spark.read.schema(schema).parquet(table_location(data_dir, name)).select(schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

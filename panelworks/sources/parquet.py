@@ -75,7 +75,8 @@ class ParquetTable:
             raise FileNotFoundError(f"no table at {self.path}")
         if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._location, folders))
+        rows = self.spark.read.schema(schema).parquet(*map(self._location, folders))
+        return rows.select(*(f"`{name}`" for name in schema.names))
 
     def adopt(self, location: str) -> None:
         """Let existing Parquet files be the first version of a new table with a declared schema.
@@ -97,6 +98,8 @@ class ParquetTable:
             base = self.current()
             if batch_id is not None and batch_id <= base.batch_id:
                 staged.discard()
+                if batch_id < base.batch_id:
+                    raise RuntimeError(f"{self.path} is ahead of the stream's saved progress, which may have been lost")
                 return
             if self._commit(base, staged, append, batch_id):
                 return

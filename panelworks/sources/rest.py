@@ -104,11 +104,13 @@ def rest_scan(requests: DataFrame, endpoint: Endpoint, scan_by: Sequence[str]) -
     """Fetch every ``page`` of every scan once. A single answer other than 200 fails its whole scan."""
     answers = materialize(fetch_pages(requests, endpoint, [*scan_by, "page"]))
     refused_page = F.when(F.col("http_status") != HTTPStatus.OK.value, F.col("page"))
-    outcomes = answers.groupBy(*scan_by).agg(
+    tallies = answers.groupBy(*scan_by).agg(
         F.count("*").alias("pages"),
         F.count(refused_page).alias("refused_pages"),
         F.min(refused_page).alias("failed_page"),
         F.min_by("http_status", refused_page).alias("failed_status"),
     )
+    # Once saved, the outcomes are known to be small, and the bodies needn't be shuffled to meet them.
+    outcomes = materialize(tallies)
     whole = lookup(answers, outcomes.where("refused_pages > 0"), scan_by, "left_anti")
     return Scans(outcomes, whole.select(*scan_by, "page", "body"))

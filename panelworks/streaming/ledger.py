@@ -12,25 +12,38 @@ from panelworks.schemas import BIGINT, RUN_LOG, STRING, TIMESTAMP, struct
 from panelworks.sources.parquet import ParquetTable
 from panelworks.statuses import FAILED, SUCCESS
 from panelworks.streaming.base import StreamJob
-from panelworks.streaming.changelog import TallyTable, UpsertTable
+from panelworks.streaming.changelog import ChangelogTable, TallyTable, UpsertTable
 
-_EVENT_KEY = ["log_id", "seq"]
 _ALERT = struct(log_id=STRING, task_id=BIGINT, opened_at=TIMESTAMP, closed_at=TIMESTAMP)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of ``stream``, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation merges them
+    before the shuffle. In a stream ``current_timestamp`` is the batch's own, also when it is redone.
+    """
+    delivered = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return delivered.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
+
+
+class _RunTable(ChangelogTable):
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        return current_runs(changes, event_count=F.sum("event_count"))
+
+
 class LedgerState(StreamJob):
     """Keeps each run's event of greatest seq, and the number of distinct events it has had."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.runs = UpsertTable(spark, f"{folder}/runs", ["log_id"])
+        self.runs = _RunTable(spark, f"{folder}/runs", ["log_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        events = stream.select(*RUN_LOG.names, "seq").dropDuplicates(_EVENT_KEY)
-        return current_runs(events, event_count=F.count("*"))
+        return first_deliveries(stream.select(*RUN_LOG.names, "seq"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.runs.write(batch, batch_id)
+        self.runs.write(current_runs(batch, event_count=F.count("*")), batch_id)
 
     def result(self) -> DataFrame:
         return self.runs.read()
@@ -49,7 +62,7 @@ class HourlyOutcomes(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         events = stream.where(F.col("seq").isin(OPENING, CLOSING))
-        return events.select(*_EVENT_KEY, "task_id", "logged_at", "status").dropDuplicates(_EVENT_KEY)
+        return first_deliveries(events.select("log_id", "seq", "task_id", "logged_at", "status"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         closed, status = F.col("seq") == CLOSING, F.col("status")

@@ -107,6 +107,18 @@ def test_a_repeated_batch_is_dropped_even_after_compaction(spark, table):
     assert len(table.current().folders) == 1
 
 
+def test_a_stream_that_lost_its_progress_fails_instead_of_dropping_batches(spark, table):
+    table.append(frame(spark, SCHEMA, (2, "new")), batch_id=5)
+    with pytest.raises(RuntimeError, match="saved progress"):
+        table.append(frame(spark, SCHEMA, (3, "newer")), batch_id=0)
+
+
+def test_a_result_with_required_and_oddly_named_columns_can_be_stored(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path)
+    table.replace(spark.range(3).selectExpr("count(*)", "1 AS `a.b`"))
+    assert rows(table.read()) == [(3, 1)]
+
+
 def test_only_the_first_claim_of_a_folder_wins(spark, tmp_path):
     files = FileSystem(spark, str(tmp_path))
     assert files.claim(f"{tmp_path}/1", "note", "first")
