@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +94,8 @@ def ask_gate(args: argparse.Namespace) -> int:
     """Decide whether a task may start. Exits with 0 to run, 10 to skip, 11 to wait, 12 if invalid."""
     spark = build_session()
     rules, run_log, holidays = read_tables(spark, args.data, "gate_rules", "run_log", "holidays")
+    if args.ledger:
+        run_log = run_log.unionByName(RunLedger(spark, args.ledger).runs().select(run_log.columns))
     question = {"gate_id": args.task, "ref_date": args.date, "include_weekend": int(args.skip_weekends)}
     own_rules = rules.where(F.col("gate_id") == args.task)
     upstream_runs = run_log.join(own_rules, "task_id", "left_semi")
@@ -140,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelworks")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, handler, data: bool = False, output: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable, data: bool = False, output: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         options.set_defaults(handler=handler)
         if data:
@@ -176,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     gate = command("gate", ask_gate, data=True)
     gate.add_argument("--task", type=int, required=True)
     gate.add_argument("--date", type=date.fromisoformat, default=date.today())
+    gate.add_argument("--ledger", help="folder of a run ledger whose runs count too")
     gate.add_argument("--skip-weekends", action="store_true")
     gate.add_argument("--mode", choices=("same_day", "as_of"), default="same_day")
 

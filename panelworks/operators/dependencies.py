@@ -51,31 +51,13 @@ def failure_root_causes(rules: DataFrame, run_log: DataFrame) -> DataFrame:
     failed = materialize(ended_badly.selectExpr("ref_date AS run_date", "task_id AS node"))
     from_failed = lookup(failed.toDF("run_date", "src"), waits(rules).where("src != dst"), "src", "inner")
     edges = materialize(lookup(from_failed, failed.toDF("run_date", "dst"), ["run_date", "dst"], "left_semi"))
-    explained = edges.selectExpr("run_date", "src AS node", "true AS explained").distinct()
-
-    # Roots whose only waiter is the same task are reached together. They are searched as one target,
-    # so a task with very many roots and very many waiters doesn't pair them all.
-    roots = (
-        lookup(edges.withColumnRenamed("dst", "node"), explained, ["run_date", "node"], "left_anti")
-        .groupBy("run_date", "node")
-        .agg(F.expr("if(count(*) = 1, min(src), node)").alias("bundle"))
-    )
-    bundles = roots.groupBy("run_date", "bundle").agg(F.min("node").alias("node"), F.count("*").alias("roots"))
-    traced = (
-        graphs.distances_to(edges, bundles.drop("bundle"), within=["run_date"])
-        .groupBy("run_date", "node")
-        .agg(F.min(F.struct("hops", "target")).alias("nearest"), F.sum("roots").alias("roots"))
-    )
-    return (
-        failed.join(explained, ["run_date", "node"], "left")
-        .join(traced, ["run_date", "node"], "left")
-        .selectExpr(
-            "node AS task_id",
-            "run_date",
-            "if(explained, nearest.target, node) AS root_task_id",
-            "if(explained, nearest.hops, 0) AS hops",
-            "if(explained, coalesce(roots, 0), 1) AS root_count",
-        )
+    # A failed task that waits for no other failed task is its own root.
+    return failed.join(graphs.reached_sinks(edges, within=["run_date"]), ["run_date", "node"], "left").selectExpr(
+        "node AS task_id",
+        "run_date",
+        "if(sinks IS NULL, node, nearest) AS root_task_id",
+        "if(sinks IS NULL, 0, hops) AS hops",
+        "coalesce(sinks, 1) AS root_count",
     )
 
 

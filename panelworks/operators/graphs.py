@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.operators.joins import lookup
-from panelworks.workspace import Saved, materialize, read_together, save
+from panelworks.workspace import Saved, materialize, save
 
 # How many times the edge count a frontier may hold before doubling would waste more than it saves.
 _DOUBLING_FRONTIER = 4
@@ -45,19 +45,55 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return paths.frame
 
 
-def distances_to(edges: DataFrame, targets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per ``node`` and ``target`` that it leads to, the fewest ``hops``; 0 from a target to itself.
+def reached_sinks(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per ``node`` with an edge out: how many ``sinks`` it leads to, the ``nearest`` and its ``hops``.
 
-    ``targets`` has the column ``node``; its other columns are carried along. Each value of the
-    ``within`` columns is a graph of its own, and all of them are searched together, breadth first.
+    A sink has no edge out; of several equally near, the smallest counts. The distinct ``edges`` are
+    read several times. Each value of the ``within`` columns is a graph of its own. In a pass, every
+    node learns the sinks that its successors know, and skips any successor with only one way on, so
+    an unbranched chain takes a logarithmic number of passes.
     """
-    backward = edges.selectExpr(*within, "dst AS node", "src")
-    levels = [save(targets.selectExpr("*", "node AS target", "0 AS hops"))]
-    while levels[-1].rows:
-        stepped = lookup(levels[-1].frame, backward, [*within, "node"], "inner")
-        further = stepped.withColumns({"node": F.col("src"), "hops": F.col("hops") + 1}).drop("src").distinct()
-        levels.append(save(further.join(read_together(levels), [*within, "node", "target"], "left_anti")))
-    return read_together(levels)
+    at = [*within, "dst"]
+    progress = F.expr("struct(count(sinks), sum(if(sinks IS NULL, 0, hops)))")
+    state = save(_bundle_sinks(edges, within).withColumn("hops", F.lit(1)), progress=progress)
+    while True:
+        onward = state.frame.selectExpr(*within, "src AS dst", "struct(dst, hops, sinks) AS onward")
+        only_ways = onward.groupBy(*at).agg(F.max("onward").alias("onward")).where(F.count("*") == 1)
+        skipped = lookup(state.frame, only_ways, at)
+        learned = lookup(state.frame.where("sinks IS NULL"), onward.where("onward.sinks IS NOT NULL"), at, "inner")
+        # Around a cycle that reaches no sink the hops double for ever, so they may overflow to null.
+        shortest = (
+            skipped.unionByName(learned)
+            .groupBy(*within, "src", F.coalesce("onward.dst", "dst").alias("dst"))
+            .agg(
+                F.expr("max(coalesce(onward.sinks, sinks))").alias("sinks"),
+                F.expr("min(if(onward IS NULL, hops, try_add(hops, onward.hops)))").alias("hops"),
+            )
+        )
+        with state as previous:
+            state = save(shortest, progress=progress)
+        if state.metrics == previous.metrics:
+            break
+    nearest = F.min(F.when(F.isnotnull("sinks"), F.struct("hops", "dst")))
+    return state.frame.groupBy(*within, F.col("src").alias("node")).agg(
+        F.zeroifnull(F.sum("sinks")).alias("sinks"), nearest["dst"].alias("nearest"), nearest["hops"].alias("hops")
+    )
+
+
+def _bundle_sinks(edges: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The edges, where one that ends in a sink says for how many ``sinks`` it stands.
+
+    Sinks entered from one and the same node only are always reached together, so the smallest stands
+    for all. A node with very many sinks and very many predecessors then doesn't pair them up.
+    """
+    ends = edges.selectExpr(*within, "stack(2, src, true, dst, false) AS (dst, leaves)")
+    entries = ends.groupBy(*within, "dst").agg(F.count("*").alias("entries")).where(~F.bool_or("leaves"))
+    return (
+        lookup(edges, entries, [*within, "dst"])
+        .groupBy(*within, "src", F.expr("if(entries = 1, NULL, dst)"))
+        .agg(F.min("dst").alias("dst"), F.expr("nullif(count(entries), 0)").alias("sinks"))
+        .select(*within, "src", "dst", "sinks")
+    )
 
 
 def longest_paths(edges: DataFrame, weights: DataFrame) -> DataFrame:
@@ -164,25 +200,33 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
 
 
 def _first_reached(edges: DataFrame) -> Saved:
-    """Per node and direction, the ``label`` of least hash among itself and the nodes it leads to."""
-    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, via)")
-    labels = arcs.selectExpr("forward", "explode(array(node, via)) AS node").distinct()
-    labels = labels.withColumn("label", F.col("node"))
+    """Per node and direction, the ``label`` of least hash among itself and the nodes it leads to.
+
+    Besides its neighbours, a node asks its label and a ``far`` node on one of its paths. That one
+    moves twice as far with every pass, so news crosses a long chain in few passes.
+    """
+    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, via)", "false AS is_far")
+    nodes = (
+        arcs.selectExpr("forward", "stack(2, node, via, via, NULL) AS (node, via)")
+        .groupBy("forward", "node")
+        .agg(F.max("via").alias("via"))
+        .selectExpr("forward", "node", "node AS label", "coalesce(via, node) AS far")
+    )
     state = None
     while True:
-        # A node also asks its own label, which lets news skip along a long chain.
-        asked = arcs.unionByName(labels.where("label != node").selectExpr("forward", "node", "label AS via"))
-        heard = lookup(asked, labels.selectExpr("forward", "node AS via", "label"), ["forward", "via"], "inner")
-        offers = heard.drop("via").unionByName(labels.withColumn("own", F.col("label")), allowMissingColumns=True)
-        improved = offers.groupBy("forward", "node").agg(
-            F.min_by("label", F.xxhash64("label")).alias("label"), F.max("own").alias("own")
+        shortcuts = nodes.selectExpr("forward", "node", "stack(3, node, false, label, false, far, true)")
+        answers = lookup(arcs.union(shortcuts), nodes.withColumnRenamed("node", "via"), ["forward", "via"], "inner")
+        improved = answers.groupBy("forward", "node").agg(
+            F.expr("min_by(label, xxhash64(label))").alias("label"),
+            F.expr("max(if(is_far, far, NULL))").alias("far"),
+            F.expr("max(if(via = node, label, NULL))").alias("old_label"),
         )
-        previous, state = state, save(improved, changed=F.count_if(F.expr("label != own")))
+        previous, state = state, save(improved, changed=F.expr("count_if(label != old_label)"))
         if previous:
             previous.discard()
         if not state.metrics["changed"]:
             return state
-        labels = state.frame.drop("own")
+        nodes = state.frame.drop("old_label")
 
 
 def name_groups(components: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from panelworks.plans.index import JOBS
 from panelworks.sources.datasets import read_table
 from panelworks.sources.parquet import ParquetTable
 from panelworks.streaming.participants import ParticipantState
+from tests import messy_data
 from tests.compare import assert_same_table, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,6 +47,15 @@ def test_the_exit_code_of_gate_is_the_decision(messy_dir, decision):
     assert main(["gate", "--data", messy_dir, *question]) == EXIT_CODES[decision]
 
 
+def test_an_import_opens_the_gate_of_the_task_that_waits_for_it(messy_dir, tmp_path):
+    data_dir = messy_data.write(tmp_path, {"gate_rules": [(125, "after the import", 124, [1])]})
+    ledger = ["--ledger", f"{tmp_path}/ledger"]
+    gate = ["gate", "--data", data_dir, "--task", "125", "--date", "9999-01-01", "--mode", "as_of", *ledger]
+    assert main(gate) == EXIT_CODES["wait"]
+    main(["import", "--responses", f"{messy_dir}/api_responses.parquet", "--target", f"{tmp_path}/panel", *ledger])
+    assert main(gate) == EXIT_CODES["run"]
+
+
 def test_stream_once_reads_what_has_landed(spark, messy_dir, tmp_path):
     read_table(spark, messy_dir, "participant_records").repartition(2).write.parquet(f"{tmp_path}/in")
     folders = ["--source", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]

@@ -83,8 +83,12 @@ def test_connected_components(spark):
     assert rows(found) == mutual_groups(shortest_paths(EDGES + [edge[::-1] for edge in EDGES]))
 
 
-def test_distances_to_targets(spark):
-    targets = [404, 509, 640, 641, 700]
-    paths = {**shortest_paths(EDGES), **{(target, target): 0 for target in targets}}
-    found = graphs.distances_to(frame(spark, EDGE, *EDGES), frame(spark, struct(node=BIGINT), *zip(targets)))
-    assert rows(found) == sorted((*pair, hops) for pair, hops in paths.items() if pair[1] in targets)
+def test_reached_sinks(spark):
+    paths, sources = shortest_paths(EDGES), {src for src, _ in EDGES}
+
+    def summary(node):
+        sinks = [(hops, dst) for (src, dst), hops in paths.items() if src == node and dst not in sources]
+        hops, nearest = min(sinks, default=(None, None))
+        return (node, len(sinks), nearest, hops)
+
+    assert rows(graphs.reached_sinks(frame(spark, EDGE, *set(EDGES)))) == sorted(map(summary, sources))
