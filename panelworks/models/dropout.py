@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelworks.functions.text import is_filled, parse_instant, tag_list
 from panelworks.functions.times import day_of
 from panelworks.models.common import ModelStore, feature_columns, fit_classifier, positive_probability
+from panelworks.operators.dates import broadcast_days
 from panelworks.operators.history import sightings
 from panelworks.workspace import save
 
@@ -41,7 +42,7 @@ def dropout_examples(history: DataFrame) -> DataFrame:
 def _without_partial_loads(examples: DataFrame) -> DataFrame:
     losses = examples.groupBy("position").agg(F.avg(F.col("dropped").cast("int")).alias("loss"))
     limit = F.greatest(losses.agg(F.median("loss")).scalar() * _PARTIAL_LOAD_FACTOR, F.lit(_PARTIAL_LOAD_SHARE))
-    return examples.join(F.broadcast(losses.where(F.col("loss") > limit)), "position", "left_anti")
+    return examples.join(broadcast_days(losses.where(F.col("loss") > limit)), "position", "left_anti")
 
 
 def backtest(history: DataFrame, store: ModelStore) -> DataFrame:

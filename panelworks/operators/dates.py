@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def broadcast_days(per_day: DataFrame) -> DataFrame:
+    """Mark a table for broadcast on the strength of the calendar's bound."""
+    return F.broadcast(per_day)
+
+
 def sorted_dates(rows: DataFrame, column: str) -> Column:
     """The distinct non-null dates of ``column``, ascending, as an array usable in any other query."""
     return rows.select(column).distinct().agg(F.sort_array(F.collect_list(column))).scalar()

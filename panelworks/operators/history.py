@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.text import is_filled
-from panelworks.operators.dates import in_date_order, sorted_dates
+from panelworks.operators.dates import broadcast_days, in_date_order, sorted_dates
 from panelworks.operators.latest import greatest_per_key
 from panelworks.schemas import PARTICIPANT_VALUES
 
@@ -25,7 +25,7 @@ def sightings(history: DataFrame) -> DataFrame:
     """One row per participant and load, with the columns of ``load_calendar``."""
     identified = history.where("id IS NOT NULL")
     rows = greatest_per_key(identified, ["id", "import_date"], PARTICIPANT_VALUES)
-    return rows.join(F.broadcast(load_calendar(history)), "import_date")
+    return rows.join(broadcast_days(load_calendar(history)), "import_date")
 
 
 def participant_versions(history: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.times import day_of
-from panelworks.operators.dates import sorted_dates
+from panelworks.operators.dates import broadcast_days, sorted_dates
 from panelworks.operators.latest import greatest_per_key
 
 # Runs are ordered by their start; the id settles ties.
@@ -60,7 +60,7 @@ def status_on_dates(run_log: DataFrame, dates: DataFrame) -> DataFrame:
 
     runs = last_run_per_day(run_log).withColumnRenamed("ref_date", "run_date")
     next_position = F.lead("position").over(Window.partitionBy("task_id").orderBy("run_date"))
-    stretches = runs.join(F.broadcast(positions), "run_date").withColumn("next_position", next_position)
+    stretches = runs.join(broadcast_days(positions), "run_date").withColumn("next_position", next_position)
     length = F.coalesce("next_position", F.size(asked)) - F.col("position")
     answered = stretches.withColumn("answered", F.slice(asked, F.col("position") + 1, length))
     return answered.select("task_id", F.explode("answered").alias("ref_date"), "log_id", "status", "run_date")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.times import day_of, floor_div
-from panelworks.operators.dates import sorted_dates
+from panelworks.operators.dates import broadcast_days, sorted_dates
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_ledger_day
 from panelworks.statuses import SUCCESS
@@ -41,7 +41,7 @@ def holiday_flag(
     listed = holidays.select(F.col("holiday_date").alias("_holiday")).distinct()
     reason = F.when(F.isnotnull("_holiday"), "holiday").when((switch == 1) & is_weekend(day), "weekend")
     answerable = switch.isin(*SWITCH_VALUES) & F.isnotnull(day)
-    return rows.join(F.broadcast(listed), F.col(day) == F.col("_holiday"), "left").select(
+    return rows.join(broadcast_days(listed), F.col(day) == F.col("_holiday"), "left").select(
         *rows.columns,
         F.when(answerable, reason.isNotNull()).alias("is_holiday"),
         F.when(answerable, reason).alias("reason"),
@@ -90,7 +90,7 @@ def _holiday_breaks(holidays: DataFrame) -> DataFrame:
 
 def adjacent_working_days(requests: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per request: the first working day on or after its date, and the last one before it."""
-    breaks = F.broadcast(_holiday_breaks(holidays))
+    breaks = broadcast_days(_holiday_breaks(holidays))
     forward = breaks.selectExpr("include_weekend", "number", "after")
     backward = breaks.selectExpr("include_weekend", "number + 1 AS number", "before")
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.times import epoch_micros, floor_div
+from panelworks.operators.dates import broadcast_days
 from panelworks.operators.gates import GATE_DAY, allows, of_valid_gates
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_run_per_day
@@ -35,7 +36,7 @@ class GateVerdicts(StreamJob):
         self.statuses.write(batch, batch_id)
         changed = self.statuses.changed_by(batch_id)
         touched = lookup(changed, self.rules, "task_id", "inner").select(*GATE_DAY).distinct()
-        touched_days = F.broadcast(changed.select("ref_date").distinct())
+        touched_days = broadcast_days(changed.select("ref_date").distinct())
         statuses = self.statuses.read(lambda rows: rows.join(touched_days, "ref_date", "left_semi"))
         checks = lookup(lookup(touched, self.rules, "gate_id", "inner"), statuses, ["task_id", "ref_date"])
         verdicts = checks.groupBy(*GATE_DAY).agg(F.count_if(~allows("status")).alias("failed_rules"))
