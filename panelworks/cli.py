@@ -9,13 +9,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from panelworks.jobs.gatekeeper import decide
 from panelworks.jobs.participant_import import PullRejectedError, import_from_api, import_pull
 from panelworks.jobs.run_ledger import RunLedger
-from panelworks.operators.gates import run_decisions
 from panelworks.plans.index import JOBS
-from panelworks.schemas import API_RESPONSES, GATE_REQUESTS, TABLES
+from panelworks.schemas import API_RESPONSES, TABLES
 from panelworks.session import build_session
 from panelworks.signing import Credentials
 from panelworks.sources.catalog import DATABASES, query_database
@@ -27,7 +26,7 @@ from panelworks.sources.rest import Endpoint
 from panelworks.streaming.ledger import HourlyOutcomes, LedgerState, OverdueRuns
 from panelworks.streaming.participants import ParticipantState, ResponseIngest
 from panelworks.streaming.runs import FailureBursts, GateVerdicts
-from panelworks.workspace import discard_intermediates, small_frame
+from panelworks.workspace import discard_intermediates
 
 # Per stream: the job, the table whose layout its input has, and the static tables it needs.
 STREAMS = {
@@ -96,11 +95,7 @@ def ask_gate(args: argparse.Namespace) -> int:
     rules, run_log, holidays = read_tables(spark, args.data, "gate_rules", "run_log", "holidays")
     if args.ledger:
         run_log = run_log.unionByName(RunLedger(spark, args.ledger).runs().select(run_log.columns))
-    question = {"gate_id": args.task, "ref_date": args.date, "include_weekend": int(args.skip_weekends)}
-    own_rules = rules.where(F.col("gate_id") == args.task)
-    upstream_runs = run_log.join(own_rules, "task_id", "left_semi")
-    request = small_frame(spark, [question], GATE_REQUESTS)
-    decision = run_decisions(request, own_rules, upstream_runs, holidays, args.mode).first().decision
+    decision = decide(args.task, args.date, int(args.skip_weekends), rules, run_log, holidays, args.mode)
     print(decision)
     return EXIT_CODES[decision]
 

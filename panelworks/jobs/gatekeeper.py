@@ -1,25 +1,24 @@
-"""The two questions that a single task asks before it starts, answered with a plain boolean."""
+"""The questions that a single task asks before it starts, answered with plain values."""
 
 from collections.abc import Mapping
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.operators.gates import Mode, prerequisite_check, validate_rules
+from panelworks.operators.gates import Mode, prerequisite_check, run_decisions, validate_rules
+from panelworks.operators.joins import lookup
 from panelworks.operators.workdays import holiday_flag
-from panelworks.schemas import BIGINT, DATE, GATE_RULES, struct
+from panelworks.schemas import GATE_REQUESTS, GATE_RULES
 from panelworks.workspace import small_frame
 
-_QUESTION = struct(gate_id=BIGINT, ref_date=DATE)
-
 
 def is_holiday(holidays: DataFrame, ref_date: date | str, include_weekend: int) -> bool:
     """Whether ``ref_date`` is a holiday or, with ``include_weekend`` 1, a Saturday or Sunday."""
     if isinstance(include_weekend, str):
         raise ValueError(f"include_weekend must be 0 or 1, not {include_weekend!r}")
-    question = small_frame(holidays.sparkSession, [{"ref_date": _as_date(ref_date)}], _QUESTION)
+    question = small_frame(holidays.sparkSession, [{"ref_date": _as_date(ref_date)}], GATE_REQUESTS)
     return holiday_flag(question, "ref_date", holidays, include_weekend).first().is_holiday
 
 
@@ -42,16 +41,35 @@ def prerequisites_passed(
         codes = f" {invalid.invalid_status}" if invalid.invalid_status else ""
         raise ValueError(f"{invalid.error}{codes} in {invalid.rule_name}")
 
-    # Plain comparisons reach the scan, so one question reads only its own tasks and days.
-    def midnight(days_later: int) -> Column:
-        return F.lit(day + timedelta(days_later)).cast("timestamp_ntz")
+    upstream = F.col("task_id").isin([record["task_id"] for record in records])
+    question = small_frame(spark, [{"gate_id": 0, "ref_date": day}], GATE_REQUESTS)
+    checks = prerequisite_check(rule_table, question, _evidence(run_log.where(upstream), day, mode), mode)
+    return checks.where("NOT passed").isEmpty()
+
+
+def decide(
+    task_id: int,
+    ref_date: date | str,
+    include_weekend: int,
+    rules: DataFrame,
+    run_log: DataFrame,
+    holidays: DataFrame,
+    mode: Mode = "same_day",
+) -> str:
+    """Both gates at once for a task whose rules are stored: 'run', 'skip', 'wait' or 'invalid'."""
+    day = _as_date(ref_date)
+    request = {"gate_id": task_id, "ref_date": day, "include_weekend": include_weekend}
+    own_rules = rules.where(F.col("gate_id") == task_id)
+    runs = lookup(_evidence(run_log, day, mode), own_rules, "task_id", "left_semi")
+    question = small_frame(rules.sparkSession, [request], GATE_REQUESTS)
+    return run_decisions(question, own_rules, runs, holidays, mode).first().decision
+
 
-    runs = run_log.where(F.col("task_id").isin([record["task_id"] for record in records]))
-    runs = runs.where(F.col("started_at") < midnight(1))
-    if mode == "same_day":
-        runs = runs.where(F.col("started_at") >= midnight(0))
-    question = small_frame(spark, [{"gate_id": 0, "ref_date": day}], _QUESTION)
-    return prerequisite_check(rule_table, question, runs, mode).where("NOT passed").isEmpty()
+def _evidence(run_log: DataFrame, day: date, mode: Mode) -> DataFrame:
+    """The runs that can bear on ``day``. Plain comparisons reach the scan, which skips the other days."""
+    since, until = (F.lit(day + timedelta(offset)).cast("timestamp_ntz") for offset in (0, 1))
+    so_far = run_log.where(F.col("started_at") < until)
+    return so_far.where(F.col("started_at") >= since) if mode == "same_day" else so_far
 
 
 def _as_date(day: date | str) -> date:

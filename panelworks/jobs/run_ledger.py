@@ -1,5 +1,6 @@
 """The ledger in which a job records its own runs, and the outbox that announces them."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from panelworks.sources.parquet import ParquetTable
 from panelworks.statuses import ERROR_PREFIX, FAILED, SUCCESS
 from panelworks.workspace import small_frame
 
+log = logging.getLogger(__name__)
+
 JOURNAL = struct(RUN_EVENTS, task_name=STRING, rows_loaded=BIGINT)
 OUTBOX = struct(log_id=STRING, outcome=STRING, subject=STRING, body=STRING)
 
@@ -43,6 +46,7 @@ class Run:
 
     def fail(self, error: Exception) -> None:
         self.status, self.message = FAILED, f"{ERROR_PREFIX}{error}"
+        log.warning("run %s of task %d failed: %s", self.log_id, self.task_id, error)
 
     def event(self, seq: int) -> dict:
         return {**asdict(self), "seq": seq, "logged_at": _now()}

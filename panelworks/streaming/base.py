@@ -29,6 +29,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self) -> None:
+        """Work to do before each start, such as validating and pinning static inputs."""
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Its new and changed rows reach ``store``."""
         return stream
@@ -46,6 +49,7 @@ class StreamJob(ABC):
 
         ``state_partitions``, by default the session's shuffle partitions, is fixed by the first start.
         """
+        self.prepare()
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         overrides = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}

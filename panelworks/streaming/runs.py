@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.times import epoch_micros, floor_div
 from panelworks.operators.dates import broadcast_days
-from panelworks.operators.gates import GATE_DAY, allows, of_valid_gates
+from panelworks.operators.gates import GATE_DAY, allows, of_valid_gates, validate_rules
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_run_per_day
+from panelworks.sources.parquet import ParquetTable
 from panelworks.statuses import FAILED
 from panelworks.streaming.base import StreamJob
 from panelworks.streaming.changelog import UpsertTable
-from panelworks.workspace import materialize
 
 
 class GateVerdicts(StreamJob):
@@ -25,20 +25,26 @@ class GateVerdicts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame):
         super().__init__(spark, folder)
-        self.rules = materialize(of_valid_gates(rules, rules).drop("rule_name"))
+        self.rules = rules
+        self.valid_rules = ParquetTable(spark, f"{folder}/valid_rules")
+        self.rule_errors = ParquetTable(spark, f"{folder}/rule_errors")
         self.statuses = UpsertTable(spark, f"{folder}/statuses", ["task_id", "ref_date"])
         self.verdicts = UpsertTable(spark, f"{folder}/verdicts", GATE_DAY)
 
+    def prepare(self) -> None:
+        self.rule_errors.replace(validate_rules(self.rules).where("error IS NOT NULL"))
+        self.valid_rules.replace(of_valid_gates(self.rules, self.rules))
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return last_run_per_day(stream).drop("log_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.statuses.write(batch, batch_id)
-        changed = self.statuses.changed_by(batch_id)
-        touched = lookup(changed, self.rules, "task_id", "inner").select(*GATE_DAY).distinct()
+        changed, rules = self.statuses.changed_by(batch_id), self.valid_rules.read()
+        touched = lookup(changed, rules, "task_id", "inner").select(*GATE_DAY).distinct()
         touched_days = broadcast_days(changed.select("ref_date").distinct())
         statuses = self.statuses.read(lambda rows: rows.join(touched_days, "ref_date", "left_semi"))
-        checks = lookup(lookup(touched, self.rules, "gate_id", "inner"), statuses, ["task_id", "ref_date"])
+        checks = lookup(lookup(touched, rules, "gate_id", "inner"), statuses, ["task_id", "ref_date"])
         verdicts = checks.groupBy(*GATE_DAY).agg(F.count_if(~allows("status")).alias("failed_rules"))
         self.verdicts.write(verdicts.withColumn("passed", F.col("failed_rules") == 0), batch_id)
 

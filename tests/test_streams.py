@@ -65,6 +65,7 @@ def test_only_a_newer_run_closes_an_open_gate(spark, tmp_path):
     second = frame(spark, RUN_LOG, ("older", 5, at(0), 2), ("newer", 6, at(20), 2))
     assert rows(feed(job, first), "gate_id", "passed") == [(1, True), (2, True)]
     assert rows(feed(job, second), "gate_id", "passed") == [(1, True), (2, False)]
+    assert rows(job.rule_errors.read(), "rule_name", "error") == [("invalid", "Invalid allowedStatus")]
 
 
 @pytest.mark.parametrize(
