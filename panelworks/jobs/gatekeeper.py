@@ -1,13 +1,13 @@
 """The questions that a single task asks before it starts, answered with plain values."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.operators.gates import Mode, prerequisite_check, run_decisions, validate_rules
+from panelworks.operators.gates import Mode, prerequisite_check, run_decisions, runs_bearing_on, validate_rules
 from panelworks.operators.joins import lookup
 from panelworks.operators.workdays import holiday_flag
 from panelworks.schemas import GATE_REQUESTS, GATE_RULES
@@ -43,8 +43,8 @@ def prerequisites_passed(
 
     upstream = F.col("task_id").isin([record["task_id"] for record in records])
     question = small_frame(spark, [{"gate_id": 0, "ref_date": day}], GATE_REQUESTS)
-    checks = prerequisite_check(rule_table, question, _evidence(run_log.where(upstream), day, mode), mode)
-    return checks.where("NOT passed").isEmpty()
+    runs = runs_bearing_on(run_log.where(upstream), question, mode)
+    return prerequisite_check(rule_table, question, runs, mode).where("NOT passed").isEmpty()
 
 
 def decide(
@@ -57,20 +57,12 @@ def decide(
     mode: Mode = "same_day",
 ) -> str:
     """Both gates at once for a task whose rules are stored: 'run', 'skip', 'wait' or 'invalid'."""
-    day = _as_date(ref_date)
-    request = {"gate_id": task_id, "ref_date": day, "include_weekend": include_weekend}
+    request = {"gate_id": task_id, "ref_date": _as_date(ref_date), "include_weekend": include_weekend}
     own_rules = rules.where(F.col("gate_id") == task_id)
-    runs = lookup(_evidence(run_log, day, mode), own_rules, "task_id", "left_semi")
+    runs = lookup(run_log, own_rules, "task_id", "left_semi")
     question = small_frame(rules.sparkSession, [request], GATE_REQUESTS)
     return run_decisions(question, own_rules, runs, holidays, mode).first().decision
 
 
-def _evidence(run_log: DataFrame, day: date, mode: Mode) -> DataFrame:
-    """The runs that can bear on ``day``. Plain comparisons reach the scan, which skips the other days."""
-    since, until = (F.lit(day + timedelta(offset)).cast("timestamp_ntz") for offset in (0, 1))
-    so_far = run_log.where(F.col("started_at") < until)
-    return so_far.where(F.col("started_at") >= since) if mode == "same_day" else so_far
-
-
 def _as_date(day: date | str) -> date:
     return date.fromisoformat(day) if isinstance(day, str) else day

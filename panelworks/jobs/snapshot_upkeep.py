@@ -9,8 +9,9 @@ from panelworks.operators.joins import lookup
 from panelworks.operators.merges import agreed_updates, keyed_update, upsert
 from panelworks.operators.snapshots import newest_records
 from panelworks.schemas import PARTICIPANT_VALUES, SNAPSHOT
+from panelworks.sources.jdbc import JdbcTable
 from panelworks.sources.parquet import ParquetTable
-from panelworks.workspace import save
+from panelworks.workspace import Saved, save
 
 
 def update_by_key(target: ParquetTable, updates: DataFrame, keys: Sequence[str], rejects: ParquetTable) -> DataFrame:
@@ -18,11 +19,22 @@ def update_by_key(target: ParquetTable, updates: DataFrame, keys: Sequence[str],
 
     Updates that contradict each other go to ``rejects``. Returns the new rows with their ``outcome``.
     """
-    with save(agreed_updates(updates, keys)) as agreed:
-        rejects.append(lookup(updates, agreed.frame.where("conflict"), keys, "left_semi").distinct())
+    with _settle(updates, keys, rejects) as agreed:
         return target.rewrite(lambda rows: keyed_update(rows, agreed.frame, keys))
 
 
+def update_sql_table(target: JdbcTable, updates: DataFrame, keys: Sequence[str], rejects: ParquetTable) -> None:
+    """``update_by_key`` for a database table. Only the settled changes travel to the database."""
+    with _settle(updates, keys, rejects) as agreed:
+        target.update(agreed.frame.where("NOT conflict").select(*keys, "change.*"), keys)
+
+
+def _settle(updates: DataFrame, keys: Sequence[str], rejects: ParquetTable) -> Saved:
+    agreed = save(agreed_updates(updates, keys))
+    rejects.append(lookup(updates, agreed.frame.where("conflict"), keys, "left_semi").distinct())
+    return agreed
+
+
 def merge_records(target: ParquetTable, records: DataFrame, rejects: ParquetTable) -> DataFrame:
     """Upsert each participant's newest record, dated with the day of its fetch.
 

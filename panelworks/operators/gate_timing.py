@@ -15,6 +15,7 @@ from panelworks.operators.gates import (
     gate_status,
     of_valid_gates,
     requested_days,
+    runs_bearing_on,
 )
 from panelworks.operators.joins import lookup
 from panelworks.operators.latest import greatest_per_key
@@ -70,7 +71,7 @@ def gate_open_times(requests: DataFrame, rules: DataFrame, run_log: DataFrame) -
     """
     gate_days = requested_days(requests, rules)
     conditions = materialize(lookup(gate_days, gate_conditions(rules), "gate_id", "inner"))
-    moments = materialize(_moments(run_log, conditions))
+    moments = materialize(_moments(runs_bearing_on(run_log, conditions), conditions))
     sized = lookup(conditions, moments.groupBy(*_TASK_DAY).count(), _TASK_DAY)
     pivots = materialize(greatest_per_key(sized, GATE_DAY, ["count"]).drop("count"))
     others = conditions.join(pivots, [*GATE_DAY, "task_id"], "left_anti")

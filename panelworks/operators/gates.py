@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.functions.times import day_of
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_run_per_day, status_as_of
 from panelworks.operators.workdays import holiday_flag
@@ -44,6 +45,13 @@ def requested_days(requests: DataFrame, rules: DataFrame) -> DataFrame:
     return of_valid_gates(dated, rules).distinct()
 
 
+def runs_bearing_on(run_log: DataFrame, requests: DataFrame, mode: Mode = "same_day") -> DataFrame:
+    """The runs within the span of the requested dates, so that asking about today doesn't sort years of runs."""
+    since, until = (requests.agg(bound("ref_date")).scalar() for bound in (F.min, F.max))
+    day = day_of("started_at")
+    return run_log.where(day.between(since, until) if mode == "same_day" else day <= until)
+
+
 def gate_status(status: Column | str) -> Column:
     """A run's status as rules see it: no run, and a run without a status, are both ``NO_RUN``."""
     return F.coalesce(status, F.lit(NO_RUN))
@@ -99,7 +107,7 @@ def answer_requests(
     gates = validate_rules(rules).groupBy("gate_id").agg(
         F.count("*").alias("rule_count"), F.count("error").alias("invalid_rules")
     )
-    checks = prerequisite_check(rules, requested_days(requests, rules), run_log, mode)
+    checks = prerequisite_check(rules, requested_days(requests, rules), runs_bearing_on(run_log, requests, mode), mode)
     failures = checks.where("NOT passed").groupBy(*GATE_DAY).agg(F.count("*").alias("failures"))
     error = F.when(F.col("invalid_rules") > 0, "invalid rule").when(F.isnull("ref_date"), "no date")
     failed_rules = F.when(error.isNull(), F.zeroifnull("failures"))
@@ -140,7 +148,7 @@ def gate_blockers(requests: DataFrame, rules: DataFrame, run_log: DataFrame) ->
     """Per upstream task: how many requested gate days name it, it holds up, and it alone holds up."""
     gate_days = requests.where("ref_date IS NOT NULL").select(*GATE_DAY).distinct()
     wanted = lookup(gate_days, gate_conditions(rules), "gate_id", "inner")
-    checks = check_rules(wanted, last_run_per_day(run_log)).withColumn(
+    checks = check_rules(wanted, last_run_per_day(runs_bearing_on(run_log, requests))).withColumn(
         "blocker", F.when(~F.col("passed"), F.col("task_id"))
     )
     # One pass groups the checks both ways: by task and gate, and by gate and day.

@@ -13,26 +13,27 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.validate_rules(read_table(spark, data_dir, "gate_rules")).drop("allowed_status")
 
 
-def prerequisite_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule by rule, the status that each requested gate met on its day and whether that passed."""
+def _checks(spark: SparkSession, data_dir: str, mode: gates.Mode) -> tuple[DataFrame, DataFrame]:
+    """The checks of all requested gate days, and those gate days."""
     requests, rules, run_log = read_tables(spark, data_dir, *_GATE_TABLES)
-    return gates.prerequisite_check(rules, gates.requested_days(requests, rules), run_log).drop("run_date")
+    gate_days = gates.requested_days(requests, rules)
+    return gates.prerequisite_check(rules, gate_days, gates.runs_bearing_on(run_log, requests, mode), mode), gate_days
 
 
-def _verdicts(spark: SparkSession, data_dir: str, mode: gates.Mode) -> DataFrame:
-    requests, rules, run_log = read_tables(spark, data_dir, *_GATE_TABLES)
-    gate_days = gates.requested_days(requests, rules)
-    return gates.prerequisite_verdict(gates.prerequisite_check(rules, gate_days, run_log, mode), gate_days)
+def prerequisite_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule by rule, the status that each requested gate met on its day and whether that passed."""
+    checks, _ = _checks(spark, data_dir, "same_day")
+    return checks.drop("run_date")
 
 
 def prerequisite_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per requested gate and day, from that day's runs."""
-    return _verdicts(spark, data_dir, "same_day").drop("max_age_days")
+    return gates.prerequisite_verdict(*_checks(spark, data_dir, "same_day")).drop("max_age_days")
 
 
 def prerequisite_gate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per requested gate and day from each task's last run so far, with that evidence's age."""
-    return _verdicts(spark, data_dir, "as_of")
+    return gates.prerequisite_verdict(*_checks(spark, data_dir, "as_of"))
 
 
 def prerequisite_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,9 +84,10 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(
 ):
     publish = ParquetTable.publish
 
-    def publish_and_crash(*args, **kwargs):
-        publish(*args, **kwargs)
-        raise RuntimeError("crash after the first write")
+    def publish_and_crash(table, staged, append=False, batch_id=None):
+        publish(table, staged, append, batch_id)
+        if batch_id is not None:
+            raise RuntimeError("crash after the batch's first write")
 
     def new_job():
         return job_type(spark, tmp_path, *read_tables(spark, messy_dir, *static))
