@@ -1,29 +1,16 @@
-"""Gates within the day: when they opened, and who started without waiting.
+"""What a gate would have said at the moment when each run started.
 
 Many gates wait for the busiest task. Pairing those gates with that task's runs would grow with the
 product of the two, so questions and runs are merged into one timeline and scanned instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.times import day_of
-from panelworks.operators.gates import (
-    GATE_DAY,
-    allows,
-    gate_conditions,
-    gate_status,
-    of_valid_gates,
-    requested_days,
-    runs_bearing_on,
-)
+from panelworks.operators.gates import allows, gate_status, of_valid_gates
 from panelworks.operators.joins import lookup
-from panelworks.operators.latest import greatest_per_key
-from panelworks.operators.ordered import highest, lowest, running, total
-from panelworks.statuses import NO_RUN, RULE_STATUSES
-from panelworks.workspace import materialize
-
-_TASK_DAY = ("task_id", "ref_date")
+from panelworks.operators.ordered import highest, running
 
 
 def upstream_at_start(starts: DataFrame, run_log: DataFrame, rules: DataFrame) -> DataFrame:
@@ -59,94 +46,3 @@ def gate_violations(run_log: DataFrame, rules: DataFrame) -> DataFrame:
     """The rules that were not met at the moment when a run of their gate's task started."""
     starts = run_log.select("log_id", "task_id", "started_at")
     return upstream_at_start(starts, run_log, rules).where("NOT passed").drop("started_at", "passed")
-
-
-def gate_open_times(requests: DataFrame, rules: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Per requested gate and day, the first instant ``opened_at`` at which all its rules held.
-
-    The upstream task with the most runs that day is the gate's pivot, and its runs are never copied
-    to the gate. The other tasks can only come right at midnight or at one of their own runs. So the
-    gate opens at the first time, from one of those moments on, that the pivot is acceptable,
-    provided that the others still are.
-    """
-    gate_days = requested_days(requests, rules)
-    conditions = materialize(lookup(gate_days, gate_conditions(rules), "gate_id", "inner"))
-    moments = materialize(_moments(runs_bearing_on(run_log, conditions), conditions))
-    sized = lookup(conditions, moments.groupBy(*_TASK_DAY).count(), _TASK_DAY)
-    pivots = materialize(greatest_per_key(sized, GATE_DAY, ["count"]).drop("count"))
-    others = conditions.join(pivots, [*GATE_DAY, "task_id"], "left_anti")
-
-    other_runs = lookup(others, moments, _TASK_DAY, "inner").select(*GATE_DAY, "instant").distinct()
-    questions = pivots.withColumn("instant", _midnight()).unionByName(
-        lookup(other_runs.where(F.col("instant") > _midnight()), pivots, GATE_DAY, "inner")
-    )
-    timelines = materialize(_task_timelines(moments, questions))
-    openings = _first_openings(others, timelines.where("gate_id IS NULL"), timelines.where("gate_id IS NOT NULL"))
-
-    opened_at = F.when(F.isnull("task_id"), _midnight()).otherwise(F.col("opened_at"))
-    return (
-        gate_days.join(pivots, list(GATE_DAY), "left")
-        .join(openings, list(GATE_DAY), "left")
-        .select(*GATE_DAY, opened_at.alias("opened_at"))
-    )
-
-
-def _midnight() -> Column:
-    return F.col("ref_date").cast("timestamp_ntz")
-
-
-def _moments(run_log: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Per ``instant`` at which a task that some gate asks about started a run, its status from then on."""
-    runs = run_log.select(
-        "task_id",
-        day_of("started_at").alias("ref_date"),
-        F.col("started_at").alias("instant"),
-        "log_id",
-        gate_status("status").alias("status"),
-    )
-    asked_about = lookup(runs, conditions.select(*_TASK_DAY).distinct(), _TASK_DAY, "left_semi")
-    return greatest_per_key(asked_about, [*_TASK_DAY, "instant"], ["log_id"]).drop("log_id")
-
-
-def _task_timelines(moments: DataFrame, questions: DataFrame) -> DataFrame:
-    """The moments that change a ``previous_status``, and the questions with a time they are ``acceptable_at``."""
-    upcoming = {f"next_{position}": code for position, code in enumerate(RULE_STATUSES)}
-    # Moments have no gate and nulls sort first, so a question sees the moment of its own instant.
-    scanned = running(
-        moments.unionByName(questions, allowMissingColumns=True),
-        _TASK_DAY,
-        order=["instant", "gate_id"],
-        before={"previous": highest(F.when(F.isnull("gate_id"), F.struct("instant", "status")))},
-        after={name: lowest(F.when(F.col("status") == code, F.col("instant"))) for name, code in upcoming.items()},
-    )
-    later = F.least(*(F.when(allows(F.lit(code)), F.col(name)) for name, code in upcoming.items()))
-    return scanned.select(
-        *moments.columns,
-        "gate_id",
-        gate_status("previous.status").alias("previous_status"),
-        F.when(allows("previous.status"), F.col("instant")).otherwise(later).alias("acceptable_at"),
-    ).where("status != previous_status OR acceptable_at IS NOT NULL")
-
-
-def _first_openings(others: DataFrame, flips: DataFrame, answered: DataFrame) -> DataFrame:
-    """Per gate and day, the first of the pivot's acceptable times at which no other condition is unmet."""
-
-    def unmet(status: Column | str) -> Column:
-        return (~allows(status)).cast("int")
-
-    at_midnight = others.select(*GATE_DAY, _midnight().alias("instant"), unmet(F.lit(NO_RUN)).alias("change"))
-    at_flips = lookup(others, flips.drop("gate_id"), _TASK_DAY, "inner").select(
-        *GATE_DAY, "instant", (unmet("status") - unmet("previous_status")).alias("change")
-    )
-    candidates = answered.selectExpr(*GATE_DAY, "acceptable_at AS instant", "0 AS change", "true AS candidate")
-    instants = (
-        candidates.unionByName(at_midnight.union(at_flips).where("change != 0"), allowMissingColumns=True)
-        .groupBy(*GATE_DAY, "instant")
-        .agg(F.sum("change").alias("change"), F.bool_or("candidate").alias("candidate"))
-    )
-    return (
-        running(instants, GATE_DAY, ["instant"], before={"unmet_before": total("change")})
-        .where("candidate AND unmet_before + change = 0")
-        .groupBy(*GATE_DAY)
-        .agg(F.min("instant").alias("opened_at"))
-    )

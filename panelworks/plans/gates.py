@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelworks.operators import gate_timing, gates
+from panelworks.operators import gate_opening, gate_timing, gates
 from panelworks.sources.datasets import read_table, read_tables
 
 _GATE_TABLES = ("gate_requests", "gate_rules", "run_log")
@@ -53,7 +53,7 @@ def gate_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_open_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first moment of each requested day at which all of a gate's rules were met."""
-    return gate_timing.gate_open_times(*read_tables(spark, data_dir, *_GATE_TABLES))
+    return gate_opening.gate_open_times(*read_tables(spark, data_dir, *_GATE_TABLES))
 
 
 def gate_violations(spark: SparkSession, data_dir: str) -> DataFrame:

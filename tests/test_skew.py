@@ -1,5 +1,7 @@
 """One key with a third of all rows must be spread over tasks and still give exact answers."""
 
+from datetime import timedelta
+from itertools import product
 from statistics import median_high, median_low
 
 import pytest
@@ -9,11 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from panelworks.operators.gate_opening import gate_open_times
 from panelworks.operators.joins import lookup
 from panelworks.operators.medians import middle_values
 from panelworks.operators.ordered import MIN_SLICE_ROWS_SETTING, highest, lowest, running, total
+from panelworks.plans.gates_sql import GATE_OPEN_TIMES
 from panelworks.schemas import BIGINT, INT, struct
-from tests.compare import frame, rows
+from panelworks.sources.datasets import read_tables
+from tests import messy_data
+from tests.compare import assert_same_table, frame, rows, run_sql
 
 ROWS = 90_000
 
@@ -69,6 +75,22 @@ def test_running_leaves_small_groups_whole(spark, settings):
     assert rows(scanned, "id", "sum", "next") == [(0, 0, 1), (1, 0, 2), (2, 1, None)]
 
 
+def test_gates_that_share_several_busy_tasks_open_at_the_same_times(spark, tmp_path):
+    tables = messy_data.generate(seed=2)
+    lists = [[1], [-1, 1, 3], [-1, 2]]
+    tables["gate_rules"] = [
+        (gate, f"after {task}", task, lists[gate // 3**place % 3])
+        for gate in range(54)
+        for place, task in enumerate([messy_data.BUSY_TASK, 4, 5, 6 + gate % 5][: 3 + gate % 4 // 3])
+    ]
+    days = [(messy_data.START + timedelta(offset)).date() for offset in range(6)]
+    tables["gate_requests"] = [(i, gate, day, 0) for i, (gate, day) in enumerate(product(range(54), days))]
+    data_dir = messy_data.write(tmp_path, tables)
+
+    opened = gate_open_times(*read_tables(spark, data_dir, "gate_requests", "gate_rules", "run_log"), busy_runs=0)
+    assert_same_table(opened.toArrow(), run_sql(GATE_OPEN_TIMES, data_dir))
+
+
 @few_examples
 @given(keyed_values)
 def test_running_folds_match_plain_loops(spark, pairs):
