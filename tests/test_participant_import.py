@@ -120,6 +120,14 @@ def test_a_killed_import_leaves_unpublished_rows_and_an_open_run(spark, messy_di
     assert events == [(0, 2), (0, 2), (1, 1), (0, 2), (1, 1)]
 
 
+def test_a_long_lived_ledger_is_compacted_without_losing_runs(ledger):
+    for number in range(17):
+        with ledger.recording(Run(number, "export", "begun")):
+            pass
+    assert len(ledger.journal.current().folders) < 10
+    assert rows(ledger.runs(), "task_id", "status") == [(number, 1) for number in range(17)]
+
+
 def test_any_task_can_record_its_runs_and_quotes_survive(ledger):
     text = "it's ''quoted''"
     with pytest.raises(RuntimeError), ledger.recording(Run(-99, "export", "begun")):

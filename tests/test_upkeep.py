@@ -93,6 +93,14 @@ def test_a_digest_of_one_day_replaces_that_day_only(spark, tmp_path):
     ]
 
 
+def test_an_input_folder_may_be_partitioned(spark, messy_dir, tmp_path):
+    for name in ("participant_snapshot", "snapshot_history"):
+        read_table(spark, messy_dir, name).write.partitionBy("import_date").parquet(f"{tmp_path}/{name}.parquet")
+    read_table(spark, messy_dir, "participant_records").write.parquet(f"{tmp_path}/participant_records.parquet")
+    for job in (loads.batched_append, loads.keyed_update):
+        assert rows(job(spark, str(tmp_path))) == rows(job(spark, messy_dir))
+
+
 def test_a_missing_input_column_is_an_error_before_any_work(spark, messy_dir):
     records = read_table(spark, messy_dir, "participant_records")
     with pytest.raises(ValueError, match="missing columns: time_zone, links"):
