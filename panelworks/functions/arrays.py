@@ -6,9 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_match(
-    entries: Column | str, key: str, key_field: str = "id", value_field: str = "contents"
-) -> Column:
+def first_match(entries: Column | str, key: str, key_field: str = "id", value_field: str = "contents") -> Column:
     """The value of the first entry whose key equals ``key``, even a null one; null without a match.
 
     Null entries and null keys are passed over. Keys may repeat, which rules out a map.

@@ -9,9 +9,7 @@ from panelworks.statuses import ERROR_PREFIX
 
 NO_ERROR_TEXT = "(no error text)"
 
-_ISO_INSTANT = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))\z"
-)
+_ISO_INSTANT = (r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))\z")
 
 
 def ascii_lower(text: Column) -> Column:

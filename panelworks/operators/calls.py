@@ -44,9 +44,7 @@ def validate_run_records(calls: DataFrame) -> DataFrame:
 
 def opened_runs(inserts: DataFrame) -> DataFrame:
     """A run under a new id for each valid insert call. Write the result before relying on the ids."""
-    return inserts.selectExpr(
-        "call_id", "uuid() AS log_id", "task_id", "called_at AS started_at", "status", "message"
-    )
+    return inserts.selectExpr("call_id", "uuid() AS log_id", "task_id", "called_at AS started_at", "status", "message")
 
 
 def apply_updates(run_log: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,14 +6,7 @@ Overlaps are found by sweeping over starts and ends in time order, never by pair
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions.times import (
-    HOUR,
-    SECOND,
-    epoch_micros,
-    floor_div,
-    from_epoch_micros,
-    micros_between,
-)
+from panelworks.functions.times import HOUR, SECOND, epoch_micros, floor_div, from_epoch_micros, micros_between
 from panelworks.operators.joins import lookup
 from panelworks.operators.journal import closed_runs
 from panelworks.operators.medians import middle_values

@@ -100,9 +100,7 @@ def prerequisite_verdict(checks: DataFrame, gate_days: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(
-    requests: DataFrame, rules: DataFrame, run_log: DataFrame, mode: Mode = "same_day"
-) -> DataFrame:
+def answer_requests(requests: DataFrame, rules: DataFrame, run_log: DataFrame, mode: Mode = "same_day") -> DataFrame:
     """Add to each request its gate's ``rule_count``, ``failed_rules`` and ``passed``, or an ``error``."""
     gates = validate_rules(rules).groupBy("gate_id").agg(
         F.count("*").alias("rule_count"), F.count("error").alias("invalid_rules")

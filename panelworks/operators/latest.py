@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
-) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Per key, the row that sorts last by ``order`` (nulls lowest), plus any further ``aggregates``.
 
     Remaining ties go by the other columns, so the choice is the same on every run. Each task sends

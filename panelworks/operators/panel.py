@@ -55,9 +55,7 @@ def signups_by_local_day(records: DataFrame) -> DataFrame:
         parse_instant("created_at").alias("signed_up_at"),
     )
     local_date = F.convert_timezone(F.lit("UTC"), F.col("zone_name"), "signed_up_at").cast("date")
-    per_day = signups.groupBy("zone_name", local_date.alias("local_date")).agg(
-        F.count("signed_up_at").alias("signups")
-    )
+    per_day = signups.groupBy("zone_name", local_date.alias("local_date")).agg(F.count("signed_up_at").alias("signups"))
     so_far = F.sum("signups").over(Window.partitionBy("zone_name").orderBy("local_date"))
     return per_day.where("signups > 0").withColumn("signups_so_far", so_far)
 

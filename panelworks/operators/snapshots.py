@@ -32,9 +32,7 @@ def stamp_import_date(rows: DataFrame, import_date: date | None = None) -> DataF
     return rows.withColumn("import_date", F.lit(import_date or date.today()))
 
 
-def conform_columns(
-    rows: DataFrame, columns: Sequence[str], renames: Mapping[str, str] | None = None
-) -> DataFrame:
+def conform_columns(rows: DataFrame, columns: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
     """Apply ``renames``, then keep exactly ``columns`` in that order. A missing one is an error."""
     renamed = rows.withColumnsRenamed(dict(renames or {}))
     missing = [name for name in columns if name not in renamed.columns]

@@ -69,9 +69,7 @@ class Saved:
         self.discard()
 
 
-def save(
-    rows: DataFrame, parent: str | None = None, partition_by: str | None = None, **metrics: Column
-) -> Saved:
+def save(rows: DataFrame, parent: str | None = None, partition_by: str | None = None, **metrics: Column) -> Saved:
     """Write ``rows`` to a new folder, computing their count and the ``metrics`` in the same pass."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows", parent or _intermediates_folder(spark))
