@@ -29,8 +29,8 @@ class SubsequenceKernel:
 
     length: int = 3
     max_skipped: int = 3
-    decay: float = 0.8
-    degree: int = 3
+    decay: float = 0.9
+    degree: int = 2
 
     def __post_init__(self) -> None:
         if min(self.length, self.degree) < 1 or not 0 <= self.max_skipped < 1 << _SKIP_BITS:

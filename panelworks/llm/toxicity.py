@@ -1,21 +1,23 @@
 """Toxicity by a support vector machine over sentences, with a subsequence kernel and Nyström landmarks.
 
 The kernel of two sentences is the sum of the subsequence kernels of their distinct words, so an insult
-is recognized with characters inserted, and its weight isn't diluted by the words around it. A document
-is as toxic as its worst sentence.
+is recognized with characters inserted. Every sentence of a document is judged, and so is its worst word
+alone, lest harmless words dilute it. The worst few sentences make the document's score.
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean document is clean.
-A toxic one has at least one toxic sentence, which training takes to be the one that the model so far
-scores highest (Andrews, Tsochantaridis and Hofmann, 2002).
+Which sentences make a document toxic is inferred: they are those that the model so far scores highest
+(Andrews, Tsochantaridis and Hofmann, 2002).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.llm.executors import with_text_columns
@@ -23,7 +25,6 @@ from panelworks.llm.frames import attach
 from panelworks.llm.ragged import (
     Words,
     first_of_each,
-    flat_values,
     list_array,
     offsets_of,
     owners,
@@ -42,12 +43,21 @@ _SPELLED_LETTERS = 4
 _LANDMARK_CHARACTERS = 32
 _MEMO_WORDS = 500_000
 _BLOCK_WORDS = 4096
-# Turns a margin into a score: the margins of 1 that training asks for give 0.02 and 0.98.
+_WORST_SENTENCES = 3
+# A sentence of a toxic text counts as toxic from this margin on. A mislabelled text then has none.
+_SUSPECT_MARGIN = -0.25
+# A marking word with this margin on its own is an insult, and so are its disguises.
+_CONFIRMED_MARGIN = 0.5
+_SAFE_MARGIN = -1.0
+# A margin of 1 above or below the border gives a score of 0.98 or 0.02.
 _STEEPNESS = 4.0
+_STEM_LETTERS = range(3, 8)
+# The log-likelihood ratio from which a stem is taken to mark toxic texts.
+_TELLING = 6.0
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class SentenceMachine:
     """The margin of a sentence is ``bias`` plus, for each word, its kernel with the landmarks times ``weights``."""
 
     landmarks: Landmarks
@@ -55,40 +65,64 @@ class ToxicityModel:
     bias: float
     _memo: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
 
-    def score(self, texts: pa.StringArray) -> list[np.ndarray]:
-        sentences, docs = _sentences(texts)
-        worst = np.full(len(texts), min(self.bias, -1.0))
-        worst[docs] = -np.inf
-        np.maximum.at(worst, docs, self._margins(sentences))
-        return [0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * worst)]
+    def margins_of(self, similarities: np.ndarray) -> np.ndarray:
+        return similarities @ self.weights + self.bias
 
-    def worst_sentences(self, texts: pa.StringArray) -> list[pa.ListArray]:
-        """The landmark similarities of each text's highest-scoring sentence; zeros for a text without words."""
+    def worst_margins(self, texts: pa.StringArray) -> np.ndarray:
+        """The greatest margins of each text, descending. A missing sentence counts as a safe one."""
+        sentences, docs = _sentences(texts)
+        margins, _, _ = self._judge(sentences)
+        chosen, places = _greatest(margins, docs)
+        worst = np.full((len(texts), _WORST_SENTENCES), _SAFE_MARGIN)
+        worst[docs[chosen], places] = margins[chosen]
+        return worst
+
+    def worst_similarities(self, texts: pa.StringArray) -> list[pa.ListArray]:
+        """For the worst sentences of each text, in that order, their kernel with each landmark."""
         sentences, docs = _sentences(texts)
-        order = np.lexsort((-self._margins(sentences), docs))
-        worst = order[first_of_each(docs[order])]
-        features = np.zeros((len(texts), len(self.weights)), np.float32)
-        for rows, block in self._similarities(sentences, worst):
-            features[docs[rows]] = block
-        return [list_array(features.ravel(), np.arange(len(texts) + 1) * len(self.weights))]
-
-    def _similarities(self, sentences: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        sizes = np.diff(sentences.offsets)[chosen]
+        margins, starts, sizes = self._judge(sentences)
+        chosen, _ = _greatest(margins, docs)
+        starts, sizes = starts[chosen], sizes[chosen]
+        found = np.zeros((len(chosen), len(self.weights)), np.float32)
         for part in stretches(sizes, _BLOCK_WORDS):
-            words = sentences.vocabulary.take(sentences.ids[ranges(sentences.offsets[chosen[part]], sizes[part])])
-            yield chosen[part], sums(self.landmarks.matrix(words.to_pylist()), offsets_of(sizes[part]))
-
-    def _margins(self, sentences: Words) -> np.ndarray:
-        words = sentences.vocabulary.to_numpy(zero_copy_only=False)
+            words = sentences.vocabulary.take(sentences.ids[ranges(starts[part], sizes[part])])
+            found[part] = sums(self.landmarks.matrix(words.to_pylist()), offsets_of(sizes[part]))
+        rows = list_array(found.ravel(), np.arange(len(chosen) + 1) * len(self.weights))
+        return [list_array(rows, offsets_of(np.bincount(docs[chosen], minlength=len(texts))))]
+
+    def _judge(self, sentences: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each sentence, the margin, start and size of the worse of two spans: all of it, or its worst word."""
+        shares = self._shares(sentences.vocabulary)[sentences.ids]
+        starts, sentence = sentences.offsets[:-1], owners(sentences.offsets)
+        whole, greatest = sums(shares, sentences.offsets), np.maximum.reduceat(shares, starts)
+        peaks = np.flatnonzero(shares == greatest[sentence])
+        alone = greatest > whole
+        starts = np.where(alone, peaks[first_of_each(sentence[peaks])], starts)
+        return np.maximum(whole, greatest) + self.bias, starts, np.where(alone, 1, np.diff(sentences.offsets))
+
+    def _shares(self, vocabulary: pa.StringArray) -> np.ndarray:
+        words = vocabulary.to_numpy(zero_copy_only=False)
         shares = np.array(list(map(self._memo.get, words)), np.float64)
         new = np.flatnonzero(np.isnan(shares))
         if len(new):
             shares[new] = np.concatenate([block @ self.weights for block in self.landmarks.similarities(words[new])])
             if len(self._memo) > _MEMO_WORDS:
                 self._memo.clear()
-            new = new[pc.utf8_length(sentences.vocabulary).to_numpy()[new] <= _LANDMARK_CHARACTERS]
+            new = new[pc.utf8_length(vocabulary).to_numpy()[new] <= _LANDMARK_CHARACTERS]
             self._memo.update(zip(words[new], shares[new].tolist()))
-        return sums(shares[sentences.ids], sentences.offsets) + self.bias
+        return shares
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A ``machine``, and the ``border``: the margin at which a text scores 0.5."""
+
+    machine: SentenceMachine
+    border: float = 0.0
+
+    def score(self, texts: pa.StringArray) -> list[np.ndarray]:
+        beyond = _text_margins(self.machine.worst_margins(texts)) - self.border
+        return [0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * beyond)]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> DataFrame:
@@ -109,38 +143,53 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -
 
 def fit_toxicity(
     examples: DataFrame,
-    landmarks: int = 384,
+    toxic_landmarks: int = 192,
+    clean_landmarks: int = 128,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    cost: float = 10.0,
-    passes: int = 3,
+    cost: float = 2.0,
+    passes: int = 2,
+    false_alarms: float = 0.002,
     max_examples: int = 20_000,
 ) -> ToxicityModel:
-    """Train on ``text`` and ``toxic``, at most ``max_examples`` rows, such as those of ``labelled_sample``.
-
-    Half the landmarks are the words most typical of toxic texts, and the rest are frequent words. In
-    each pass, the executors find every text's worst sentence, and the machine is fitted to those of
-    the toxic texts and to all found so far in the clean ones. Rows without a label are left out. If one
-    label has no examples there is nothing to tell apart, and all texts get a low score.
+    """Train on ``text`` and ``toxic``, at most ``max_examples`` distinct rows, such as a ``labelled_sample``.
+
+    The landmarks are the words that mark toxic texts, and the words of clean texts that look most like
+    them. In each pass the executors find the worst sentences of every text, and the machine is fitted to
+    those of the toxic texts, to all found so far in the clean ones, and to the marking words with a
+    character inserted. The border is raised until at most the share ``false_alarms`` of clean texts is
+    beyond it. Repeated rows count once, and rows without a label not at all. If nothing tells the labels
+    apart, all texts get a low score.
     """
-    labelled = examples.selectExpr("text AS text", "boolean(toxic) AS toxic").where("toxic IS NOT NULL")
-    with save(labelled, toxic=F.count_if("toxic")) as sample:
+    labelled = examples.selectExpr("text AS text", "boolean(toxic) AS toxic").where("toxic IS NOT NULL").distinct()
+    with save(labelled.withColumn("text_id", F.xxhash64("text", "toxic")), toxic=F.count_if("toxic")) as sample:
         if sample.rows > max_examples:
             raise ValueError(f"{sample.rows} examples are more than max_examples; draw a sample or raise the bound")
-        if not 0 < sample.metrics["toxic"] < sample.rows:
-            return ToxicityModel(Landmarks([], kernel), np.zeros(0), -1.0)
-        model = _first_model(sample.frame, sample.metrics["toxic"] / sample.rows, landmarks, kernel)
-        clean = np.zeros((0, len(model.weights)), np.float32)
-        for _ in range(passes):
-            found = with_text_columns(sample.frame, model.worst_sentences, "features ARRAY<FLOAT>").drop("text").toArrow()
-            features = flat_values(found["features"].combine_chunks())[0].reshape(sample.rows, len(model.weights))
-            is_toxic = found["toxic"].to_numpy()
-            clean = np.concatenate([clean, features[~is_toxic]])
-            model = ToxicityModel(model.landmarks, *_fit_machine(features[is_toxic], clean, model.landmarks, cost))
-    return model
+        with save(with_text_columns(sample.frame, _distinct_words, "words ARRAY<STRING>").drop("text")) as worded:
+            mixed = 0 < sample.metrics["toxic"] < sample.rows
+            cues = _cues(worded.frame, sample.metrics["toxic"] / sample.rows, toxic_landmarks) if mixed else []
+            if not cues:
+                return ToxicityModel(SentenceMachine(Landmarks([]), np.zeros(0), _SAFE_MARGIN))
+            harmless = _lookalikes(worded.frame.where("NOT toxic"), Landmarks(cues, kernel), clean_landmarks)
+
+        landmarks = Landmarks(cues + harmless, kernel)
+        machine = SentenceMachine(landmarks, np.repeat([1.0, 0.0], [len(cues), len(harmless)]), _SAFE_MARGIN)
+        clean = np.zeros((0, len(landmarks.words)), np.float32)
+        disguises = []
+        for _ in range(max(passes, 1)):
+            is_toxic, texts, places, similarities = _worst_sentences(sample.frame, machine)
+            suspect = is_toxic[texts] & (machine.margins_of(similarities) > _SUSPECT_MARGIN)
+            toxic = np.concatenate([similarities[suspect], landmarks.matrix(disguises)])
+            clean = np.concatenate([clean, similarities[~is_toxic[texts] & (places == 0)]])
+            machine = SentenceMachine(landmarks, *_fit_machine(toxic, clean, landmarks, cost))
+            insults = compress(cues, machine.margins_of(landmarks.matrix(cues)) > _CONFIRMED_MARGIN)
+            disguises = [f"{word[:place]}_{word[place:]}" for word in insults for place in range(2, len(word), 2)]
+    margins = np.full((sample.rows, _WORST_SENTENCES), _SAFE_MARGIN)
+    margins[texts, places] = machine.margins_of(similarities)
+    return ToxicityModel(machine, max(0.0, float(np.quantile(_text_margins(margins[~is_toxic]), 1 - false_alarms))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, for the worst sentence of the whole ``text``. Nothing is shuffled.
+    """Add ``score``, from 0 to 1, for the worst sentences of the whole ``text``. Nothing is shuffled.
 
     A text that is null or has no letters gets a low score. Every row is scored, and equal texts score
     alike whatever their ids. Other columns pass through, except that one named ``score`` is replaced.
@@ -148,17 +197,67 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_text_columns(docs, model.score, "score DOUBLE")
 
 
-def _first_model(sample: DataFrame, toxic_share: float, landmarks: int, kernel: SubsequenceKernel) -> ToxicityModel:
-    """The landmarks, weighted by how many standard errors more often than by chance their texts are toxic."""
-    words = with_text_columns(sample, _distinct_words, "words ARRAY<STRING>")
-    words = words.select("toxic", F.explode("words").alias("word")).where(F.length("word") <= _LANDMARK_CHARACTERS)
-    texts = F.count("*")
-    evidence = (F.count_if("toxic") - toxic_share * texts) / F.sqrt(toxic_share * (1 - toxic_share) * texts)
-    with save(words.groupBy("word").agg(texts.alias("texts"), evidence.alias("evidence"))) as counted:
-        typical = counted.frame.orderBy(F.desc("evidence"), "word").limit(landmarks // 2).collect()
-        frequent = counted.frame.orderBy(F.desc("texts"), "word").limit(landmarks - len(typical)).collect()
-    weights = {row.word: 0.0 for row in frequent} | {row.word: max(row.evidence, 0.0) ** 2 for row in typical}
-    return ToxicityModel(Landmarks(list(weights), kernel), np.array(list(weights.values())), 0.0)
+def _cues(worded: DataFrame, toxic_share: float, count: int) -> list[str]:
+    """The words that most often have the most telling stems of a toxic text. Stems pool a rare word's forms."""
+
+    def stems(word: Column) -> Column:
+        whole = F.concat(word, F.lit(" "))
+        return F.array(whole, *(F.substring(whole, 1, letters) for letters in _STEM_LETTERS))
+
+    def surprise(label: Column, expected: float) -> Column:
+        return F.zeroifnull(F.count_if(label) * (F.log(F.count_if(label) / F.count("*")) - log(expected)))
+
+    toxic = F.col("toxic")
+    tallies = worded.select(toxic, F.explode(F.array_distinct(F.flatten(F.transform("words", stems)))).alias("stem"))
+    judged = tallies.groupBy("stem").agg(
+        (surprise(toxic, toxic_share) + surprise(~toxic, 1 - toxic_share)).alias("evidence"),
+        F.avg(toxic.cast("int")).alias("share"),
+    )
+    with save(judged.where(F.col("share") > (1 + toxic_share) / 2), best=F.zeroifnull(F.max("evidence"))) as marking:
+        telling = marking.frame.where(F.col("evidence") >= min(_TELLING, marking.metrics["best"]))
+        words = worded.where(toxic).select("text_id", F.explode("words").alias("word"))
+        words = words.where(F.length("word") <= _LANDMARK_CHARACTERS).withColumn("stem", F.explode(stems(F.col("word"))))
+        rated = attach(words, telling, "stem", "inner").groupBy("text_id", "word").agg(F.max("evidence").alias("evidence"))
+        within_text = Window.partitionBy("text_id").orderBy(F.desc("evidence"), F.xxhash64("text_id", "word"))
+        votes = rated.withColumn("place", F.row_number().over(within_text)).where(F.col("place") <= _WORST_SENTENCES)
+        return _leading_words(votes.groupBy("word").count(), F.col("count"), count)
+
+
+def _lookalikes(clean: DataFrame, cues: Landmarks, count: int) -> list[str]:
+    """The other words of clean texts that are both frequent and like some cue."""
+
+    def likeness(words: pa.StringArray) -> list[np.ndarray]:
+        return [np.concatenate([block.max(axis=1) for block in cues.similarities(words.to_pylist())])]
+
+    words = clean.select(F.explode("words").alias("word")).groupBy("word").count()
+    words = words.where((F.length("word") <= _LANDMARK_CHARACTERS) & ~F.col("word").isin(cues.words))
+    compared = with_text_columns(words.withColumn("text", F.col("word")), likeness, "likeness FLOAT")
+    return _leading_words(compared, F.col("likeness") * F.log1p("count"), count)
+
+
+def _leading_words(words: DataFrame, merit: Column, count: int) -> list[str]:
+    return [row.word for row in words.orderBy(merit.desc(), "word").limit(count).collect()]
+
+
+def _worst_sentences(sample: DataFrame, machine: SentenceMachine) -> tuple[np.ndarray, ...]:
+    """Whether each text is toxic; and for each of the worst sentences, its text, place and similarities."""
+    found = with_text_columns(sample, machine.worst_similarities, "sentences ARRAY<ARRAY<FLOAT>>")
+    found = found.drop("text").toArrow().sort_by("text_id")
+    counts = pc.list_value_length(found["sentences"]).to_numpy()
+    similarities = pc.list_flatten(found["sentences"], recursive=True).to_numpy().reshape(-1, len(machine.weights))
+    return found["toxic"].to_numpy(), owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts), similarities
+
+
+def _greatest(margins: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sentences with the greatest margins in each text, and their places from 0."""
+    order = np.lexsort((-margins, docs))
+    places = np.arange(len(docs)) - np.searchsorted(docs, docs)
+    return order[places < _WORST_SENTENCES], places[places < _WORST_SENTENCES]
+
+
+def _text_margins(worst: np.ndarray) -> np.ndarray:
+    """The sum of a text's positive margins, or else its greatest."""
+    return np.maximum(worst, 0).sum(axis=1) + np.minimum(worst.max(axis=1), 0)
 
 
 def _fit_machine(toxic: np.ndarray, clean: np.ndarray, landmarks: Landmarks, cost: float) -> tuple[np.ndarray, float]:
