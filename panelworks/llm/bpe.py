@@ -27,10 +27,11 @@ from panelworks.llm.ragged import binary_array, flat_bytes, flat_values, list_ar
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_SPACE = [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3]
 _MEMO_ENTRIES = 600_000
 _MEMO_WORD_BYTES = 40
 _ID_BYTES = 4
+_BEFORE_PAIR, _WITHIN_PAIR = 1, 2
 
 
 @dataclass(frozen=True)
@@ -108,23 +109,25 @@ class Codec:
         self._tokens = [*(token.decode("latin-1") for token in vocabulary.tokens), ""]
         self._sizes = [len(token) for token in self._tokens]
         self._ranks = {token: rank for rank, token in enumerate(self._tokens) if token}
-        self._shorter = [self._longest_prefix(token) for token in self._tokens]
-        # The automaton reports matches by their end. Reading backwards turns that into their start.
-        self._automaton = ahocorasick.Automaton()
-        for token, rank in self._ranks.items():
-            self._automaton.add_word(token[::-1], rank)
-        self._automaton.make_automaton()
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        # Wherever a walk through the trie stops, it finds the longest token that it has passed.
+        for prefix in sorted({token[:size] for token in self._ranks for size in range(1, len(token) + 1)}):
+            self._automaton.add_word(prefix, self._ranks.get(prefix, self._automaton.get(prefix[:-1], None)))
+        self._shorter = [self._automaton.get(token[:-1], None) for token in self._tokens]
+        self._reach = max(self._sizes)
+        self._borders = _sure_borders()
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._compatible = _Memo(self._stay_apart)
         self._words = _Memo(self._encode_word, lambda word: len(word) <= _MEMO_WORD_BYTES)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        """A space before anything but white space always begins a piece, so each distinct word is encoded once."""
+        """Texts are cut into words where two bytes prove that a piece ends, and each word is encoded once."""
         data, offsets = flat_bytes(texts)
         begins_word = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        begins_word[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+        borders = self._borders.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        begins_word[:-2] = borders == _BEFORE_PAIR
         begins_word[offsets[1:] - 1] = False
+        begins_word[1:-1] |= borders == _WITHIN_PAIR
         begins_word[offsets] = True
         cuts = np.flatnonzero(begins_word)
         words = binary_array(data, cuts).dictionary_encode()
@@ -138,35 +141,29 @@ class Codec:
         return binary_array(data, token_offsets[offsets])
 
     def _encode_word(self, word: bytes) -> bytes:
-        pieces = self._split(word.decode(errors="surrogateescape"))
-        if len(pieces) == 1:
-            return array("i", self._backtrack(word.decode("latin-1"))).tobytes()
-        return b"".join([self._words[piece.encode(errors="surrogateescape")] for piece in pieces])
+        if not word.removeprefix(b" ").isalpha():
+            pieces = self._split(word.decode(errors="surrogateescape"))
+            if len(pieces) > 1:
+                return b"".join([self._words[piece.encode(errors="surrogateescape")] for piece in pieces])
+        return array("i", self._backtrack(word.decode("latin-1"))).tobytes()
 
     def _backtrack(self, piece: str) -> list[int]:
         if piece in self._ranks:
             return [self._ranks[piece]]
-        sizes, shorter, compatible = self._sizes, self._shorter, self._compatible
+        sizes, shorter, compatible, reach = self._sizes, self._shorter, self._compatible, self._reach
+        walk, token_at = self._automaton.longest_prefix, self._automaton.get
         size, vocabulary_size = len(piece), len(sizes)
-        longest = [None] * (size + 1)
-        # Of the matches at one place, the longest is reported first.
-        for place, token in self._automaton.iter(piece[::-1]):
-            if longest[-2 - place] is None:
-                longest[-2 - place] = token
-
-        tokens, dead_ends = [vocabulary_size - 1], set()
-        start, token = 0, longest[0]
+        tokens, dead_ends, start = [vocabulary_size - 1], set(), 0
         while start < size:
-            end = start + sizes[token]
-            if end not in dead_ends and compatible[tokens[-1] * vocabulary_size + token]:
-                tokens.append(token)
-                start, token = end, longest[end]
-            elif shorter[token] is not None:
-                token = shorter[token]
-            else:
-                dead_ends.add(start)
-                token = tokens.pop()
-                start -= sizes[token]
+            ahead = piece[start : start + reach]
+            token = token_at(ahead[: walk(ahead)])
+            while start + sizes[token] in dead_ends or not compatible[tokens[-1] * vocabulary_size + token]:
+                while (token := shorter[token]) is None:
+                    dead_ends.add(start)
+                    token = tokens.pop()
+                    start -= sizes[token]
+            tokens.append(token)
+            start += sizes[token]
         return tokens[1:]
 
     def _stay_apart(self, pair: int) -> bool:
@@ -185,9 +182,15 @@ class Codec:
                 merges[at] = rank_of(parts[at] + parts[at + 1], never)
         return parts == ([left, right] if left else [right])
 
-    def _longest_prefix(self, token: str) -> int | None:
-        prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
-        return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
+
+def _sure_borders() -> np.ndarray:
+    """For each pair of bytes, whether a piece of ``SPLIT_PATTERN`` always begins before it or within it."""
+    borders = np.zeros((256, 256), np.uint8)
+    borders[ord(" ")] = _BEFORE_PAIR
+    borders[ord(" "), _MAY_BEGIN_SPACE] = 0
+    is_letter = np.array([chr(code).isalpha() for code in range(128)])
+    borders[np.ix_(np.flatnonzero(is_letter), np.flatnonzero(~is_letter))] = _WITHIN_PAIR
+    return borders.ravel()
 
 
 @lru_cache(maxsize=1)
