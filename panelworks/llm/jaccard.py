@@ -150,11 +150,10 @@ def _distinct_sets(summaries: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _token_groups(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Saved:
     """The matrix: a row per ``group`` with its ``members`` and the ``tokens`` of their union."""
-    texts = attach(docs.select(_identity(), "text"), sets.select("first.identity"), "identity", "left_semi")
-    schema = "digest STRUCT<high BIGINT, low BIGINT>, tokens ARRAY<BIGINT>"
-    shingled = with_text_columns(texts.select("text"), partial(_whole_sets, similarity), schema).drop("text")
-    placed = lookup(shingled, _partition(sets, similarity), "digest", "inner")
-    groups = placed.groupBy("group").agg(F.collect_set(F.struct("set_id", "copies", "tokens")).alias("members"))
+    placed = attach(docs.select(_identity(), "text"), _partition(sets, similarity), "identity", "inner")
+    shingled = with_text_columns(placed, partial(_whole_sets, similarity), "tokens ARRAY<BIGINT>")
+    members = F.collect_set(F.struct("set_id", "copies", "tokens"))
+    groups = shingled.groupBy("part").agg(F.min("set_id").alias("group"), members.alias("members")).drop("part")
     return save(groups.withColumn("tokens", F.array_distinct(F.flatten("members.tokens"))))
 
 
@@ -163,14 +162,28 @@ def _partition(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     A token much rarer than the others in its sketch stems from an edit, and is passed over.
     """
-    sketched = sets.select("digest", "set_id", "copies", "size", F.explode("sketch").alias("token"))
+    sketched = sets.select("first.identity", "set_id", "copies", "size", F.explode("sketch").alias("token"))
     counted = lookup(sketched, sketched.groupBy("token").agg(F.count("*").alias("holders")), "token")
     typical = counted.withColumn("usual", F.median("holders").over(Window.partitionBy("set_id")))
-    anchored = typical.where("2 * holders > usual").groupBy("set_id", "digest", "copies", "size")
+    anchored = typical.where("2 * holders > usual").groupBy("set_id", "identity", "copies", "size")
     anchored = materialize(anchored.agg(F.min("token").alias("anchor")))
     parts = F.ceil(F.greatest(F.count("*") / similarity.group_sets, F.sum("size") / similarity.group_tokens))
     dealt = lookup(anchored, anchored.groupBy("anchor").agg(parts.alias("parts")), "anchor")
-    return dealt.selectExpr("digest", "set_id", "copies", "xxhash64(anchor, pmod(digest.low, parts)) AS group")
+    return dealt.selectExpr("identity", "set_id", "copies", "xxhash64(anchor, pmod(xxhash64(set_id), parts)) AS part")
+
+
+def _exposed_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups that share enough tokens with all others together for their smallest member to link outside."""
+    holders = groups.select("group", F.explode("tokens").alias("token")).groupBy("token")
+    private = holders.agg(F.min("group").alias("group")).where(F.count("*") == 1).groupBy("group").count()
+    outlines = groups.selectExpr(
+        "group",
+        "bigint(array_size(tokens)) AS tokens",
+        "bigint(array_min(transform(members, member -> array_size(member.tokens)))) AS smallest",
+    )
+    shared = F.col("tokens") - F.zeroifnull("count")
+    exposed = outlines.join(private, "group", "left").where(similarity.reached(shared, F.col("smallest")))
+    return materialize(attach(groups, exposed.select("group"), "group", "left_semi"))
 
 
 def _neighbouring_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,16 +213,17 @@ def _neighbouring_groups(groups: DataFrame, similarity: Similarity) -> DataFrame
 
 def _open_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Bound the overlap of each set with its neighbouring groups, and open its own group and those that qualify."""
+    exposed = _exposed_groups(groups, similarity)
 
     def of_other(column: str) -> DataFrame:
-        return groups.selectExpr("group AS other", column).hint("merge")
+        return exposed.selectExpr("group AS other", column).hint("merge")
 
     def qualifies(query: Column) -> Column:
         bound = F.array_size(F.array_intersect("tokens", query["tokens"]))
         return similarity.reached(bound.cast("bigint"), F.array_size(query["tokens"]).cast("bigint"))
 
-    askers = groups.selectExpr("group", "members AS queries").hint("merge")
-    asking = lookup(_neighbouring_groups(groups, similarity), askers, "group")
+    askers = exposed.selectExpr("group", "members AS queries").hint("merge")
+    asking = lookup(_neighbouring_groups(exposed, similarity), askers, "group")
     bounded = lookup(asking, of_other("tokens"), "other")
     qualified = bounded.select("other", F.explode(F.array(F.filter("queries", qualifies))).alias("queries"))
     visits = lookup(qualified.where("array_size(queries) > 0"), of_other("members"), "other").drop("other")
@@ -270,8 +284,7 @@ def _summarize(similarity: Similarity, texts: pa.StringArray) -> list[pa.Array |
 
 
 def _whole_sets(similarity: Similarity, texts: pa.StringArray) -> list[pa.Array]:
-    tokens, offsets = _shingle_sets(texts, similarity.shingle_words)
-    return [_digests(tokens, offsets), list_array(tokens, offsets)]
+    return [list_array(*_shingle_sets(texts, similarity.shingle_words))]
 
 
 class _Sets:
