@@ -43,8 +43,8 @@ class ModelStore:
 
 
 def feature_columns(features: Mapping[str, Column]) -> list[Column]:
-    """Features as numbers, 0 where unknown. One decimal is kept, so that many examples coincide."""
-    return [F.zeroifnull(F.round(feature.cast("double"), 1)).alias(name) for name, feature in features.items()]
+    """Features as numbers, 0 where unknown."""
+    return [F.zeroifnull(feature.cast("double")).alias(name) for name, feature in features.items()]
 
 
 def fit_classifier(

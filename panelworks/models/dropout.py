@@ -13,9 +13,6 @@ from panelworks.operators.history import sightings
 from panelworks.workspace import save
 
 _TAG_BUCKETS = 1 << 12
-# A load that loses this many times the usual share of participants stopped midway; they didn't leave.
-_PARTIAL_LOAD_FACTOR = 4
-_PARTIAL_LOAD_SHARE = 0.2
 
 
 def dropout_examples(history: DataFrame) -> DataFrame:
@@ -39,27 +36,36 @@ def dropout_examples(history: DataFrame) -> DataFrame:
     return examples.where("next_date IS NOT NULL").drop("next_date")
 
 
-def _without_partial_loads(examples: DataFrame) -> DataFrame:
-    losses = examples.groupBy("position").agg(F.avg(F.col("dropped").cast("int")).alias("loss"))
-    limit = F.greatest(losses.agg(F.median("loss")).scalar() * _PARTIAL_LOAD_FACTOR, F.lit(_PARTIAL_LOAD_SHARE))
-    return examples.join(broadcast_days(losses.where(F.col("loss") > limit)), "position", "left_anti")
+def _loss_odds(examples: DataFrame) -> DataFrame:
+    """Per load, the log-odds with which the next one lost a participant.
+
+    As a feature, this accounts for whatever hit a whole load, such as an import that stopped midway,
+    so the other features learn who leaves rather than when.
+    """
+    lost, stayed = F.count_if("dropped") + 0.5, F.count_if(~F.col("dropped")) + 0.5
+    return examples.groupBy("position").agg(F.log(lost / stayed).alias("loss_odds"))
 
 
 def backtest(history: DataFrame, store: ModelStore) -> DataFrame:
     """Learn from all earlier loads and give each participant of the second-newest their ``p_drop``.
 
-    The newest load supplies only the truth, against which the area under the ROC curve is recorded.
+    The scores assume that the newest load is an ordinary one. It supplies only the truth, against which
+    the area under the ROC curve is recorded.
     """
     scoring_position = history.select("import_date").distinct().count() - 2
     path = store.new_path()
     with save(dropout_examples(history)) as examples:
         names = examples.frame.drop("id", "position", "dropped", "tag_list").columns
-        earlier = _without_partial_loads(examples.frame.where(F.col("position") < scoring_position))
-        training = earlier.selectExpr(*names, "tag_list", "int(dropped) AS label")
+        earlier = examples.frame.where(F.col("position") < scoring_position)
+        loads = save(_loss_odds(earlier), usual=F.zeroifnull(F.median("loss_odds")))
+        training = earlier.join(broadcast_days(loads.frame), "position").selectExpr(
+            *names, "loss_odds", "tag_list", "int(dropped) AS label"
+        )
         tags = HashingTF(inputCol="tag_list", outputCol="tag_vector", numFeatures=_TAG_BUCKETS, binary=True)
-        model = fit_classifier(training, [*names, "tag_vector"], path, encoders=[tags])
+        model = fit_classifier(training, [*names, "loss_odds", "tag_vector"], path, encoders=[tags])
         # With fewer than three loads there was nothing to learn from, and nobody is scored.
         current = examples.frame.where((F.col("position") == scoring_position) & (F.col("position") > 0))
+        current = current.withColumn("loss_odds", F.lit(loads.metrics["usual"]))
         scores = save(
             model.transform(current).select("id", "dropped", positive_probability().alias("p_drop")),
             dropped_ids=F.count_if("dropped"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions.times import day_of, hour_of
+from panelworks.functions.times import day_of
 from panelworks.models.common import ModelStore, feature_columns, fit_classifier, positive_probability
 from panelworks.operators.gate_timing import upstream_at_start
 from panelworks.operators.joins import lookup
@@ -36,16 +36,13 @@ def _task_histories(runs: DataFrame) -> DataFrame:
 
 
 def _upstream_trouble(runs: DataFrame, run_log: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per task and hour: whether its first run met a failed upstream task, or an unmet gate.
-
-    Later runs of the hour share that answer, so a busy task with many rules asks once an hour.
-    """
-    firsts = runs.groupBy("task_id", "hour").agg(F.min("started_at").alias("started_at"))
+    """The tasks and instants at which a starting run met a failed upstream task, or an unmet gate."""
+    starts = runs.select("task_id", "started_at").distinct()
     failed, unmet = F.col("upstream_status") == FAILED, ~F.col("passed")
     return (
-        upstream_at_start(firsts, run_log, rules)
+        upstream_at_start(starts, run_log, rules)
         .where(failed | unmet)
-        .groupBy("task_id", hour_of("started_at").alias("hour"))
+        .groupBy("task_id", "started_at")
         .agg(F.bool_or(failed).alias("upstream_failed"), F.bool_or(unmet).alias("gate_unmet"))
     )
 
@@ -53,10 +50,10 @@ def _upstream_trouble(runs: DataFrame, run_log: DataFrame, rules: DataFrame) ->
 def failure_examples(run_log: DataFrame, rules: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per run with a legal status: the ``RUN_COLUMNS``, then features that were known before it started."""
     runs = run_log.where(F.col("status").isin(*LEDGER_STATUSES)).withColumns(
-        {"day": day_of("started_at"), "hour": hour_of("started_at"), "failed": F.col("status") == FAILED}
+        {"day": day_of("started_at"), "failed": F.col("status") == FAILED}
     )
     known = lookup(runs, _task_histories(runs), ["task_id", "started_at"], "inner")
-    known = lookup(known, _upstream_trouble(runs, run_log, rules), ["task_id", "hour"])
+    known = lookup(known, _upstream_trouble(runs, run_log, rules), ["task_id", "started_at"])
     rate = (F.col("earlier_failures") + _PRIOR_FAILURES) / (F.col("earlier_runs") + _PRIOR_RUNS)
     ran_today = day_of("previous_at") == F.col("day")
     failing = F.expr("previous_at IS DISTINCT FROM last_good_at")

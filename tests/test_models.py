@@ -1,6 +1,7 @@
 """The models beat a constant on held-out data and cannot see what they predict."""
 
-from datetime import datetime, timedelta
+import math
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from panelworks.models.common import ModelStore
 from panelworks.models.error_families import error_families
 from panelworks.operators.durations import successful_runs
 from panelworks.plans import models
-from panelworks.schemas import RUN_EVENTS, RUN_LOG
+from panelworks.schemas import GATE_RULES, HOLIDAYS, RUN_EVENTS, RUN_LOG, SNAPSHOT
 from panelworks.sources.datasets import read_table, read_tables
 from panelworks.statuses import ERROR_PREFIX
 from tests.compare import frame, rows
@@ -128,3 +129,24 @@ def test_wordings_of_one_fault_share_a_family_and_a_shared_stack_trace_does_not_
         found.setdefault((row.family, row.family_runs), set()).add(row.message)
     labels = ["service answered #", "disk full on volume #", "连接中断 (#)", "", "(no error text)"]
     assert found == {(label, len(family) + 1): set(family) for label, family in zip(labels, families)}
+
+
+def test_every_start_sees_its_own_upstream_status_and_unrounded_features(spark):
+    def run(log_id, task_id, minute, status):
+        return (log_id, task_id, datetime(2024, 3, 4, 9, minute), status)
+
+    run_log = frame(spark, RUN_LOG, run("up", 1, 0, 1), run("a", 2, 10, 1), run("down", 1, 20, 2), run("b", 2, 30, 1))
+    examples = run_failure.failure_examples(run_log, frame(spark, GATE_RULES, (2, "r", 1, [1])), frame(spark, HOLIDAYS))
+    seen = rows(examples.where("task_id = 2"), "upstream_failed", "task_failure_odds")
+    assert seen == [(0, pytest.approx(math.log(1 / 4))), (1, pytest.approx(math.log(1 / 5)))]
+
+
+def test_a_mass_departure_is_learned_from(spark, tmp_path):
+    def load(week, ids):
+        return [(date(2024, 1, 1) + timedelta(weeks=week), key, "restless" if key % 2 else "loyal") for key in ids]
+
+    loyal, newcomers = range(0, 100, 2), range(100, 110)
+    loads = [*[range(100)] * 4, loyal, [*loyal, *newcomers], loyal]
+    history = frame(spark, SNAPSHOT, *(row for week, ids in enumerate(loads) for row in load(week, ids)))
+    scores = dict(rows(dropout.backtest(history, ModelStore(spark, str(tmp_path))), "id", "p_drop"))
+    assert scores[101] > 10 * scores[100]
