@@ -36,10 +36,14 @@ def signed_rest_scan(spark: SparkSession, data_dir: str, output_dir: str | None
     return scans.pages
 
 
-def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A flat row, with its login URL, for every record of every usable saved response."""
-    decoded = responses.decode_responses(read_table(spark, data_dir, "api_responses"))
-    records = responses.explode_records(decoded.withColumn("records", responses.flat_records()))
+def json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A flat row, with its login URL, for every record of every usable saved response.
+
+    The other responses are written to the table ``quarantine`` with the reason.
+    """
+    saved = read_table(spark, data_dir, "api_responses")
+    Outputs(spark, output_dir).table("quarantine").replace(responses.unusable_responses(saved).select(*_QUARANTINED))
+    records = responses.json_records(saved, strict=False).withColumn("record", responses.flat_record(F.col("record")))
     return records.select("response_id", "pull_date", "page", "item_no", "record.*")
 
 

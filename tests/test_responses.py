@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelworks.operators.api_audit import response_verdicts, schema_drift
 from panelworks.operators.responses import decode_responses, explode_records, flat_records, json_records
@@ -83,6 +84,27 @@ def test_the_first_login_parameter_decides(spark):
     assert flat(spark, elements, "record.profile_url") == [(url,) for _, url in cases]
 
 
+def test_json_text_does_not_depend_on_the_neighbours_of_a_record(spark):
+    contents = {'{"b": 1.5, "a": 2}': '{"a":2,"b":1.5}', "1e400": "1e999", "-1e400": "-1e999", '"Infinity"': "Infinity"}
+    entries = [f'[{{"id": "{LOGIN_URL_PARAMETER}", "contents": {value}}}]' for value in contents]
+    elements = [f'{{"links": {{"configuration_parameters": {entry}}}}}' for entry in entries]
+    assert flat(spark, elements, "record.profile_url") == [(text,) for text in contents.values()]
+
+
+def test_a_string_of_21_megabytes_is_decoded_on_both_paths(spark):
+    start = """'{"participants": [{"tags": "' || repeat('x', 21000000 + page) || '"}'"""
+    huge = responses(spark, "]}", ", 5]}").withColumn("body", F.expr(f"{start} || body"))
+    decoded = decode_responses(huge).select("verdict", F.length(flat_records()[0]["tags"]))
+    assert rows(decoded) == [("ok", 21_000_000), ("ok", 21_000_001)]
+    assert rows(schema_drift(huge), "field", "json_type", "records") == [("tags", "string", 2)]
+
+
+def test_json_that_spark_cannot_hold_is_an_error_and_not_a_verdict(spark):
+    deep = responses(spark, f'{{"participants": [{{"tags": {"[" * 1500}{"]" * 1500}}}]}}')
+    with pytest.raises(Exception, match="well-formed, but nested"):
+        rows(response_verdicts(deep))
+
+
 def test_records_may_have_any_root_and_declared_type(spark):
     records = json_records(responses(spark, '{"devices": [{"os": "a"}, {"os": "b"}]}'), "STRUCT<os: STRING>", "devices")
     assert rows(records, "item_no", "record.os") == [(1, "a"), (2, "b")]
@@ -99,7 +121,7 @@ def test_drift_counts_the_last_value_of_a_repeated_key(spark):
     assert rows(drift, "field", "json_type", "records", "share") == [("a", "object", 1, 0.5)]
 
 
-@pytest.mark.parametrize("job", [api.response_quarantine, api.response_file_records])
+@pytest.mark.parametrize("job", [api.response_quarantine, api.response_file_records, api.json_records])
 def test_unusable_responses_are_quarantined_with_their_bodies(spark, messy_dir, tmp_path, job):
     job(spark, messy_dir, tmp_path)
     unusable = decode_responses(read_table(spark, messy_dir, "api_responses")).where("verdict != 'ok'")
