@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.operators.joins import lookup
-from panelworks.workspace import Saved, materialize, save
+from panelworks.workspace import Saved, materialize, read_together, save
 
 # How many times the edge count a frontier may hold before doubling would waste more than it saves.
 _DOUBLING_FRONTIER = 4
+# Trimming goes on while each pass leaves at most this share of the edges.
+_WORTHWHILE_TRIM = 0.9
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -24,25 +26,23 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
     A pass extends the frontier, the pairs exactly ``reach`` hops apart. A narrow frontier is
     extended by all known paths, which doubles the reach. A wide one would find each new pair through
-    many midpoints, so it keeps the shorter stride of earlier passes.
+    many midpoints, so it keeps the shorter stride of earlier passes. Each pass writes only its new
+    pairs, and the result is their union.
     """
-    paths = stride = save(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))
-    edge_count = frontier_rows = paths.rows
+    found = stride = [save(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))]
+    edge_count = frontier_rows = found[0].rows
     reach = stride_hops = 1
     while frontier_rows:
-        if frontier_rows <= _DOUBLING_FRONTIER * edge_count and stride is not paths:
-            stride.discard()
-            stride, stride_hops = paths, reach
-        frontier = paths.frame.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
-        onward = stride.frame.selectExpr("src AS via", "dst", f"hops + {reach} AS hops")
-        found = paths.frame.unionByName(lookup(frontier, onward, "via", "inner").drop("via"))
+        if frontier_rows <= _DOUBLING_FRONTIER * edge_count:
+            stride, stride_hops = found, reach
+        frontier = found[-1].frame.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
+        onward = read_together(stride).selectExpr("src AS via", "dst", f"hops + {reach} AS hops")
+        reached = lookup(frontier, onward, "via", "inner").groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        known = lookup(read_together(found), frontier.select("src").distinct(), "src", "left_semi")
         reach += stride_hops
-        shortest = found.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        shorter, paths = paths, save(shortest, frontier=F.count_if(F.col("hops") == reach))
-        frontier_rows = paths.metrics["frontier"]
-        if shorter is not stride:
-            shorter.discard()
-    return paths.frame
+        new = save(reached.join(known, ["src", "dst"], "left_anti"), frontier=F.count_if(F.col("hops") == reach))
+        found, frontier_rows = [*found, new], new.metrics["frontier"]
+    return read_together(found)
 
 
 def reached_sinks(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -178,7 +178,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     found = []
     remaining = edges.select("src", "dst").distinct()
     while True:
-        with save(_without_dead_ends(remaining)) as core, _first_reached(core.frame) as reached:
+        with _trimmed(remaining) as core, _first_reached(core.frame) as reached:
             labels = reached.frame.groupBy("node").agg(
                 F.expr("struct(max(if(forward, label, NULL)) AS ahead, max(if(forward, NULL, label)) AS behind)")
             )
@@ -194,6 +194,17 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
         remaining = judged.frame.where("component IS NULL").select("src", "dst")
 
 
+def _trimmed(edges: DataFrame) -> Saved:
+    """Cut dead ends for as long as that pays. On a long chain it doesn't, and the labels take over."""
+    core = save(_without_dead_ends(edges))
+    while core.rows:
+        with core as wider:
+            core = save(_without_dead_ends(wider.frame))
+        if core.rows > _WORTHWHILE_TRIM * wider.rows:
+            break
+    return core
+
+
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     entered = lookup(edges, edges.selectExpr("dst AS src").distinct(), "src", "left_semi")
     return lookup(entered, edges.selectExpr("src AS dst").distinct(), "dst", "left_semi")

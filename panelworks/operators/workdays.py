@@ -13,6 +13,7 @@ from panelworks.operators.dates import broadcast_days, sorted_dates
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_ledger_day
 from panelworks.statuses import SUCCESS
+from panelworks.workspace import materialize
 
 SWITCH_VALUES = (0, 1)
 
@@ -143,7 +144,13 @@ def missed_days(run_log: DataFrame, tasks: DataFrame, holidays: DataFrame) -> Da
 def task_freshness(run_log: DataFrame, tasks: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per listed task: its last success, and the runs and working days that have passed since."""
     succeeded = F.col("status").eqNullSafe(SUCCESS)
-    successes = run_log.where(succeeded).groupBy("task_id").agg(F.max("started_at").alias("last_success_at"))
+    last_runs = materialize(
+        run_log.groupBy("task_id").agg(
+            F.max(F.when(succeeded, F.col("started_at"))).alias("last_success_at"),
+            F.max("started_at").alias("started_at"),
+        )
+    )
+    successes = last_runs.drop("started_at")
     later_runs = (
         lookup(run_log.where(~succeeded).select("task_id", "started_at"), successes, "task_id")
         .where("last_success_at IS NULL OR started_at > last_success_at")
@@ -156,7 +163,7 @@ def task_freshness(run_log: DataFrame, tasks: DataFrame, holidays: DataFrame) ->
         .withColumns(
             {
                 "first_day": F.date_add(day_of("last_success_at"), 1),
-                "today": last_ledger_day(run_log),
+                "today": last_ledger_day(last_runs),
                 "holidays": sorted_dates(holidays, "holiday_date"),
             }
         )

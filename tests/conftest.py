@@ -4,6 +4,7 @@ import pytest
 
 from panelworks.operators.ordered import MIN_SLICE_ROWS_SETTING
 from panelworks.session import build_session
+from panelworks.workspace import Saved
 from tests import messy_data
 
 
@@ -63,3 +64,16 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def saved_sizes(monkeypatch):
+    """The row count of every intermediate result that is written until the test ends."""
+    sizes, create = [], Saved.__init__
+
+    def noting(saved, *arguments):
+        create(saved, *arguments)
+        sizes.append(saved.rows)
+
+    monkeypatch.setattr(Saved, "__init__", noting)
+    return sizes

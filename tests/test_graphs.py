@@ -92,3 +92,8 @@ def test_reached_sinks(spark):
         return (node, len(sinks), nearest, hops)
 
     assert rows(graphs.reached_sinks(frame(spark, EDGE, *set(EDGES)))) == sorted(map(summary, sources))
+
+
+def test_the_closure_writes_each_pair_once(spark, saved_sizes):
+    closure = graphs.transitive_closure(frame(spark, EDGE, *pairwise(range(40))))
+    assert sum(saved_sizes) == closure.count() == 40 * 39 // 2
