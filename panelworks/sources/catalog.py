@@ -20,6 +20,10 @@ def query_tables(
 
     The tables are bound as common table expressions. No view outlives the call, and a statement
     that would change something, such as ``DROP`` or ``INSERT``, doesn't parse in that position.
+
+    This guards against slips and is no sandbox: the author of ``query`` must be trusted. Like any Spark
+    SQL it runs with the session's rights, so it can name other files and tables and call JVM methods.
+    Values from anyone else belong in ``args``.
     """
     bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
     body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
