@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -21,6 +23,18 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The paths under ``folder`` that match a glob ``pattern``, in order."""
+        return [status.getPath().toString() for status in self._glob(folder, pattern)]
+
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        found = self._glob(folder, pattern)
+        return found[len(found) - 1].getPath().toString() if found else None
+
+    def _glob(self, folder: str, pattern: str) -> Sequence:
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+        return self._fs.globStatus(self._path(f"{literal}/{pattern}")) or []
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -1,23 +1,28 @@
-"""Bulk changes to the stored ledger: queued calls, compaction, the sweep for crashed runs, digests."""
+"""Bulk changes to the stored ledger: queued calls, compaction, the sweep for crashed runs, digests.
+
+Running any of them again changes no row. Where the ledger lies by day, only the days that a change
+touches are rewritten.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.functions.times import day_of
 from panelworks.operators.calls import INSERT, UPDATE, apply_updates, opened_runs, validate_run_records
 from panelworks.operators.journal import abandonment_events, merge_events
 from panelworks.operators.reports import daily_digest
 from panelworks.schemas import LEDGER_CALLS
-from panelworks.sources.parquet import ParquetTable
+from panelworks.sources.parquet import Change, ParquetTable, days_in
 from panelworks.workspace import Saved, save
 
 CRASH_PATIENCE = timedelta(hours=6)
 
 
 def _screen(calls: DataFrame, rejects: ParquetTable) -> Saved:
-    checked = save(validate_run_records(calls))
-    rejects.append(checked.frame.where("error IS NOT NULL").select(*LEDGER_CALLS.names, "error"))
+    checked = save(validate_run_records(calls), days=days_in(day_of("called_at")))
+    rejects.append_new(checked.frame.where("error IS NOT NULL").select(*LEDGER_CALLS.names, "error"), ["call_id"])
     return checked
 
 
@@ -28,27 +33,40 @@ def _accepted(checked: Saved) -> DataFrame:
 def sort_calls(calls: DataFrame, accepted: ParquetTable, rejects: ParquetTable) -> DataFrame:
     """Write valid and invalid calls to their own tables; return all of them with their ``error``."""
     checked = _screen(calls, rejects)
-    accepted.append(_accepted(checked))
+    accepted.append_new(_accepted(checked), ["call_id"])
     return checked.frame
 
 
 def open_runs(run_log: ParquetTable, calls: DataFrame, rejects: ParquetTable) -> DataFrame:
-    """Append a run for each valid insert call; return the added runs, each with its ``call_id``."""
-    with _screen(calls.where(F.col("call_kind") == INSERT), rejects) as checked:
-        added = run_log.stage(opened_runs(_accepted(checked)))
-    run_log.publish(added, append=True)
-    return added.frame
+    """Append a run for each valid insert call that has none yet; return the calls' runs, with their ``call_id``."""
+    checked = _screen(calls.where(F.col("call_kind") == INSERT), rejects)
+    wanted, days = opened_runs(_accepted(checked)), checked.metrics["days"]
+    run_log.rewrite(lambda runs: wanted.drop("call_id").join(runs, "log_id", "left_anti"), append=True, days=days)
+    return wanted.select("call_id", "log_id").join(run_log.read(days=days), "log_id").select(wanted.columns)
 
 
 def close_runs(run_log: ParquetTable, calls: DataFrame, rejects: ParquetTable) -> DataFrame:
     """Apply all valid update calls at once; return the new ledger with ``updated`` per run."""
     with _screen(calls.where(F.col("call_kind") == UPDATE), rejects) as checked:
-        return run_log.rewrite(lambda runs: apply_updates(runs, _accepted(checked)))
+        updates = _accepted(checked)
+        closed = _change_runs(run_log, updates, F.lower("log_id"), lambda runs: apply_updates(runs, updates))
+    return closed.fillna({"updated": False})
 
 
 def compact_ledger(run_log: ParquetTable, events: DataFrame) -> DataFrame:
     """Fold journal events into the ledger table; return it with an ``outcome`` per run."""
-    return run_log.rewrite(lambda runs: merge_events(runs, events))
+    merged = _change_runs(run_log, events, F.col("log_id"), lambda runs: merge_events(runs, events))
+    return merged.fillna({"outcome": "kept"})
+
+
+def _change_runs(run_log: ParquetTable, changes: DataFrame, key: Column, change: Change) -> DataFrame:
+    """Rewrite the days of the runs that ``changes`` name by ``key``. A scan of ids and starts finds them."""
+    base, days = run_log.current(), []
+    if base.has_days:
+        runs = run_log.read(base).select(key.alias("key"), "started_at")
+        named = runs.join(changes.select(key.alias("key")).distinct(), "key", "left_semi")
+        days = named.agg(days_in(day_of("started_at"))).first()[0]
+    return run_log.rewrite(change, days=days, base=base)
 
 
 def sweep_crashed_runs(journal: ParquetTable, patience: timedelta = CRASH_PATIENCE) -> DataFrame:

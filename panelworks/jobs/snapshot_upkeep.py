@@ -31,7 +31,7 @@ def update_sql_table(target: JdbcTable, updates: DataFrame, keys: Sequence[str],
 
 def _settle(updates: DataFrame, keys: Sequence[str], rejects: ParquetTable) -> Saved:
     agreed = save(agreed_updates(updates, keys))
-    rejects.append(lookup(updates, agreed.frame.where("conflict"), keys, "left_semi").distinct())
+    rejects.append_new(lookup(updates, agreed.frame.where("conflict"), keys, "left_semi").distinct(), updates.columns)
     return agreed
 
 
@@ -40,6 +40,6 @@ def merge_records(target: ParquetTable, records: DataFrame, rejects: ParquetTabl
 
     Records without an id go to ``rejects``. Returns the new rows with their ``outcome``.
     """
-    rejects.append(records.where("id IS NULL"))
+    rejects.append_new(records.where("id IS NULL"), ["record_id"])
     newest = newest_records(records, *PARTICIPANT_VALUES).withColumn("import_date", day_of("fetched_at"))
     return target.rewrite(lambda rows: upsert(rows, newest.select(SNAPSHOT.names), ["id"]))

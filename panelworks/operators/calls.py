@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelworks.functions.json import allow_repeated_keys, as_integer, as_string, as_text, decode_object
 from panelworks.operators.joins import lookup
 from panelworks.operators.latest import greatest_per_key
+from panelworks.schemas import RUN_LOG
 
 INSERT = "insert"
 UPDATE = "update"
@@ -43,8 +44,12 @@ def validate_run_records(calls: DataFrame) -> DataFrame:
 
 
 def opened_runs(inserts: DataFrame) -> DataFrame:
-    """A run under a new id for each valid insert call. Write the result before relying on the ids."""
-    return inserts.selectExpr("call_id", "uuid() AS log_id", "task_id", "called_at AS started_at", "status", "message")
+    """A run for each valid insert call. Its id is a UUID made from the call, so a retry can't open a second run."""
+    digest = F.sha1(F.concat_ws(" ", "call_id", F.col("called_at").cast("string"), "args"))
+    name_based_uuid = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-5$3-8$4-$5")
+    return inserts.withColumns({"log_id": name_based_uuid, "started_at": F.col("called_at")}).select(
+        "call_id", *RUN_LOG.names
+    )
 
 
 def apply_updates(run_log: DataFrame, updates: DataFrame) -> DataFrame:

@@ -19,26 +19,25 @@ def validate_run_records(spark: SparkSession, data_dir: str, output_dir: str | N
 def open_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add a run to the ledger for each valid insert call, and return the added runs."""
     outputs, calls = Outputs(spark, output_dir), read_table(spark, data_dir, "ledger_calls")
-    run_log = outputs.copy_of("run_log", data_dir, "run_log")
-    return ledger_upkeep.open_runs(run_log, calls, outputs.table("rejected_calls"))
+    return ledger_upkeep.open_runs(outputs.run_log(data_dir), calls, outputs.table("rejected_calls"))
 
 
 def close_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set each run's status and message from its last valid update call, and return the ledger."""
     outputs, calls = Outputs(spark, output_dir), read_table(spark, data_dir, "ledger_calls")
-    run_log = outputs.starting_as("run_log", data_dir, "run_log")
-    return ledger_upkeep.close_runs(run_log, calls, outputs.table("rejected_calls"))
+    return ledger_upkeep.close_runs(outputs.run_log(data_dir), calls, outputs.table("rejected_calls"))
 
 
 def ledger_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the journal into the ledger, so that it holds one current row per run again."""
-    run_log = Outputs(spark, output_dir).starting_as("run_log", data_dir, "run_log")
+    run_log = Outputs(spark, output_dir).run_log(data_dir)
     return ledger_upkeep.compact_ledger(run_log, read_table(spark, data_dir, "run_events"))
 
 
 def crashed_run_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close the runs that were opened over six hours ago and never heard of again."""
-    return ledger_upkeep.sweep_crashed_runs(Outputs(spark, output_dir).copy_of("run_events", data_dir, "run_events"))
+    events = Outputs(spark, output_dir).starting_as("run_events", data_dir, "run_events")
+    return ledger_upkeep.sweep_crashed_runs(events)
 
 
 def ledger_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

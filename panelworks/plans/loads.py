@@ -11,7 +11,7 @@ from panelworks.operators import snapshots
 from panelworks.plans.outputs import Outputs
 from panelworks.schemas import SNAPSHOT
 from panelworks.sources import sinks
-from panelworks.sources.datasets import read_table, read_tables
+from panelworks.sources.datasets import read_as_stored, read_table, read_tables
 from panelworks.sources.jdbc import BATCH_ROWS
 
 # The day that loads of decoded records are stamped with unless the caller names another.
@@ -60,8 +60,8 @@ def full_refresh(
 
 def batched_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append all past loads to the snapshot table, repeats included, and return it."""
-    target = Outputs(spark, output_dir).copy_of("participants", data_dir, "participant_snapshot")
-    sinks.batched_append(read_table(spark, data_dir, "snapshot_history"), target)
+    target = Outputs(spark, output_dir).participants(data_dir)
+    sinks.batched_append(read_as_stored(spark, data_dir, "snapshot_history"), target)
     return target.read()
 
 

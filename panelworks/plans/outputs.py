@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelworks.functions.times import day_of
 from panelworks.jobs.run_ledger import RunLedger
 from panelworks.schemas import TABLES
-from panelworks.sources.datasets import read_table, table_location
+from panelworks.sources.datasets import ledger_day_folders, require_columns, table_location
 from panelworks.sources.parquet import ParquetTable
 from panelworks.workspace import new_folder
 
@@ -20,17 +21,17 @@ class Outputs:
         return ParquetTable(self.spark, f"{self.folder}/{name}")
 
     def starting_as(self, name: str, data_dir: str, source: str) -> ParquetTable:
-        """The table ``name`` for a job that replaces it. If new, it shows the input table ``source``, uncopied."""
+        """The table ``name``. If new, it shows the input table ``source``, uncopied."""
         table = ParquetTable(self.spark, f"{self.folder}/{name}", TABLES[source])
         if not table.current().number:
-            table.adopt(table_location(data_dir, source))
+            table.adopt(self._checked(data_dir, source))
         return table
 
-    def copy_of(self, name: str, data_dir: str, source: str) -> ParquetTable:
-        """The table ``name`` for a job that appends to it. If new, it gets its own copy of ``source``."""
-        table = self.table(name)
+    def run_log(self, data_dir: str) -> ParquetTable:
+        """The ledger, which starts as the input's and is written by the day on which runs started."""
+        table = ParquetTable(self.spark, f"{self.folder}/run_log", TABLES["run_log"], day_of("started_at"))
         if not table.current().number:
-            table.replace(read_table(self.spark, data_dir, source))
+            table.adopt(self._checked(data_dir, "run_log"), ledger_day_folders(self.spark, data_dir))
         return table
 
     def participants(self, data_dir: str) -> ParquetTable:
@@ -45,3 +46,8 @@ class Outputs:
 
     def ledger(self) -> RunLedger:
         return RunLedger(self.spark, f"{self.folder}/ledger")
+
+    def _checked(self, data_dir: str, source: str) -> str:
+        location = table_location(data_dir, source)
+        require_columns(self.spark, location, source)
+        return location

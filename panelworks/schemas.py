@@ -22,6 +22,13 @@ INT = IntegerType()
 STRING = StringType()
 TIMESTAMP = TimestampNTZType()
 
+# The partition column of a ledger that lies by day: the day on which a run started.
+LEDGER_DAY = "started_on"
+
+
+class ColumnMismatchError(ValueError):
+    """Rows or files don't have the columns that their table must have."""
+
 
 def struct(*bases: StructType, **fields: DataType) -> StructType:
     """A schema of nullable fields: those of ``bases`` followed by ``fields``."""

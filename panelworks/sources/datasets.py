@@ -1,8 +1,12 @@
 """The input tables of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelworks.schemas import TABLES
+from panelworks.files import FileSystem
+from panelworks.functions.times import day_of
+from panelworks.schemas import LEDGER_DAY, TABLES, ColumnMismatchError
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -10,11 +14,50 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, a file or a folder, under the table's declared schema."""
-    schema = TABLES[name]
-    # Spark lists the columns that a folder is partitioned by last; the select restores their place.
-    return spark.read.schema(schema).parquet(table_location(data_dir, name)).select(schema.names)
+    """The declared columns of ``<data_dir>/<name>.parquet``, a file or a folder. A missing one is an error."""
+    return _read_declared(spark, data_dir, name).select(TABLES[name].names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All columns that any of the table's files has, for a load that must refuse those it doesn't know."""
+    return spark.read.parquet(table_location(data_dir, name), mergeSchema=True)
+
+
+def read_dated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``run_log`` with its ``LEDGER_DAY`` if it lies by day, so that gates open only the days in question."""
+    runs = _read_declared(spark, data_dir, "run_log")
+    return runs.select(*TABLES["run_log"].names, *({LEDGER_DAY} & set(runs.columns)))
+
+
+def write_dated_ledger(run_log: DataFrame, data_dir: str) -> None:
+    """Store ``run_log`` in a data folder that has none yet, with a subfolder for each day on which runs started."""
+    dated = run_log.withColumn(LEDGER_DAY, day_of("started_at")).hint("rebalance", LEDGER_DAY)
+    dated.write.parquet(table_location(data_dir, "run_log"), partitionBy=LEDGER_DAY)
+
+
+def ledger_day_folders(spark: SparkSession, data_dir: str) -> dict[date, str]:
+    """The name of each day's subfolder of ``run_log``; empty unless it lies by day."""
+    location = table_location(data_dir, "run_log")
+    names = (path.rpartition("/")[2] for path in FileSystem(spark, location).matches(location, f"{LEDGER_DAY}=*"))
+    return {date.fromisoformat(name.partition("=")[2]): name for name in names}
+
+
+def require_columns(spark: SparkSession, location: str, name: str) -> None:
+    """Raise unless the files at ``location`` have the columns of the table ``name``.
+
+    Under a declared schema, Spark would fill an absent column with nulls, and a load would publish them.
+    """
+    stored = {column.lower() for column in spark.read.parquet(location).columns}
+    missing = [column for column in TABLES[name].names if column not in stored]
+    if missing:
+        raise ColumnMismatchError(f"missing columns in {location}: {', '.join(missing)}")
+
+
+def _read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    location = table_location(data_dir, name)
+    require_columns(spark, location, name)
+    return spark.read.schema(TABLES[name]).parquet(location)

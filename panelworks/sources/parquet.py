@@ -3,21 +3,32 @@
 Spark's ``overwrite`` deletes before it writes, so a failed load leaves nothing to read. Here each
 load goes to a new folder under ``data/``, and a numbered manifest under ``versions/`` then names the
 folders that make up the table. Readers follow the highest number; nothing published is deleted.
+
+A table may be laid out by day. Its manifest then names a folder per load and day, so a reader opens
+only the days it asks for, and a change to some days carries the others over untouched.
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable
-from contextlib import suppress
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelworks.files import FileSystem
+from panelworks.operators.joins import lookup
 from panelworks.workspace import Records, Saved, save, save_records, small_frame
 
 _MANIFEST = "manifest.json"
+# Folders are named by the days since 1970, which every date has and which need no escaping.
+_DAY = "epoch_day"
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -33,15 +44,38 @@ class Version:
     rows_written: int = 0
     batch_id: int = -1
     schema: dict | None = None
+    # Per folder that compaction made, the number of writes that it holds.
+    writes: dict[str, int] = field(default_factory=dict)
+
+    def holding(self, days: Collection[int] | None) -> list[str]:
+        """The folders that may have rows of ``days``; all for None."""
+        return [folder for folder in self.folders if days is None or _day_of(folder) is None or _day_of(folder) in days]
+
+    @property
+    def has_days(self) -> bool:
+        return any(_day_of(folder) is not None for folder in self.folders)
+
+
+def epoch_day(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
+
+
+def days_in(day: Column) -> Column:
+    """An aggregate: the distinct dates, as the day numbers that tables take. The calendar bounds them."""
+    return F.collect_set(F.unix_date(day))
 
 
 class ParquetTable:
-    """The table at ``path``. ``schema`` defines it until its first write; then the stored one holds."""
+    """The table at ``path``. ``schema`` defines it until its first write; then the stored one holds.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    With ``day``, a non-null date computed from a row, whatever this handle writes is laid out by it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, day: Column | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._declared = schema
+        self._day = day
         self._files = FileSystem(spark, self.path)
         self._newest = Version()
 
@@ -51,43 +85,40 @@ class ParquetTable:
         return StructType.fromJson(stored) if stored else self._declared
 
     def current(self) -> Version:
-        """The newest version, found by probing, since numbers have no gaps and listings grow."""
-
-        def is_missing(number: int) -> bool:
-            return not self._files.exists(f"{self._version_folder(number)}/{_MANIFEST}")
-
-        known, step = self._newest.number, 1
-        while not is_missing(known + step):
-            known, step = known + step, step * 2
-        newest = known + bisect_left(range(known + 1, known + step), True, key=is_missing)
-        if newest != self._newest.number:
-            self._newest = self.version(newest)
+        """The newest version. The manifests are listed unless the last one seen is still there and has no successor."""
+        seen = self._newest.number
+        if not self._files.exists(self._manifest(seen)) or self._files.exists(self._manifest(seen + 1)):
+            newest = self._files.last_match(f"{self.path}/versions", f"[0-9]*/{_MANIFEST}")
+            self._newest = self.version(int(newest.split("/")[-2])) if newest else Version()
         return self._newest
 
     def version(self, number: int) -> Version:
-        return Version(**json.loads(self._files.read_text(f"{self._version_folder(number)}/{_MANIFEST}")))
+        return Version(**json.loads(self._files.read_text(self._manifest(number))))
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of ``version``, by default the newest. Later writes don't affect the result."""
-        folders = (version or self.current()).folders
-        schema = self.schema
-        if schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*map(self._location, folders))
-        return rows.select(*(f"`{name}`" for name in schema.names))
+    def read(self, version: Version | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``version``, by default the newest. Later writes don't affect the result.
+
+        With ``days``, the folders of other days are passed over. Folders that aren't by day are read whole.
+        """
+        return self._read((version or self.current()).holding(days))
 
-    def adopt(self, location: str) -> None:
+    def adopt(self, location: str, day_folders: dict[date, str] | None = None) -> None:
         """Let existing Parquet files be the first version of a new table with a declared schema.
 
-        Nothing is copied and the files are never changed, so they must stay until they are replaced.
+        If they lie by day, pass each day's subfolder. Nothing is copied and the files are never changed,
+        so they must stay for as long as a version names them.
         """
-        self._claim(Version(1, [self._files.qualify(location)], schema=self._declared.jsonValue()))
+        root = self._files.qualify(location)
+        folders = [f"{root}/{name}#{_DAY}={epoch_day(day)}" for day, name in (day_folders or {}).items()]
+        self._claim(Version(1, folders or [root], schema=self._declared.jsonValue()))
 
     def stage(self, rows: DataFrame) -> Saved:
         """Write ``rows`` where no reader looks."""
-        return save(rows, f"{self.path}/data")
+        if self._day is None:
+            return save(rows, f"{self.path}/data")
+        dated = rows.withColumn(_DAY, F.unix_date(self._day)).hint("rebalance", _DAY)
+        saved = save(dated, f"{self.path}/data", partition_by=_DAY, days=F.collect_set(_DAY))
+        return Saved(self.spark, saved.folder, rows.schema, saved.rows, saved.metrics)
 
     def publish(self, staged: Saved, append: bool = False, batch_id: int | None = None) -> None:
         """Show staged rows in place of the old ones, or beside them.
@@ -101,7 +132,7 @@ class ParquetTable:
                 if batch_id < base.batch_id:
                     raise RuntimeError(f"{self.path} is ahead of the stream's saved progress, which may have been lost")
                 return
-            if self._commit(base, staged, append, batch_id):
+            if self._commit(base, staged, [] if append else base.folders, batch_id):
                 return
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -110,39 +141,110 @@ class ParquetTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self.publish(self.stage(rows), append=True, batch_id=batch_id)
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose ``keys``, nulls included, the table lacks. Doing it again adds nothing."""
+        if not self.current().number:
+            self._rewrite(Version(), rows, [])
+            return
+        key = F.struct(*keys).alias("_key")
+        self.rewrite(lambda old: lookup(rows.select("*", key), old.select(key), "_key", "anti").drop("_key"), append=True)
+
     def append_records(self, records: Records) -> None:
         """Append a few bookkeeping rows, such as a run's events, to a table with a known schema."""
         self.publish(save_records(self.spark, records, self.schema, f"{self.path}/data"), append=True)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], append: bool = False) -> DataFrame:
-        """Publish ``change(current rows)``, provided that nobody else wrote in the meantime.
+    def rewrite(
+        self, change: Change, append: bool = False, days: Collection[int] | None = None, base: Version | None = None
+    ) -> DataFrame:
+        """Publish ``change(rows of base)``, by default the newest version, provided that nobody has written since.
+
+        With ``days``, the change sees and replaces only what ``read`` gives for them. Returns the new
+        rows as read back, and unless appending, those carried over. Columns that ``change`` adds to the
+        table's own, such as the outcome of a merge, are in the result but don't become part of the table.
+        """
+        base = base or self.current()
+        seen = base.holding(days)
+        written = self._rewrite(base, change(self._read(seen)), [] if append else seen).frame
+        carried = [] if append else _without(base.folders, seen)
+        return written.unionByName(self._read(carried), allowMissingColumns=True) if carried else written
+
+    def compact(self, max_folders: int, change: Change = lambda rows: rows) -> None:
+        """Where appends have left a table, or a day of it, more than ``max_folders``, merge the newest ones.
 
-        Returns what was written, as read back. Columns that ``change`` adds to the table's own,
-        such as the outcome of a merge, are in the result but don't become part of the table.
+        A folder joins in only once the newer ones hold as many writes as it does, so a row is rewritten
+        about logarithmically often. If another writer gets in between, compaction waits for the next call.
         """
         base = self.current()
-        staged = self.stage(change(self.read(base)))
-        if not self._commit(base, staged, append):
-            staged.discard()
-            raise ConcurrentWriteError(f"{self.path} changed after version {base.number}; run again")
-        return staged.frame
+        by_day = defaultdict(list)
+        for folder in base.folders:
+            by_day[_day_of(folder)].append(folder)
+        merged, writes = [], {}
+        for day, folders in by_day.items():
+            if len(folders) > max_folders:
+                held = [base.writes.get(folder, 1) for folder in folders]
+                first = next((at for at in range(max_folders) if held[at] <= sum(held[at + 1 :])), max_folders - 1)
+                merged += folders[first:]
+                writes[day] = sum(held[first:])
+        if merged:
+            staged = self.stage(change(self._read(merged)))
+            if not self._commit(base, staged, merged, writes=writes):
+                staged.discard()
 
-    def compact(self, max_folders: int, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the table as one folder once appends have left more than ``max_folders``.
+    def expirable(self, keep_versions: int) -> list[str]:
+        """The paths that the newest ``keep_versions`` versions don't need, in an order safe for deleting them.
 
-        If another writer gets in between, its write stands and compaction waits for the next call.
+        Folders that a kept version names, adopted files and loads not yet published are never among them.
         """
-        if len(self.current().folders) > max_folders:
-            with suppress(ConcurrentWriteError):
-                self.rewrite(change)
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self.current().number
+        manifests = self._files.matches(f"{self.path}/versions", f"[0-9]*/{_MANIFEST}")
+        versions = [self.version(int(manifest.split("/")[-2])) for manifest in manifests]
+        old = [version for version in versions if version.number <= newest - keep_versions]
+
+        def own_folders(some: list[Version]) -> set[str]:
+            return {folder for version in some for folder in version.folders if not _is_adopted(folder)}
 
-    def _commit(self, base: Version, staged: Saved, append: bool, batch_id: int | None = None) -> bool:
+        unused = sorted(own_folders(old) - own_folders(versions[len(old) :]))
+        return [*map(self._location, unused), *(self._version_folder(version.number) for version in old)]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema
+        if schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        # Adopted files may be partitioned in a way of their own, which one scan can't mix with another.
+        kinds = [list(map(self._location, some)) for _, some in groupby(sorted(folders, key=_is_adopted), _is_adopted)]
+        columns = [f"`{name}`" for name in schema.names]
+        return reduce(DataFrame.union, (self.spark.read.schema(schema).parquet(*kind).select(columns) for kind in kinds))
+
+    def _rewrite(self, base: Version, rows: DataFrame, replaced: Sequence[str]) -> Saved:
+        staged = self.stage(rows)
+        if not self._commit(base, staged, replaced):
+            staged.discard()
+            raise ConcurrentWriteError(f"{self.path} changed after version {base.number}; run again")
+        return staged
+
+    def _commit(
+        self,
+        base: Version,
+        staged: Saved,
+        replaced: Sequence[str],
+        batch_id: int | None = None,
+        writes: dict[int | None, int] | None = None,
+    ) -> bool:
+        name = staged.folder.rpartition("/")[2]
+        added = [f"{name}/{_DAY}={day}" for day in sorted(staged.metrics["days"])] if staged.metrics else [name]
+        kept = _without(base.folders, replaced)
         version = Version(
             number=base.number + 1,
-            folders=[*(base.folders if append else []), staged.folder.rpartition("/")[2]],
+            folders=kept + added,
             rows_written=staged.rows,
             batch_id=base.batch_id if batch_id is None else batch_id,
             schema=base.schema or (self._declared or staged.schema).jsonValue(),
+            writes={folder: base.writes[folder] for folder in kept if folder in base.writes}
+            | {folder: writes.get(_day_of(folder), 1) for folder in added if writes},
         )
         return self._claim(version)
 
@@ -154,7 +256,24 @@ class ParquetTable:
 
     def _location(self, folder: str) -> str:
         """The table's own folders are listed by name, so it can be moved; adopted ones by their URI."""
-        return folder if "/" in folder else f"{self.path}/data/{folder}"
+        return folder.partition(f"#{_DAY}=")[0] if _is_adopted(folder) else f"{self.path}/data/{folder}"
 
     def _version_folder(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}"
+
+    def _manifest(self, number: int) -> str:
+        return f"{self._version_folder(number)}/{_MANIFEST}"
+
+
+def _is_adopted(folder: str) -> bool:
+    return ":" in folder
+
+
+def _day_of(folder: str) -> int | None:
+    _, marker, day = folder.rpartition(f"{'#' if _is_adopted(folder) else '/'}{_DAY}=")
+    return int(day) if marker else None
+
+
+def _without(folders: Sequence[str], others: Sequence[str]) -> list[str]:
+    excluded = set(others)
+    return [folder for folder in folders if folder not in excluded]

@@ -1,12 +1,12 @@
 """The tables that streams write: each batch adds only what it changed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelworks.sources.parquet import ParquetTable
+from panelworks.sources.parquet import Change, ParquetTable
 
 _BATCH = "_batch"
 
@@ -14,12 +14,15 @@ _BATCH = "_batch"
 class ChangelogTable(ABC):
     """A keyed table kept as a log of changes, so that a write costs as much as its batch.
 
-    Once more than ``max_batches`` have piled up they are compacted, which bounds both the work of a
-    read and the number of changes to any one key.
+    Once more than ``max_batches`` have piled up, the newest are compacted, which bounds both the work
+    of a read and the number of changes to any one key. With ``day``, a date that follows from the keys,
+    the log lies by day, and each day is read and compacted on its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_batches: int = 16):
-        self.log = ParquetTable(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_batches: int = 16, day: Column | None = None
+    ):
+        self.log = ParquetTable(spark, path, day=day)
         self.keys = list(keys)
         self.max_batches = max_batches
 
@@ -32,10 +35,9 @@ class ChangelogTable(ABC):
         self.log.append(changes, batch_id)
         self.log.compact(self.max_batches, self.resolve)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks keys before their changes are resolved, which is cheaper."""
-        changes = self.log.read()
-        return self.resolve(narrow(changes) if narrow else changes).drop(_BATCH)
+    def read(self, days: Collection[int] | None = None, narrow: Change = lambda changes: changes) -> DataFrame:
+        """The current rows, or those of ``days``. ``narrow`` picks keys before their changes are resolved."""
+        return self.resolve(narrow(self.log.read(days=days))).drop(_BATCH)
 
 
 class UpsertTable(ChangelogTable):
@@ -48,14 +50,11 @@ class UpsertTable(ChangelogTable):
         newest = F.max(_BATCH).over(Window.partitionBy(*self.keys))
         return changes.withColumn("_newest", newest).where(F.col(_BATCH) == F.col("_newest")).drop("_newest")
 
-    def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that the newest batch, ``batch_id``, wrote."""
-        return self.log.read().where(F.col(_BATCH) == batch_id).drop(_BATCH)
-
 
 class TallyTable(ChangelogTable):
-    """A key's counters are the sums of what all batches added to them."""
+    """A key's counters are the sums of what all batches added to them. At all zeros, the key is gone."""
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         counters = [name for name in changes.columns if name not in self.keys]
-        return changes.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))
+        totals = changes.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))
+        return totals.where(" OR ".join(f"{name} != 0" for name in counters))

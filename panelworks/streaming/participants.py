@@ -14,8 +14,9 @@ from panelworks.streaming.changelog import UpsertTable
 class ResponseIngest(StreamJob):
     """Appends the records of usable API responses to one table and all other responses to another."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_folders: int = 32):
         super().__init__(spark, folder)
+        self.max_folders = max_folders
         self.participants = ParquetTable(spark, f"{folder}/participants")
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine")
 
@@ -38,6 +39,8 @@ class ResponseIngest(StreamJob):
             self.quarantine.append(decoded.where(F.col("verdict") != OK).drop("records"), batch_id)
         finally:
             decoded.unpersist()
+        for table in (self.participants, self.quarantine):
+            table.compact(self.max_folders)
 
     def result(self) -> DataFrame:
         return self.participants.read()

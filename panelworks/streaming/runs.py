@@ -1,23 +1,27 @@
 """Streams of finished runs: live gate verdicts and bursts of failures.
 
-Both first reduce the stream to a bounded number of rows per task and day. Each batch then recomputes
-only the gates or tasks that its changed rows touch.
+Both first reduce the stream to a bounded number of rows per task and day. Their tables lie by day,
+and a batch reads and writes only the days that it touches, however long the history is.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelworks.functions.times import epoch_micros, floor_div
-from panelworks.operators.dates import broadcast_days
+from panelworks.functions.times import day_of, epoch_micros, floor_div
 from panelworks.operators.gates import GATE_DAY, allows, of_valid_gates, validate_rules
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_run_per_day
-from panelworks.sources.parquet import ParquetTable
+from panelworks.sources.parquet import ParquetTable, days_in, epoch_day
 from panelworks.statuses import FAILED
 from panelworks.streaming.base import StreamJob
-from panelworks.streaming.changelog import UpsertTable
+from panelworks.streaming.changelog import TallyTable, UpsertTable
+from panelworks.workspace import save
+
+# A burst is filed under the day on which it ends, unless it began before the previous day. Then it
+# is filed under this one, which every batch reads.
+_LONG_BURSTS = date.max
 
 
 class GateVerdicts(StreamJob):
@@ -28,8 +32,8 @@ class GateVerdicts(StreamJob):
         self.rules = rules
         self.valid_rules = ParquetTable(spark, f"{folder}/valid_rules")
         self.rule_errors = ParquetTable(spark, f"{folder}/rule_errors")
-        self.statuses = UpsertTable(spark, f"{folder}/statuses", ["task_id", "ref_date"])
-        self.verdicts = UpsertTable(spark, f"{folder}/verdicts", GATE_DAY)
+        self.statuses = UpsertTable(spark, f"{folder}/statuses", ["task_id", "ref_date"], day=F.col("ref_date"))
+        self.verdicts = UpsertTable(spark, f"{folder}/verdicts", GATE_DAY, day=F.col("ref_date"))
 
     def prepare(self) -> None:
         self.rule_errors.replace(validate_rules(self.rules).where("error IS NOT NULL"))
@@ -39,14 +43,13 @@ class GateVerdicts(StreamJob):
         return last_run_per_day(stream).drop("log_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.statuses.write(batch, batch_id)
-        changed, rules = self.statuses.changed_by(batch_id), self.valid_rules.read()
-        touched = lookup(changed, rules, "task_id", "inner").select(*GATE_DAY).distinct()
-        touched_days = broadcast_days(changed.select("ref_date").distinct())
-        statuses = self.statuses.read(lambda rows: rows.join(touched_days, "ref_date", "left_semi"))
-        checks = lookup(lookup(touched, rules, "gate_id", "inner"), statuses, ["task_id", "ref_date"])
-        verdicts = checks.groupBy(*GATE_DAY).agg(F.count_if(~allows("status")).alias("failed_rules"))
-        self.verdicts.write(verdicts.withColumn("passed", F.col("failed_rules") == 0), batch_id)
+        with save(batch, days=days_in(F.col("ref_date"))) as changed:
+            self.statuses.write(changed.frame, batch_id)
+            statuses, rules = self.statuses.read(days=changed.metrics["days"]), self.valid_rules.read()
+            touched = lookup(changed.frame, rules, "task_id", "inner").select(*GATE_DAY).distinct()
+            checks = lookup(lookup(touched, rules, "gate_id", "inner"), statuses, ["task_id", "ref_date"])
+            verdicts = checks.groupBy(*GATE_DAY).agg(F.count_if(~allows("status")).alias("failed_rules"))
+            self.verdicts.write(verdicts.withColumn("passed", F.col("failed_rules") == 0), batch_id)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
@@ -55,41 +58,52 @@ class GateVerdicts(StreamJob):
 class FailureBursts(StreamJob):
     """Keeps one row per series of a task's failures that follow each other within ``gap``.
 
-    Failures in one slot of that length always share a burst, so the stream keeps only each slot's
-    extent and count. A retry storm of any size then adds a few rows to what a task's window sorts.
+    The table, which holds single failures too, is all the state there is. A batch merges its failures
+    with the bursts next to them, withdraws those and adds the merged ones, in a single write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap = gap
-        self.slots = UpsertTable(spark, f"{folder}/slots", ["task_id", "slot"])
-        # A late failure may join two bursts, so a task's bursts are always replaced together.
-        self.bursts = UpsertTable(spark, f"{folder}/bursts", ["task_id"])
+        is_long = F.datediff(day_of("last_at"), day_of("first_at")) > 1
+        filed_under = F.when(is_long, F.lit(_LONG_BURSTS)).otherwise(day_of("last_at"))
+        self.bursts = TallyTable(spark, f"{folder}/bursts", ["task_id", "first_at", "last_at"], day=filed_under)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        failures = stream.where(F.col("status") == FAILED).select(
+        return stream.where(F.col("status") == FAILED).select(
             "task_id",
             floor_div(epoch_micros("started_at"), self.gap // timedelta(microseconds=1)).alias("slot"),
             F.col("started_at").alias("first_at"),
             F.col("started_at").alias("last_at"),
             F.lit(1).alias("failures"),
         )
-        return _extents(failures, "slot")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.write(batch, batch_id)
-        touched = self.slots.changed_by(batch_id).select("task_id").distinct()
-        slots = self.slots.read(lambda rows: rows.join(touched, "task_id", "left_semi"))
-        by_time = Window.partitionBy("task_id").orderBy("slot")
-        after_pause = F.col("first_at") - F.lag("last_at").over(by_time) > F.lit(self.gap)
-        bursts = _extents(slots.withColumn("burst", F.count_if(after_pause).over(by_time)), "burst")
-        self.bursts.write(bursts.where("failures > 1").drop("burst"), batch_id)
+        # Failures in one slot always share a burst, so a retry storm of any size is a few rows to sort.
+        with save(_extents(batch, "slot"), days=days_in(day_of("first_at"))) as slots:
+            known = self._bursts_near(slots.frame, slots.metrics["days"])
+            earlier = Window.partitionBy("task_id").orderBy("first_at").rowsBetween(Window.unboundedPreceding, -1)
+            after_pause = F.col("first_at") - F.max("last_at").over(earlier) > F.lit(self.gap)
+            number = F.count_if(after_pause).over(Window.partitionBy("task_id").orderBy("first_at"))
+            merged = _extents(slots.frame.unionByName(known).withColumn("burst", number), "burst")
+            withdrawn = known.withColumn("failures", -F.col("failures"))
+            self.bursts.write(self.bursts.resolve(merged.unionByName(withdrawn)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.bursts.read()
+        return self.bursts.read().where("failures > 1")
+
+    def _bursts_near(self, slots: DataFrame, days: list[int]) -> DataFrame:
+        if not self.bursts.log.current().number:
+            return slots.limit(0)
+        # Such a burst ends after a slot's start less the gap, and begins before that start plus two gaps.
+        reach = range(-self.gap.days - 1, (2 * self.gap).days + 3)
+        near = {day + step for day in days for step in reach} | {epoch_day(_LONG_BURSTS)}
+        tasks = slots.select("task_id").distinct()
+        return self.bursts.read(near, lambda bursts: bursts.join(tasks, "task_id", "left_semi"))
 
 
 def _extents(failures: DataFrame, group: str) -> DataFrame:
-    return failures.groupBy("task_id", group).agg(
+    extents = failures.groupBy("task_id", group).agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("failures").alias("failures")
     )
+    return extents.drop(group)

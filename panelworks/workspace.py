@@ -57,7 +57,8 @@ class Saved:
 
     @cached_property
     def frame(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+        rows = self.spark.read.schema(self.schema).parquet(self.folder)
+        return rows if len(rows.columns) == len(self.schema) else rows.drop(*rows.columns[len(self.schema) :])
 
     def discard(self) -> None:
         FileSystem(self.spark, self.folder).remove(self.folder)

@@ -1,3 +1,4 @@
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -107,6 +108,38 @@ def test_a_repeated_batch_is_dropped_even_after_compaction(spark, table):
     assert len(table.current().folders) == 1
 
 
+def test_compaction_merges_the_small_recent_folders_and_spares_the_large_old_ones(spark, tmp_path):
+    table, rewritten = ParquetTable(spark, tmp_path, SCHEMA), 0
+    for number in range(40):
+        table.append_records([{"id": number}])
+        appended = table.current()
+        table.compact(max_folders=4)
+        rewritten += table.current().rows_written * (table.current() != appended)
+        assert len(table.current().folders) <= 4
+    assert rows(table.read(), "id") == [(number,) for number in range(40)]
+    assert rewritten < 4 * 40
+
+
+def test_a_table_without_its_oldest_manifests_reads_and_writes(spark, table, tmp_path):
+    for number in (2, 3):
+        table.append(frame(spark, SCHEMA, (number, "new")))
+    aged = shutil.copytree(table.path, tmp_path / "aged", ignore=shutil.ignore_patterns("00000000000[12]"))
+    assert rows(ParquetTable(spark, aged).read()) == [*OLD, (2, "new"), (3, "new")]
+    ParquetTable(spark, aged).replace(frame(spark, SCHEMA, (4, "newest")))
+    assert rows(ParquetTable(spark, aged).read()) == [(4, "newest")]
+
+
+def test_only_what_no_kept_version_needs_is_expirable(spark, tmp_path):
+    frame(spark, SCHEMA, *OLD).write.parquet(f"{tmp_path}/export")
+    table = ParquetTable(spark, tmp_path / "table", SCHEMA)
+    table.adopt(f"{tmp_path}/export")
+    for write in (table.replace, table.replace, table.append, table.stage):
+        write(frame(spark, SCHEMA, (2, "new")))
+    manifests = [f"{table.path}/versions/{number:012d}" for number in (1, 2, 3)]
+    assert table.expirable(keep_versions=1) == [f"{table.path}/data/{table.version(2).folders[0]}", *manifests]
+    assert table.expirable(keep_versions=3) == manifests[:1]
+
+
 def test_a_stream_that_lost_its_progress_fails_instead_of_dropping_batches(spark, table):
     table.append(frame(spark, SCHEMA, (2, "new")), batch_id=5)
     with pytest.raises(RuntimeError, match="saved progress"):

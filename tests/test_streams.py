@@ -58,6 +58,47 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     assert bursts_after(40) == [(5, at(0), at(80), 5)]
 
 
+def test_a_burst_may_last_for_days_and_grow_at_both_ends(spark, tmp_path):
+    job = FailureBursts(spark, tmp_path)
+
+    def bursts_after(minutes):
+        return rows(feed(job, frame(spark, RUN_LOG, *((f"run {minute}", 5, at(minute), 2) for minute in minutes))))
+
+    assert bursts_after(range(0, 2401, 30)) == [(5, at(0), at(2400), 81)]
+    assert bursts_after([-90, -60, -30]) == [(5, at(-90), at(2400), 84)]
+    assert bursts_after(range(2430, 9001, 30)) == [(5, at(-90), at(9000), 304)]
+    assert bursts_after([-120, 1]) == [(5, at(-120), at(9000), 306)]
+
+
+@pytest.mark.parametrize("kind", ["verdicts", "bursts"])
+def test_a_small_batch_after_a_long_history_touches_only_its_days(spark, tmp_path, monkeypatch, kind):
+    rules = frame(spark, GATE_RULES, (1, "r", 5, [1]))
+    job = GateVerdicts(spark, tmp_path, rules) if kind == "verdicts" else FailureBursts(spark, tmp_path)
+    feed(job, frame(spark, RUN_LOG, *((f"run {day}", 5, at(1440 * day), 2) for day in range(30))))
+    history, opened, read = set(tmp_path.rglob("epoch_day=*")), set(), ParquetTable.read
+
+    def watched_read(table, *arguments, **options):
+        result = read(table, *arguments, **options)
+        opened.update(file.split("/")[-2] for file in result.inputFiles() if "epoch_day=" in file)
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ParquetTable, "read", watched_read)
+        patch.setattr(type(job), "result", lambda job: None)
+        feed(job, frame(spark, RUN_LOG, ("late", 5, at(1440 * 12 + 5), 2)))
+    assert 1 <= len(opened) <= 4
+    assert len({path.name for path in set(tmp_path.rglob("epoch_day=*")) - history}) == 1
+    assert job.result().count() == (30 if kind == "verdicts" else 1)
+
+
+def test_many_ingest_batches_leave_a_short_manifest(spark, messy_dir, tmp_path):
+    job = ResponseIngest(spark, tmp_path, max_folders=2)
+    for batch_id in range(5):
+        job.store(job.changes(read_table(spark, messy_dir, "api_responses")), batch_id)
+    assert len(job.participants.current().folders) <= 2 and len(job.quarantine.current().folders) <= 2
+    assert job.result().count() == 5 * run_sql(streams_sql.STREAM_RESPONSE_INGEST, messy_dir).num_rows
+
+
 def test_only_a_newer_run_closes_an_open_gate(spark, tmp_path):
     rules = frame(spark, GATE_RULES, (1, "r", 5, [1]), (2, "r", 6, [1]), (3, "invalid", 5, [7]))
     job = GateVerdicts(spark, tmp_path, rules)

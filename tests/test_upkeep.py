@@ -1,16 +1,18 @@
 """What the jobs that change stored tables leave behind, and that running them again is harmless."""
 
+import json
 from datetime import date, datetime
 from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelworks.jobs.ledger_upkeep import compact_ledger, refresh_digest
+from panelworks.jobs.ledger_upkeep import close_runs, compact_ledger, refresh_digest
 from panelworks.operators.snapshots import load_batch_audit, record_snapshot
 from panelworks.plans import ledger, ledger_sql, loads
-from panelworks.schemas import LOG_TASKS, RUN_LOG, SNAPSHOT
-from panelworks.sources.datasets import read_table
+from panelworks.plans.outputs import Outputs
+from panelworks.schemas import LEDGER_CALLS, LOG_TASKS, RUN_EVENTS, RUN_LOG, SNAPSHOT, ColumnMismatchError
+from panelworks.sources.datasets import read_table, write_dated_ledger
 from panelworks.sources.parquet import ParquetTable
 from tests.compare import assert_same_table, frame, rows, run_sql
 
@@ -34,6 +36,60 @@ def test_a_second_run_leaves_the_table_as_the_first_returned_it(spark, messy_dir
     assert rows(stored.read()) == first
 
 
+@pytest.mark.parametrize(
+    "job", [ledger.open_runs, ledger.close_runs, ledger.validate_run_records, loads.keyed_update, loads.snapshot_upsert]
+)
+def test_a_second_run_changes_none_of_the_tables(spark, messy_dir, tmp_path, job):
+    def tables_after_a_run():
+        returned = job(spark, messy_dir, tmp_path).count()
+        return returned, {path.name: ParquetTable(spark, path).read() for path in tmp_path.iterdir()}
+
+    (first_count, first), (second_count, second) = tables_after_a_run(), tables_after_a_run()
+    assert first_count == second_count and len(first) == len(second) == 2
+    for name, table in first.items():
+        assert table.count() == second[name].count() > 0 and table.exceptAll(second[name]).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "spoil"),
+    [
+        (loads.full_refresh, "participant_records", lambda rows: rows.drop("time_zone", "links")),
+        (loads.full_refresh, "participant_records", lambda rows: rows.withColumnRenamed("tags", "labels")),
+        (lambda *given: loads.conform_columns(*given[:2]), "participant_records", lambda rows: rows.drop("links")),
+        (loads.batched_append, "snapshot_history", lambda rows: rows.drop("tags")),
+        (loads.batched_append, "snapshot_history", lambda rows: rows.withColumnRenamed("profile_url", "url")),
+        (loads.batched_append, "snapshot_history", lambda rows: rows.withColumn("extra", F.lit(1))),
+    ],
+)
+def test_files_with_other_columns_are_refused_and_the_target_stays(spark, messy_dir, tmp_path, job, source, spoil):
+    data_dir, snapshot = f"{tmp_path}/data", read_table(spark, messy_dir, "participant_snapshot")
+    snapshot.write.parquet(f"{data_dir}/participant_snapshot.parquet")
+    spoil(read_table(spark, messy_dir, source)).write.parquet(f"{data_dir}/{source}.parquet")
+    with pytest.raises(ColumnMismatchError):
+        job(spark, data_dir, tmp_path)
+    assert rows(Outputs(spark, tmp_path).participants(data_dir).read()) == rows(snapshot)
+
+
+@pytest.mark.parametrize("dated_input", [False, True])
+def test_changing_one_run_leaves_the_files_of_other_days(spark, messy_dir, tmp_path, dated_input):
+    runs, outputs = read_table(spark, messy_dir, "run_log"), Outputs(spark, tmp_path / "out")
+    write_dated_ledger(runs, str(tmp_path))
+    run_log = outputs.run_log(str(tmp_path) if dated_input else messy_dir)
+    if not dated_input:
+        compact_ledger(run_log, frame(spark, RUN_EVENTS))
+    before = set(run_log.current().folders)
+    (log_id, task_id, started_at, _, _), *others = rows(runs)
+
+    args = json.dumps({"logID": log_id.upper(), "logTaskID": 0, "statusFlag": 1, "logMsg": "done"})
+    closed = close_runs(run_log, frame(spark, LEDGER_CALLS, (1, started_at, "update", args)), outputs.table("rejects"))
+    assert rows(closed) == [(log_id, task_id, started_at, 1, "done", True), *((*run, False) for run in others)]
+
+    events = frame(spark, RUN_EVENTS, (log_id, 2, 0, datetime(2030, 1, 1), None, 3), ("z", 0, 7, others[0][2], None, 2))
+    compact_ledger(run_log, events)
+    assert rows(run_log.read()) == [(log_id, task_id, started_at, 3, None), *others, ("z", 7, others[0][2], 2, None)]
+    assert len(before) == len({run[2].date() for run in others}) > 1 and len(before - set(run_log.current().folders)) == 1
+
+
 def test_opened_runs_get_new_lasting_ids_beside_the_old_rows(spark, messy_dir, tmp_path):
     opened = ledger.open_runs(spark, messy_dir, tmp_path)
     assert_same_table(opened.drop("log_id").toArrow(), run_sql(ledger_sql.OPENED_RUNS_WITHOUT_IDS, messy_dir))
