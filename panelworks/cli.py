@@ -10,19 +10,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelworks.functions.times import day_of
 from panelworks.jobs.gatekeeper import decide
 from panelworks.jobs.participant_import import PullRejectedError, import_from_api, import_pull
 from panelworks.jobs.run_ledger import RunLedger
 from panelworks.plans.index import JOBS
-from panelworks.schemas import API_RESPONSES, TABLES
+from panelworks.schemas import API_RESPONSES, LEDGER_DAY, TABLES
 from panelworks.session import build_session
 from panelworks.signing import Credentials
 from panelworks.sources.catalog import DATABASES, query_database
-from panelworks.sources.datasets import read_tables
+from panelworks.sources.datasets import read_dated_ledger, read_table, read_tables, require_columns, write_dated_ledger
 from panelworks.sources.jdbc import Database, JdbcTable, sql_scan
 from panelworks.sources.landing import read_body_files, read_landed_responses
+from panelworks.sources.paging import Paging, Service
 from panelworks.sources.parquet import ParquetTable
-from panelworks.sources.rest import Endpoint
+from panelworks.sources.rest import PARTICIPANT_PARAMETERS, Endpoint
 from panelworks.streaming.ledger import HourlyOutcomes, LedgerState, OverdueRuns
 from panelworks.streaming.participants import ParticipantState, ResponseIngest
 from panelworks.streaming.runs import FailureBursts, GateVerdicts
@@ -71,6 +73,13 @@ def show_table(args: argparse.Namespace) -> int:
     return _deliver(ParquetTable(build_session(), args.table).read(), None)
 
 
+def list_expirable(args: argparse.Namespace) -> int:
+    """Print the paths of a written table that its newest versions no longer need."""
+    for path in ParquetTable(build_session(), args.table).expirable(args.keep):
+        print(path)
+    return 0
+
+
 def import_participants(args: argparse.Namespace) -> int:
     """Run the participant import. Exits with 1 if the pull is rejected."""
     spark = build_session()
@@ -79,7 +88,9 @@ def import_participants(args: argparse.Namespace) -> int:
     try:
         if args.url:
             credentials = Credentials(os.environ["PANELWORKS_API_KEY"], os.environ["PANELWORKS_API_SECRET"])
-            rows = import_from_api(Endpoint(args.url, credentials), target, ledger, args.date)
+            parameters = {name: getattr(args, name) for name in PARTICIPANT_PARAMETERS}
+            service = Service(Endpoint(args.url, credentials, parameters, page_parameter=args.page_parameter))
+            rows = import_from_api(service, target, ledger, args.date, Paging(args.pages, args.single_request))
         else:
             rows = import_pull(lambda: _saved_responses(spark, args), target, ledger, args.date)
     except PullRejectedError as rejection:
@@ -92,12 +103,20 @@ def import_participants(args: argparse.Namespace) -> int:
 def ask_gate(args: argparse.Namespace) -> int:
     """Decide whether a task may start. Exits with 0 to run, 10 to skip, 11 to wait, 12 if invalid."""
     spark = build_session()
-    rules, run_log, holidays = read_tables(spark, args.data, "gate_rules", "run_log", "holidays")
+    rules, holidays = read_tables(spark, args.data, "gate_rules", "holidays")
+    run_log = read_dated_ledger(spark, args.data)
     if args.ledger:
-        run_log = run_log.unionByName(RunLedger(spark, args.ledger).runs().select(run_log.columns))
+        recorded = RunLedger(spark, args.ledger).runs().withColumn(LEDGER_DAY, day_of("started_at"))
+        run_log = run_log.unionByName(recorded.select(run_log.columns))
     decision = decide(args.task, args.date, int(args.skip_weekends), rules, run_log, holidays, args.mode)
-    print(decision)
-    return EXIT_CODES[decision]
+    print(*filter(None, [decision.action, decision.explanation]), sep="\n")
+    return EXIT_CODES[decision.action]
+
+
+def date_ledger(args: argparse.Namespace) -> int:
+    """Copy the ledger of a data folder to another one, laid out by day."""
+    write_dated_ledger(read_table(build_session(), args.data, "run_log"), args.to)
+    return 0
 
 
 def run_stream(args: argparse.Namespace) -> int:
@@ -117,6 +136,7 @@ def _saved_responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame
         return read_landed_responses(spark, args.landing)
     if args.body_files:
         return read_body_files(spark, args.body_files)
+    require_columns(spark, args.responses, "api_responses")
     return spark.read.schema(API_RESPONSES).parquet(args.responses)
 
 
@@ -149,6 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     command("list", list_jobs)
     command("run", run_job, data=True, output=True).add_argument("job", choices=JOBS, metavar="job")
     command("show", show_table).add_argument("table")
+    command("date-ledger", date_ledger, data=True).add_argument("--to", required=True, help="the new data folder")
+
+    expirable = command("expirable", list_expirable)
+    expirable.add_argument("table")
+    expirable.add_argument("--keep", type=int, default=10, help="versions that must stay readable")
 
     sql = command("sql", run_query, data=True, output=True)
     sql.add_argument("--database", choices=DATABASES, default="ledger")
@@ -169,6 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--sql-table", help="existing table in the database at PANELWORKS_JDBC_URL")
     load.add_argument("--ledger", required=True, help="folder of the run ledger and outbox")
     load.add_argument("--date", type=date.fromisoformat, help="default: the newest saved pull, or today for --url")
+    request = load.add_argument_group("requests to --url")
+    for name, default in PARTICIPANT_PARAMETERS.items():
+        request.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s")
+    request.add_argument("--page-parameter", default="page", help="the parameter that carries the page number")
+    extent = request.add_mutually_exclusive_group()
+    extent.add_argument("--pages", type=int, help="how many there are; default: ask until 8 in a row bring nothing new")
+    extent.add_argument("--single-request", action="store_true", help="ask once, for use with a large --per-page")
 
     gate = command("gate", ask_gate, data=True)
     gate.add_argument("--task", type=int, required=True)

@@ -1,18 +1,30 @@
 """The questions that a single task asks before it starts, answered with plain values."""
 
+import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.operators.gates import Mode, prerequisite_check, run_decisions, runs_bearing_on, validate_rules
+from panelworks.operators.gates import Mode, check_requests, closed_gate_reasons, run_decisions, validate_rules
 from panelworks.operators.joins import lookup
 from panelworks.operators.workdays import holiday_flag
 from panelworks.schemas import GATE_REQUESTS, GATE_RULES
 from panelworks.workspace import small_frame
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Decision:
+    """What a task is to do: 'run', 'skip', 'wait' or 'invalid'; and if its rules hold it back, which and why."""
+
+    action: str
+    explanation: str | None = None
+
 
 def is_holiday(holidays: DataFrame, ref_date: date | str, include_weekend: int) -> bool:
     """Whether ``ref_date`` is a holiday or, with ``include_weekend`` 1, a Saturday or Sunday."""
@@ -25,7 +37,7 @@ def is_holiday(holidays: DataFrame, ref_date: date | str, include_weekend: int)
 def prerequisites_passed(
     run_log: DataFrame, ref_date: date | str, rules: Mapping[str, Mapping[str, Any]], mode: Mode = "same_day"
 ) -> bool:
-    """Whether all ``rules`` hold on ``ref_date``. An invalid rule raises before any is checked.
+    """Whether all ``rules`` hold on ``ref_date``. An invalid rule raises, and unmet ones are logged.
 
     ``rules`` maps a name to a task and its acceptable statuses, as in
     ``{"upload": {"logTaskID": 88, "allowedStatus": [1, 3]}}``.
@@ -43,8 +55,10 @@ def prerequisites_passed(
 
     upstream = F.col("task_id").isin([record["task_id"] for record in records])
     question = small_frame(spark, [{"gate_id": 0, "ref_date": day}], GATE_REQUESTS)
-    runs = runs_bearing_on(run_log.where(upstream), question, mode)
-    return prerequisite_check(rule_table, question, runs, mode).where("NOT passed").isEmpty()
+    closed = closed_gate_reasons(check_requests(question, rule_table, run_log.where(upstream), mode)).first()
+    if closed:
+        log.warning(closed.explanation)
+    return not closed
 
 
 def decide(
@@ -55,13 +69,17 @@ def decide(
     run_log: DataFrame,
     holidays: DataFrame,
     mode: Mode = "same_day",
-) -> str:
-    """Both gates at once for a task whose rules are stored: 'run', 'skip', 'wait' or 'invalid'."""
+) -> Decision:
+    """Both gates at once for a task whose rules are stored."""
     request = {"gate_id": task_id, "ref_date": _as_date(ref_date), "include_weekend": include_weekend}
     own_rules = rules.where(F.col("gate_id") == task_id)
     runs = lookup(run_log, own_rules, "task_id", "left_semi")
     question = small_frame(rules.sparkSession, [request], GATE_REQUESTS)
-    return run_decisions(question, own_rules, runs, holidays, mode).first().decision
+    action = run_decisions(question, own_rules, runs, holidays, mode).first().decision
+    if action in ("run", "skip"):
+        return Decision(action)
+    closed = closed_gate_reasons(check_requests(question, own_rules, runs, mode)).first()
+    return Decision(action, closed and closed.explanation)
 
 
 def _as_date(day: date | str) -> date:

@@ -2,9 +2,9 @@
 
 Many gates wait for the busiest tasks, so copying every upstream run to every gate would grow with
 the product of the two. Instead, a gate's busiest upstream timeline is its pivot, which is only asked
-questions. The gate's other conditions can only come right at midnight or at one of their own runs.
-So the gate opens at the first time, from one of those moments on, that the pivot is acceptable,
-provided that the others still are.
+questions. The gate's other conditions can only come right at midnight or when a run turns them from
+unmet to met. So the gate opens at the first time, from one of those moments on, that the pivot is
+acceptable, provided that the others still are. Runs that change no status are dropped before all this.
 """
 
 from itertools import count
@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.times import day_of
-from panelworks.operators.gates import GATE_DAY, allows, gate_conditions, gate_status, requested_days, runs_bearing_on
+from panelworks.operators.gates import (
+    GATE_DAY,
+    allows,
+    gate_conditions,
+    gate_status,
+    of_valid_gates,
+    requested_days,
+    runs_bearing_on,
+)
 from panelworks.operators.joins import lookup
 from panelworks.operators.latest import greatest_per_key
 from panelworks.operators.ordered import highest, lowest, running, total
@@ -27,20 +35,20 @@ _TIMELINE = ("task_id", "generation", "ref_date")
 def gate_open_times(requests: DataFrame, rules: DataFrame, run_log: DataFrame, busy_runs: int = 100) -> DataFrame:
     """Per requested gate and day, the first instant ``opened_at`` at which all its rules held.
 
-    ``busy_runs``, the runs in a day above which a task counts as busy, affects only the cost.
+    ``busy_runs``, the changes of status in a day above which a task counts as busy, affects only the cost.
     """
-    gate_days = requested_days(requests, rules)
+    gate_days = of_valid_gates(requested_days(requests), rules)
     wanted = lookup(gate_days, gate_conditions(rules), "gate_id", "inner")
     conditions = materialize(wanted.withColumn("generation", F.lit(0)))
     moments = materialize(_moments(runs_bearing_on(run_log, requests), conditions))
     pivots, others, moments = _choose_pivots(conditions, moments, busy_runs)
 
-    other_runs = lookup(others, moments, _TIMELINE, "inner").select(*GATE_DAY, "instant").distinct()
+    turns = materialize(_turns(others, moments))
+    coming_right = turns.where((F.col("change") < 0) & (F.col("instant") > _midnight()))
     questions = pivots.withColumn("instant", _midnight()).unionByName(
-        lookup(other_runs.where(F.col("instant") > _midnight()), pivots, GATE_DAY, "inner")
+        lookup(coming_right.select(*GATE_DAY, "instant").distinct(), pivots, GATE_DAY, "inner")
     )
-    scanned = materialize(_scan_timelines(moments, questions))
-    openings = _first_openings(others, scanned.where("gate_id IS NULL"), scanned.where("gate_id IS NOT NULL"))
+    openings = _first_openings(turns, _ask_pivots(moments, questions))
 
     # A gate without rules has no pivot, and is open from the start.
     opened_at = F.when(F.isnull("task_id"), _midnight()).otherwise(F.col("opened_at"))
@@ -56,7 +64,7 @@ def _midnight() -> Column:
 
 
 def _moments(run_log: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Per ``instant`` at which a task that some gate asks about started a run, its status from then on."""
+    """Per ``instant`` at which a run changed the status of a task that some gate asks about, that change."""
     runs = run_log.select(
         "task_id",
         day_of("started_at").alias("ref_date"),
@@ -67,7 +75,14 @@ def _moments(run_log: DataFrame, conditions: DataFrame) -> DataFrame:
     task_day = ["task_id", "ref_date"]
     asked_about = lookup(runs, conditions.select(task_day).distinct(), task_day, "left_semi")
     moments = greatest_per_key(asked_about, [*task_day, "instant"], ["log_id"])
-    return moments.drop("log_id").withColumn("generation", F.lit(0))
+    return _changes(moments.drop("log_id").withColumn("generation", F.lit(0)))
+
+
+def _changes(moments: DataFrame) -> DataFrame:
+    """The moments whose ``status`` differs from the ``previous_status`` of their timeline."""
+    scanned = running(moments, _TIMELINE, ["instant"], before={"previous": highest(F.struct("instant", "status"))})
+    compared = scanned.select(*moments.columns, gate_status("previous.status").alias("previous_status"))
+    return compared.where("status != previous_status")
 
 
 def _choose_pivots(conditions: DataFrame, moments: DataFrame, busy_runs: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -99,7 +114,7 @@ def _choose_pivots(conditions: DataFrame, moments: DataFrame, busy_runs: int) ->
         unpaired = conditions.join(sharers.select(*GATE_DAY, F.inline("pair")), condition_key, "left_anti")
         conditions = materialize(unpaired.unionByName(joint_conditions))
         joint_moments = _pair_moments(shared.frame, moments).select(*identity, "ref_date", "instant", "status")
-        moments = moments.unionByName(materialize(joint_moments))
+        moments = moments.unionByName(materialize(_changes(joint_moments)))
     pivots = top.frame.where("rank = 1").drop("count", "rank")
     return pivots, conditions.join(pivots, condition_key, "left_anti"), moments
 
@@ -122,8 +137,8 @@ def _pair_moments(pairs: DataFrame, moments: DataFrame) -> DataFrame:
     return scanned.withColumn("status", F.when(first & second, SUCCESS).otherwise(FAILED))
 
 
-def _scan_timelines(moments: DataFrame, questions: DataFrame) -> DataFrame:
-    """The moments that change a ``previous_status``, and the questions with a time they are ``acceptable_at``."""
+def _ask_pivots(moments: DataFrame, questions: DataFrame) -> DataFrame:
+    """For each question that has one, the first time from its ``instant`` on that its pivot is ``acceptable_at``."""
     upcoming = {f"next_{position}": code for position, code in enumerate(RULE_STATUSES)}
     # Moments have no gate and nulls sort first, so a question sees the moment of its own instant.
     scanned = running(
@@ -134,27 +149,28 @@ def _scan_timelines(moments: DataFrame, questions: DataFrame) -> DataFrame:
         after={name: lowest(F.when(F.col("status") == code, F.col("instant"))) for name, code in upcoming.items()},
     )
     later = F.least(*(F.when(allows(F.lit(code)), F.col(name)) for name, code in upcoming.items()))
-    return scanned.select(
-        *moments.columns,
-        "gate_id",
-        gate_status("previous.status").alias("previous_status"),
-        F.when(allows("previous.status"), F.col("instant")).otherwise(later).alias("acceptable_at"),
-    ).where("status != previous_status OR acceptable_at IS NOT NULL")
+    acceptable_at = F.when(allows("previous.status"), F.col("instant")).otherwise(later)
+    return scanned.select(*GATE_DAY, acceptable_at.alias("acceptable_at")).dropna()
 
 
-def _first_openings(others: DataFrame, flips: DataFrame, answered: DataFrame) -> DataFrame:
-    """Per gate and day, the first of the pivot's acceptable times at which no other condition is unmet."""
+def _turns(conditions: DataFrame, moments: DataFrame) -> DataFrame:
+    """Per gate and day, each ``change`` in the number of its unmet ``conditions``, starting from none."""
 
     def unmet(status: Column | str) -> Column:
         return (~allows(status)).cast("int")
 
-    at_midnight = others.select(*GATE_DAY, _midnight().alias("instant"), unmet(F.lit(NO_RUN)).alias("change"))
-    at_flips = lookup(others, flips.drop("gate_id"), _TIMELINE, "inner").select(
+    at_midnight = conditions.select(*GATE_DAY, _midnight().alias("instant"), unmet(F.lit(NO_RUN)).alias("change"))
+    at_runs = lookup(conditions, moments, _TIMELINE, "inner").select(
         *GATE_DAY, "instant", (unmet("status") - unmet("previous_status")).alias("change")
     )
+    return at_midnight.union(at_runs).where("change != 0")
+
+
+def _first_openings(turns: DataFrame, answered: DataFrame) -> DataFrame:
+    """Per gate and day, the first of the pivot's acceptable times at which no other condition is unmet."""
     candidates = answered.selectExpr(*GATE_DAY, "acceptable_at AS instant", "0 AS change", "true AS candidate")
     instants = (
-        candidates.unionByName(at_midnight.union(at_flips).where("change != 0"), allowMissingColumns=True)
+        candidates.unionByName(turns, allowMissingColumns=True)
         .groupBy(*GATE_DAY, "instant")
         .agg(F.sum("change").alias("change"), F.bool_or("candidate").alias("candidate"))
     )

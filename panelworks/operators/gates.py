@@ -13,6 +13,7 @@ from panelworks.functions.times import day_of
 from panelworks.operators.joins import lookup
 from panelworks.operators.ledger import last_run_per_day, status_as_of
 from panelworks.operators.workdays import holiday_flag
+from panelworks.schemas import LEDGER_DAY
 from panelworks.statuses import NO_RUN, RULE_STATUSES
 
 GATE_DAY = ("gate_id", "ref_date")
@@ -20,6 +21,9 @@ GATE_DAY = ("gate_id", "ref_date")
 # 'same_day' looks only at runs of the requested day; 'as_of' falls back on older ones.
 Mode = Literal["same_day", "as_of"]
 
+# The wording for an unmet rule: its name, its task, the status found and the statuses allowed.
+_UNMET_RULE = "LogTask '%s' : %d logStatus %d does not match with allowed status: [%s]!"
+
 
 def validate_rules(rules: DataFrame) -> DataFrame:
     """Add each rule's illegal codes as ``invalid_status`` and its first ``error``; null if it is valid."""
@@ -35,20 +39,19 @@ def validate_rules(rules: DataFrame) -> DataFrame:
 
 def of_valid_gates(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """``rows`` without those whose ``gate_id`` has an invalid rule. Such a gate is never evaluated."""
-    invalid = validate_rules(rules).where("error IS NOT NULL").select("gate_id").distinct()
-    return lookup(rows, invalid, "gate_id", "left_anti")
+    return rows.join(validate_rules(rules).where("error IS NOT NULL").select("gate_id"), "gate_id", "left_anti")
 
 
-def requested_days(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct gates and dates asked about that can be answered."""
-    dated = requests.where("ref_date IS NOT NULL").select(*GATE_DAY)
-    return of_valid_gates(dated, rules).distinct()
+def requested_days(requests: DataFrame) -> DataFrame:
+    """The distinct gates and dates asked about."""
+    return requests.where("ref_date IS NOT NULL").select(*GATE_DAY).distinct()
 
 
 def runs_bearing_on(run_log: DataFrame, requests: DataFrame, mode: Mode = "same_day") -> DataFrame:
-    """The runs within the span of the requested dates, so that asking about today doesn't sort years of runs."""
-    since, until = (requests.agg(bound("ref_date")).scalar() for bound in (F.min, F.max))
-    day = day_of("started_at")
+    """The runs within the span of the requested dates. Of a ledger that lies by day, no other day is opened."""
+    span = requests.agg(F.min("ref_date").cast("string"), F.max("ref_date").cast("string")).first()
+    since, until = (F.lit(bound).cast("date") for bound in span)
+    day = F.col(LEDGER_DAY) if LEDGER_DAY in run_log.columns else day_of("started_at")
     return run_log.where(day.between(since, until) if mode == "same_day" else day <= until)
 
 
@@ -71,8 +74,8 @@ def check_rules(wanted: DataFrame, statuses: DataFrame) -> DataFrame:
 def prerequisite_check(
     rules: DataFrame, gate_days: DataFrame, run_log: DataFrame, mode: Mode = "same_day"
 ) -> DataFrame:
-    """Every rule of each gate and date in ``gate_days``, with the run it met and whether it ``passed``."""
-    wanted = lookup(gate_days, rules, "gate_id", "inner")
+    """Every rule of each gate and date in ``gate_days``, with its ``error``, the run it met and whether it ``passed``."""
+    wanted = gate_days.join(validate_rules(rules), "gate_id")
     if mode == "same_day":
         statuses = last_run_per_day(run_log).withColumn("run_date", F.col("ref_date"))
     elif mode == "as_of":
@@ -80,14 +83,19 @@ def prerequisite_check(
     else:
         raise ValueError(f"mode must be 'same_day' or 'as_of', not {mode!r}")
     return check_rules(wanted, statuses).select(
-        *GATE_DAY, "rule_name", "task_id", "log_id", "status", "passed", "run_date"
+        *GATE_DAY, "rule_name", "task_id", "log_id", "status", "passed", "run_date", "allowed_status", "error"
     )
 
 
+def check_requests(requests: DataFrame, rules: DataFrame, run_log: DataFrame, mode: Mode = "same_day") -> DataFrame:
+    """``prerequisite_check`` of the gates and dates that ``requests`` ask about."""
+    return prerequisite_check(rules, requested_days(requests), runs_bearing_on(run_log, requests, mode), mode)
+
+
 def prerequisite_verdict(checks: DataFrame, gate_days: DataFrame) -> DataFrame:
     """Per gate and date: ``failed_rules``, ``passed``, and the age of the oldest run consulted.
 
-    A gate without rules has no checks, and passes.
+    A gate without rules has no checks, and passes. One with an invalid rule gets no verdict.
     """
     return (
         checks.unionByName(gate_days, allowMissingColumns=True)
@@ -96,22 +104,45 @@ def prerequisite_verdict(checks: DataFrame, gate_days: DataFrame) -> DataFrame:
             F.count_if(~F.col("passed")).alias("failed_rules"),
             F.max(F.datediff("ref_date", "run_date")).alias("max_age_days"),
         )
+        .where(F.count("error") == 0)
         .selectExpr(*GATE_DAY, "failed_rules", "failed_rules = 0 AS passed", "max_age_days")
     )
 
 
+def closed_gate_reasons(checks: DataFrame) -> DataFrame:
+    """Per gate and date that isn't open: the ``cause``, and an ``explanation`` for the task that waits.
+
+    That names the first invalid rule or, if there is none, every unmet one with what it found and wanted.
+    """
+    allowed = F.array_join(F.col("allowed_status").cast("array<string>"), ", ")
+    unmet = F.format_string(_UNMET_RULE, "rule_name", "task_id", "status", allowed)
+    complaint = F.coalesce(F.concat("error", F.lit(" in "), "rule_name", F.lit("!")), unmet)
+    named = F.struct("rule_name", complaint.alias("line"))
+    closed = checks.where("error IS NOT NULL OR NOT passed").groupBy(*GATE_DAY)
+    return closed.agg(
+        F.min(F.when(F.isnotnull("error"), named))["line"].alias("invalid"),
+        F.sort_array(F.collect_list(F.when(F.isnull("error"), named)))["line"].alias("unmet"),
+    ).select(
+        *GATE_DAY,
+        F.when(F.isnull("invalid"), "unmet rule").otherwise("invalid rule").alias("cause"),
+        F.coalesce("invalid", F.array_join("unmet", "\n")).alias("explanation"),
+    )
+
+
 def answer_requests(requests: DataFrame, rules: DataFrame, run_log: DataFrame, mode: Mode = "same_day") -> DataFrame:
     """Add to each request its gate's ``rule_count``, ``failed_rules`` and ``passed``, or an ``error``."""
-    gates = validate_rules(rules).groupBy("gate_id").agg(
-        F.count("*").alias("rule_count"), F.count("error").alias("invalid_rules")
+    questions = requests.select(*GATE_DAY).distinct()
+    checks = prerequisite_check(rules, questions, runs_bearing_on(run_log, requests, mode), mode)
+    # As the field of a struct, a null date matches itself, so such a request still learns its rule count.
+    question = F.struct(*GATE_DAY).alias("question")
+    tallies = checks.groupBy(*GATE_DAY).agg(
+        F.count("*").alias("rules"), F.count("error").alias("invalid"), F.count_if(~F.col("passed")).alias("failures")
     )
-    checks = prerequisite_check(rules, requested_days(requests, rules), runs_bearing_on(run_log, requests, mode), mode)
-    failures = checks.where("NOT passed").groupBy(*GATE_DAY).agg(F.count("*").alias("failures"))
-    error = F.when(F.col("invalid_rules") > 0, "invalid rule").when(F.isnull("ref_date"), "no date")
+    error = F.when(F.col("invalid") > 0, "invalid rule").when(F.isnull("ref_date"), "no date")
     failed_rules = F.when(error.isNull(), F.zeroifnull("failures"))
-    return lookup(lookup(requests, gates, "gate_id"), failures, GATE_DAY).select(
+    return lookup(requests.select("*", question), tallies.select("*", question).drop(*GATE_DAY), "question").select(
         *requests.columns,
-        F.zeroifnull("rule_count").alias("rule_count"),
+        F.zeroifnull("rules").alias("rule_count"),
         failed_rules.alias("failed_rules"),
         (failed_rules == 0).alias("passed"),
         error.alias("error"),
@@ -144,8 +175,7 @@ def gate_conditions(rules: DataFrame) -> DataFrame:
 
 def gate_blockers(requests: DataFrame, rules: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per upstream task: how many requested gate days name it, it holds up, and it alone holds up."""
-    gate_days = requests.where("ref_date IS NOT NULL").select(*GATE_DAY).distinct()
-    wanted = lookup(gate_days, gate_conditions(rules), "gate_id", "inner")
+    wanted = requested_days(requests).join(gate_conditions(rules), "gate_id")
     checks = check_rules(wanted, last_run_per_day(runs_bearing_on(run_log, requests))).withColumn(
         "blocker", F.when(~F.col("passed"), F.col("task_id"))
     )

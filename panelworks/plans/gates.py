@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelworks.operators import gate_opening, gate_timing, gates
-from panelworks.sources.datasets import read_table, read_tables
-
-_GATE_TABLES = ("gate_requests", "gate_rules", "run_log")
+from panelworks.operators import gate_opening, gate_timing, gates, recovery
+from panelworks.sources.datasets import read_dated_ledger, read_table, read_tables
 
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,47 +11,61 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.validate_rules(read_table(spark, data_dir, "gate_rules")).drop("allowed_status")
 
 
-def _checks(spark: SparkSession, data_dir: str, mode: gates.Mode) -> tuple[DataFrame, DataFrame]:
-    """The checks of all requested gate days, and those gate days."""
-    requests, rules, run_log = read_tables(spark, data_dir, *_GATE_TABLES)
-    gate_days = gates.requested_days(requests, rules)
-    return gates.prerequisite_check(rules, gate_days, gates.runs_bearing_on(run_log, requests, mode), mode), gate_days
+def _gate_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [*read_tables(spark, data_dir, "gate_requests", "gate_rules"), read_dated_ledger(spark, data_dir)]
+
+
+def _verdicts(spark: SparkSession, data_dir: str, mode: gates.Mode) -> DataFrame:
+    requests, rules, run_log = _gate_tables(spark, data_dir)
+    asked = requests.select(*gates.GATE_DAY).where("ref_date IS NOT NULL")
+    return gates.prerequisite_verdict(gates.check_requests(requests, rules, run_log, mode), asked)
 
 
 def prerequisite_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule by rule, the status that each requested gate met on its day and whether that passed."""
-    checks, _ = _checks(spark, data_dir, "same_day")
-    return checks.drop("run_date")
+    requests, rules, run_log = _gate_tables(spark, data_dir)
+    checks = gates.check_requests(requests, gates.of_valid_gates(rules, rules), run_log)
+    return checks.drop("run_date", "allowed_status", "error")
 
 
 def prerequisite_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per requested gate and day, from that day's runs."""
-    return gates.prerequisite_verdict(*_checks(spark, data_dir, "same_day")).drop("max_age_days")
+    return _verdicts(spark, data_dir, "same_day").drop("max_age_days")
 
 
 def prerequisite_gate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per requested gate and day from each task's last run so far, with that evidence's age."""
-    return gates.prerequisite_verdict(*_checks(spark, data_dir, "as_of"))
+    return _verdicts(spark, data_dir, "as_of")
 
 
 def prerequisite_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request: did all its upstream tasks end the requested day in an allowed status?"""
-    return gates.answer_requests(*read_tables(spark, data_dir, *_GATE_TABLES)).drop("include_weekend")
+    return gates.answer_requests(*_gate_tables(spark, data_dir)).drop("include_weekend")
 
 
 def run_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell every request to run, skip or wait, from the holiday and the prerequisite gate together."""
-    return gates.run_decisions(*read_tables(spark, data_dir, *_GATE_TABLES, "holidays"))
+    return gates.run_decisions(*_gate_tables(spark, data_dir), read_table(spark, data_dir, "holidays"))
+
+
+def closed_gate_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each requested gate is closed: its invalid rule, or every unmet one with the status that it found."""
+    return gates.closed_gate_reasons(gates.check_requests(*_gate_tables(spark, data_dir)))
+
+
+def catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the order in which its failed and missing daily tasks can run again, and which stay blocked."""
+    return recovery.catch_up_plan(*read_tables(spark, data_dir, "log_tasks", "run_log", "gate_rules", "holidays"))
 
 
 def gate_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each upstream task holds up requested gates, and how often it is the only cause."""
-    return gates.gate_blockers(*read_tables(spark, data_dir, *_GATE_TABLES))
+    return gates.gate_blockers(*_gate_tables(spark, data_dir))
 
 
 def gate_open_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first moment of each requested day at which all of a gate's rules were met."""
-    return gate_opening.gate_open_times(*read_tables(spark, data_dir, *_GATE_TABLES))
+    return gate_opening.gate_open_times(*_gate_tables(spark, data_dir))
 
 
 def gate_violations(spark: SparkSession, data_dir: str) -> DataFrame:

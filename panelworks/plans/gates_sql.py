@@ -98,3 +98,38 @@ FROM wanted w
 ASOF LEFT JOIN moments m
   ON upstream_task_id = m.task_id AND w.started_at::DATE = m.started_at::DATE AND w.started_at > m.started_at
 WHERE upstream_status NOT IN allowed_status"""
+
+CLOSED_GATE_REASONS = f"""
+WITH {_CHECKS}
+SELECT gate_id, ref_date, 'invalid rule' AS cause, arg_min(error || ' in ' || rule_name || '!', rule_name) AS explanation
+FROM gate_requests JOIN ({VALIDATE_RULES}) USING (gate_id)
+WHERE ref_date IS NOT NULL AND error IS NOT NULL GROUP BY 1, 2
+UNION ALL
+SELECT gate_id, ref_date, 'unmet rule',
+       string_agg('LogTask ''' || rule_name || ''' : ' || checks.task_id || ' logStatus ' || status
+                  || ' does not match with allowed status: ' || allowed_status::VARCHAR || '!', chr(10) ORDER BY rule_name)
+FROM checks JOIN gate_rules USING (gate_id, rule_name) WHERE NOT passed GROUP BY 1, 2"""
+
+CATCH_UP_PLAN = f"""
+WITH RECURSIVE {LAST_RUNS},
+pending AS (
+    SELECT ref_date AS run_date, task_id, coalesce(status, -1) AS ledger_status
+    FROM (FROM log_tasks, (SELECT DISTINCT ref_date FROM last_runs)) due LEFT JOIN last_runs USING (task_id, ref_date)
+    WHERE cadence = 'daily' AND coalesce(status, -1) IN (-1, 2)
+      AND EXISTS (FROM last_runs r WHERE r.task_id = due.task_id AND r.ref_date <= due.ref_date)
+      AND (include_weekend IN (0, 1) AND ref_date IN (SELECT holiday_date FROM holidays)
+           OR include_weekend = 1 AND isodow(ref_date) > 5) IS NOT TRUE),
+rules AS (
+    SELECT run_date, gate_id, g.task_id, coalesce(status, -1) AS status, if(error IS NULL, allowed_status, []) AS allowed
+    FROM pending p JOIN gate_rules g ON g.gate_id = p.task_id JOIN ({VALIDATE_RULES}) USING (gate_id, rule_name)
+    LEFT JOIN last_runs r ON r.task_id = g.task_id AND r.ref_date = run_date),
+states AS (
+    SELECT 0 AS rounds, *, NULL::INT AS round_no FROM pending
+    UNION ALL
+    SELECT s.rounds + 1, s.run_date, s.task_id, s.ledger_status,
+           coalesce(s.round_no, if(bool_and(if(u.round_no IS NULL, status, 1) IN allowed) IS FALSE, NULL, s.rounds + 1))
+    FROM (FROM states QUALIFY rounds = coalesce(max(round_no) OVER (), 0)) s
+    LEFT JOIN rules ON rules.run_date = s.run_date AND gate_id = s.task_id
+    LEFT JOIN states u ON u.run_date = s.run_date AND u.task_id = rules.task_id
+    GROUP BY s.rounds, s.run_date, s.task_id, s.ledger_status, s.round_no)
+SELECT run_date, task_id, ledger_status, max(round_no) AS round_no FROM states GROUP BY ALL"""

@@ -35,6 +35,17 @@ SELECT pull_date, if(failure IS NULL, 1, 2) AS status, failure, if(failure IS NU
                 (SELECT count(*) FROM participant_snapshot)) AS target_rows
 FROM pulls WINDOW so_far AS (ORDER BY pull_date)"""
 
+PARTICIPANT_IMPORT_FROM_API = f"""
+WITH {_CHECKED_PULLS},
+runs AS (
+    SELECT pull_date, if(failure IS NULL, 1, 2) AS status,
+           max(pull_date) FILTER (failure IS NULL) OVER (ORDER BY pull_date) AS loaded
+    FROM pulls)
+SELECT runs.pull_date, status, loaded AS import_date, id, tags, time_zone, created_at, profile_url
+FROM runs JOIN response_records r ON r.pull_date = loaded AND NOT superseded
+UNION ALL
+SELECT pull_date, status, s.* FROM runs, participant_snapshot s WHERE loaded IS NULL"""
+
 PARTICIPANT_IMPORT_RESTART = f"""
 WITH {RECORDS_WITH_URL},
 attempts AS (

@@ -1,4 +1,6 @@
-"""Reading an API whose number of pages isn't known beforehand."""
+"""Reading every page of an API, whether or not their number is known beforehand."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +10,69 @@ from panelworks.sources.rest import Endpoint, fetch_pages
 from panelworks.workspace import read_together, save
 
 
-def fetch_all_pages(spark: SparkSession, endpoint: Endpoint) -> DataFrame:
-    """``page``, ``http_status`` and ``body`` from page 1 through the first that is empty or unusable.
+@dataclass(frozen=True)
+class Paging:
+    """Which requests make up a pull: a ``single`` one without a page number, pages 1 to ``count``, or all.
+
+    To find all pages of a service that doesn't list them, the client asks on until at least
+    ``quiet_pages`` in a row bring nothing new.
+    """
+
+    count: int | None = None
+    single: bool = False
+    quiet_pages: int = 8
+
+    def __post_init__(self) -> None:
+        if self.quiet_pages < 2 or self.count is not None and (self.count < 1 or self.single):
+            raise ValueError("ask for a positive page count or a single request, and for two quiet pages or more")
+
+
+@dataclass(frozen=True)
+class Service:
+    """An API behind an ``endpoint``. One that can tell its pages overrides ``listed_pages``."""
+
+    endpoint: Endpoint
 
-    Pages are fetched in parallel waves of doubling size, each exactly once. A service that ignores
-    the page number and repeats its first page's records has sent everything with that page.
+    def listed_pages(self) -> DataFrame | None:
+        """A row per ``page`` that the service has, or None if it doesn't say."""
+        return None
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """``page``, ``http_status`` and ``body`` for each requested ``page``; a null one is left out of the URL."""
+        return fetch_pages(requests, self.endpoint)
+
+
+def fetch_all_pages(spark: SparkSession, service: Service, paging: Paging = Paging()) -> DataFrame:
+    """``page``, ``http_status`` and ``body`` of a whole pull. Save the result before using it twice."""
+    if paging.single:
+        return service.fetch(spark.range(1).selectExpr("int(NULL) AS page")).fillna({"page": 1})
+    pages = _numbered(spark, range(1, paging.count + 1)) if paging.count else service.listed_pages()
+    return _probe(spark, service, paging.quiet_pages) if pages is None else service.fetch(pages)
+
+
+def _probe(spark: SparkSession, service: Service, quiet_pages: int) -> DataFrame:
+    """Fetch parallel waves of growing size until a whole wave is quiet, or an unusable answer dooms the pull.
+
+    A wave is quiet if all its pages hold the same records: none, or those that a service repeats beyond
+    its last page. Only that closing run of equal pages is cut short, to its first; empty and repeated
+    pages before it end nothing.
     """
-    waves, first_ids = [], None
-    wave = range(1, 2)
+    page, waves = F.col("page"), []
+    wave = range(1, 1 + max(quiet_pages, service.endpoint.connections))
     while True:
-        requests = spark.range(wave.start, wave.stop).selectExpr("int(id) AS page")
-        answers = decode_responses(fetch_pages(requests, endpoint), "STRUCT<id: STRING>").selectExpr(
-            "page", "http_status", "body", "array_size(records) AS size", "xxhash64(records) AS ids"
+        answers = decode_responses(service.fetch(_numbered(spark, wave)), "STRING")
+        digested = answers.selectExpr("page", "http_status", "body", "sha2(to_json(records), 256) AS content")
+        saved = save(
+            digested, unusable=F.min(F.when(F.isnull("content"), page)), low=F.min("content"), high=F.max("content")
         )
-        page = F.col("page")
-        ends_at = F.when(F.zeroifnull("size") == 0, page).when(F.col("ids") == first_ids, page - 1)
-        saved = save(answers, last_page=F.min(ends_at), ids=F.max("ids"))
         waves.append(saved)
-        if saved.metrics["last_page"] is not None:
-            return read_together(waves).where(page <= saved.metrics["last_page"]).drop("size", "ids")
-        first_ids = waves[0].metrics["ids"]
-        wave = range(wave.stop, wave.stop + max(2 * len(wave), endpoint.connections))
+        fetched, last_page = read_together(waves), saved.metrics["unusable"]
+        if not last_page and saved.metrics["low"] == saved.metrics["high"]:
+            last_page = fetched.where(F.col("content") != saved.metrics["low"]).agg(F.zeroifnull(F.max(page)) + 1).first()[0]
+        if last_page:
+            return fetched.where(page <= last_page).drop("content")
+        wave = range(wave.stop, wave.stop + max(len(wave), wave.stop // 2))
+
+
+def _numbered(spark: SparkSession, pages: range) -> DataFrame:
+    return spark.range(pages.start, pages.stop).selectExpr("int(id) AS page")

@@ -53,17 +53,20 @@ class Endpoint:
 
     url: str
     credentials: signing.Credentials
-    parameters: Mapping[str, str] = field(default_factory=PARTICIPANT_PARAMETERS.copy)
+    parameters: Mapping[str, str | None] = field(default_factory=PARTICIPANT_PARAMETERS.copy)
     connect: Callable[[pa.RecordBatch], Transport] = over_http
+    page_parameter: str = "page"
     connections: int = 8
     attempts: int = 3
     backoff_seconds: float = 1.0
 
     def get(self, transport: Transport, parameters: Mapping[str, object]) -> tuple[int, str]:
         """Send one request. If no answer comes at all, sign it afresh and send it again."""
+        named = {self.page_parameter if name == "page" else name: value for name, value in parameters.items()}
+        given = {name: value for name, value in {**self.parameters, **named}.items() if value is not None}
         for attempt in range(self.attempts):
             time.sleep(self.backoff_seconds * (2**attempt - 1))
-            query = urlencode({**self.parameters, **parameters, **self.credentials.sign()})
+            query = urlencode({**given, **self.credentials.sign()})
             try:
                 return transport(f"{self.url}?{query}")
             except (OSError, HTTPException, ValueError) as error:

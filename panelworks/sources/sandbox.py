@@ -4,15 +4,19 @@ import hmac
 import re
 import sys
 import time
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 from http import HTTPStatus
 from urllib.parse import parse_qsl, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 from panelworks.signing import NONCE_LETTERS, Credentials
-from panelworks.sources.rest import Endpoint, Transport
+from panelworks.sources.paging import Service
+from panelworks.sources.rest import PARTICIPANT_PARAMETERS, Endpoint, Transport
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -23,26 +27,48 @@ _SANDBOX_URL = "https://panel.example/api/participants"
 _CLOCK_TOLERANCE_SECONDS = 300
 
 
-def sandbox_endpoint(connections: int, credentials: Credentials = DEMO_CREDENTIALS) -> Endpoint:
-    """An endpoint that answers properly signed requests for a ``pull_date`` and ``page``.
+def sandbox_endpoint(
+    connections: int,
+    credentials: Credentials = DEMO_CREDENTIALS,
+    parameters: Mapping[str, str] | None = None,
+    page_parameter: str = "page",
+) -> Endpoint:
+    """An endpoint that answers properly signed requests for a ``pull_date`` and a page.
 
     The request rows must carry the saved ``http_status`` and ``body``. Each task then serves its own
     share of the archive, and no process ever holds all of it.
     """
-    return Endpoint(_SANDBOX_URL, credentials, connect=_serve, connections=connections)
+    asked = {**PARTICIPANT_PARAMETERS, **(parameters or {})}
+    return Endpoint(_SANDBOX_URL, credentials, asked, partial(_serve, page_parameter), page_parameter, connections)
 
 
-def _serve(saved: pa.RecordBatch) -> Transport:
+@dataclass(frozen=True)
+class SandboxService(Service):
+    """Lists and serves one pull's ``saved`` pages. Its endpoint's parameters must name that ``pull_date``."""
+
+    saved: DataFrame
+
+    def listed_pages(self) -> DataFrame:
+        return self.saved.select("page")
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        archive = self.saved.select("page", "pull_date", "http_status", "body").hint("merge")
+        return super().fetch(requests.join(archive, "page", "left"))
+
+
+def _serve(page_parameter: str, saved: pa.RecordBatch) -> Transport:
     days, pages = saved["pull_date"].to_pylist(), saved["page"].to_pylist()
     positions = {(str(day), str(page)): position for position, (day, page) in enumerate(zip(days, pages))}
-    return partial(_answer, saved, positions)
+    return partial(_answer, page_parameter, saved, positions)
 
 
-def _answer(saved: pa.RecordBatch, positions: dict[tuple[str, str], int], url: str) -> tuple[int, str]:
+def _answer(
+    page_parameter: str, saved: pa.RecordBatch, positions: dict[tuple[str, str], int], url: str
+) -> tuple[int, str]:
     query = dict(parse_qsl(urlsplit(url).query))
     if not _is_authentic(query):
         return HTTPStatus.UNAUTHORIZED.value, ""
-    position = positions.get((query.get("pull_date"), query.get("page")))
+    position = positions.get((query.get("pull_date"), query.get(page_parameter)))
     if position is None:
         return HTTPStatus.NOT_FOUND.value, ""
     return saved["http_status"][position].as_py(), saved["body"][position].as_py()

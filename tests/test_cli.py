@@ -47,11 +47,13 @@ def test_the_exit_code_of_gate_is_the_decision(messy_dir, decision):
     assert main(["gate", "--data", messy_dir, *question]) == EXIT_CODES[decision]
 
 
-def test_an_import_opens_the_gate_of_the_task_that_waits_for_it(messy_dir, tmp_path):
+def test_an_import_opens_the_gate_of_the_task_that_waits_for_it(messy_dir, tmp_path, capsys):
     data_dir = messy_data.write(tmp_path, {"gate_rules": [(125, "after the import", 124, [1])]})
     ledger = ["--ledger", f"{tmp_path}/ledger"]
     gate = ["gate", "--data", data_dir, "--task", "125", "--date", "9999-01-01", "--mode", "as_of", *ledger]
     assert main(gate) == EXIT_CODES["wait"]
+    reason = "LogTask 'after the import' : 124 logStatus -1 does not match with allowed status: [1]!"
+    assert capsys.readouterr().out == f"wait\n{reason}\n"
     main(["import", "--responses", f"{messy_dir}/api_responses.parquet", "--target", f"{tmp_path}/panel", *ledger])
     assert main(gate) == EXIT_CODES["run"]
 
@@ -62,3 +64,25 @@ def test_stream_once_reads_what_has_landed(spark, messy_dir, tmp_path):
     assert main(["stream", "participant_state", *folders, "--batch-bytes", "1", "--once"]) == 0
     result = ParticipantState(spark, tmp_path / "out").result()
     assert_same_table(result.toArrow(), run_sql(streams_sql.STREAM_PARTICIPANT_STATE, messy_dir))
+
+
+def test_import_passes_on_the_request_settings(monkeypatch, tmp_path):
+    calls = []
+    monkeypatch.setattr("panelworks.cli.import_from_api", lambda *arguments: calls.append(arguments))
+    # The key and the secret are made up for the test.
+    monkeypatch.setenv("PANELWORKS_API_KEY", "key")
+    monkeypatch.setenv("PANELWORKS_API_SECRET", "secret")
+    command = ["import", "--url", "https://panel.example", "--target", f"{tmp_path}/t", "--ledger", f"{tmp_path}/l"]
+    assert main([*command, "--per-page", "50", "--page-parameter", "p", "--pages", "7"]) == 0
+    [(service, *_, paging)] = calls
+    assert service.endpoint.parameters == {"date_from": "2023-03-31", "per_page": "50", "include": "devices"}
+    assert (service.endpoint.page_parameter, paging.count, paging.single) == ("p", 7, False)
+
+
+def test_a_ledger_can_be_dated_and_old_versions_listed(spark, messy_dir, tmp_path, capsys):
+    assert main(["date-ledger", "--data", messy_dir, "--to", str(tmp_path)]) == 0
+    assert len(list(tmp_path.glob("run_log.parquet/started_on=*"))) == 6
+    for _ in range(2):
+        main(["run", "recent_runs", "--data", str(tmp_path), "--output", str(tmp_path)])
+    assert main(["expirable", f"{tmp_path}/result", "--keep", "1"]) == 0
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.splitlines()] == ["data", "versions"]

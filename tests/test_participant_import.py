@@ -5,15 +5,20 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from panelworks.jobs.participant_import import PullRejectedError, backfill, import_from_api, import_pull
 from panelworks.jobs.run_ledger import Run, RunLedger
+from panelworks.operators.responses import counted_pages
 from panelworks.plans import imports
 from panelworks.schemas import SNAPSHOT
 from panelworks.signing import Credentials
+from panelworks.sources.datasets import read_table
 from panelworks.sources.landing import LANDED_RESPONSE
+from panelworks.sources.paging import Service
 from panelworks.sources.parquet import ParquetTable
 from panelworks.sources.rest import Endpoint
+from panelworks.sources.sandbox import SandboxService, sandbox_endpoint
 from tests.compare import frame, rows
 
 DAY = date(2024, 3, 20)
@@ -89,7 +94,7 @@ def test_the_live_api_is_read_to_its_last_page(target, ledger):
         return 200, next(body for marker, body in bodies.items() if f"&{marker}" in url)
 
     endpoint = Endpoint("https://panel.example", Credentials("a", "b"), connect=lambda batch: transport)
-    assert import_from_api(endpoint, target, ledger, DAY) == 3
+    assert import_from_api(Service(endpoint), target, ledger, DAY) == 3
     assert rows(target.read(), "import_date", "id") == [(DAY, 1), (DAY, 2), (DAY, 3)]
 
 
@@ -108,6 +113,43 @@ def test_a_backfill_gives_each_pull_a_run_and_ends_on_the_last_good_one(spark, t
     assert rows(reported, "status", "rows_loaded", "outcome") == [(1, 1, "OK"), (1, 2, "OK"), (2, None, "ERROR")]
 
 
+def test_a_listed_pull_with_an_empty_page_is_loaded_whole(spark, data_root, target, ledger):
+    day = date(2024, 3, 19)
+    saved = counted_pages(read_table(spark, f"{data_root}/sf0.1", "api_responses").where(F.col("pull_date") == day))
+    sizes = [len(json.loads(body)["participants"]) for _, body in rows(saved, "page", "body")]
+    service = SandboxService(sandbox_endpoint(4, parameters={"pull_date": str(day)}), saved)
+    assert 0 in sizes[:-1]
+    assert import_from_api(service, target, ledger, day) == sum(sizes) == target.read().count()
+
+
+def test_a_refused_signature_leaves_the_table_and_no_secret_in_the_ledger(spark, messy_dir, tmp_path):
+    states = imports.participant_import_from_api(spark, messy_dir, tmp_path, Credentials("demo-client", "hunter2"))
+    assert set(rows(states, "status")) == {(2,)}
+    assert ParquetTable(spark, tmp_path / "participants").current().number == 1
+    ledger = RunLedger(spark, tmp_path / "ledger")
+    for (text,) in rows(ledger.runs(), "message") + rows(ledger.outbox.read(), "body"):
+        assert "HTTP 401" in text and "hunter2" not in text and "signature" not in text
+
+
+def test_a_stopped_backfill_has_closed_what_it_finished_and_opened_nothing_else(spark, target, ledger):
+    def stop_after_second(outcome):
+        if outcome.pull_date == NEXT_DAY:
+            raise KeyboardInterrupt
+
+    responses = pulls(spark, *((DAY + timedelta(offset), 1, 200, page(offset)) for offset in range(4)))
+    with pytest.raises(KeyboardInterrupt):
+        backfill(responses, target, ledger, stop_after_second)
+    assert rows(ledger.runs().join(ledger.outbox.read(), "log_id", "left"), "status", "outcome") == [(1, "OK")] * 2
+
+
+def test_a_backfill_records_a_read_error(spark, target, ledger):
+    unreadable = pulls(spark, (DAY, 1, 200, "")).withColumn("body", F.raise_error("bad disk").cast("string"))
+    with pytest.raises(Exception, match="bad disk"):
+        backfill(unreadable, target, ledger)
+    (run,) = ledger.runs().collect()
+    assert run.status == 2 and "bad disk" in run.message
+
+
 def test_a_killed_import_leaves_unpublished_rows_and_an_open_run(spark, messy_dir, tmp_path):
     imports.participant_import_restart(spark, messy_dir, tmp_path)
 

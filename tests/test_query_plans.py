@@ -1,13 +1,16 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from panelworks.operators.responses import flatten_pages
 from panelworks.operators.snapshots import record_snapshot
 from panelworks.plans.index import JOBS
-from panelworks.sources.datasets import read_table
+from panelworks.sources.datasets import read_table, write_dated_ledger
+from tests import messy_data
+from tests.compare import rows
 
 
 @pytest.fixture
@@ -27,7 +30,7 @@ def test_records_become_snapshot_rows_without_a_shuffle_or_the_devices(spark, me
 def test_a_body_is_parsed_once_and_never_shuffled(spark, messy_dir, plan_of):
     plan = plan_of(flatten_pages(read_table(spark, messy_dir, "api_responses")))
     after_shuffle, before_shuffle = plan.split("Exchange")
-    assert before_shuffle.count("try_variant_get(static_invoke") == 1
+    assert before_shuffle.count("try_variant_get(from_json") == 1
     assert "body" not in after_shuffle and "signature" not in plan
 
 
@@ -57,3 +60,27 @@ def test_no_join_pairs_all_rows_and_no_scan_reads_messages(spark, messy_dir, pla
 def test_newest_runs_are_picked_before_the_shuffle(spark, messy_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(JOBS["recent_runs"](spark, messy_dir))
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(JOBS["recent_runs_per_task"](spark, messy_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [("prerequisite_check", 7), ("prerequisite_gate", 9), ("run_decisions", 10), ("prerequisite_gate_as_of", 12)],
+)
+def test_gates_shuffle_sparingly(spark, messy_dir, settings, plan_of, name, most):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan_of(JOBS[name](spark, messy_dir)).count("Exchange hashpartitioning") <= most
+
+
+def test_a_question_about_one_day_opens_only_that_day_of_a_dated_ledger(spark, tmp_path, settings, plan_of):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    day, tables = (messy_data.START + timedelta(3)).date(), messy_data.generate(seed=1)
+    plain = messy_data.write(tmp_path, tables | {"gate_requests": [(gate, gate, day, 0) for gate in range(22)]})
+    dated = f"{tmp_path}/dated"
+    write_dated_ledger(read_table(spark, plain, "run_log"), dated)
+    for name in ("gate_requests", "gate_rules", "holidays"):
+        read_table(spark, plain, name).write.parquet(f"{dated}/{name}.parquet")
+
+    for name in ("prerequisite_check", "prerequisite_verdict", "run_decisions", "gate_blockers", "closed_gate_reasons"):
+        result = JOBS[name](spark, dated)
+        assert re.search(rf"PartitionFilters: \[[^]]*>= {day}[^]]*<= {day}", plan_of(result))
+        assert rows(result) == rows(JOBS[name](spark, plain))

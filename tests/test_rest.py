@@ -16,7 +16,7 @@ from panelworks.plans import api
 from panelworks.schemas import DATE, INT, STRING, struct
 from panelworks.signing import Credentials
 from panelworks.sources import rest
-from panelworks.sources.paging import fetch_all_pages
+from panelworks.sources.paging import Paging, Service, fetch_all_pages
 from panelworks.sources.parquet import ParquetTable
 from panelworks.sources.rest import Endpoint, fetch_pages, rest_scan
 from panelworks.sources.sandbox import DEMO_CREDENTIALS, sandbox_endpoint
@@ -101,24 +101,43 @@ def test_failed_scans_are_reported_with_their_status(spark, messy_dir, tmp_path)
     assert rows(failed, "pull_date", "failed_page", "failed_status") == [(date(2024, 3, 7), 3, 503)]
 
 
+def service_of(answer, **options):
+    """A service that gives ``answer(query)``, a status and a list of records, to every request."""
+
+    def transport(url):
+        status, records = answer(dict(parse_qsl(urlsplit(url).query)))
+        return status, json.dumps({"participants": records, "asked": url})
+
+    return Service(Endpoint(URL, DEMO_CREDENTIALS, connect=lambda batch: transport, connections=2, **options))
+
+
 @pytest.mark.parametrize(
     ("answer", "last_page", "last_status"),
     [
-        (lambda page: (200, [{"id": page}] if page <= 9 else []), 10, 200),
-        (lambda page: (200, []), 1, 200),
-        (lambda page: (200 if page != 3 else 500, [{"id": page}]), 3, 500),
-        (lambda page: (200, [{"id": 1}, {"id": 2}]), 1, 200),
+        pytest.param(lambda page: (200, [{"id": page}] if page <= 9 else []), 10, 200, id="nine pages"),
+        pytest.param(lambda page: (200, []), 1, 200, id="no records"),
+        pytest.param(lambda page: (200 if page != 3 else 500, [{"id": page}]), 3, 500, id="refusal"),
+        pytest.param(lambda page: (200, [{"id": 1}, {"id": 2}]), 1, 200, id="page number ignored"),
+        pytest.param(lambda page: (200, [{"id": min(page, 11)}]), 11, 200, id="last page repeated"),
+        pytest.param(lambda page: (200, [{"id": page}] * (page in (2, 9, 17))), 18, 200, id="empty pages between"),
+        pytest.param(lambda page: (200, [{"id": page % 2}] * (page <= 6)), 7, 200, id="first page again"),
+        pytest.param(lambda page: (200, [{"id": None, "tags": page}] * (page <= 20)), 21, 200, id="null ids"),
     ],
-    ids=["nine pages", "no records", "refusal", "page number ignored"],
 )
-def test_paging_stops_at_the_first_page_that_brings_nothing(spark, answer, last_page, last_status):
-    def transport(url):
-        status, records = answer(int(dict(parse_qsl(urlsplit(url).query))["page"]))
-        return status, json.dumps({"participants": records})
-
-    endpoint = Endpoint(URL, DEMO_CREDENTIALS, connect=lambda batch: transport, connections=2)
+def test_paging_ends_only_when_nothing_new_follows(spark, answer, last_page, last_status):
+    fetched = fetch_all_pages(spark, service_of(lambda query: answer(int(query["page"]))))
     expected = [(page, 200) for page in range(1, last_page)] + [(last_page, last_status)]
-    assert rows(fetch_all_pages(spark, endpoint), "page", "http_status") == expected
+    assert rows(fetched, "page", "http_status") == expected
+
+
+@pytest.mark.parametrize(("paging", "asked"), [(Paging(count=2), ["1", "2"]), (Paging(single=True), [None])])
+def test_the_caller_can_fix_the_pages_and_the_parameters(spark, paging, asked):
+    parameters = {"date_from": "2024-01-01", "per_page": "5", "include": None}
+    service = service_of(lambda query: (200, []), parameters=parameters, page_parameter="p")
+    fetched = rows(fetch_all_pages(spark, service, paging), "page", "body")
+    sent = [query_of(json.loads(body)["asked"]) for _, body in fetched]
+    assert [page for page, _ in fetched] == [1, 2][: len(asked)] and [query.get("p") for query in sent] == asked
+    assert all(query["per_page"] == "5" and not {"page", "include"} & query.keys() for query in sent)
 
 
 def test_the_signature_audit_keeps_the_key_out_of_its_plan(spark, messy_dir, capsys):

@@ -1,7 +1,7 @@
 """One key with a third of all rows must be spread over tasks and still give exact answers."""
 
 from datetime import timedelta
-from itertools import product
+from itertools import combinations, product
 from statistics import median_high, median_low
 
 import pytest
@@ -91,6 +91,20 @@ def test_gates_that_share_several_busy_tasks_open_at_the_same_times(spark, tmp_p
     assert_same_table(opened.toArrow(), run_sql(GATE_OPEN_TIMES, data_dir))
 
 
+def test_gates_on_different_pairs_of_busy_tasks_cost_their_changes_and_not_their_runs(spark, tmp_path, saved_sizes):
+    pairs, start = list(combinations(range(12), 2)), messy_data.START
+    runs = [(f"{task} {n}", task, start + timedelta(seconds=task + n), 1) for task, n in product(range(12), range(300))]
+    tables = {
+        "run_log": runs,
+        "gate_rules": [(gate, f"after {task}", task, [1]) for gate, pair in enumerate(pairs) for task in pair],
+        "gate_requests": [(gate, gate, start.date(), 0) for gate in range(len(pairs))],
+    }
+    data_dir = messy_data.write(tmp_path, tables)
+    opened = gate_open_times(*read_tables(spark, data_dir, "gate_requests", "gate_rules", "run_log"))
+    assert rows(opened, "opened_at") == sorted((start + timedelta(seconds=max(pair)),) for pair in pairs)
+    assert [size for size in saved_sizes if size > 4 * len(pairs)] == [len(runs)]
+
+
 @few_examples
 @given(keyed_values)
 def test_running_folds_match_plain_loops(spark, pairs):
