@@ -35,7 +35,8 @@ from panelworks.workspace import Saved, materialize, save
 
 _SKETCH_TOKENS = 8
 # The share of the token space that is searched for private tokens, as a multiple of what a set may lose.
-_SCREEN_MARGIN = Fraction(3, 2)
+# This rules out the sets of which over two fifths are private.
+_SCREEN_MARGIN = Fraction(5, 2)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MATRIX_COLUMNS = 4096
 _LINKS = pa.schema({"set_id": pa.int64(), "root": pa.int64(), "links": pa.int64(), "at_home": pa.bool_()})
