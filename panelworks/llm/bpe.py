@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAY_BEGIN_SPACE = [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3]
 _MEMO_ENTRIES = 600_000
 _MEMO_WORD_BYTES = 40
+# Rare words mostly end like others, so endings up to this long are remembered as well.
+_ENDING_BYTES = 9
 _ID_BYTES = 4
 _BEFORE_PAIR, _WITHIN_PAIR = 1, 2
 
@@ -118,6 +120,7 @@ class Codec:
         self._borders = _sure_borders()
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._compatible = _Memo(self._stay_apart)
+        self._endings = _Memo(self._backtrack)
         self._words = _Memo(self._encode_word, lambda word: len(word) <= _MEMO_WORD_BYTES)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
@@ -145,16 +148,19 @@ class Codec:
             pieces = self._split(word.decode(errors="surrogateescape"))
             if len(pieces) > 1:
                 return b"".join([self._words[piece.encode(errors="surrogateescape")] for piece in pieces])
-        return array("i", self._backtrack(word.decode("latin-1"))).tobytes()
+        piece = word.decode("latin-1")
+        return array("i", [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)).tobytes()
 
     def _backtrack(self, piece: str) -> list[int]:
-        if piece in self._ranks:
-            return [self._ranks[piece]]
         sizes, shorter, compatible, reach = self._sizes, self._shorter, self._compatible, self._reach
         walk, token_at = self._automaton.longest_prefix, self._automaton.get
         size, vocabulary_size = len(piece), len(sizes)
         tokens, dead_ends, start = [vocabulary_size - 1], set(), 0
         while start < size:
+            if start and size - start <= _ENDING_BYTES:
+                ending = self._endings[piece[start:]]
+                if compatible[tokens[-1] * vocabulary_size + ending[0]]:
+                    return tokens[1:] + ending
             ahead = piece[start : start + reach]
             token = token_at(ahead[: walk(ahead)])
             while start + sizes[token] in dead_ends or not compatible[tokens[-1] * vocabulary_size + token]:
