@@ -51,6 +51,8 @@ _CONFIRMED_MARGIN = 0.5
 _SAFE_MARGIN = -1.0
 # A margin of 1 above or below the border gives a score of 0.98 or 0.02.
 _STEEPNESS = 4.0
+# The order in which a batch adds up a sentence's words moves the last digits; rounding makes scores repeatable.
+_SCORE_DIGITS = 9
 _STEM_LETTERS = range(3, 8)
 # The log-likelihood ratio from which a stem is taken to mark toxic texts.
 _TELLING = 6.0
@@ -122,7 +124,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.StringArray) -> list[np.ndarray]:
         beyond = _text_margins(self.machine.worst_margins(texts)) - self.border
-        return [0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * beyond)]
+        return [np.round(0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * beyond), _SCORE_DIGITS)]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> DataFrame:
