@@ -2,11 +2,13 @@
 
 Similar documents are put into groups of bounded size, and the matrix stores each group's union of
 shingles, its tokens. A document can't share more with a member than with the union, so it opens only
-the groups for which that bound reaches the threshold. Three steps keep the work near linear:
+the groups for which that bound reaches the threshold. Four steps keep the work near linear:
 
 * Documents with equal sets are merged first, however many they are.
 * A set with too many tokens that no other set has is similar to nothing and enters no group. A
   fixed share of the token space proves this for most sets, so most tokens are never shuffled.
+* Where near copies fill many groups, those within half the allowed distance of a common centre form
+  a family. By the triangle inequality they all link, so their groups needn't be opened to each other.
 * Two groups are compared only if members share one of their rarest tokens, as similar sets must.
   A passage that many documents have is not rare, and brings no groups together.
 
@@ -119,7 +121,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         rows = materialize(summaries.frame.select("doc_id", "identity", "size", "digest"))
 
     with _token_groups(docs, sets.where("may_link"), similarity) as groups:
-        links = materialize(_open_groups(groups.frame, similarity))
+        links = materialize(_open_groups(groups.frame, similarity).unionByName(_family_links(groups.frame)))
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = materialize(
         sets.join(totals.join(_components(links), "set_id"), "set_id", "left")
@@ -150,27 +152,50 @@ def _distinct_sets(summaries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _token_groups(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Saved:
-    """The matrix: a row per ``group`` with its ``members`` and the ``tokens`` of their union."""
-    placed = attach(docs.select(_identity(), "text"), _partition(sets, similarity), "identity", "inner")
-    shingled = with_text_columns(placed, partial(_whole_sets, similarity), "tokens ARRAY<BIGINT>")
-    members = F.collect_set(F.struct("set_id", "copies", "tokens"))
-    groups = shingled.groupBy("part").agg(F.min("set_id").alias("group"), members.alias("members")).drop("part")
-    return save(groups.withColumn("tokens", F.array_distinct(F.flatten("members.tokens"))))
+    """The matrix: a row per ``group`` with its ``members``, the ``tokens`` of their union, and any ``family``."""
+    texts = attach(docs.select(_identity(), "text"), _anchors(sets, similarity), "identity", "inner")
+    shingled = with_text_columns(texts, partial(_whole_sets, similarity), "tokens ARRAY<BIGINT>")
+    with save(shingled.drop("identity", "text"), crowded=F.expr("count_if(parts > 1)")) as whole:
+        placed = whole.frame.where("parts = 1").withColumn("family", F.lit(None).cast("bigint"))
+        if whole.metrics["crowded"]:
+            placed = placed.unionByName(_with_families(whole.frame.where("parts > 1"), similarity))
+        groups = placed.groupBy("anchor", "family", F.expr("pmod(xxhash64(set_id), parts)")).agg(
+            F.min("set_id").alias("group"), F.collect_set(F.struct("set_id", "copies", "tokens")).alias("members")
+        )
+        union = F.array_distinct(F.flatten("members.tokens"))
+        return save(groups.select("group", "family", "members", union.alias("tokens")))
 
 
-def _partition(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Group the sets by their least token, which similar sets mostly share, and deal out groups that are too large.
+def _anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give similar sets the same ``anchor``, with the size of its ``crowd`` and how many ``parts`` that needs.
 
-    A token much rarer than the others in its sketch stems from an edit, and is passed over.
+    Similar sets mostly have the same least token. Where an edit has changed it, the other tokens of the
+    sketch outvote it: each votes for the least token of most of the sets that have it.
     """
-    sketched = sets.select("first.identity", "set_id", "copies", "size", F.explode("sketch").alias("token"))
-    counted = lookup(sketched, sketched.groupBy("token").agg(F.count("*").alias("holders")), "token")
-    typical = counted.withColumn("usual", F.median("holders").over(Window.partitionBy("set_id")))
-    anchored = typical.where("2 * holders > usual").groupBy("set_id", "identity", "copies", "size")
-    anchored = materialize(anchored.agg(F.min("token").alias("anchor")))
-    parts = F.ceil(F.greatest(F.count("*") / similarity.group_sets, F.sum("size") / similarity.group_tokens))
-    dealt = lookup(anchored, anchored.groupBy("anchor").agg(parts.alias("parts")), "anchor")
-    return dealt.selectExpr("identity", "set_id", "copies", "xxhash64(anchor, pmod(xxhash64(set_id), parts)) AS part")
+    sketched = sets.selectExpr("first.identity", "set_id", "copies", "size", "sketch[0] AS least", "explode(sketch) AS token")
+    leaders = sketched.groupBy("token", "least").count().groupBy("token")
+    leaders = leaders.agg(F.expr("min(struct(-count, least)).least").alias("vote"))
+    voted = lookup(sketched, leaders, "token").groupBy("set_id", "identity", "copies", "size")
+    anchored = materialize(voted.agg(F.mode("vote", deterministic=True).alias("anchor")))
+    return lookup(anchored, anchored.groupBy("anchor").agg(F.count("*").alias("crowd"), _parts(similarity)), "anchor")
+
+
+def _parts(similarity: Similarity) -> Column:
+    fill = F.greatest(F.count("*") / similarity.group_sets, F.sum("size") / similarity.group_tokens)
+    return F.ceil(fill).alias("parts")
+
+
+def _with_families(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Part each crowd into the ``family`` near its centre, the tokens that most of it has, and the rest."""
+    held = crowded.select("anchor", "crowd", F.explode("tokens").alias("token")).groupBy("anchor", "crowd", "token")
+    centres = held.count().where("2 * count > crowd").groupBy("anchor").agg(F.collect_list("token").alias("centre"))
+    overlap = F.array_size(F.array_intersect("tokens", "centre")).cast("bigint")
+    union = F.col("size") + F.array_size("centre") - overlap
+    near = similarity.reached(2 * overlap - union, union).eqNullSafe(True)
+    measured = materialize(attach(crowded, centres, "anchor").withColumn("near", near).drop("centre", "parts"))
+    family = F.when(F.col("near"), F.min("set_id")).alias("family")
+    sides = measured.groupBy("anchor", "near").agg(_parts(similarity), family)
+    return attach(measured, sides, ["anchor", "near"]).drop("near")
 
 
 def _exposed_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,7 +213,7 @@ def _exposed_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbouring_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``group`` and ``other``, greater one whose members could be similar by their sizes and rarest tokens.
+    """Once, each ``group`` and ``other`` one, not of its family, that could link by their sizes and rarest tokens.
 
     If all tokens are ordered by the number of groups that have them, two similar sets share a token
     that is, in both, among the first that the set may lose plus one.
@@ -203,13 +228,18 @@ def _neighbouring_groups(groups: DataFrame, similarity: Similarity) -> DataFrame
         held = F.array_intersect("shared", member["tokens"])
         return F.struct(size.cast("bigint").alias("size"), held.alias("held"))
 
-    members = groups.hint("merge").join(shared, "group").select("group", F.inline(F.transform("members", rarest)))
+    # A family probes as one, and so does a group without a family.
+    kin = F.coalesce("family", "group").alias("kin")
+    members = attach(groups, shared, "group", "inner").select(kin, F.inline(F.transform("members", rarest)))
     wanted = similarity.may_lose(F.col("size")) + 1 - (F.col("size") - F.array_size("held"))
-    prefixes = members.where(wanted > 0).select("group", "size", F.explode(F.slice("held", 1, wanted)).alias("token"))
-    probes = materialize(prefixes.groupBy("token", "group").agg(F.min("size").alias("low"), F.max("size").alias("high")))
-    met = lookup(probes, probes.toDF("token", "other", "other_low", "other_high"), "token", "inner")
+    prefixes = members.where(wanted > 0).select("kin", "size", F.explode(F.slice("held", 1, wanted)).alias("token"))
+    probes = materialize(prefixes.groupBy("token", "kin").agg(F.min("size").alias("low"), F.max("size").alias("high")))
+    met = lookup(probes, probes.toDF("token", "other_kin", "other_low", "other_high"), "token", "inner")
     sizes_fit = similarity.reached(F.least("high", "other_high"), F.greatest("low", "other_low"))
-    return met.where((F.col("group") < F.col("other")) & sizes_fit).select("group", "other").distinct()
+    pairs = met.where((F.col("kin") < F.col("other_kin")) & sizes_fit).select("kin", "other_kin").distinct()
+    kin_groups = groups.select(kin, "group")
+    pairs = lookup(lookup(pairs, kin_groups, "kin", "inner"), kin_groups.toDF("other_kin", "other"), "other_kin", "inner")
+    return pairs.select("group", "other")
 
 
 def _open_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,11 +258,18 @@ def _open_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     bounded = lookup(asking, of_other("tokens"), "other")
     qualified = bounded.select("other", F.explode(F.array(F.filter("queries", qualifies))).alias("queries"))
     visits = lookup(qualified.where("array_size(queries) > 0"), of_other("members"), "other").drop("other")
-    own = groups.where("array_size(members) > 1").select("members")
+    own = groups.where("family IS NULL AND array_size(members) > 1").select("members")
     schema = "set_id BIGINT, root BIGINT, links BIGINT, at_home BOOLEAN"
     return map_batches(visits.unionByName(own, allowMissingColumns=True), partial(_verify, similarity), schema)
 
 
+def _family_links(groups: DataFrame) -> DataFrame:
+    members = groups.where("family IS NOT NULL").select("family", F.inline(F.arrays_zip("members.set_id", "members.copies")))
+    totals = members.groupBy("family").agg(F.sum("copies").alias("total"))
+    counted = lookup(members, totals, "family")
+    return counted.selectExpr("set_id", "family AS root", "total - copies AS links", "true AS at_home")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """The ``component`` of each linked set. Groups settle their own, so only links between groups are iterated."""
     home = F.coalesce(F.min(F.when(F.col("at_home"), F.col("root"))), "set_id")

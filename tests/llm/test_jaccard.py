@@ -60,6 +60,13 @@ def test_components_and_link_counts_match_brute_force(spark, corpus, similarity)
     assert joined(documents(spark, corpus), similarity) == join_by_hand(corpus, similarity)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_groups(spark, saved_sizes):
+    crowd = [(seed, edited(prose("crowd", 400), seed, 1)) for seed in range(3000)]
+    result = joined(documents(spark, crowd), Similarity(3, 0.9, group_sets=16))
+    assert {(component, links) for _, _, component, links in result} == {(0, len(crowd) - 1)}
+    assert max(saved_sizes) < 2 * len(crowd)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     rows = by_id(jaccard.similar_documents(documents(spark, enumerate(texts)), Similarity(1, 0.9)))
