@@ -28,7 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3]
-_MEMO_ENTRIES = 600_000
+# Just under the size at which a dictionary doubles its table.
+_MEMO_ENTRIES = 690_000
 _MEMO_WORD_BYTES = 40
 # Rare words mostly end like others, so endings up to this long are remembered as well.
 _ENDING_BYTES = 9
@@ -111,7 +112,7 @@ class Codec:
         self._tokens = [*(token.decode("latin-1") for token in vocabulary.tokens), ""]
         self._sizes = [len(token) for token in self._tokens]
         self._ranks = {token: rank for rank, token in enumerate(self._tokens) if token}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._automaton = ahocorasick.Automaton()
         # Wherever a walk through the trie stops, it finds the longest token that it has passed.
         for prefix in sorted({token[:size] for token in self._ranks for size in range(1, len(token) + 1)}):
             self._automaton.add_word(prefix, self._ranks.get(prefix, self._automaton.get(prefix[:-1], None)))
@@ -151,7 +152,7 @@ class Codec:
         piece = word.decode("latin-1")
         return array("i", [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)).tobytes()
 
-    def _backtrack(self, piece: str) -> list[int]:
+    def _backtrack(self, piece: str) -> tuple[int, ...]:
         sizes, shorter, compatible, reach = self._sizes, self._shorter, self._compatible, self._reach
         walk, token_at = self._automaton.longest_prefix, self._automaton.get
         size, vocabulary_size = len(piece), len(sizes)
@@ -160,7 +161,7 @@ class Codec:
             if start and size - start <= _ENDING_BYTES:
                 ending = self._endings[piece[start:]]
                 if compatible[tokens[-1] * vocabulary_size + ending[0]]:
-                    return tokens[1:] + ending
+                    return (*tokens[1:], *ending)
             ahead = piece[start : start + reach]
             token = token_at(ahead[: walk(ahead)])
             while start + sizes[token] in dead_ends or not compatible[tokens[-1] * vocabulary_size + token]:
@@ -170,7 +171,7 @@ class Codec:
                     start -= sizes[token]
             tokens.append(token)
             start += sizes[token]
-        return tokens[1:]
+        return tuple(tokens[1:])
 
     def _stay_apart(self, pair: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank and then leftmost first, ends in those two."""
