@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.executors import ship_package, with_text_columns
+from panelworks.llm.executors import prepare_executors, with_text_columns
 from panelworks.llm.ragged import binary_array, flat_bytes, flat_values, list_array
 
 # The published pattern that cuts a text into the pieces within which these vocabularies merge.
@@ -68,7 +68,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. A null list gives no bytes; an unknown id is an error."""
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
 
     @F.arrow_udf("binary")
     def from_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -19,11 +19,22 @@ from panelworks.llm.frames import other_columns
 from panelworks.llm.ragged import text_chunks
 from panelworks.workspace import shared_root
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 _supplying = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Supply the package, and limit the batches sent to Python unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With documents, each task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the package importable on every executor, later ones included. One given as a zip file already is."""
     package = Path(__file__).resolve().parents[1]
     context = spark.sparkContext
@@ -44,7 +55,7 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -55,7 +66,7 @@ def with_text_columns(
 
     Only the text travels to Python, once, however the new columns are used afterwards.
     """
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     added = StructType.fromDDL(schema)
     arrow_type = pa.struct(to_arrow_schema(added))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from panelworks.llm.executors import ship_package
+from panelworks.llm.executors import prepare_executors
 from panelworks.llm.ragged import flat_values, list_array, offsets_of, ranges
 from panelworks.workspace import save
 
@@ -58,7 +58,7 @@ def top_k_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_package(vectors.sparkSession)
+    prepare_executors(vectors.sparkSession)
     types = [side.select("embedding").schema[0].dataType.elementType for side in (queries, vectors)]
     number = "BIGINT" if all(isinstance(kind, IntegralType) for kind in types) else "DOUBLE"
 
