@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.llm.executors import map_batches, with_text_columns
@@ -172,7 +172,9 @@ def _anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Similar sets mostly have the same least token. Where an edit has changed it, the other tokens of the
     sketch outvote it: each votes for the least token of most of the sets that have it.
     """
-    sketched = sets.selectExpr("first.identity", "set_id", "copies", "size", "sketch[0] AS least", "explode(sketch) AS token")
+    sketched = sets.selectExpr(
+        "first.identity", "set_id", "copies", "size", "sketch[0] AS least", "explode(sketch) AS token"
+    )
     leaders = sketched.groupBy("token", "least").count().groupBy("token")
     leaders = leaders.agg(F.expr("min(struct(-count, least)).least").alias("vote"))
     voted = lookup(sketched, leaders, "token").groupBy("set_id", "identity", "copies", "size")
@@ -238,8 +240,8 @@ def _neighbouring_groups(groups: DataFrame, similarity: Similarity) -> DataFrame
     sizes_fit = similarity.reached(F.least("high", "other_high"), F.greatest("low", "other_low"))
     pairs = met.where((F.col("kin") < F.col("other_kin")) & sizes_fit).select("kin", "other_kin").distinct()
     kin_groups = groups.select(kin, "group")
-    pairs = lookup(lookup(pairs, kin_groups, "kin", "inner"), kin_groups.toDF("other_kin", "other"), "other_kin", "inner")
-    return pairs.select("group", "other")
+    pairs = lookup(pairs, kin_groups, "kin", "inner")
+    return lookup(pairs, kin_groups.toDF("other_kin", "other"), "other_kin", "inner").select("group", "other")
 
 
 def _open_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -264,7 +266,8 @@ def _open_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _family_links(groups: DataFrame) -> DataFrame:
-    members = groups.where("family IS NOT NULL").select("family", F.inline(F.arrays_zip("members.set_id", "members.copies")))
+    without_tokens = F.arrays_zip("members.set_id", "members.copies")
+    members = groups.where("family IS NOT NULL").select("family", F.inline(without_tokens))
     totals = members.groupBy("family").agg(F.sum("copies").alias("total"))
     counted = lookup(members, totals, "family")
     return counted.selectExpr("set_id", "family AS root", "total - copies AS links", "true AS at_home")

@@ -112,8 +112,8 @@ def _sized(docs: DataFrame, keep: Sequence[str], preference: Column | None, seed
     )
     by_length = f"size / (size + {_MIDDLING_WORDS})"
     given = "least(1, greatest(0, coalesce(nanvl(preference, NULL), 0.5)))"
-    band = f"coalesce(int(floor({_BANDS_PER_DOUBLING} * log2(size))), -1)"
-    return measured.withColumns({"preference": F.expr(by_length if preference is None else given), "band": F.expr(band)})
+    band = F.expr(f"coalesce(int(floor({_BANDS_PER_DOUBLING} * log2(size))), -1)")
+    return measured.withColumns({"preference": F.expr(by_length if preference is None else given), "band": band})
 
 
 def _targets(weighted: DataFrame, budget: float, max_copies: int) -> DataFrame:

@@ -134,7 +134,8 @@ def adaptive_limits(sketches: DataFrame, rules: Sequence[Rule] = RULES, min_grou
     limits = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), _limit(rule))))
     by_scope = ranked.groupBy("scope").agg(F.max("total").alias("total"), limits.alias("limits"))
     trusted = by_scope.where(f"total >= {min_group_docs} OR scope.width = 2")
-    choices = lookup(sketches.select("lang", "source").distinct().withColumn("scope", scopes), trusted, "scope", "inner")
+    groups = sketches.select("lang", "source").distinct()
+    choices = lookup(groups.withColumn("scope", scopes), trusted, "scope", "inner")
     return choices.groupBy("lang", "source").agg(F.min_by("limits", "scope.width").alias("limits"))
 
 

@@ -9,7 +9,6 @@ Which sentences make a document toxic is inferred: they are those that the model
 (Andrews, Tsochantaridis and Hofmann, 2002).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import compress
 from math import log
@@ -218,8 +217,9 @@ def _cues(worded: DataFrame, toxic_share: float, count: int) -> list[str]:
     with save(judged.where(F.col("share") > (1 + toxic_share) / 2), best=F.zeroifnull(F.max("evidence"))) as marking:
         telling = marking.frame.where(F.col("evidence") >= min(_TELLING, marking.metrics["best"]))
         words = worded.where(toxic).select("text_id", F.explode("words").alias("word"))
-        words = words.where(F.length("word") <= _LANDMARK_CHARACTERS).withColumn("stem", F.explode(stems(F.col("word"))))
-        rated = attach(words, telling, "stem", "inner").groupBy("text_id", "word").agg(F.max("evidence").alias("evidence"))
+        words = words.where(F.length("word") <= _LANDMARK_CHARACTERS)
+        matched = attach(words.withColumn("stem", F.explode(stems(F.col("word")))), telling, "stem", "inner")
+        rated = matched.groupBy("text_id", "word").agg(F.max("evidence").alias("evidence"))
         within_text = Window.partitionBy("text_id").orderBy(F.desc("evidence"), F.xxhash64("text_id", "word"))
         votes = rated.withColumn("place", F.row_number().over(within_text)).where(F.col("place") <= _WORST_SENTENCES)
         return _leading_words(votes.groupBy("word").count(), F.col("count"), count)

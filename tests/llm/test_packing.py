@@ -69,12 +69,14 @@ def test_odd_and_long_texts(spark, tmp_path, vocabulary, library_encode):
     texts = dict(enumerate(ODD_TEXTS)) | {None: prose(1, 300_000)}
     docs = with_clashes(documents(spark, texts.items()), "n_tokens", "token_ids", "sequence_id")
     packed = packing.pack_texts(docs, vocabulary, layout, str(tmp_path / "out"))
-    assert unpacked(packed, layout) == {key: [*library_encode(text or ""), layout.end_id] for key, text in texts.items()}
+    expected = {doc_id: [*library_encode(text or ""), layout.end_id] for doc_id, text in texts.items()}
+    assert unpacked(packed, layout) == expected
 
 
 def test_repeated_rows_no_rows_and_foreign_ids(spark, tmp_path):
     def pack(name, *rows):
-        return records(packing.pack_tokens(table(spark, TOKENIZED, rows, 1), packing.Layout(9, 8), f"{tmp_path}/{name}"))
+        docs = table(spark, TOKENIZED, rows, partitions=1)
+        return records(packing.pack_tokens(docs, packing.Layout(9, 8), f"{tmp_path}/{name}"))
 
     assert [row["doc_ids"] for row in pack("repeats", (1, [5]), (1, [5]), (2, None))] == [[1, 1, 2]]
     assert pack("nothing") == []

@@ -95,7 +95,10 @@ def test_held_out_toxicity(spark, data_root):
 
 def test_held_out_labels_and_languages_teach_nothing(spark, data_root, tmp_path):
     small, held_out = f"{data_root}/sf0.001", "crc32(string(doc_id)) % 3 = 1"
-    spoiled = {"documents": ["text", f"if({held_out}, 'xx', lang) AS lang"], "labels": [f"if({held_out}, 1, toxic) AS toxic"]}
+    spoiled = {
+        "documents": ["text", f"if({held_out}, 'xx', lang) AS lang"],
+        "labels": [f"if({held_out}, 1, toxic) AS toxic"],
+    }
     for name, columns in spoiled.items():
         rows = queries.read_corpus_table(spark, small, name).selectExpr("doc_id", *columns)
         rows.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -38,7 +38,8 @@ def made(kind, rows):
 @pytest.mark.parametrize("kind", ["ties", "clusters", "lengths"])
 def test_many_shelves_and_blocks_give_the_brute_force_result(spark, kind):
     vectors = list(enumerate(made(kind, 1500).tolist()))
-    assert top(spark, vectors[::25], vectors, 5, shelf_rows=200, block_rows=16) == top_by_hand(vectors[::25], vectors, 5)
+    queries = vectors[::25]
+    assert top(spark, queries, vectors, 5, shelf_rows=200, block_rows=16) == top_by_hand(queries, vectors, 5)
 
 
 @pytest.mark.parametrize("kind", ["clusters", "lengths"])

@@ -53,7 +53,8 @@ def test_the_index_tiles_standard_archives(spark, tmp_path):
         record = gzip.decompress(archives[entry["archive"]][entry["offset"] :][: entry["length"]])
         header, _, block = record.decode().partition("\r\n\r\n")
         _, url, html = pages[entry["page_id"]]
-        required = {f"WARC-Target-URI: {url}", "WARC-Date: 2024-03-21T00:00:00Z", f"Content-Length: {len(block.encode()) - 4}"}
+        length = len(block.removesuffix("\r\n\r\n").encode())
+        required = {f"WARC-Target-URI: {url}", "WARC-Date: 2024-03-21T00:00:00Z", f"Content-Length: {length}"}
         assert header.startswith("WARC/1.1\r\n") and required <= set(header.split("\r\n"))
         assert (entry["url"], entry["payload_digest"]) == (url, hashlib.sha256(html.encode()).hexdigest())
         assert (html in block) == (entry["page_id"] < 30)
@@ -67,13 +68,15 @@ def test_only_the_selected_ranges_are_read_and_damage_is_noticed(spark, tmp_path
         archive.seek(victim["offset"] + victim["length"] // 2)
         archive.write(b"deliberate damage")
     selected = by_id(collection.read_pages("page_id IN (9, 11, 25)"), "page_id")
-    assert {key: row["payload"].decode() for key, row in selected.items()} == {n: prose(n % 20, 40) for n in (9, 11, 25)}
+    pages = {page_id: row["payload"].decode() for page_id, row in selected.items()}
+    assert pages == {page_id: prose(page_id % 20, 40) for page_id in (9, 11, 25)}
     with pytest.raises(PythonException, match="DamagedRecordError"):
         collection.read_pages("page_id = 10").collect()
 
 
 def test_ranges_merge_across_small_gaps_up_to_a_size():
-    entries = [{"offset": offset, "length": length} for offset, length in [(0, 10), (15, 10), (31, 9), (40, 60), (100, 1)]]
+    ranges = [(0, 10), (15, 10), (31, 9), (40, 60), (100, 1)]
+    entries = [{"offset": offset, "length": length} for offset, length in ranges]
     groups = coalesce_ranges(entries, max_gap=5, max_read=50)
     assert [[entry["offset"] for entry in group] for group in groups] == [[0, 15], [31], [40], [100]]
 
