@@ -74,7 +74,7 @@ def check_rules(wanted: DataFrame, statuses: DataFrame) -> DataFrame:
 def prerequisite_check(
     rules: DataFrame, gate_days: DataFrame, run_log: DataFrame, mode: Mode = "same_day"
 ) -> DataFrame:
-    """Every rule of each gate and date in ``gate_days``, with its ``error``, the run it met and whether it ``passed``."""
+    """Every rule of the ``gate_days``, with its ``error``, the run it met and whether it ``passed``."""
     wanted = gate_days.join(validate_rules(rules), "gate_id")
     if mode == "same_day":
         statuses = last_run_per_day(run_log).withColumn("run_date", F.col("ref_date"))

@@ -101,13 +101,15 @@ WHERE upstream_status NOT IN allowed_status"""
 
 CLOSED_GATE_REASONS = f"""
 WITH {_CHECKS}
-SELECT gate_id, ref_date, 'invalid rule' AS cause, arg_min(error || ' in ' || rule_name || '!', rule_name) AS explanation
+SELECT gate_id, ref_date, 'invalid rule' AS cause,
+       arg_min(error || ' in ' || rule_name || '!', rule_name) AS explanation
 FROM gate_requests JOIN ({VALIDATE_RULES}) USING (gate_id)
 WHERE ref_date IS NOT NULL AND error IS NOT NULL GROUP BY 1, 2
 UNION ALL
 SELECT gate_id, ref_date, 'unmet rule',
        string_agg('LogTask ''' || rule_name || ''' : ' || checks.task_id || ' logStatus ' || status
-                  || ' does not match with allowed status: ' || allowed_status::VARCHAR || '!', chr(10) ORDER BY rule_name)
+                  || ' does not match with allowed status: ' || allowed_status::VARCHAR || '!',
+                  chr(10) ORDER BY rule_name)
 FROM checks JOIN gate_rules USING (gate_id, rule_name) WHERE NOT passed GROUP BY 1, 2"""
 
 CATCH_UP_PLAN = f"""
@@ -120,7 +122,8 @@ pending AS (
       AND (include_weekend IN (0, 1) AND ref_date IN (SELECT holiday_date FROM holidays)
            OR include_weekend = 1 AND isodow(ref_date) > 5) IS NOT TRUE),
 rules AS (
-    SELECT run_date, gate_id, g.task_id, coalesce(status, -1) AS status, if(error IS NULL, allowed_status, []) AS allowed
+    SELECT run_date, gate_id, g.task_id, coalesce(status, -1) AS status,
+           if(error IS NULL, allowed_status, []) AS allowed
     FROM pending p JOIN gate_rules g ON g.gate_id = p.task_id JOIN ({VALIDATE_RULES}) USING (gate_id, rule_name)
     LEFT JOIN last_runs r ON r.task_id = g.task_id AND r.ref_date = run_date),
 states AS (

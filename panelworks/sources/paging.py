@@ -68,7 +68,8 @@ def _probe(spark: SparkSession, service: Service, quiet_pages: int) -> DataFrame
         waves.append(saved)
         fetched, last_page = read_together(waves), saved.metrics["unusable"]
         if not last_page and saved.metrics["low"] == saved.metrics["high"]:
-            last_page = fetched.where(F.col("content") != saved.metrics["low"]).agg(F.zeroifnull(F.max(page)) + 1).first()[0]
+            before_the_run = fetched.where(F.col("content") != saved.metrics["low"])
+            last_page = before_the_run.agg(F.zeroifnull(F.max(page)) + 1).first()[0]
         if last_page:
             return fetched.where(page <= last_page).drop("content")
         wave = range(wave.stop, wave.stop + max(len(wave), wave.stop // 2))

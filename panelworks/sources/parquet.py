@@ -147,7 +147,8 @@ class ParquetTable:
             self._rewrite(Version(), rows, [])
             return
         key = F.struct(*keys).alias("_key")
-        self.rewrite(lambda old: lookup(rows.select("*", key), old.select(key), "_key", "anti").drop("_key"), append=True)
+        keyed = rows.select("*", key)
+        self.rewrite(lambda old: lookup(keyed, old.select(key), "_key", "left_anti").drop("_key"), append=True)
 
     def append_records(self, records: Records) -> None:
         """Append a few bookkeeping rows, such as a run's events, to a table with a known schema."""
@@ -217,7 +218,8 @@ class ParquetTable:
         # Adopted files may be partitioned in a way of their own, which one scan can't mix with another.
         kinds = [list(map(self._location, some)) for _, some in groupby(sorted(folders, key=_is_adopted), _is_adopted)]
         columns = [f"`{name}`" for name in schema.names]
-        return reduce(DataFrame.union, (self.spark.read.schema(schema).parquet(*kind).select(columns) for kind in kinds))
+        scans = [self.spark.read.schema(schema).parquet(*locations).select(columns) for locations in kinds]
+        return reduce(DataFrame.union, scans)
 
     def _rewrite(self, base: Version, rows: DataFrame, replaced: Sequence[str]) -> Saved:
         staged = self.stage(rows)

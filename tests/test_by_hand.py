@@ -58,26 +58,46 @@ CASES = {
                 update(7, 1, None, 1, "no id"),
             ],
         },
-        [("a", 7, at(4), 1, " it's ''done'' ", True), ("b", 7, at(4), None, None, True), ("c", 7, at(4), 2, "begun", False)],
+        [
+            ("a", 7, at(4), 1, " it's ''done'' ", True),
+            ("b", 7, at(4), None, None, True),
+            ("c", 7, at(4), 2, "begun", False),
+        ],
     ),
     "latest_task_status_as_of": (
         {
-            "run_log": [("B", 1, at(5, 23, 59, 59, 999999), 1), ("a", 1, at(5, 23, 59, 59, 999999)), ("c", 1, at(8), 2)],
+            "run_log": [
+                ("B", 1, at(5, 23, 59, 59, 999999), 1),
+                ("a", 1, at(5, 23, 59, 59, 999999)),
+                ("c", 1, at(8), 2),
+            ],
             "gate_requests": [(1, 9, D[4]), (2, 9, D[5]), (3, 8, D[5]), (4, 9, D[7]), (5, 9, D[8]), (6, 9, None)],
         },
         [(1, D[5], "a", None, D[5]), (1, D[7], "a", None, D[5]), (1, D[8], "c", 2, D[8])],
     ),
     "recent_runs": (
         {"run_log": [*TWELVE_RUNS, ("other", 2, at(9), 5, "newest")]},
-        [("other", 2, at(9), 5, "newest", 1), *((*TWELVE_RUNS[number], None, None, 13 - number) for number in range(3, 12))],
+        [
+            ("other", 2, at(9), 5, "newest", 1),
+            *((*TWELVE_RUNS[number], None, None, 13 - number) for number in range(3, 12)),
+        ],
     ),
     "recent_runs_per_task": (
         {"run_log": [*TWELVE_RUNS, ("other", 2, at(1))]},
-        [("other", 2, at(1), None, None, 1), *((*TWELVE_RUNS[number], None, None, 12 - number) for number in range(2, 12))],
+        [
+            ("other", 2, at(1), None, None, 1),
+            *((*TWELVE_RUNS[number], None, None, 12 - number) for number in range(2, 12)),
+        ],
     ),
     "gate_blockers": (
         {
-            "gate_rules": [(10, "a", 1, [1]), (10, "b", 1, [1, 3]), (10, "c", 2, [1]), (11, "a", 3, [-1]), (12, "a", 4, [0])],
+            "gate_rules": [
+                (10, "a", 1, [1]),
+                (10, "b", 1, [1, 3]),
+                (10, "c", 2, [1]),
+                (11, "a", 3, [-1]),
+                (12, "a", 4, [0]),
+            ],
             "gate_requests": [(1, 10, D[4]), (2, 10, D[4]), (3, 10, D[5]), (4, 11, D[4]), (5, 12, D[4]), (6, 10, None)],
             "run_log": [("a", 1, at(4), 3), ("b", 2, at(4), 1), ("c", 3, at(4), None)],
         },
@@ -85,11 +105,23 @@ CASES = {
     ),
     "gate_open_times": (
         {
-            "gate_rules": [(10, "a", 1, [1]), (10, "b", 2, [1]), (11, "a", 1, [-1]), (12, "a", 3, [1]), (13, "a", None, [1])],
+            "gate_rules": [
+                (10, "a", 1, [1]),
+                (10, "b", 2, [1]),
+                (11, "a", 1, [-1]),
+                (12, "a", 3, [1]),
+                (13, "a", None, [1]),
+            ],
             "gate_requests": [(gate, gate, D[4]) for gate in range(10, 15)],
             "run_log": [
-                *[("a", 1, at(4, 1), 1), ("b", 1, at(4, 2), 2), ("c", 2, at(4, 2), 1), ("d", 1, at(4, 3), 1)],
-                *[("e", 2, at(4, 4), 2), ("f", 3, at(4, 5), 1), ("g", 3, at(4, 5), 2), ("h", 3, at(3, 23), 1)],
+                ("a", 1, at(4, 1), 1),
+                ("b", 1, at(4, 2), 2),
+                ("c", 2, at(4, 2), 1),
+                ("d", 1, at(4, 3), 1),
+                ("e", 2, at(4, 4), 2),
+                ("f", 3, at(4, 5), 1),
+                ("g", 3, at(4, 5), 2),
+                ("h", 3, at(3, 23), 1),
             ],
         },
         [(10, D[4], at(4, 3)), (11, D[4], at(4)), (12, D[4], None), (14, D[4], at(4))],
@@ -98,8 +130,14 @@ CASES = {
         {
             "gate_rules": [(10, "after 1", 1, [1]), (11, "after 1", 1, [1]), (11, "broken", 1, None)],
             "run_log": [
-                *[("yesterday", 1, at(3, 23), 1), ("good", 1, at(4, 1), 1), ("x", 1, at(4, 3), 1), ("y", 1, at(4, 3))],
-                *[("together", 10, at(4, 1)), ("fine", 10, at(4, 2)), ("late", 10, at(4, 4)), ("unjudged", 11, at(4))],
+                ("yesterday", 1, at(3, 23), 1),
+                ("good", 1, at(4, 1), 1),
+                ("x", 1, at(4, 3), 1),
+                ("y", 1, at(4, 3)),
+                ("together", 10, at(4, 1)),
+                ("fine", 10, at(4, 2)),
+                ("late", 10, at(4, 4)),
+                ("unjudged", 11, at(4)),
             ],
         },
         [("late", "after 1", 10, 1, "y", -1), ("together", "after 1", 10, 1, None, -1)],
@@ -107,15 +145,22 @@ CASES = {
     "closed_gate_reasons": (
         {
             "gate_rules": [
-                *[(1, "b", 88, [3, 1]), (1, "Z", 89, []), (1, "met", 88, [2]), (3, "open", 88, [2])],
-                *[(2, "a", 88, [1]), (2, "b", None, None), (2, "c", 88, [7])],
+                (1, "b", 88, [3, 1]),
+                (1, "Z", 89, []),
+                (1, "met", 88, [2]),
+                (3, "open", 88, [2]),
+                (2, "a", 88, [1]),
+                (2, "b", None, None),
+                (2, "c", 88, [7]),
             ],
             "gate_requests": [(1, 1, D[4]), (2, 1, D[4]), (3, 2, D[4]), (4, 2, None), (5, 3, D[4]), (6, 4, D[4])],
             "run_log": [("a", 88, at(4), 1), ("b", 88, at(4), 2)],
         },
         [
             (
-                *(1, D[4], "unmet rule"),
+                1,
+                D[4],
+                "unmet rule",
                 "LogTask 'Z' : 89 logStatus -1 does not match with allowed status: []!\n"
                 "LogTask 'b' : 88 logStatus 2 does not match with allowed status: [3, 1]!",
             ),
@@ -127,8 +172,14 @@ CASES = {
             "log_tasks": [*((task, "", "", "daily", 0) for task in range(1, 10)), (10, "", "", "daily", 1), (11,)],
             "run_log": [(f"run {task}", task, at(9), {2: None, 8: 3}.get(task, 2)) for task in (*range(1, 9), 10, 11)],
             "gate_rules": [
-                *[(2, "after 1", 1, [1]), (3, "after 2", 2, [1]), (3, "after 8", 8, [3]), (4, "while 1 fails", 1, [2])],
-                *[(5, "after 2", 2, [1]), (5, "while 1 fails", 1, [2]), (6, "itself", 6, [1]), (7, "broken", 1, [1, 9])],
+                (2, "after 1", 1, [1]),
+                (3, "after 2", 2, [1]),
+                (3, "after 8", 8, [3]),
+                (4, "while 1 fails", 1, [2]),
+                (5, "after 2", 2, [1]),
+                (5, "while 1 fails", 1, [2]),
+                (6, "itself", 6, [1]),
+                (7, "broken", 1, [1, 9]),
             ],
         },
         [(D[9], task, -1 if task == 2 else 2, turn) for task, turn in enumerate([1, 2, 3, 1, None, None, None], 1)],
@@ -139,8 +190,11 @@ CASES = {
             "gate_requests": [(1, 0, D[8], 0), (2, 0, D[8], 1), (3, 0, D[12], 1), (4, 0, D[8], 2), (5, 0, None, 1)],
         },
         [
-            *[(1, D[8], D[9], D[7], 1), (2, D[8], D[12], D[7], 4), (3, D[12], D[12], D[7], 0)],
-            *[(4, D[8], None, None, None), (5, None, None, None, None)],
+            (1, D[8], D[9], D[7], 1),
+            (2, D[8], D[12], D[7], 4),
+            (3, D[12], D[12], D[7], 0),
+            (4, D[8], None, None, None),
+            (5, None, None, None, None),
         ],
     ),
     "missed_runs": (
@@ -157,7 +211,10 @@ CASES = {
             "log_tasks": [(1, "", "", "", 1), (2, "", "", "", 0), (3,), (4,), (5,)],
             "run_log": [
                 *((f"good {task}", task, at(7, 9), 1) for task in (1, 2, 3)),
-                *[("same time", 1, at(7, 9), 2), ("later", 1, at(7, 10)), ("never good", 4, at(1), 3), ("x", 9, at(12))],
+                ("same time", 1, at(7, 9), 2),
+                ("later", 1, at(7, 10)),
+                ("never good", 4, at(1), 3),
+                ("x", 9, at(12)),
             ],
         },
         [(1, at(7, 9), 1, 1), (2, at(7, 9), 0, 3), (3, at(7, 9), 0, 5), (4, None, 1, None), (5, None, 0, None)],
@@ -168,8 +225,10 @@ CASES = {
             "run_log": [("exported", 1, at(4))],
             "run_events": [
                 *[("sound", seq, 1, at(4), at(4), 2) for seq in (0, 1, 1)],
-                *[("exported", 1, 1, at(4), at(4), 1), ("EXPORTED", 1, 1, at(4), at(4), None)],
-                *[("bad", 0, 1, at(4), at(4, 2), 2), *[("bad", 2, 5, at(4), at(4, 1), 3)] * 2],
+                ("exported", 1, 1, at(4), at(4), 1),
+                ("EXPORTED", 1, 1, at(4), at(4), None),
+                ("bad", 0, 1, at(4), at(4, 2), 2),
+                *[("bad", 2, 5, at(4), at(4, 1), 3)] * 2,
             ],
         },
         [
@@ -178,24 +237,44 @@ CASES = {
         ],
     ),
     "task_failure_trend": (
-        {"run_log": [("a", 1, at(1), 2), ("b", 1, at(1, 23)), ("c", 1, at(7), 2), ("d", 1, at(7), 3), ("e", 1, at(8), 1)]},
+        {
+            "run_log": [
+                ("a", 1, at(1), 2),
+                ("b", 1, at(1, 23)),
+                ("c", 1, at(7), 2),
+                ("d", 1, at(7), 3),
+                ("e", 1, at(8), 1),
+            ],
+        },
         [(1, D[1], 2, 1, 2, 1, 0.5), (1, D[7], 2, 1, 4, 2, 0.5), (1, D[8], 1, 0, 3, 1, 1 / 3)],
     ),
     "outage_episodes": (
         {
             "run_log": [
-                *[("a", 1, at(1), 2), ("b", 1, at(1, 1), 3), ("c", 1, at(1, 2), 2), ("d", 1, at(1, 2, 0, 0, 500000), 1)],
-                *[("e", 1, at(5), 2), ("f", 1, at(5), 1), ("g", 1, at(5), 2), ("h", 1, at(6))],
+                ("a", 1, at(1), 2),
+                ("b", 1, at(1, 1), 3),
+                ("c", 1, at(1, 2), 2),
+                ("d", 1, at(1, 2, 0, 0, 500000), 1),
+                ("e", 1, at(5), 2),
+                ("f", 1, at(5), 1),
+                ("g", 1, at(5), 2),
+                ("h", 1, at(6)),
             ]
         },
-        [("a", 1, at(1), 2, at(1, 2, 0, 0, 500000), 7200.5), ("e", 1, at(5), 1, at(5), 0), ("g", 1, at(5), 1, None, None)],
+        [
+            ("a", 1, at(1), 2, at(1, 2, 0, 0, 500000), 7200.5),
+            ("e", 1, at(5), 1, at(5), 0),
+            ("g", 1, at(5), 1, None, None),
+        ],
     ),
     "overlapping_runs": (
         {
             "run_events": [
                 *[closed("a", 1, at(4, 1), at(4, 3))] * 2,
-                *[closed("b", 1, at(4, 1), at(4, 2)), closed("next", 1, at(4, 3), at(4, 4))],
-                *[closed("instant", 1, at(4, 2), at(4, 2)), closed("other task", 2, at(4), at(5))],
+                closed("b", 1, at(4, 1), at(4, 2)),
+                closed("next", 1, at(4, 3), at(4, 4)),
+                closed("instant", 1, at(4, 2), at(4, 2)),
+                closed("other task", 2, at(4), at(5)),
                 ("never closed", 0, 1, at(4), at(5), 2),
             ]
         },
@@ -205,7 +284,8 @@ CASES = {
         {
             "run_events": [
                 *[closed("long", 1, at(4, 0, 30), at(4, 3))] * 2,
-                *[closed("a", 2, at(4, 2), at(4, 2, 10)), closed("b", 3, at(4, 2, 10), at(4, 2, 10, 0, 250000))],
+                closed("a", 2, at(4, 2), at(4, 2, 10)),
+                closed("b", 3, at(4, 2, 10), at(4, 2, 10, 0, 250000)),
                 closed("backwards", 1, at(4, 2), at(4, 1)),
             ]
         },
@@ -214,18 +294,34 @@ CASES = {
     "pull_completeness": (
         {
             "api_responses": [
-                *[response(1, 4, 1, [9], 500), response(2, 4, 1, [1, 1, 2, "3"]), response(3, 4, 2, [2, None])],
-                *[response(4, 4, 4, []), response(5, 4, 5, [7]), response(6, 4, 5, [7], 429), response(7, 5, 2, [], 401)],
+                response(1, 4, 1, [9], 500),
+                response(2, 4, 1, [1, 1, 2, "3"]),
+                response(3, 4, 2, [2, None]),
+                response(4, 4, 4, []),
+                response(5, 4, 5, [7]),
+                response(6, 4, 5, [7], 429),
+                response(7, 5, 2, [], 401),
             ]
         },
         [(D[4], 3, 2, 6, 2, 2, 1), (D[5], 0, 2, 0, 0, 0, 0)],
     ),
     "snapshot_diff": (
         {
-            "participant_snapshot": [(D[8], 1, "a"), (D[8], 1, "B"), (D[1], 1, "z"), (D[8], 2), (D[8], 3), (D[8], None)],
+            "participant_snapshot": [
+                (D[8], 1, "a"),
+                (D[8], 1, "B"),
+                (D[1], 1, "z"),
+                (D[8], 2),
+                (D[8], 3),
+                (D[8], None),
+            ],
             "participant_records": [
-                *[record(9, 1, 1, "earlier"), record(1, 2, 1, "loses the tie"), record(2, 2, 1, "a")],
-                *[record(3, 1, 2, "", "url"), record(4, 1, 4), record(5, 1, None)],
+                record(9, 1, 1, "earlier"),
+                record(1, 2, 1, "loses the tie"),
+                record(2, 2, 1, "a"),
+                record(3, 1, 2, "", "url"),
+                record(4, 1, 4),
+                record(5, 1, None),
             ],
         },
         [(2, "changed", "tags,profile_url"), (3, "removed", None), (4, "added", None)],
@@ -234,10 +330,19 @@ CASES = {
         {
             "snapshot_history": [
                 *((D[day], key, "", "", "", "url") for day, size in ((4, 10), (18, 11)) for key in range(size)),
-                *[(D[25], 1), (D[25], 1), (D[25], 2), (D[25], 2, None, None, None, ""), (D[25], None), (D[25], None)],
+                (D[25], 1),
+                (D[25], 1),
+                (D[25], 2),
+                (D[25], 2, None, None, None, ""),
+                (D[25], None),
+                (D[25], None),
             ]
         },
-        [(D[4], 10, 0, 0, 10, 0, 0, None, False), (D[18], 11, 0, 0, 11, 0, 0, 10, False), (D[25], 6, 2, 6, 2, 2, 1, 11, True)],
+        [
+            (D[4], 10, 0, 0, 10, 0, 0, None, False),
+            (D[18], 11, 0, 0, 11, 0, 0, 10, False),
+            (D[25], 6, 2, 6, 2, 2, 1, 11, True),
+        ],
     ),
     "shared_login_urls": (
         {
@@ -256,7 +361,10 @@ CASES = {
     ),
     "participant_history": (
         {"snapshot_history": [(D[1], 1, ""), (D[1], 1), (D[4], 1, ""), (D[11], 1), (D[18], None), (D[25], 1)]},
-        [(1, *version, None, None, None) for version in [(1, D[1], D[11], ""), (2, D[11], D[18], None), (3, D[25], None, None)]],
+        [
+            (1, *version, None, None, None)
+            for version in [(1, D[1], D[11], ""), (2, D[11], D[18], None), (3, D[25], None, None)]
+        ],
     ),
     "panel_churn": (
         {"snapshot_history": PANEL},
@@ -265,8 +373,14 @@ CASES = {
     "cohort_retention": (
         {"snapshot_history": PANEL},
         [
-            *[(D[4], D[4], 2, 2, 1), (D[4], D[11], 2, 1, 0.5), (D[4], D[18], 2, 0, 0), (D[4], D[25], 2, 1, 0.5)],
-            *[(D[11], D[11], 1, 1, 1), (D[11], D[18], 1, 0, 0), (D[11], D[25], 1, 0, 0), (D[25], D[25], 1, 1, 1)],
+            (D[4], D[4], 2, 2, 1),
+            (D[4], D[11], 2, 1, 0.5),
+            (D[4], D[18], 2, 0, 0),
+            (D[4], D[25], 2, 1, 0.5),
+            (D[11], D[11], 1, 1, 1),
+            (D[11], D[18], 1, 0, 0),
+            (D[11], D[25], 1, 0, 0),
+            (D[25], D[25], 1, 1, 1),
         ],
     ),
     "participant_devices": (
@@ -275,7 +389,9 @@ CASES = {
                 record(1, 1, 1, devices=[(70, "older record")]),
                 record(2, 1, 1, devices=[None, (None, "no id"), (71, None), (71, "again"), (72, "ios")]),
                 *[record(3, 1, 2, devices=[(72, "android")])] * 2,
-                *[record(4, 1, None, devices=[(72, "nobody's")]), record(5, 1, 3, devices=[]), record(6, 1, 4)],
+                record(4, 1, None, devices=[(72, "nobody's")]),
+                record(5, 1, 3, devices=[]),
+                record(6, 1, 4),
             ]
         },
         [(1, 71, 3, None, 1), (1, 72, 5, "ios", 2), (2, 72, 1, "android", 2)],

@@ -87,7 +87,8 @@ def test_changing_one_run_leaves_the_files_of_other_days(spark, messy_dir, tmp_p
     events = frame(spark, RUN_EVENTS, (log_id, 2, 0, datetime(2030, 1, 1), None, 3), ("z", 0, 7, others[0][2], None, 2))
     compact_ledger(run_log, events)
     assert rows(run_log.read()) == [(log_id, task_id, started_at, 3, None), *others, ("z", 7, others[0][2], 2, None)]
-    assert len(before) == len({run[2].date() for run in others}) > 1 and len(before - set(run_log.current().folders)) == 1
+    assert len(before) == len({run[2].date() for run in others}) > 1
+    assert len(before - set(run_log.current().folders)) == 1
 
 
 def test_opened_runs_get_new_lasting_ids_beside_the_old_rows(spark, messy_dir, tmp_path):
