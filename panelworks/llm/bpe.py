@@ -16,6 +16,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3]
-# Just under the size at which a dictionary doubles its table.
-_MEMO_ENTRIES = 690_000
-_MEMO_WORD_BYTES = 40
+# Just under a size at which a dictionary doubles its table.
+_MEMO_ENTRIES = 340_000
+_WORD_TABLE_BYTES = 40 << 20
+_WORD_TABLE_CHUNKS = 256
 # Rare words mostly end like others, so endings up to this long are remembered as well.
 _ENDING_BYTES = 9
 _ID_BYTES = 4
@@ -89,17 +91,15 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Memo(dict):
-    """Results of ``compute`` for the keys that are ``worth_keeping``, forgotten all at once when there are many."""
+    """Results of ``compute``, forgotten all at once when there are many."""
 
-    def __init__(self, compute: Callable, worth_keeping: Callable = lambda key: True):
-        self._compute, self._worth_keeping = compute, worth_keeping
+    def __init__(self, compute: Callable):
+        self._compute = compute
 
     def __missing__(self, key: Hashable) -> object:
-        value = self._compute(key)
-        if self._worth_keeping(key):
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        self[key] = value = self._compute(key)
         return value
 
 
@@ -122,7 +122,7 @@ class Codec:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._compatible = _Memo(self._stay_apart)
         self._endings = _Memo(self._backtrack)
-        self._words = _Memo(self._encode_word, lambda word: len(word) <= _MEMO_WORD_BYTES)
+        self._recent = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """Texts are cut into words where two bytes prove that a piece ends, and each word is encoded once."""
@@ -135,8 +135,7 @@ class Codec:
         begins_word[offsets] = True
         cuts = np.flatnonzero(begins_word)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
-        ids, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return list_array(ids.view(np.int32), word_offsets[np.searchsorted(cuts, offsets)] // _ID_BYTES)
 
     def decode(self, token_ids: pa.ListArray) -> pa.BinaryArray:
@@ -144,12 +143,25 @@ class Codec:
         data, token_offsets = flat_bytes(self._bytes.take(ids))
         return binary_array(data, token_offsets[offsets])
 
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each distinct word. Recent words are kept in a table, which is far smaller than a dictionary."""
+        known = self._recent.filter(pc.is_in(self._recent["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        fresh = pa.table([new, list(map(self._encode_word, new.to_numpy(zero_copy_only=False)))], schema=known.schema)
+        self._recent = pa.concat_tables([self._recent, fresh])
+        while self._recent.nbytes > _WORD_TABLE_BYTES or self._recent["word"].num_chunks > _WORD_TABLE_CHUNKS:
+            self._recent = pa.Table.from_batches(self._recent.to_batches()[1:], known.schema)
+        both = pa.concat_tables([known, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
     def _encode_word(self, word: bytes) -> bytes:
-        if not word.removeprefix(b" ").isalpha():
-            pieces = self._split(word.decode(errors="surrogateescape"))
-            if len(pieces) > 1:
-                return b"".join([self._words[piece.encode(errors="surrogateescape")] for piece in pieces])
-        piece = word.decode("latin-1")
+        if word.removeprefix(b" ").isalpha():
+            return self._encode_piece(word)
+        pieces = self._split(word.decode(errors="surrogateescape"))
+        return b"".join([self._encode_piece(piece.encode(errors="surrogateescape")) for piece in pieces])
+
+    def _encode_piece(self, data: bytes) -> bytes:
+        piece = data.decode("latin-1")
         return array("i", [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)).tobytes()
 
     def _backtrack(self, piece: str) -> tuple[int, ...]:

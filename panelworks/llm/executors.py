@@ -56,7 +56,12 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     prepare_executors(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def in_worker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_allocator()
+        return function(batches)
+
+    return rows.mapInArrow(in_worker, schema)
 
 
 def with_text_columns(
@@ -72,9 +77,15 @@ def with_text_columns(
 
     @F.arrow_udf(added)
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _share_allocator()
         for texts in batches:
             for chunk in text_chunks(texts):
                 yield pa.StructArray.from_arrays(compute(chunk), added.names).cast(arrow_type)
 
     # A filter can't be pushed below a generator, where it would call the function a second time.
     return docs.select(*other_columns(docs, added.names), F.inline(F.array(from_text("text"))))
+
+
+def _share_allocator() -> None:
+    """Let Arrow reuse what NumPy has freed. With an allocator each, a worker holds on to both their peaks."""
+    pa.set_memory_pool(pa.system_memory_pool())
