@@ -138,12 +138,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the member of its
     neighbourhood with the least hash, and the graph shrinks by a constant factor in every pass.
+    Every other pass leaves the node itself out of its neighbourhood, so that all leaves of a star merge at once.
     """
     remaining = save(_undirected(edges))
     merges = []
     for seed in count():
-        ends = remaining.frame.selectExpr("explode(array(src, dst)) AS node", "src", "dst")
-        choice = F.expr(f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)")
+        ends = remaining.frame.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
+        choice = F.col("neighbour")
+        if seed % 2:
+            choice = F.expr(f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour)")
         merge = materialize(
             ends.groupBy("node").agg(F.min_by(choice, F.xxhash64(F.lit(seed), choice)).alias("component"))
         )
