@@ -76,9 +76,13 @@ def judge_quality(
     is a group of its own. Repeated rows each count and get the same verdict, whatever their ids, and
     no rows give no rows. Columns named like a result are replaced.
     """
-    counted = count_text(docs.select(carry(keep or docs.columns), "lang", "source", "text")).drop("text")
+    kept_columns = keep or docs.columns
+    counted = count_text(docs.select(carry(kept_columns), "lang", "source", "text")).drop("text")
     base_failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
-    measured = materialize(counted.withColumn("base_failed", base_failed))
+    measured = counted.withColumn("base_failed", base_failed)
+    # The counts are needed twice. With the texts, they are counted again rather than the corpus copied.
+    if "text" not in kept_columns:
+        measured = materialize(measured)
     sketches = materialize(sketch_signals(measured.where("NOT base_failed"), rules))
     limits = adaptive_limits(sketches, rules, min_group_docs)
 
