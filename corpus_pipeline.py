@@ -23,7 +23,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or lie far outside what is usual for their language and source."""
-    return release(quality.judge_quality(_set_aside(docs, "text", "lang", "source"), keep=["carried"]).where("kept"))
+    return release(quality.judge_quality(_set_aside(docs, "text", "lang", "source")).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
