@@ -35,8 +35,8 @@ from panelworks.llm.ragged import (
 from panelworks.llm.string_kernel import Landmarks, SubsequenceKernel
 from panelworks.workspace import save
 
-# A longer run of words without a full stop is read as several sentences.
-_SENTENCE_WORDS = 24
+# A longer run of words without a full stop is read as several sentences, and one without a space as several words.
+_SENTENCE_WORDS, _WORD_CHARACTERS = 24, 256
 # This many single letters in a row are a word that was spelled out with gaps.
 _SPELLED_LETTERS = 4
 _LANDMARK_CHARACTERS = 32
@@ -155,7 +155,7 @@ def fit_toxicity(
     """Train on ``text`` and ``toxic``, at most ``max_examples`` distinct rows, such as a ``labelled_sample``.
 
     The landmarks are the words that mark toxic texts, and the words of clean texts that look most like
-    them. In each pass the executors find the worst sentences of every text, and the machine is fitted to
+    them. In each pass the tasks find the worst sentences of every text, and the machine is fitted to
     those of the toxic texts, to all found so far in the clean ones, and to the marking words with a
     character inserted. The border is raised until at most the share ``false_alarms`` of clean texts is
     beyond it. Repeated rows count once, and rows without a label not at all. If nothing tells the labels
@@ -290,6 +290,8 @@ def _fit_machine(toxic: np.ndarray, clean: np.ndarray, landmarks: Landmarks, cos
 def _sentences(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
     """The distinct words of every sentence, as lower-case letters only, and the text of each sentence."""
     raw = split_words(texts)
+    if pc.utf8_length(raw.vocabulary).to_numpy().max(initial=0) > _WORD_CHARACTERS:
+        raw = split_words(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{_WORD_CHARACTERS}}}", r"\0 "))
     letters = pc.replace_substring_regex(pc.utf8_lower(raw.vocabulary), r"[^\pL\pM]+", "").dictionary_encode()
     vocabulary, ids = letters.dictionary, letters.indices.to_numpy()[raw.ids]
     sizes = pc.utf8_length(vocabulary).to_numpy()[ids]

@@ -103,7 +103,9 @@ class WarcCollection:
         Records up to ``max_gap_bytes`` apart share one read. A damaged record is an error.
         """
         places = entries.select("archive", "offset", "length", "record_id")
-        ordered = places.repartition("archive", F.expr(f"offset DIV {_MAX_READ_BYTES}"))
+        # Without a number, Spark would size the tasks by the small index rows rather than by the records.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = places.repartition(tasks, "archive", F.expr(f"offset DIV {_MAX_READ_BYTES}"))
         reader = partial(_read_archives, self._archives(), max_gap_bytes)
         return map_batches(ordered.sortWithinPartitions("archive", "offset"), reader, _RECORDS)
 

@@ -60,7 +60,7 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
 
 def test_odd_long_and_repeated_texts(spark, model):
     long = prose(1, 300_000).replace(".", "")
-    *harmless, first, second = scores(spark, model, [*ODD_TEXTS, "x" * 100_000, long, *[f"{long} nitwit"] * 2])
+    *harmless, first, second = scores(spark, model, [*ODD_TEXTS, "x" * 5_000_000, long, *[f"{long} nitwit"] * 2])
     assert all(0 <= score < 0.7 for score in harmless) and 0.7 <= first == second <= 1
 
 
