@@ -10,7 +10,6 @@ import base64
 from array import array
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -21,20 +20,21 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.executors import prepare_executors, with_text_columns
+from panelworks.llm.executors import kept_in_worker, prepare_executors, with_text_columns
 from panelworks.llm.ragged import binary_array, flat_bytes, flat_values, list_array
 
-# The published pattern that cuts a text into the pieces within which these vocabularies merge.
+# The published pattern that cuts a text into the pieces within which these vocabularies merge. What is a
+# letter or number follows the Unicode version of the ``regex`` module, which may be newer than a model's own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3]
 # Just under a size at which a dictionary doubles its table.
 _MEMO_ENTRIES = 340_000
-_WORD_TABLE_BYTES = 40 << 20
+_WORD_TABLE_BYTES = 32 << 20
 _WORD_TABLE_CHUNKS = 256
 # Rare words mostly end like others, so endings up to this long are remembered as well.
-_ENDING_BYTES = 9
+_ENDING_BYTES = 7
 _ID_BYTES = 4
 _BEFORE_PAIR, _WITHIN_PAIR = 1, 2
 
@@ -212,7 +212,6 @@ def _sure_borders() -> np.ndarray:
     return borders.ravel()
 
 
-@lru_cache(maxsize=1)
 def codec(vocabulary: Vocabulary) -> Codec:
     """This process's codec, whose automaton and memos outlive a task."""
-    return Codec(vocabulary)
+    return kept_in_worker(vocabulary, lambda: Codec(vocabulary))

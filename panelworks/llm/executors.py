@@ -1,11 +1,13 @@
 """Running this package's batch functions on the executors."""
 
+import gc
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,9 @@ from panelworks.workspace import shared_root
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 _supplying = Lock()
+_kept: dict[Hashable, Any] = {}
+
+Kept = TypeVar("Kept")
 
 
 def prepare_executors(spark: SparkSession) -> None:
@@ -56,9 +61,10 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     prepare_executors(rows.sparkSession)
+    operator = uuid.uuid4()
 
     def in_worker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _share_allocator()
+        _begin_task(operator)
         return function(batches)
 
     return rows.mapInArrow(in_worker, schema)
@@ -72,12 +78,12 @@ def with_text_columns(
     Only the text travels to Python, once, however the new columns are used afterwards.
     """
     prepare_executors(docs.sparkSession)
-    added = StructType.fromDDL(schema)
+    operator, added = uuid.uuid4(), StructType.fromDDL(schema)
     arrow_type = pa.struct(to_arrow_schema(added))
 
     @F.arrow_udf(added)
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _share_allocator()
+        _begin_task(operator)
         for texts in batches:
             for chunk in text_chunks(texts):
                 yield pa.StructArray.from_arrays(compute(chunk), added.names).cast(arrow_type)
@@ -86,6 +92,18 @@ def with_text_columns(
     return docs.select(*other_columns(docs, added.names), F.inline(F.array(from_text("text"))))
 
 
-def _share_allocator() -> None:
-    """Let Arrow reuse what NumPy has freed. With an allocator each, a worker holds on to both their peaks."""
+def kept_in_worker(key: Hashable, build: Callable[[], Kept]) -> Kept:
+    """What ``build`` returns, shared by the tasks of one operator in a Python worker until another operator's come."""
+    if key not in _kept:
+        _kept[key] = build()
+    return _kept[key]
+
+
+def _begin_task(operator: uuid.UUID) -> None:
+    if operator not in _kept:
+        _kept.clear()
+        _kept[operator] = None
+        gc.collect()
+    # Arrow can then reuse what NumPy has freed. With an allocator each, a worker holds on to both their peaks.
     pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
