@@ -3,11 +3,11 @@
 import importlib
 import importlib.util
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
 from panelworks.plans.index import JOBS
-from panelworks.schemas import TABLES
 from panelworks.workspace import small_frame
 
 
@@ -30,8 +30,8 @@ def stated_sql(name):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
