@@ -5,14 +5,13 @@ import re
 import zlib
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from panelworks.llm import queries, queries_sql
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, records, with_clashes
 from tests.llm.test_mixing import assert_meets_targets
 from tests.llm.test_quality import counts_by_hand
@@ -40,10 +39,7 @@ def is_held_out(doc_id):
 
 @pytest.mark.parametrize("name", ["nearest_embeddings", "similar_documents", "archived_pages"])
 def test_job_matches_its_sql(spark, sample, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "pages"):
-            connection.read_parquet(f"{sample}/{table}.parquet").create_view(table)
-        expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    expected = run_sql(getattr(queries_sql, name.upper()), sample)
     assert_same_table(getattr(queries, name)(spark, sample).toArrow(), expected)
 
 
