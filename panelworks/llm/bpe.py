@@ -10,6 +10,7 @@ import base64
 from array import array
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 from panelworks.llm.executors import kept_in_worker, prepare_executors, with_text_columns
 from panelworks.llm.ragged import binary_array, flat_bytes, flat_values, list_array
 
-# The published pattern that cuts a text into the pieces within which these vocabularies merge. What is a
-# letter or number follows the Unicode version of the ``regex`` module, which may be newer than a model's own.
+# The published pattern that cuts a text into the pieces within which these vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -120,6 +120,7 @@ class Codec:
         self._reach = max(self._sizes)
         self._borders = _sure_borders()
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._stand_ins = _Memo(_stand_in)
         self._compatible = _Memo(self._stay_apart)
         self._endings = _Memo(self._backtrack)
         self._recent = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
@@ -157,9 +158,15 @@ class Codec:
     def _encode_word(self, word: bytes) -> bytes:
         if word.removeprefix(b" ").isalpha():
             return self._encode_piece(word)
-        pieces = self._split(word.decode(errors="surrogateescape"))
+        pieces = self._pieces(word.decode(errors="surrogateescape"))
         return b"".join([self._encode_piece(piece.encode(errors="surrogateescape")) for piece in pieces])
 
+    def _pieces(self, word: str) -> list[str]:
+        masked = word.translate(self._stand_ins)
+        if masked == word:
+            return self._split(word)
+        return [word[start:stop] for start, stop in pairwise(accumulate(map(len, self._split(masked)), initial=0))]
+
     def _encode_piece(self, data: bytes) -> bytes:
         piece = data.decode("latin-1")
         return array("i", [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)).tobytes()
@@ -202,6 +209,15 @@ class Codec:
         return parts == ([left, right] if left else [right])
 
 
+def _stand_in(code: int) -> int:
+    """The character itself, or a punctuation mark if it is a letter or number to the ``regex`` module alone.
+
+    That module knows a later Unicode version than tiktoken, whose tables are those of Arrow, version 16.
+    """
+    too_new = regex.match(r"[\p{L}\p{N}]", chr(code)) and not pc.utf8_is_alnum(chr(code)).as_py()
+    return ord("!") if too_new else code
+
+
 def _sure_borders() -> np.ndarray:
     """For each pair of bytes, whether a piece of ``SPLIT_PATTERN`` always begins before it or within it."""
     borders = np.zeros((256, 256), np.uint8)

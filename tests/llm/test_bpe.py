@@ -3,6 +3,7 @@ import random
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,12 +13,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, records, table, with_c
 
 BYTES = tuple(bytes([value]) for value in range(256))
 TRICKY = st.text(alphabet=" \t\n\r\x1c\x85  　'stdlmrevA1٣é€—あ😀.!", max_size=30)
-# The two regular-expression engines know different Unicode versions, so they class the very newest letters apart.
-ASSIGNED = st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=30)
+ANY = st.text(st.characters(exclude_categories=["Cs"]), max_size=30)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(TRICKY | ASSIGNED, min_size=1, max_size=4))
+@given(st.lists(TRICKY | ANY, min_size=1, max_size=4))
 def test_any_texts_encode_as_the_library_does(vocabulary, library_encode, texts):
     coder = bpe.codec(vocabulary)
     encoded = coder.encode(pa.array(texts))
@@ -25,6 +25,17 @@ def test_any_texts_encode_as_the_library_does(vocabulary, library_encode, texts)
     assert coder.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_number_ends_pieces_where_the_library_ends_them():
+    # With these tokens, any character merges with the one after it unless a piece ends between them.
+    tokens = (*BYTES, *(byte + after for byte in BYTES for after in (b"a", b"1", b"!")))
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("tiny", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    texts = [f"{character}a{character}1{character}!" for character in characters]
+    encoded = bpe.Codec(bpe.Vocabulary(tokens)).encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != library.encode_ordinary(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     draw = random.Random(seed)
