@@ -5,6 +5,9 @@ it in the fewest bits. Escapes follow method C (Moffat, 1990), with full exclusi
 
 A string of bytes is kept as one integer, its bytes behind a leading 1. Shifting out the last byte
 gives its context, and masking off the first gives its parent in the tree.
+
+Small trees go to the tasks. Large ones stay tables, with the same code lengths: tasks get the prices
+of the common n-grams, and a join prices the others.
 """
 
 from collections.abc import Iterator
@@ -14,18 +17,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.llm.context_tables import ALPHABET, cost_terms, price_ngrams, with_suffixes
 from panelworks.llm.executors import map_batches, with_text_columns
-from panelworks.llm.frames import attach
-from panelworks.llm.ragged import flat_bytes, sums, text_chunks
+from panelworks.llm.frames import attach, carry, release
+from panelworks.llm.ragged import flat_bytes, list_array, offsets_of, sums, text_chunks
+from panelworks.operators.joins import lookup
 from panelworks.workspace import save
 
 UNDETERMINED = "und"
 
 _MAX_ORDER = 6
-_ALPHABET = 256
 
 
 class ContextTree:
@@ -56,7 +60,7 @@ class ContextTree:
             probability[asking] *= np.where(seen, self.counts[at], escapes) / mass
             uncoded[asking] = ~seen
             ruled_out_count[asking], ruled_out_bytes[asking] = self._ruled_out[node], escapes
-        probability[uncoded] /= _ALPHABET - ruled_out_bytes[uncoded]
+        probability[uncoded] /= ALPHABET - ruled_out_bytes[uncoded]
         return -np.log2(probability)
 
 
@@ -67,16 +71,18 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
     def code_lengths(self, texts: pa.StringArray) -> np.ndarray:
         """The bits that each whole text (row) costs in each language (column)."""
-        ngrams, offsets = _ngrams(texts, self.order)
-        encoded = pa.array(ngrams).dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        distinct, places, offsets = _distinct_ngrams(texts, self.order)
         return np.column_stack([sums(tree.code_lengths(distinct)[places], offsets) for tree in self.trees.values()])
 
     def predict(self, texts: pa.StringArray) -> list[pa.Array]:
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        unknown = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) | (not self.trees)
+        unknown = ~_has_letter(texts) | (not self.trees)
         fewest = bits.min(axis=1)
         posterior = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
         return [
@@ -85,26 +91,85 @@ class LanguageModel:
             pa.array(fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=unknown),
         ]
 
+    def identify(self, docs: DataFrame) -> DataFrame:
+        return with_text_columns(docs, self.predict, "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE")
+
+
+@dataclass(frozen=True)
+class PriceList:
+    """The ``bits`` that each of some ascending ``ngrams`` (column) costs in each language (row)."""
 
-def fit_languages(labelled: DataFrame, order: int = 3, max_ngrams: int = 2_000_000) -> LanguageModel:
+    order: int
+    ngrams: np.ndarray
+    bits: np.ndarray
+
+    def price(self, texts: pa.StringArray) -> list[pa.Array | np.ndarray]:
+        """Per text: whether it has a letter, what its listed n-grams cost in each language, and the other n-grams."""
+        distinct, places, offsets = _distinct_ngrams(texts, self.order)
+        listed, at = _find(self.ngrams, distinct)
+        bits = np.column_stack([sums((prices[at] * listed)[places], offsets) for prices in self.bits])
+        unlisted = ~listed[places]
+        return [
+            _has_letter(texts),
+            list_array(bits.ravel(), np.arange(len(texts) + 1) * len(self.bits)),
+            list_array(distinct[places[unlisted]], offsets_of(sums(unlisted, offsets))),
+        ]
+
+
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """The trees of ``languages`` as a table of ``cost_terms``, with the prices of the ``common`` n-grams at hand."""
+
+    languages: list[str]
+    terms: DataFrame
+    common: PriceList
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+        texts = docs.select(digest, F.octet_length("text").alias("bytes"), "text")
+        priced = with_text_columns(texts, self.common.price, "known BOOLEAN, bits ARRAY<DOUBLE>, rare ARRAY<BIGINT>")
+        with save(priced.drop("text").dropDuplicates(["digest"])) as distinct:
+            verdicts = self._verdicts(self._with_rare_bits(distinct.frame))
+            judged = attach(docs.select(carry(docs.columns), digest), verdicts, "digest")
+        return release(judged, "lang_pred", "score", "bits_per_byte")
+
+    def _with_rare_bits(self, texts: DataFrame) -> DataFrame:
+        rare = texts.select("digest", F.explode("rare").alias("ngram"))
+        prices = price_ngrams(rare.select("ngram").distinct(), self.terms, self.common.order)
+        owed = lookup(rare, prices, "ngram", "inner").groupBy("digest", "lang").agg(F.sum("bits").alias("bits"))
+        owed = owed.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("owed"))
+        total = F.zip_with("bits", "owed", lambda listed, unlisted: listed + unlisted)
+        return texts.join(owed, "digest", "left").withColumn("bits", F.coalesce(total, "bits"))
+
+    def _verdicts(self, texts: DataFrame) -> DataFrame:
+        known, fewest = F.col("known"), F.col("fewest")
+        best = F.lit(self.languages)[F.array_position("bits", fewest).cast("int") - 1]
+        odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, fewest - bits))
+        return texts.withColumn("fewest", F.array_min("bits")).select(
+            "digest",
+            F.when(known, best).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(known, 1 / odds).otherwise(0.0).alias("score"),
+            F.when(known, fewest / F.col("bytes")).alias("bits_per_byte"),
+        )
+
+
+def fit_languages(
+    labelled: DataFrame, order: int = 3, max_ngrams: int = 2_000_000
+) -> LanguageModel | StoredLanguageModel:
     """Count every byte of every ``text`` in its contexts, by ``lang``. Rows that lack either teach nothing.
 
-    The model goes to every task, so it holds at most ``max_ngrams`` counts. If the corpus has more,
-    each language keeps an equal share, its most frequent n-grams; the others are coded by escaping.
+    What goes to every task holds at most ``max_ngrams`` counts or prices, and at least one a language.
+    A larger model stays in the shared folder. No count is dropped, so the bound changes no prediction.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {_MAX_ORDER}")
     examples = labelled.selectExpr("string(lang) AS lang", "text AS text").dropna()
     longest = map_batches(examples, partial(_count_ngrams, order), "lang STRING, ngram BIGINT, n BIGINT")
-    marks = F.array(*(F.lit(1 << 8 * size).cast("bigint") for size in range(1, order + 2)))
-    counts = (
-        longest.withColumn("mark", F.explode(marks))
-        .where("mark <= ngram")
-        .groupBy("lang", F.expr("mark + ngram % mark").alias("ngram"))
-        .agg(F.sum("n").alias("n"))
-    )
+    counts = with_suffixes(longest, order).groupBy("lang", F.col("suffix").alias("ngram")).agg(F.sum("n").alias("n"))
     with save(counts) as saved:
-        table = (saved.frame if saved.rows <= max_ngrams else _most_frequent(saved.frame, max_ngrams)).toArrow()
+        if saved.rows > max_ngrams:
+            return _stored_model(saved.frame, order, max_ngrams)
+        table = saved.frame.toArrow()
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == language)
@@ -112,24 +177,26 @@ def fit_languages(labelled: DataFrame, order: int = 3, max_ngrams: int = 2_000_0
     return LanguageModel(order, trees)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
     """Add ``lang_pred``, its posterior ``score`` under equal priors, and the ``bits_per_byte`` that it needs.
 
-    Only ``text`` is read, all of it, and nothing is shuffled. A text that is null or has no letter is
-    ``und`` with score 0, as is every text if the model knows no language. A tie goes to the first
-    language by name. Every row is answered, repeats and null ids included. Other columns pass
-    through, except that those named like a result are replaced.
+    Only ``text`` is read, all of it, and only a stored model needs a shuffle. A text that is null or has
+    no letter is ``und`` with score 0, as is every text if the model knows no language. A tie goes to the
+    first language by name. Every row is answered, repeats and null ids included, and no rows give no
+    rows. Other columns pass through, except that those named like a result are replaced.
     """
-    return with_text_columns(docs, model.predict, "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE")
+    return model.identify(docs)
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """A suffix is at least as frequent as its n-gram, so a floor on the count leaves a whole tree."""
-    share = max_ngrams // counts.select("lang").distinct().count()
-    at_least_as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    levels = counts.groupBy("lang", "n").count().withColumn("ngrams", at_least_as_frequent)
-    floors = levels.where(F.col("ngrams") <= share).groupBy("lang").agg(F.min("n").alias("least"))
-    return attach(counts, floors, "lang", "inner").where("n >= least").drop("least")
+def _stored_model(counts: DataFrame, order: int, max_prices: int) -> StoredLanguageModel:
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    terms = cost_terms(counts)
+    by_frequency = counts.groupBy("ngram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ngram")
+    common = by_frequency.limit(max(1, max_prices // len(languages))).select("ngram").repartition("ngram")
+    prices = price_ngrams(common, terms, order).selectExpr("lang", "ngram", "double(bits) AS bits").toArrow()
+    prices = prices.sort_by([("lang", "ascending"), ("ngram", "ascending")])
+    ngrams, bits = (prices[name].to_numpy().reshape(len(languages), -1) for name in ("ngram", "bits"))
+    return StoredLanguageModel(languages, terms, PriceList(order, ngrams[0], bits))
 
 
 def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +222,17 @@ def _ngrams(texts: pa.StringArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     return ngrams, offsets
 
 
+def _distinct_ngrams(texts: pa.StringArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``_ngrams``, the place of every byte's n-gram among them, and the offsets of the texts."""
+    ngrams, offsets = _ngrams(texts, order)
+    encoded = pa.array(ngrams).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp), offsets
+
+
+def _has_letter(texts: pa.StringArray) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _last_bytes(ngrams: np.ndarray, size: int | np.ndarray) -> np.ndarray:
     mark = 1 << 8 * size
     return ngrams & (mark - 1) | mark

@@ -31,9 +31,15 @@ def bits_by_hand(training, text, order):
     return bits
 
 
+@pytest.fixture(scope="module", params=[2_000_000, 20], ids=["in_memory", "stored"])
+def bound(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def model(spark):
-    return language.fit_languages(documents(spark, [*TRAINING, (1, None, "west"), (2, "", "west"), (3, "unlabelled")]))
+def model(spark, bound):
+    examples = documents(spark, [*TRAINING, (1, None, "west"), (2, "", "west"), (3, "unlabelled")])
+    return language.fit_languages(examples, max_ngrams=bound)
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
@@ -48,10 +54,24 @@ def test_code_lengths_are_those_of_a_plain_coder(spark, order):
     assert fitted.code_lengths(pa.array(texts)).ravel().tolist() == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("order", [0, 3, 6])
+def test_a_model_too_large_for_the_tasks_loses_no_count(spark, no_broadcasts, order):
+    fitted = language.fit_languages(documents(spark, TRAINING), order, max_ngrams=30)
+    assert fitted.common.bits.size <= 30
+    texts = [*ODD_TEXTS[6:], prose(99, 30, "south"), prose(98, 5, "east") + prose(97, 5), prose(96, 9)]
+    rows = records(language.identify_languages(documents(spark, enumerate(texts)), fitted))
+    assert len(rows) == len(texts)
+    for row in rows:
+        bits, lang = min(
+            (bits_by_hand([known[1] for known in TRAINING if known[2] == lang], row["text"], order), lang)
+            for lang in SYLLABLES
+        )
+        assert (row["lang_pred"], row["bits_per_byte"]) == (lang, pytest.approx(bits / len(row["text"].encode())))
+
+
 @pytest.mark.parametrize("max_ngrams", [2_000_000, 300])
-def test_unseen_texts_get_their_language_even_from_a_pruned_model(spark, max_ngrams):
+def test_unseen_texts_get_their_language(spark, max_ngrams):
     fitted = language.fit_languages(documents(spark, TRAINING), max_ngrams=max_ngrams)
-    assert sum(len(tree.ngrams) for tree in fitted.trees.values()) <= max_ngrams
     unseen = documents(spark, [(seed, prose(seed, 4, lang), lang) for lang in SYLLABLES for seed in range(100, 130)])
     assert all(row["lang_pred"] == row["lang"] for row in records(language.identify_languages(unseen, fitted)))
 
@@ -63,12 +83,12 @@ def test_odd_long_and_repeated_rows(spark, model):
     rows = records(language.identify_languages(docs, model))
     assert [row["lang_pred"] for row in rows] == ["und", "und", "und", "und", "east", "south", "south"]
     assert [row["score"] for row in rows] == pytest.approx([0, 0, 0, 0, 1, 1, 1], abs=0.01)
-    assert list(model.trees) == sorted(SYLLABLES) and rows[0]["carried"] == "mine"
+    assert model.languages == sorted(SYLLABLES) and rows[0]["carried"] == "mine"
 
 
-def test_a_tie_goes_to_the_first_name(spark):
+def test_a_tie_goes_to_the_first_name(spark, bound):
     twins = documents(spark, [(1, "same text", "zz"), (2, "same text", "aa")])
-    rows = records(language.identify_languages(twins, language.fit_languages(twins)))
+    rows = records(language.identify_languages(twins, language.fit_languages(twins, max_ngrams=bound)))
     assert {(row["lang_pred"], row["score"]) for row in rows} == {("aa", 0.5)}
 
 
