@@ -2,6 +2,9 @@
 
 Every stage takes all that the one before kept. Its result is written to the shared folder and read
 back, so a lost executor never sends the work further back than the start of a stage.
+
+In every stage, long texts are read whole and no rows give no rows. All but the last return the columns
+that they were given, untouched, even extra ones that are named like an operator's results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +19,53 @@ MIN_LANGUAGE_SCORE = 0.9
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or that none of the corpus's languages clearly claims."""
-    identified = language.identify_languages(_set_aside(docs, "text"), language.fit_languages(docs))
+    """Drop the documents that have no letters, or that none of the corpus's languages clearly claims.
+
+    Null and empty texts go, and so does one on which two languages tie. The text alone decides, so
+    repeated rows share their fate, and a null id, language or source is no reason to go. A corpus in
+    which no text has a language counts as being in one.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        model = language.fit_languages(docs.select("text", F.lit(language.UNDETERMINED).alias("lang")))
+    identified = language.identify_languages(_set_aside(docs, "text"), model)
     return release(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or lie far outside what is usual for their language and source."""
+    """Drop the documents that fail the base rules or lie far outside what is usual for their language and source.
+
+    Null and empty texts have too few words and go; a text exactly on a limit stays. A null language or
+    source is a group of its own. Ids, null or not, play no part, so repeated rows share their fate.
+    """
     return release(quality.judge_quality(_set_aside(docs, "text", "lang", "source")).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the smallest id.
+
+    A pair exactly at 80% links. A null id comes last, equal ids go by a hash of the text, and a repeated
+    row stays once. Null and blank texts link with nothing and all stay. Language and source play no part.
+    """
     return jaccard.drop_near_duplicates(docs, jaccard.Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document appears twice, once or not at all."""
+    """Bring the sources to their weights: a document appears twice, once or not at all.
+
+    Null and blank texts have no words to give and go. A null source is the last source, and a null id
+    or language changes nothing. Repeated rows are separate documents, of which the draw may take only some.
+    """
     mixed = standard_mix(_set_aside(docs, "doc_id", "text", "source"), keep=["carried"])
     return release(mixing.repeat_copies(mixed))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number."""
+    """Replace each text by its ``token_ids`` and their number, ``n_tokens``.
+
+    A null or empty text has no tokens. Every row is encoded, repeated or with nulls elsewhere. Of two
+    merges that tie, the left one goes first. Other columns stay, except those named like the results.
+    """
     encoded = bpe.encode(docs, multilingual_vocabulary()).drop("text")
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("bigint"))
 

@@ -127,6 +127,32 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, library_encode):
     assert len(encoded) == 90 and all(row["token_ids"] == library_encode(good[row["doc_id"]][1]) for row in encoded)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", {3: 2, 4: 1, None: 1}),
+        ("quality_rules", {3: 2, 4: 1, None: 1}),
+        ("near_duplicates", {0: 1, 1: 2, 2: 1, 3: 1, 4: 1, None: 1}),
+        ("source_mixing", {3: 4, 4: 1, None: 2}),
+        ("bpe_encoding", {0: 1, 1: 2, 2: 1, 3: 2, 4: 1, None: 1}),
+    ],
+)
+def test_each_stage_alone_on_odd_rows_without_languages_and_on_none(spark, name, expected):
+    wordless = [(0, None), (1, ""), (1, ""), (2, " \n")]
+    worded = [*[(3, prose(3, 90), None, "a")] * 2, (None, prose(5, 90), None, "a"), (4, prose(4, 20_000))]
+    clashes = ("score", "kept", "size", "copies", "identity", "digest", "token_ids", "n_tokens")
+    docs, stage = with_clashes(documents(spark, wordless + worded), *clashes), dict(corpus_pipeline.STAGES)[name]
+    rows = records(stage(spark, docs, ""))
+    assert Counter(row["doc_id"] for row in rows) == expected
+    assert {row[column] for row in rows for column in (*clashes[:-2], "carried", "row")} == {"mine"}
+    assert records(stage(spark, docs.limit(0), "")) == []
+
+
+def test_a_text_on_which_languages_tie_is_dropped(spark):
+    twins = documents(spark, [(1, "same text", "aa"), (2, "same text", "zz")])
+    assert records(corpus_pipeline.keep_identified(spark, twins, "")) == []
+
+
 def test_the_pipeline_on_sample_and_empty_tables(spark, data_root, tmp_path):
     copies = Counter(row["doc_id"] for row in records(corpus_pipeline.run(spark, f"{data_root}/sf0.001")))
     assert len(copies) > 100 and set(copies.values()) == {1, 2}
