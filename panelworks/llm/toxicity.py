@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of the subsequence kernels of their distinct words, so an insult
 is recognized with characters inserted. Every sentence of a document is judged, and so is its worst word
-alone, lest harmless words dilute it. The worst few sentences make the document's score.
+alone, lest harmless words dilute it. The worst few sentences make the document's score, measured against
+what clean texts of its length reach by chance.
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean document is clean.
 Which sentences make a document toxic is inferred: they are those that the model so far scores highest
@@ -50,6 +51,7 @@ _CONFIRMED_MARGIN = 0.5
 _SAFE_MARGIN = -1.0
 # A margin of 1 above or below the border gives a score of 0.98 or 0.02.
 _STEEPNESS = 4.0
+_BORDER_SLOPES = np.linspace(0, 0.5, 26)
 # The order in which a batch adds up a sentence's words moves the last digits; rounding makes scores repeatable.
 _SCORE_DIGITS = 9
 _STEM_LETTERS = range(3, 8)
@@ -114,15 +116,43 @@ class SentenceMachine:
         return shares
 
 
+@dataclass(frozen=True)
+class Border:
+    """The margin at which a text scores 0.5: ``base`` plus ``slope`` for each doubling of its bytes, and at least 0.
+
+    A long text has more chances to hold a harmless word that looks like an insult. Nothing is known of
+    texts beyond the ``longest`` example, so the border rises no further.
+    """
+
+    base: float = 0.0
+    slope: float = 0.0
+    longest: int = 0
+
+    @classmethod
+    def fit(cls, margins: np.ndarray, sizes: np.ndarray, false_alarms: float) -> "Border":
+        """Quantile regression: the line that the share ``false_alarms`` of clean texts' ``margins`` exceeds."""
+        doublings = np.log2(1 + sizes)
+        lines = [(np.quantile(margins - slope * doublings, 1 - false_alarms), slope) for slope in _BORDER_SLOPES]
+
+        def pinball_loss(line: tuple[float, float]) -> float:
+            beyond = margins - line[0] - line[1] * doublings
+            return np.maximum((1 - false_alarms) * beyond, -false_alarms * beyond).sum()
+
+        return cls(*map(float, min(lines, key=pinball_loss)), int(sizes.max()))
+
+    def at(self, sizes: np.ndarray) -> np.ndarray:
+        return np.maximum(self.base + self.slope * np.log2(1 + np.minimum(sizes, self.longest)), 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A ``machine``, and the ``border``: the margin at which a text scores 0.5."""
+    """A ``machine`` that judges sentences, and the ``border`` between clean and toxic texts."""
 
     machine: SentenceMachine
-    border: float = 0.0
+    border: Border = Border()
 
     def score(self, texts: pa.StringArray) -> list[np.ndarray]:
-        beyond = _text_margins(self.machine.worst_margins(texts)) - self.border
+        beyond = _text_margins(self.machine.worst_margins(texts)) - self.border.at(pc.binary_length(texts).to_numpy())
         return [np.round(0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * beyond), _SCORE_DIGITS)]
 
 
@@ -157,9 +187,9 @@ def fit_toxicity(
     The landmarks are the words that mark toxic texts, and the words of clean texts that look most like
     them. In each pass the tasks find the worst sentences of every text, and the machine is fitted to
     those of the toxic texts, to all found so far in the clean ones, and to the marking words with a
-    character inserted. The border is raised until at most the share ``false_alarms`` of clean texts is
-    beyond it. Repeated rows count once, and rows without a label not at all. If nothing tells the labels
-    apart, all texts get a low score.
+    character inserted. The border is raised until about the share ``false_alarms`` of clean texts, short
+    or long, is beyond it. Repeated rows count once, and rows without a label not at all. If nothing tells
+    the labels apart, all texts get a low score.
     """
     labelled = examples.selectExpr("text AS text", "boolean(toxic) AS toxic").where("toxic IS NOT NULL").distinct()
     with save(labelled.withColumn("text_id", F.xxhash64("text", "toxic")), toxic=F.count_if("toxic")) as sample:
@@ -177,7 +207,7 @@ def fit_toxicity(
         clean = np.zeros((0, len(landmarks.words)), np.float32)
         disguises = []
         for _ in range(max(passes, 1)):
-            is_toxic, texts, places, similarities = _worst_sentences(sample.frame, machine)
+            is_toxic, sizes, texts, places, similarities = _worst_sentences(sample.frame, machine)
             suspect = is_toxic[texts] & (machine.margins_of(similarities) > _SUSPECT_MARGIN)
             toxic = np.concatenate([similarities[suspect], landmarks.matrix(disguises)])
             clean = np.concatenate([clean, similarities[~is_toxic[texts] & (places == 0)]])
@@ -186,7 +216,7 @@ def fit_toxicity(
             disguises = [f"{word[:place]}_{word[place:]}" for word in insults for place in range(2, len(word), 2)]
     margins = np.full((sample.rows, _WORST_SENTENCES), _SAFE_MARGIN)
     margins[texts, places] = machine.margins_of(similarities)
-    return ToxicityModel(machine, max(0.0, float(np.quantile(_text_margins(margins[~is_toxic]), 1 - false_alarms))))
+    return ToxicityModel(machine, Border.fit(_text_margins(margins[~is_toxic]), sizes[~is_toxic], false_alarms))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -242,12 +272,13 @@ def _leading_words(words: DataFrame, merit: Column, count: int) -> list[str]:
 
 
 def _worst_sentences(sample: DataFrame, machine: SentenceMachine) -> tuple[np.ndarray, ...]:
-    """Whether each text is toxic; and for each of the worst sentences, its text, place and similarities."""
+    """Whether each text is toxic, and its bytes; and for each of the worst sentences, its text, place and similarities."""
     found = with_text_columns(sample, machine.worst_similarities, "sentences ARRAY<ARRAY<FLOAT>>")
-    found = found.drop("text").toArrow().sort_by("text_id")
+    found = found.withColumn("size", F.zeroifnull(F.octet_length("text"))).drop("text").toArrow().sort_by("text_id")
     counts = pc.list_value_length(found["sentences"]).to_numpy()
     similarities = pc.list_flatten(found["sentences"], recursive=True).to_numpy().reshape(-1, len(machine.weights))
-    return found["toxic"].to_numpy(), owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts), similarities
+    texts, places = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
+    return found["toxic"].to_numpy(), found["size"].to_numpy(), texts, places, similarities
 
 
 def _greatest(margins: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from panelworks.llm import toxicity
@@ -48,6 +49,15 @@ def test_the_kernel_matches_an_enumeration_of_subsequences():
     assert mapped @ mapped.T == pytest.approx(landmarks.matrix(marks), abs=1e-5)
 
 
+@pytest.mark.parametrize("growth", [0, 0.3])
+def test_short_and_long_clean_texts_raise_false_alarms_equally_often(growth):
+    sizes = np.repeat([100, 100_000], 10_000)
+    margins = np.random.default_rng(1).normal(growth * np.log2(sizes), 0.3)
+    border = toxicity.Border.fit(margins, sizes, false_alarms=0.02)
+    assert (margins > border.at(sizes)).reshape(2, -1).mean(axis=1) == pytest.approx([0.02, 0.02], abs=0.005)
+    assert border.at(np.array([10**9])) == border.at(sizes[-1:])
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     assert min(scores(spark, model, [insulting(seed, 100, INSULTS[seed % 4]) for seed in range(500, 540)])) >= 0.7
     assert max(scores(spark, model, [prose(seed, 100) for seed in range(600, 700)])) < 0.7
