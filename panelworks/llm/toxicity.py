@@ -2,8 +2,8 @@
 
 The kernel of two sentences is the sum of the subsequence kernels of their distinct words, so an insult
 is recognized with characters inserted. Every sentence of a document is judged, and so is its worst word
-alone, lest harmless words dilute it. The worst few sentences make the document's score, measured against
-what clean texts of its length reach by chance.
+alone, lest harmless words dilute it. One toxic sentence flags a document of any length. Doubtful ones do so
+together if they exceed what clean texts of that length reach by chance.
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean document is clean.
 Which sentences make a document toxic is inferred: they are those that the model so far scores highest
@@ -51,6 +51,8 @@ _CONFIRMED_MARGIN = 0.5
 _SAFE_MARGIN = -1.0
 # A margin of 1 above or below the border gives a score of 0.98 or 0.02.
 _STEEPNESS = 4.0
+# The border for one sentence, in a text of any length. A confirmed insult scores at least 0.73 against it.
+_SENTENCE_BORDER = _CONFIRMED_MARGIN / 2
 _BORDER_SLOPES = np.linspace(0, 0.5, 26)
 # The order in which a batch adds up a sentence's words moves the last digits; rounding makes scores repeatable.
 _SCORE_DIGITS = 9
@@ -118,7 +120,7 @@ class SentenceMachine:
 
 @dataclass(frozen=True)
 class Border:
-    """The margin at which a text scores 0.5: ``base`` plus ``slope`` for each doubling of its bytes, and at least 0.
+    """What the worst sentences of a clean text add up to by chance: ``base`` plus ``slope`` a doubling of its bytes.
 
     A long text has more chances to hold a harmless word that looks like an insult. Nothing is known of
     texts beyond the ``longest`` example, so the border rises no further.
@@ -146,13 +148,15 @@ class Border:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A ``machine`` that judges sentences, and the ``border`` between clean and toxic texts."""
+    """A ``machine`` that judges sentences, and the ``border`` for texts that no single sentence makes toxic."""
 
     machine: SentenceMachine
     border: Border = Border()
 
     def score(self, texts: pa.StringArray) -> list[np.ndarray]:
-        beyond = _text_margins(self.machine.worst_margins(texts)) - self.border.at(pc.binary_length(texts).to_numpy())
+        worst = self.machine.worst_margins(texts)
+        border = np.maximum(self.border.at(pc.binary_length(texts).to_numpy()), _SENTENCE_BORDER)
+        beyond = np.maximum(worst[:, 0] - _SENTENCE_BORDER, _text_margins(worst) - border)
         return [np.round(0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * beyond), _SCORE_DIGITS)]
 
 
@@ -188,8 +192,8 @@ def fit_toxicity(
     them. In each pass the tasks find the worst sentences of every text, and the machine is fitted to
     those of the toxic texts, to all found so far in the clean ones, and to the marking words with a
     character inserted. The border is raised until about the share ``false_alarms`` of clean texts, short
-    or long, is beyond it. Repeated rows count once, and rows without a label not at all. If nothing tells
-    the labels apart, all texts get a low score.
+    or long, is beyond it; a sentence that is toxic by itself flags its text all the same. Repeated rows count
+    once, and rows without a label not at all. If nothing tells the labels apart, all texts get a low score.
     """
     labelled = examples.selectExpr("text AS text", "boolean(toxic) AS toxic").where("toxic IS NOT NULL").distinct()
     with save(labelled.withColumn("text_id", F.xxhash64("text", "toxic")), toxic=F.count_if("toxic")) as sample:
@@ -210,7 +214,7 @@ def fit_toxicity(
             is_toxic, sizes, texts, places, similarities = _worst_sentences(sample.frame, machine)
             suspect = is_toxic[texts] & (machine.margins_of(similarities) > _SUSPECT_MARGIN)
             toxic = np.concatenate([similarities[suspect], landmarks.matrix(disguises)])
-            clean = np.concatenate([clean, similarities[~is_toxic[texts] & (places == 0)]])
+            clean = np.concatenate([clean, similarities[~is_toxic[texts]]])
             machine = SentenceMachine(landmarks, *_fit_machine(toxic, clean, landmarks, cost))
             insults = compress(cues, machine.margins_of(landmarks.matrix(cues)) > _CONFIRMED_MARGIN)
             disguises = [f"{word[:place]}_{word[place:]}" for word in insults for place in range(2, len(word), 2)]

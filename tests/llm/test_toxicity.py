@@ -33,6 +33,15 @@ def model(request, spark):
     return toxicity.fit_toxicity(table(spark, LABELLED, [*toxic, *clean, (None, 0), ("", 0), ("nitwit", None)]))
 
 
+@pytest.fixture(scope="module")
+def mixed_model(spark):
+    """Trained on texts of 8 to 12,000 words. Some long clean ones use a word that is otherwise an insult."""
+    toxic = [(insulting(seed, 8 + seed, INSULTS[seed % 4]), 1) for seed in range(120)]
+    clean = [(prose(seed, 8 + seed % 200), 0) for seed in range(200, 500)]
+    long = [(". ".join(insulting(seed + part, 4000, "buffoon") for part in range(3)), 0) for seed in (700, 710)]
+    return toxicity.fit_toxicity(table(spark, LABELLED, [*toxic, *clean, *long]))
+
+
 def test_the_kernel_matches_an_enumeration_of_subsequences():
     def features(word):
         framed, weights = f"^{word}$", Counter()
@@ -63,6 +72,12 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert max(scores(spark, model, [prose(seed, 100) for seed in range(600, 700)])) < 0.7
 
 
+def test_one_insult_flags_a_text_of_any_length(spark, mixed_model):
+    harmless = [prose(900, words) for words in (40, 1500, 15_000)]
+    assert len(harmless[-1]) > 100_000 and max(scores(spark, mixed_model, harmless)) < 0.7
+    assert min(scores(spark, mixed_model, [f"{text}. Ka {word}." for text in harmless for word in INSULTS[:3]])) >= 0.7
+
+
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     disguises = ["n i t w i t", "D.I.M.W.I.T", "buf-foon", "block3head", "blockkhead", "bufffoon", "blockxhead"]
     assert min(scores(spark, model, [insulting(1, 30, disguise) for disguise in disguises])) >= 0.7
