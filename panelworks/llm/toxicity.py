@@ -5,13 +5,16 @@ is recognized with characters inserted. Every sentence of a document is judged,
 alone, lest harmless words dilute it. One toxic sentence flags a document of any length. Doubtful ones do so
 together if they exceed what clean texts of that length reach by chance.
 
+Subsequences cross spaces: adjacent words, however many, that hold the letters of a marking word in order
+are also judged as one word, and read so if that is worse.
+
 Labels may be given for sentences or for whole documents. Every sentence of a clean document is clean.
 Which sentences make a document toxic is inferred: they are those that the model so far scores highest
 (Andrews, Tsochantaridis and Hofmann, 2002).
 """
 
 from dataclasses import dataclass, field
-from itertools import compress
+from itertools import compress, cycle
 from math import log
 
 import numpy as np
@@ -33,6 +36,7 @@ from panelworks.llm.ragged import (
     stretches,
     sums,
 )
+from panelworks.llm.spelling import Speller
 from panelworks.llm.string_kernel import Landmarks, SubsequenceKernel
 from panelworks.workspace import save
 
@@ -48,6 +52,8 @@ _WORST_SENTENCES = 3
 _SUSPECT_MARGIN = -0.25
 # A marking word with this margin on its own is an insult, and so are its disguises.
 _CONFIRMED_MARGIN = 0.5
+# So many different letters are inserted at each place of an insult, so that none of them is learned as part of it.
+_DISGUISE_LETTERS = 16
 _SAFE_MARGIN = -1.0
 # A margin of 1 above or below the border gives a score of 0.98 or 0.02.
 _STEEPNESS = 4.0
@@ -68,6 +74,7 @@ class SentenceMachine:
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    speller: Speller = Speller()
     _memo: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
 
     def margins_of(self, similarities: np.ndarray) -> np.ndarray:
@@ -75,7 +82,7 @@ class SentenceMachine:
 
     def worst_margins(self, texts: pa.StringArray) -> np.ndarray:
         """The greatest margins of each text, descending. A missing sentence counts as a safe one."""
-        sentences, docs = _sentences(texts)
+        sentences, docs = self._read(texts)
         margins, _, _ = self._judge(sentences)
         chosen, places = _greatest(margins, docs)
         worst = np.full((len(texts), _WORST_SENTENCES), _SAFE_MARGIN)
@@ -84,7 +91,7 @@ class SentenceMachine:
 
     def worst_similarities(self, texts: pa.StringArray) -> list[pa.ListArray]:
         """For the worst sentences of each text, in that order, their kernel with each landmark."""
-        sentences, docs = _sentences(texts)
+        sentences, docs = self._read(texts)
         margins, starts, sizes = self._judge(sentences)
         chosen, _ = _greatest(margins, docs)
         starts, sizes = starts[chosen], sizes[chosen]
@@ -95,6 +102,30 @@ class SentenceMachine:
         rows = list_array(found.ravel(), np.arange(len(chosen) + 1) * len(self.weights))
         return [list_array(rows, offsets_of(np.bincount(docs[chosen], minlength=len(texts))))]
 
+    def _read(self, texts: pa.StringArray) -> tuple[Words, np.ndarray]:
+        words, closes = _words(texts)
+        return _sentences(self._rejoin(words), closes)
+
+    def _rejoin(self, words: Words) -> Words:
+        """Put one word, and blanks, in place of pieces that spell a marking word and are worse together than apart."""
+        starts, sizes = self.speller.runs(words)
+        pieces, offsets = words.vocabulary.take(words.ids[ranges(starts, sizes)]), offsets_of(sizes)
+        joined = pc.binary_join(list_array(pieces, offsets), "")
+        together, apart = (
+            self._shares(encoded.dictionary)[encoded.indices.to_numpy()]
+            for encoded in (joined.dictionary_encode(), pieces.dictionary_encode())
+        )
+        worse = np.flatnonzero(together > sums(np.maximum(apart, 0), offsets))
+        # A piece belongs to one word only, so of runs that overlap, the worst is taken.
+        reached = np.maximum.accumulate(np.append(0, (starts + sizes)[worse]))[:-1]
+        overlap = np.cumsum(starts[worse] >= reached)
+        chosen = worse[np.lexsort((-together[worse], overlap))[first_of_each(overlap)]]
+        ids = words.ids.copy()
+        ids[ranges(starts[chosen], sizes[chosen])] = len(words.vocabulary)
+        ids[starts[chosen]] = len(words.vocabulary) + 1 + np.arange(len(chosen))
+        distinct = pa.concat_arrays([words.vocabulary, pa.array([""]), joined.take(chosen)]).dictionary_encode()
+        return Words(distinct.dictionary, distinct.indices.to_numpy()[ids], words.offsets)
+
     def _judge(self, sentences: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each sentence, the margin, start and size of the worse of two spans: all of it, or its worst word."""
         shares = self._shares(sentences.vocabulary)[sentences.ids]
@@ -206,8 +237,8 @@ def fit_toxicity(
                 return ToxicityModel(SentenceMachine(Landmarks([]), np.zeros(0), _SAFE_MARGIN))
             harmless = _lookalikes(worded.frame.where("NOT toxic"), Landmarks(cues, kernel), clean_landmarks)
 
-        landmarks = Landmarks(cues + harmless, kernel)
-        machine = SentenceMachine(landmarks, np.repeat([1.0, 0.0], [len(cues), len(harmless)]), _SAFE_MARGIN)
+        landmarks, speller = Landmarks(cues + harmless, kernel), Speller(cues, kernel.max_skipped)
+        machine = SentenceMachine(landmarks, np.repeat([1.0, 0.0], [len(cues), len(harmless)]), _SAFE_MARGIN, speller)
         clean = np.zeros((0, len(landmarks.words)), np.float32)
         disguises = []
         for _ in range(max(passes, 1)):
@@ -215,9 +246,8 @@ def fit_toxicity(
             suspect = is_toxic[texts] & (machine.margins_of(similarities) > _SUSPECT_MARGIN)
             toxic = np.concatenate([similarities[suspect], landmarks.matrix(disguises)])
             clean = np.concatenate([clean, similarities[~is_toxic[texts]]])
-            machine = SentenceMachine(landmarks, *_fit_machine(toxic, clean, landmarks, cost))
-            insults = compress(cues, machine.margins_of(landmarks.matrix(cues)) > _CONFIRMED_MARGIN)
-            disguises = [f"{word[:place]}_{word[place:]}" for word in insults for place in range(2, len(word), 2)]
+            machine = SentenceMachine(landmarks, *_fit_machine(toxic, clean, landmarks, cost), speller)
+            disguises = _disguises(cues, machine, clean)
     margins = np.full((sample.rows, _WORST_SENTENCES), _SAFE_MARGIN)
     margins[texts, places] = machine.margins_of(similarities)
     return ToxicityModel(machine, Border.fit(_text_margins(margins[~is_toxic]), sizes[~is_toxic], false_alarms))
@@ -271,6 +301,22 @@ def _lookalikes(clean: DataFrame, cues: Landmarks, count: int) -> list[str]:
     return _leading_words(compared, F.col("likeness") * F.log1p("count"), count)
 
 
+def _disguises(cues: list[str], machine: SentenceMachine, clean: np.ndarray) -> list[str]:
+    """Confirmed insults with a gap, and suspect ones with a letter inserted unless a ``clean`` sentence is as alike.
+
+    They stand for their forms with spaces too, which are joined before they are judged.
+    """
+    margins = machine.margins_of(machine.landmarks.matrix(cues))
+    insults = compress(cues, margins > _CONFIRMED_MARGIN)
+    disguises = [f"{word[:place]}_{word[place:]}" for word in insults for place in range(2, len(word), 2)]
+    letters = cycle(sorted(set("".join(cues))))
+    for cue in np.flatnonzero(margins > _SUSPECT_MARGIN):
+        word = cues[cue]
+        forms = [word[:at] + next(letters) + word[at:] for at in range(1, len(word)) for _ in range(_DISGUISE_LETTERS)]
+        disguises += compress(forms, machine.landmarks.matrix(forms)[:, cue] > clean[:, cue].max(initial=0))
+    return disguises
+
+
 def _leading_words(words: DataFrame, merit: Column, count: int) -> list[str]:
     return [row.word for row in words.orderBy(merit.desc(), "word").limit(count).collect()]
 
@@ -322,16 +368,20 @@ def _fit_machine(toxic: np.ndarray, clean: np.ndarray, landmarks: Landmarks, cos
         weights = better
 
 
-def _sentences(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
-    """The distinct words of every sentence, as lower-case letters only, and the text of each sentence."""
+def _words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
+    """The words of every text, as lower-case letters only, and whether each closes a sentence."""
     raw = split_words(texts)
     if pc.utf8_length(raw.vocabulary).to_numpy().max(initial=0) > _WORD_CHARACTERS:
         raw = split_words(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{_WORD_CHARACTERS}}}", r"\0 "))
     letters = pc.replace_substring_regex(pc.utf8_lower(raw.vocabulary), r"[^\pL\pM]+", "").dictionary_encode()
-    vocabulary, ids = letters.dictionary, letters.indices.to_numpy()[raw.ids]
-    sizes = pc.utf8_length(vocabulary).to_numpy()[ids]
     closes = pc.match_substring_regex(raw.vocabulary, r"[.!?。]$").to_numpy(zero_copy_only=False)[raw.ids]
-    docs = owners(raw.offsets)
+    return Words(letters.dictionary, letters.indices.to_numpy()[raw.ids], raw.offsets), closes
+
+
+def _sentences(words: Words, closes: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The distinct words of every sentence, and the text of each sentence."""
+    vocabulary, ids, docs = words.vocabulary, words.ids.copy(), owners(words.offsets)
+    sizes = pc.utf8_length(vocabulary).to_numpy()[ids]
 
     runs = np.flatnonzero(first_of_each(2 * docs + (sizes == 1)))
     run_sizes = np.diff(runs, append=len(ids))
@@ -355,7 +405,7 @@ def _sentences(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
 
 
 def _distinct_words(texts: pa.StringArray) -> list[pa.ListArray]:
-    sentences, docs = _sentences(texts)
+    sentences, docs = _sentences(*_words(texts))
     keys = np.sort(docs[owners(sentences.offsets)] << 32 | sentences.ids)
     keys = keys[first_of_each(keys)]
     offsets = offsets_of(np.bincount(keys >> 32, minlength=len(texts)))

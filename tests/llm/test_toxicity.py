@@ -4,9 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelworks.llm import toxicity
+from panelworks.llm.ragged import split_words
+from panelworks.llm.spelling import Speller
 from panelworks.llm.string_kernel import Landmarks, SubsequenceKernel
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, table, with_clashes
 
@@ -83,6 +86,20 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert min(scores(spark, model, [insulting(1, 30, disguise) for disguise in disguises])) >= 0.7
 
 
+def test_spaces_anywhere_do_not_hide_an_insult(spark, model):
+    # Disguises made up for this test.
+    split = [f"{word[:place]} {word[place:]}" for word in INSULTS for place in range(1, len(word))]
+    disguises = [*split, "bl oc kh ea d", "dim. Wit", "buf - 3 - foon", "nit\nwit", "blo ckx head"]
+    assert min(scores(spark, model, [insulting(1, 30, disguise) for disguise in disguises])) >= 0.7
+    assert min(scores(spark, model, ["ka " * words + "ni tw it" for words in range(20, 26)])) >= 0.7
+
+
+def test_spelled_words_skip_few_letters_and_stay_within_a_text():
+    texts = pa.array(["so ni tw it", "nit", "wit", "", "nitwit", "unit xxx wits", "nit xxxx wit", "жи ра"])
+    starts, sizes = Speller(["nitwit", "жира"], max_skipped=3).runs(split_words(texts))
+    assert list(zip(starts, sizes)) == [(1, 3), (7, 3), (13, 2)]
+
+
 def test_odd_long_and_repeated_texts(spark, model):
     long = prose(1, 300_000).replace(".", "")
     *harmless, first, second = scores(spark, model, [*ODD_TEXTS, "x" * 5_000_000, long, *[f"{long} nitwit"] * 2])
