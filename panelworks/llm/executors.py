@@ -19,9 +19,9 @@ from pyspark.sql.types import StructType
 from panelworks.files import FileSystem
 from panelworks.llm.frames import other_columns
 from panelworks.llm.ragged import text_chunks
+from panelworks.session import limit_python_batches
 from panelworks.workspace import shared_root
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 _supplying = Lock()
 _kept: dict[Hashable, Any] = {}
@@ -30,12 +30,8 @@ Kept = TypeVar("Kept")
 
 
 def prepare_executors(spark: SparkSession) -> None:
-    """Supply the package, and limit the batches sent to Python unless the session has a limit of its own.
-
-    Spark's default suits narrow rows. With documents, each task would hold several copies of 64 MB outside the heap.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+    """Supply the package, and limit the batches sent to Python unless the session has a limit of its own."""
+    limit_python_batches(spark)
     _ship_package(spark)
 
 

@@ -21,6 +21,7 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _changing_settings = Lock()
 
 
@@ -61,6 +62,15 @@ def temporary_settings(
                     spark.conf.set(name, value)
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Limit the batches sent to Python unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With long texts, each task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

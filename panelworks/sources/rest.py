@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from panelworks import signing
 from panelworks.operators.joins import lookup
 from panelworks.schemas import INT, STRING, struct
+from panelworks.session import limit_python_batches
 from panelworks.workspace import materialize
 
 # Executors receive the client's code with each task, so they need no copy of the package.
@@ -28,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PARTICIPANT_PARAMETERS = {"date_from": "2023-03-31", "per_page": "1000", "include": "devices"}
 
 _TIMEOUT_SECONDS = 60
-_PAGES_PER_BATCH = 64
+_ANSWER_CHARS_PER_BATCH = 2**20
 
 # Takes a URL; returns the HTTP status and the body.
 Transport = Callable[[str], tuple[int, str]]
@@ -80,21 +81,32 @@ def fetch_pages(requests: DataFrame, endpoint: Endpoint, parameters: Sequence[st
 
     Every action on the result asks again, with new signatures; save it before using it twice.
     """
+    limit_python_batches(requests.sparkSession)
     names = list(parameters)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            transport = endpoint.connect(batch)
-            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                asked = batch.select(names).slice(start, _PAGES_PER_BATCH)
-                statuses, bodies = zip(*(endpoint.get(transport, request) for request in asked.to_pylist()))
-                answered = asked.append_column("http_status", pa.array(statuses, pa.int32()))
-                yield answered.append_column("body", pa.array(bodies, pa.string()))
+            yield from _with_answers(batch.select(names), endpoint, endpoint.connect(batch))
 
     schema = struct(requests.select(names).schema, http_status=INT, body=STRING)
     return requests.repartition(endpoint.connections, *names).mapInArrow(fetch, schema)
 
 
+def _with_answers(asked: pa.RecordBatch, endpoint: Endpoint, transport: Transport) -> Iterator[pa.RecordBatch]:
+    """Every row of ``asked`` with its whole answer. Pages vary widely in length, so batches end by size, not count."""
+    statuses, bodies, chars = [], [], 0
+    for sent, request in enumerate(asked.to_pylist(), 1):
+        status, body = endpoint.get(transport, request)
+        statuses.append(status)
+        bodies.append(body)
+        chars += len(body or "")
+        if chars >= _ANSWER_CHARS_PER_BATCH or sent == asked.num_rows:
+            answered = asked.slice(sent - len(bodies), len(bodies))
+            answered = answered.append_column("http_status", pa.array(statuses, pa.int32()))
+            yield answered.append_column("body", pa.array(bodies, pa.string()))
+            statuses, bodies, chars = [], [], 0
+
+
 @dataclass(frozen=True)
 class Scans:
     """``outcomes`` has a row per scan; ``pages`` has the pages of the scans that succeeded."""

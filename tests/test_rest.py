@@ -8,6 +8,7 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from tests.compare import frame, rows
 URL = "https://panel.example/api"
 SAVED = struct(pull_date=DATE, page=INT, http_status=INT, body=STRING)
 DAY = date(2024, 3, 20)
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+MB = 2**20
 
 
 def query_of(url):
@@ -61,6 +64,34 @@ def test_every_request_is_signed_afresh_and_sent_from_many_tasks(spark):
         assert query["signature"] == DEMO_CREDENTIALS.signature(int(query["timestamp"]), query["nonce"])
 
 
+@pytest.mark.parametrize(("own_limit", "most_mb"), [(None, 9), ("2m", 3)])
+def test_a_task_receives_wide_requests_a_few_megabytes_at_a_time(spark, own_limit, most_mb):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(BATCH_BYTES, own_limit)
+    requests = session.range(60).selectExpr("id AS page", "rpad(string(id), 500000, 'x') AS body")
+    endpoint = Endpoint(URL, DEMO_CREDENTIALS, connect=lambda batch: lambda _: (200, str(batch.nbytes)), connections=1)
+    pages, batch_sizes = zip(*rows(fetch_pages(requests, endpoint), "page", "body"))
+    assert list(pages) == list(range(60))
+    assert max(map(int, batch_sizes)) < most_mb * MB
+
+
+def test_long_answers_are_handed_on_whole_before_they_pile_up(spark, monkeypatch):
+    bodies = ["x" * 2 * MB, None, "", *(f"{page:é<200000}" for page in range(70)), None]
+    expected = [{"page": page, "http_status": 200 + page, "body": body} for page, body in enumerate(bodies)]
+
+    def transport(url):
+        page = int(query_of(url)["page"])
+        return 200 + page, bodies[page]
+
+    requests = spark.range(len(bodies)).toDF("page")
+    asked = pa.record_batch({"page": range(len(bodies))})
+    monkeypatch.setattr(type(requests), "mapInArrow", lambda _, task, schema: list(task(iter([asked]))))
+    batches = fetch_pages(requests, Endpoint(URL, DEMO_CREDENTIALS, connect=lambda batch: transport))
+    assert max(batch.nbytes for batch in batches) < 3 * MB
+    assert pa.Table.from_batches(batches).to_pylist() == expected
+
+
 def test_an_unanswered_request_is_signed_again_and_its_error_hides_the_signature():
     sent = []
 
