gate_violations: build the timeline once instead of saving and rereading it

Symptom: gate_violations read more than six times as many rows as its two tables hold.
Evidence: It scanned the 1,124,390 runs twice, wrote a timeline of 2,559,727 rows and read that twice, once only to look for oversized groups.
Fix: One join of the runs with their tasks' roles now yields questions and answers, leaving out answers that no rule waits for; running() slices large groups from a preview, so the timeline is never stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 519 -> 413 s, shuffle 1.82 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 1.02 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1906 -> 1369 s, shuffle 14.07 -> 13.83 GB, spill 0.00 -> 0.00 GB, read 21.43 -> 6.15 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 323 -> 380 s, shuffle 1.90 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 1.02 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,26 +9,60 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.times import day_of
 from panelworks.operators.gates import allows, gate_status, of_valid_gates
-from panelworks.operators.joins import lookup
-from panelworks.operators.ordered import highest, running
+from panelworks.operators.joins import hashed, lookup
+from panelworks.operators.ordered import Preview, highest, running
+from panelworks.workspace import materialize
 
 
-def upstream_at_start(starts: DataFrame, run_log: DataFrame, rules: DataFrame) -> DataFrame:
+def _task_roles(valid_rules: DataFrame) -> DataFrame:
+    """What each run of a task adds to the timeline: a question per rule, and one answer if any rule waits for it."""
+    awaited = valid_rules.selectExpr("upstream_task_id AS task_id", "upstream_task_id", "true AS answers").distinct()
+    return valid_rules.unionByName(awaited, allowMissingColumns=True)
+
+
+def _in_roles(runs: DataFrame, roles: DataFrame) -> DataFrame:
+    """A question or an answer for each run and role of its task, with only the values that it needs."""
+    return lookup(runs, roles, "task_id", "inner").select(
+        "answers",
+        day_of("started_at").alias("day"),
+        F.when(F.col("answers"), F.col("status")).alias("status"),
+        "allowed_status",
+        "rule_name",
+        "log_id",
+        F.when(~F.col("answers"), F.col("task_id")).alias("task_id"),
+        "upstream_task_id",
+        "started_at",
+    )
+
+
+def upstream_at_start(starts: DataFrame | None, run_log: DataFrame, rules: DataFrame) -> DataFrame:
     """Per start and rule of its task's valid gate: the upstream run of that day that last began before it.
 
-    ``starts`` has ``task_id`` and ``started_at``, and a ``log_id`` if those two repeat.
+    ``starts`` has ``task_id`` and ``started_at``, and a ``log_id`` if those two repeat. None stands for
+    every run of ``run_log``; one join then yields both the questions and the answers.
     """
     valid_rules = of_valid_gates(rules, rules).selectExpr(
         "gate_id AS task_id", "rule_name", "task_id AS upstream_task_id", "allowed_status", "false AS answers"
     )
-    questions = lookup(starts, valid_rules, "task_id", "inner")
     answers = run_log.selectExpr("log_id", "task_id AS upstream_task_id", "started_at", "status", "true AS answers")
+    if starts is None:
+        roles = materialize(_task_roles(valid_rules))
+        entries = _in_roles(run_log, hashed(roles))
+        preview = Preview(
+            probe=lambda fraction: _in_roles(run_log.sample(fraction, seed=0), roles),
+            valued=answers.withColumns({"day": day_of("started_at"), "task_id": F.lit(None), "rule_name": F.lit(None)}),
+        )
+    else:
+        questions = lookup(starts, valid_rules, "task_id", "inner")
+        entries = questions.unionByName(answers, allowMissingColumns=True).withColumn("day", day_of("started_at"))
+        preview = None
     # Questions sort before the answers of the same instant, so they see only strictly earlier runs.
     timeline = running(
-        questions.unionByName(answers, allowMissingColumns=True).withColumn("day", day_of("started_at")),
+        entries,
         keys=["upstream_task_id", "day"],
         order=["started_at", "answers", "task_id", "log_id", "rule_name"],
         before={"upstream": highest(F.when(F.col("answers"), F.struct("started_at", "log_id", "status")))},
+        preview=preview,
     )
     return timeline.where("NOT answers").select(
         "log_id",
@@ -44,5 +78,4 @@ def upstream_at_start(starts: DataFrame, run_log: DataFrame, rules: DataFrame) -
 
 def gate_violations(run_log: DataFrame, rules: DataFrame) -> DataFrame:
     """The rules that were not met at the moment when a run of their gate's task started."""
-    starts = run_log.select("log_id", "task_id", "started_at")
-    return upstream_at_start(starts, run_log, rules).where("NOT passed").drop("started_at", "passed")
+    return upstream_at_start(None, run_log, rules).where("NOT passed").drop("started_at", "passed")

@@ -21,3 +21,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     zero = F.expr(f"hash(`{keys[0]}`) & 0")
     joined = rows.withColumn(_OWN_SHUFFLE, zero).join(table.withColumn(_OWN_SHUFFLE, zero), [*keys, _OWN_SHUFFLE], how)
     return joined.drop(_OWN_SHUFFLE)
+
+
+def hashed(table: DataFrame) -> DataFrame:
+    """Mark a stored table as the small side of a join, so that the large side streams past it unsorted.
+
+    It is hashed one partition at a time, unless Spark would broadcast it; the hint would prevent that.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table if size <= limit else table.hint("shuffle_hash")

@@ -8,7 +8,7 @@ and a summary of the slices around it completes the answer exactly.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelworks.workspace import save
@@ -44,6 +44,27 @@ def lowest(value: Column | str) -> Fold:
     return Fold(value, F.min, F.least)
 
 
+@dataclass(frozen=True)
+class Preview:
+    """What it takes to slice rows that are costly to make, without making them all.
+
+    ``probe`` makes a random fraction of the rows. ``valued`` holds those that have a value to fold.
+    """
+
+    probe: Callable[[float], DataFrame]
+    valued: DataFrame
+
+
+def min_slice_rows(spark: SparkSession) -> int:
+    """The size up to which a group may always go to one task."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
+
+
+def probe_fraction(spark: SparkSession) -> float:
+    """The share of the rows that is enough to notice a group of over ``min_slice_rows``."""
+    return _PROBES_PER_SLICE / max(min_slice_rows(spark), _PROBES_PER_SLICE)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -51,11 +72,13 @@ def running(
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
     reread: bool = False,
+    preview: Preview | None = None,
 ) -> DataFrame:
     """Add columns that fold the rows strictly ``before`` and strictly ``after`` each row of its group.
 
     ``keys`` must not be null, and ``order`` must tell the rows of a group apart. The rows are read
-    several times, so they are saved first; pass ``reread`` if they are a plain scan of a table.
+    several times, so they are saved first; pass ``reread`` if they are a plain scan of a table. With
+    a ``preview`` they are read only once, and not saved.
     """
     folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
     folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
@@ -69,21 +92,32 @@ def running(
             ),
         )
 
-    saved = None if reread else save(rows)
-    source, row_count = (saved.frame, saved.rows) if saved else (rows, rows.count())
-    sliced = _slice_large_groups(source, row_count, keys, order)
-    if sliced is None:
+    if preview:
+        fraction = probe_fraction(rows.sparkSession)
+        saved = save(preview.probe(fraction))
+        source, cuts = rows, _slice_large_groups(saved.frame, round(saved.rows / fraction), keys, order, fraction)
+    else:
+        saved = None if reread else save(rows)
+        source, row_count = (saved.frame, saved.rows) if saved else (rows, rows.count())
+        cuts = _slice_large_groups(source, row_count, keys, order)
+    if cuts is None:
         return scan(source, keys, lambda name: F.lit(None))
 
     slice_key = [*keys, _SLICE]
-    summaries = sliced.large_groups.groupBy(*slice_key).agg(
+    valued = preview.valued if preview else source
+    large_groups = cuts.numbered(valued.join(F.broadcast(cuts.positions), list(keys), "left_semi"))
+    summaries = large_groups.groupBy(*slice_key).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold, _ in folds)
     )
+    if preview:
+        # A slice without values needs its surroundings too. Each slice begins or ends at a cut.
+        beside = F.explode(F.array(F.col(_SLICE) - 1, _SLICE)).alias(_SLICE)
+        summaries = cuts.numbered(cuts.positions).select(*keys, beside).distinct().join(summaries, slice_key, "left")
     surroundings = summaries.select(
         *slice_key, *(fold.aggregate(name).over(_earlier(keys, [_SLICE], way)).alias(name) for name, fold, way in folds)
     )
     # At most two rows per cut, and so at most eight per shuffle partition.
-    return scan(sliced.rows.join(F.broadcast(surroundings), slice_key, "left"), slice_key, F.col)
+    return scan(cuts.numbered(source).join(F.broadcast(surroundings), slice_key, "left"), slice_key, F.col)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str], way: Callable[[str], Column]) -> WindowSpec:
@@ -91,28 +125,29 @@ def _earlier(keys: Sequence[str], order: Sequence[str], way: Callable[[str], Col
 
 
 @dataclass(frozen=True)
-class _Sliced:
-    """All ``rows`` with their slice numbers, and the part of them that lies in groups that were cut."""
+class _Cuts:
+    """The ``positions`` at which a further slice begins. ``numbered`` gives any rows their slice numbers."""
 
-    rows: DataFrame
-    large_groups: DataFrame
+    positions: DataFrame
+    numbered: Callable[[DataFrame], DataFrame]
 
 
-def _slice_large_groups(rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]) -> _Sliced | None:
+def _slice_large_groups(
+    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str], fraction: float = 1.0
+) -> _Cuts | None:
     """Cut the groups that exceed half a shuffle partition's share of the rows; None if there are none.
 
     As in Spark's range partitioning, a bounded number of probe rows decides where to cut. They affect
-    only the balance of the slices, never the result.
+    only the balance of the slices, never the result. ``rows`` may be a random ``fraction`` of all ``row_count``.
     """
-    settings = rows.sparkSession.conf
-    slices = 2 * int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(row_count // slices, int(settings.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
+    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(row_count // slices, min_slice_rows(rows.sparkSession))
     if row_count <= slice_rows:
         return None
 
     position = F.struct(*keys, *order)
     stride = min(_PROBES_PER_SLICE, slice_rows)
-    probes = rows.sample(stride / slice_rows, seed=0).limit(2 * slices * stride)
+    probes = rows.sample(stride / slice_rows / fraction, seed=0).limit(2 * slices * stride)
     every_stride = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i > 0) & (i % stride == 0))
     cuts = save(probes.groupBy(*keys).agg(every_stride.alias("cuts")).select(F.inline("cuts")))
     if not cuts.rows:
@@ -129,4 +164,4 @@ def _slice_large_groups(rows: DataFrame, row_count: int, keys: Sequence[str], or
             passed = F.col(_SLICE)
         return part
 
-    return _Sliced(numbered(rows), numbered(rows.join(F.broadcast(cuts.frame), list(keys), "left_semi")))
+    return _Cuts(cuts.frame, numbered)

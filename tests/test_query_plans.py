@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from panelworks.operators.ordered import MIN_SLICE_ROWS_SETTING
 from panelworks.operators.responses import flatten_pages
 from panelworks.operators.snapshots import record_snapshot
 from panelworks.plans.index import JOBS
@@ -71,6 +72,13 @@ def test_gates_shuffle_sparingly(spark, messy_dir, settings, plan_of, name, most
     assert plan_of(JOBS[name](spark, messy_dir)).count("Exchange hashpartitioning") <= most
 
 
+@pytest.mark.parametrize(("broadcast_limit", "join"), [("-1", "ShuffledHashJoin"), ("10m", "BroadcastHashJoin")])
+def test_violations_join_the_ledger_once_and_sort_it_once(spark, messy_dir, settings, plan_of, broadcast_limit, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, MIN_SLICE_ROWS_SETTING: "20000"})
+    plan = plan_of(JOBS["gate_violations"](spark, messy_dir))
+    assert re.findall(r"\w+Join|Sort|Union|message", plan) == ["Sort", join]
+
+
 def test_a_question_about_one_day_opens_only_that_day_of_a_dated_ledger(spark, tmp_path, settings, plan_of):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     day, tables = (messy_data.START + timedelta(3)).date(), messy_data.generate(seed=1)

@@ -12,10 +12,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelworks.operators.gate_opening import gate_open_times
+from panelworks.operators.gate_timing import gate_violations
 from panelworks.operators.joins import lookup
 from panelworks.operators.medians import middle_values
-from panelworks.operators.ordered import MIN_SLICE_ROWS_SETTING, highest, lowest, running, total
-from panelworks.plans.gates_sql import GATE_OPEN_TIMES
+from panelworks.operators.ordered import MIN_SLICE_ROWS_SETTING, Preview, highest, lowest, running, total
+from panelworks.plans.gates_sql import GATE_OPEN_TIMES, GATE_VIOLATIONS
 from panelworks.schemas import BIGINT, INT, struct
 from panelworks.sources.datasets import read_tables
 from tests import messy_data
@@ -75,6 +76,48 @@ def test_running_leaves_small_groups_whole(spark, settings):
     assert rows(scanned, "id", "sum", "next") == [(0, 0, 1), (1, 0, 2), (2, 1, None)]
 
 
+def test_a_preview_carries_values_across_slices_that_have_none(spark):
+    numbers = spark.range(400).selectExpr("id % 2 AS key", "id", "if(id BETWEEN 200 AND 203, id, NULL) AS value")
+    folds = {"before": {"sum": total("value")}, "after": {"next": lowest("value")}}
+    preview = Preview(lambda fraction: numbers.sample(fraction, seed=0), numbers.dropna())
+    previewed = running(numbers, ["key"], ["id"], preview=preview, **folds)
+    assert rows(previewed) == rows(running(numbers, ["key"], ["id"], **folds))
+
+
+def test_violations_spread_a_busy_day_without_saving_its_timeline(spark, tmp_path, settings, saved_sizes):
+    settings(
+        {
+            MIN_SLICE_ROWS_SETTING: "200",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    start = messy_data.START
+    runs = [(f"waiting {n}", 2, start + timedelta(seconds=n), 1) for n in range(6000)]
+    runs += [(f"awaited {n}", 1, start + timedelta(seconds=1500 * n), n) for n in (1, 2, 3)]
+    data_dir = messy_data.write(tmp_path, {"run_log": runs, "gate_rules": [(2, "after 1", 1, [1])]})
+
+    violations = gate_violations(*read_tables(spark, data_dir, "run_log", "gate_rules"))
+    assert_same_table(violations.toArrow(), run_sql(GATE_VIOLATIONS, data_dir))
+    assert largest_task_share(violations) < 0.3
+    assert max(saved_sizes) < len(runs) / 10
+
+
+@pytest.mark.parametrize("slice_rows", ["1", "1000"])
+def test_violations_keep_repeated_rows_and_match_no_null_key(spark, tmp_path, settings, slice_rows):
+    settings({MIN_SLICE_ROWS_SETTING: slice_rows})
+    early, late = messy_data.START, messy_data.START + timedelta(hours=1)
+    runs = [*[("up", 1, early, 2), ("down", 2, late, 1)] * 2, ("undated", 2, None, 1), ("nobody's", None, early, 1)]
+    rules = [*[(2, "after 1", 1, [1])] * 2, (1, "itself", 1, []), (None, "no gate", 1, [1])]
+    data_dir = messy_data.write(tmp_path, {"run_log": runs, "gate_rules": rules})
+    assert rows(gate_violations(*read_tables(spark, data_dir, "run_log", "gate_rules"))) == [
+        *[("down", "after 1", 2, 1, "up", 2)] * 4,
+        *[("undated", "after 1", 2, 1, None, -1)] * 2,
+        *[("up", "itself", 1, 1, None, -1)] * 2,
+    ]
+
+
 def test_gates_that_share_several_busy_tasks_open_at_the_same_times(spark, tmp_path):
     tables = messy_data.generate(seed=2)
     lists = [[1], [-1, 1, 3], [-1, 2]]
