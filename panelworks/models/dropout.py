@@ -17,7 +17,7 @@ _TAG_BUCKETS = 1 << 12
 
 def dropout_examples(history: DataFrame) -> DataFrame:
     """Per participant and load but the newest: whether the next ``dropped`` them, and features as of then."""
-    by_load = Window.partitionBy("id").orderBy("position")
+    by_load = Window.partitionBy("id").orderBy("import_date")
     tenure_days = F.datediff("import_date", day_of(parse_instant("created_at")))
     features = {
         "no_login_url": ~is_filled("profile_url"),

participant_history: shuffle the snapshots once, by participant

Symptom: participant_history wrote and read 129 MB of shuffle for 17 MB of input.
Evidence: Some 880,000 full rows were shuffled twice: by id and load to drop repeats (56 MB), then by id for the windows (73 MB).
Fix: One shuffle and sort by id now serves both dropping repeats and folding versions; only ids too crowded for one task are reduced beforehand. The dropout model orders its window to match, and still only the load calendar is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 214 -> 162 s, shuffle 1.35 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 382 -> 201 MB; at 6 GB of input CPU 1013 -> 430 s, shuffle 9.01 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.46 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 319 -> 175 s, shuffle 1.15 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.43 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from panelworks.functions.text import is_filled
 from panelworks.operators.dates import broadcast_days, in_date_order, sorted_dates
 from panelworks.operators.latest import greatest_per_key
+from panelworks.operators.ordered import min_slice_rows, probe_fraction
 from panelworks.schemas import PARTICIPANT_VALUES
+from panelworks.workspace import materialize
 
 
 def load_calendar(history: DataFrame) -> DataFrame:
@@ -21,24 +23,56 @@ def load_calendar(history: DataFrame) -> DataFrame:
     )
 
 
+def _census(history: DataFrame) -> DataFrame:
+    """Row counts by ``import_date`` and ``id``. Every load is listed, but only random probe rows keep their id."""
+    probed = F.rand(seed=0) < probe_fraction(history.sparkSession)
+    return history.select("import_date", F.when(probed, F.col("id")).alias("id")).groupBy("import_date", "id").count()
+
+
+def _crowded_ids(census: DataFrame) -> list[int]:
+    """The ids with too many rows to send to one task; at most two per shuffle partition, the largest first."""
+    spark = census.sparkSession
+    sizes = census.where("id IS NOT NULL").groupBy("id").agg((F.sum("count") / probe_fraction(spark)).alias("rows"))
+    crowded = sizes.where(F.col("rows") > min_slice_rows(spark)).orderBy(F.desc("rows"))
+    return [row.id for row in crowded.take(2 * int(spark.conf.get("spark.sql.shuffle.partitions")))]
+
+
 def sightings(history: DataFrame) -> DataFrame:
-    """One row per participant and load, with the columns of ``load_calendar``."""
-    identified = history.where("id IS NOT NULL")
-    rows = greatest_per_key(identified, ["id", "import_date"], PARTICIPANT_VALUES)
-    return rows.join(broadcast_days(load_calendar(history)), "import_date")
+    """One row per participant and load, with the columns of ``load_calendar``.
+
+    The rows come partitioned by ``id`` and sorted by ``import_date``, so a window in that order needs no
+    further shuffle or sort. Only crowded ids are reduced in a shuffle of their own beforehand. Which ids
+    count as crowded affects the balance of the tasks, never the result.
+    """
+
+    def one_per_load(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, ["id", "import_date"], PARTICIPANT_VALUES)
+
+    census = materialize(_census(history))
+    identified, crowded = history.where("id IS NOT NULL"), F.col("id").isin(_crowded_ids(census))
+    balanced = identified.where(~crowded).unionByName(one_per_load(identified.where(crowded)))
+    return one_per_load(balanced.repartition("id")).join(broadcast_days(load_calendar(census)), "import_date")
 
 
 def participant_versions(history: DataFrame) -> DataFrame:
     """A type 2 slowly changing dimension: a row per stretch of loads with unchanged values."""
-    by_load = Window.partitionBy("id").orderBy("position")
+    by_load = Window.partitionBy("id").orderBy("import_date")
     values = F.struct(*PARTICIPANT_VALUES)
-    begins = ~(F.lag("next_date").over(by_load).eqNullSafe(F.col("import_date")))
-    begins |= ~F.lag(values).over(by_load).eqNullSafe(values)
-    numbered = sightings(history).withColumn("version_no", F.count_if(begins).over(by_load).cast("int"))
-    return (
-        numbered.groupBy("id", "version_no", *PARTICIPANT_VALUES)
-        .agg(F.min("import_date").alias("valid_from"), F.max_by("next_date", "position").alias("valid_to"))
-        .select("id", "version_no", "valid_from", "valid_to", *PARTICIPANT_VALUES)
+    all_loads = by_load.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = sightings(history).withColumns(
+        {
+            "changed": ~F.lag(values).over(by_load).eqNullSafe(values),
+            "previous_end": F.lag("next_date").over(by_load),
+            "last_end": F.last("next_date").over(all_loads),
+        }
+    )
+    # A version ends with the sighting before the next version, or else with the participant's last one.
+    return compared.where("changed OR previous_end IS DISTINCT FROM import_date").select(
+        "id",
+        F.row_number().over(by_load).alias("version_no"),
+        F.col("import_date").alias("valid_from"),
+        F.coalesce(F.lead("previous_end").over(by_load), "last_end").alias("valid_to"),
+        *PARTICIPANT_VALUES,
     )
 
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from panelworks.operators.history import participant_versions
 from panelworks.operators.ordered import MIN_SLICE_ROWS_SETTING
 from panelworks.operators.responses import flatten_pages
 from panelworks.operators.snapshots import record_snapshot
@@ -79,6 +80,12 @@ def test_violations_join_the_ledger_once_and_sort_it_once(spark, messy_dir, sett
     assert re.findall(r"\w+Join|Sort|Union|message", plan) == ["Sort", join]
 
 
+def test_participant_values_are_shuffled_once_and_sorted_once(spark, messy_dir, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "20000"})
+    plan = plan_of(participant_versions(read_table(spark, messy_dir, "snapshot_history")))
+    assert re.findall(r"(Exchange|Sort) \w*[(\[]id#", plan) == ["Sort", "Exchange"]
+
+
 def test_a_question_about_one_day_opens_only_that_day_of_a_dated_ledger(spark, tmp_path, settings, plan_of):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     day, tables = (messy_data.START + timedelta(3)).date(), messy_data.generate(seed=1)

@@ -11,13 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from panelworks.operators import history
 from panelworks.operators.gate_opening import gate_open_times
 from panelworks.operators.gate_timing import gate_violations
 from panelworks.operators.joins import lookup
+from panelworks.operators.latest import greatest_per_key
 from panelworks.operators.medians import middle_values
 from panelworks.operators.ordered import MIN_SLICE_ROWS_SETTING, Preview, highest, lowest, running, total
 from panelworks.plans.gates_sql import GATE_OPEN_TIMES, GATE_VIOLATIONS
-from panelworks.schemas import BIGINT, INT, struct
+from panelworks.schemas import BIGINT, INT, SNAPSHOT, struct
 from panelworks.sources.datasets import read_tables
 from tests import messy_data
 from tests.compare import assert_same_table, frame, rows, run_sql
@@ -148,6 +150,37 @@ def test_gates_on_different_pairs_of_busy_tasks_cost_their_changes_and_not_their
     assert [size for size in saved_sizes if size > 4 * len(pairs)] == [len(runs)]
 
 
+def test_a_crowded_participant_is_reduced_before_meeting_in_one_task(spark, settings, monkeypatch):
+    settings({MIN_SLICE_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    shares = []
+
+    def noting(unreduced, *arguments):
+        shares.append(max(row["count"] for row in unreduced.groupBy(F.spark_partition_id()).count().collect()) / ROWS)
+        return greatest_per_key(unreduced, *arguments)
+
+    monkeypatch.setattr(history, "greatest_per_key", noting)
+    loaded = skewed(spark).selectExpr("DATE '2024-03-04' AS import_date", "key AS id", "lpad(id, 5, '0') AS tags")
+    versions = rows(history.participant_versions(loaded.to(SNAPSHOT)), "id", "tags")
+    assert len(versions) == 2 * ROWS // 3 + 1 and versions[0] == (0, str(ROWS - 3))
+    assert max(shares) < 0.15
+
+
+@pytest.mark.parametrize("slice_rows", ["1", "4", "1000"])
+def test_versions_do_not_depend_on_which_ids_count_as_crowded(spark, settings, slice_rows):
+    settings({MIN_SLICE_ROWS_SETTING: slice_rows})
+    days = [(messy_data.START + timedelta(week * 7)).date() for week in range(5)]
+    repeated = [(days[0], 1, "a"), (days[0], 1, "a"), (days[0], 1), (days[1], 1, "a"), (days[3], 1, "a"), (days[4], 1)]
+    odd = [(days[2], None, "no id"), (None, 1, "no load"), (days[0], 2), (days[1], 2), (days[3], 3, "")]
+    versions = history.participant_versions(frame(spark, SNAPSHOT, *repeated, *odd))
+    assert rows(versions, "id", "version_no", "valid_from", "valid_to", "tags") == [
+        (1, 1, days[0], days[2], "a"),
+        (1, 2, days[3], days[4], "a"),
+        (1, 3, days[4], None, None),
+        (2, 1, days[0], days[2], None),
+        (3, 1, days[3], days[4], ""),
+    ]
+
+
 @few_examples
 @given(keyed_values)
 def test_running_folds_match_plain_loops(spark, pairs):
