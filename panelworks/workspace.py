response_file_records: read each decoded response once

Symptom: response_file_records read four rows for every saved response.
Evidence: The quarantine and the result each scanned all decoded responses; the quarantine read 35,396 rows to keep 2,441.
Fix: Usable and unusable responses are saved to separate folders in the same pass, without a sort, so each reader opens only its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 279 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.19 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 1836 -> 1222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.36 -> 19.32 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 673 -> 673 MB; with hot keys, at 1 GB of input CPU 382 -> 286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -95,9 +95,9 @@ def save_records(spark: SparkSession, records: Records, schema: StructType, pare
     return Saved(spark, folder, schema, table.num_rows, {})
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once and read back from the shared folder."""
-    return save(rows).frame
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """``rows`` computed once and read back from the shared folder. A filter on ``partition_by`` skips whole files."""
+    return save(rows, partition_by=partition_by).frame
 
 
 def read_together(parts: Sequence[Saved]) -> DataFrame:

@@ -11,6 +11,7 @@ from panelworks.operators.responses import flatten_pages
 from panelworks.operators.snapshots import record_snapshot
 from panelworks.plans.index import JOBS
 from panelworks.sources.datasets import read_table, write_dated_ledger
+from panelworks.sources.parquet import ParquetTable
 from tests import messy_data
 from tests.compare import rows
 
@@ -36,6 +37,14 @@ def test_a_body_is_parsed_once_and_never_shuffled(spark, messy_dir, plan_of):
     assert "body" not in after_shuffle and "signature" not in plan
 
 
+def test_the_quarantine_and_the_records_each_open_only_their_own_responses(spark, messy_dir, monkeypatch, plan_of):
+    quarantined = []
+    monkeypatch.setattr(ParquetTable, "replace", lambda _, unusable: quarantined.append(unusable))
+    records = JOBS["response_file_records"](spark, messy_dir)
+    assert re.search(r"PartitionFilters: \[[^]]*, NOT unusable#", plan_of(records))
+    assert re.search(r"PartitionFilters: \[[^]]*, unusable#", plan_of(*quarantined))
+
+
 @pytest.mark.parametrize("name", ["holiday_gate", "holiday_flag", "next_working_day"])
 def test_calendar_questions_only_broadcast(spark, messy_dir, settings, plan_of, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

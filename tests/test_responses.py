@@ -13,6 +13,7 @@ from panelworks.plans import api
 from panelworks.sources.datasets import read_table
 from panelworks.sources.landing import LANDED_RESPONSE, land_responses, read_body_files, read_landed_responses
 from panelworks.sources.parquet import ParquetTable
+from tests import messy_data
 from tests.compare import frame, rows
 
 DAY = date(2024, 3, 20)
@@ -129,6 +130,19 @@ def test_unusable_responses_are_quarantined_with_their_bodies(spark, messy_dir,
     assert quarantined and quarantined == rows(unusable, "response_id", "verdict", "body")
 
 
+@pytest.mark.parametrize(("good", "bad"), [(2, 2), (1, 0), (0, 1), (0, 0)])
+def test_landed_responses_keep_repeats_and_nulls_even_if_one_kind_is_absent(spark, tmp_path, good, bad):
+    usable = [(1, 200, '{"participants": [{"id": 7}, null]}'), (2, 200, '{"participants": []}')] * good
+    unusable = [(None, None, "{}"), (3, 200, None)] * bad
+    saved = [(key, DAY, 1, None, None, None, None, status, body) for key, status, body in usable + unusable]
+    records = api.response_file_records(spark, messy_data.write(tmp_path, {"api_responses": saved}), tmp_path)
+    assert rows(records, "response_id", "item_no", "id") == [(1, 1, 7)] * good + [(1, 2, None)] * good
+    assert rows(ParquetTable(spark, tmp_path / "quarantine").read()) == [
+        *[(None, DAY, 1, None, "http_error", "{}")] * bad,
+        *[(3, DAY, 1, 200, "bad_json", None)] * bad,
+    ]
+
+
 def test_landed_bodies_come_back_unchanged(spark, tmp_path):
     saved = responses(spark, "", " a\r\n\x00b\\n\u2028 ", '{"cut": "家')
     land_responses(saved, str(tmp_path))
